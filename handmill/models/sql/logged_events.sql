@@ -1,0 +1,2 @@
+-- The event log that the models start from.
+SELECT * FROM api_events

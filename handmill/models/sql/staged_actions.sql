@@ -1,0 +1,2 @@
+-- The staged actions that the later models start from.
+SELECT * FROM player_actions
