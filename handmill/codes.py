@@ -44,6 +44,8 @@ EVENT_TYPE_NAMES = {
 ACTION_NAMES = ("CHECK", "BET", "FOLD", "CALL", "RAISE", "ALL_IN")
 STREET_NAMES = ("PREFLOP", "FLOP", "TURN", "RIVER")
 
+PAYING_ACTION_TYPES = tuple(map(ACTION_NAMES.index, ("BET", "CALL", "RAISE", "ALL_IN")))
+
 # What next_action_seat says when nobody is to act.
 STREET_OVER = -1
 HAND_OVER = -2

@@ -20,14 +20,13 @@ def defined_names() -> list[str]:
     return list(_files())
 
 
-def definition(name: str, /, **replacements: str) -> str:
-    """Return a self-contained statement; `replacements` swap in SQL for definitions it uses."""
-    return expand(replacements.get(name) or _files()[name].read_text("utf-8"), **replacements)
+def definition(name: str) -> str:
+    """The definition as one statement that needs nothing but the five input tables."""
+    return expand(_files()[name].read_text("utf-8"))
 
 
-def expand(statement: str, /, **replacements: str) -> str:
+def expand(statement: str) -> str:
     """Replace every `$name` in `statement` by that definition, as a subquery."""
     template = Template(statement)
-    return template.substitute(
-        {name: f"(\n{definition(name, **replacements)})" for name in template.get_identifiers()}
-    )
+    used = {name: f"(\n{definition(name)})" for name in template.get_identifiers()}
+    return template.substitute(used)

@@ -13,7 +13,6 @@ from handmill.operators.ranking import first_per_group
 from handmill.storage.scratch import materialize, materialize_if_large
 
 _SEGMENT = ["capture_id", "hand_sequence"]
-_PAYING_ACTIONS = [codes.ACTION_NAMES.index(name) for name in ("BET", "CALL", "RAISE", "ALL_IN")]
 
 
 def rebuild_boards(staged_events: DataFrame) -> DataFrame:
@@ -95,7 +94,7 @@ def chart_own_ranges(staged_events: DataFrame) -> DataFrame:
         .where("seat_index >= 0")
     )
     paying_seats = (
-        staged_events.where(f"{IS_ACTION} AND {is_in('action_type', _PAYING_ACTIONS)}")
+        staged_events.where(f"{IS_ACTION} AND {is_in('action_type', codes.PAYING_ACTION_TYPES)}")
         .groupBy(*_SEGMENT, "seat_index")
         .agg(*named(payments="count(*)"))
     )

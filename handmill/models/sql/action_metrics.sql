@@ -7,4 +7,4 @@ SELECT hand_id, phase, action_order, player_id,
        (action_name IS NOT DISTINCT FROM 'CHECK')::INT AS check_action,
        (action_name IS NOT DISTINCT FROM 'FOLD')::INT AS fold_action,
        (aggressive_action + passive_action + check_action + fold_action) / 4 AS action_diversity
-FROM $staged_actions
+FROM player_actions

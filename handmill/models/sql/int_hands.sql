@@ -18,7 +18,7 @@ bet AS (
                AS pfr_players,
            max(phase) AS last_phase, count(DISTINCT phase) AS total_phases,
            count(DISTINCT phase) FILTER (action_name IN ('BET', 'RAISE')) AS betting_phases
-    FROM $staged_actions JOIN known USING (hand_id) GROUP BY hand_id)
+    FROM player_actions JOIN known USING (hand_id) GROUP BY hand_id)
 SELECT hand_id, start_timestamp, game_type, button_seat, sb_seat, bb_seat, bb, community_cards,
        ['23456789TJQKA'[c // 4 + 1] || 'shdc'[c % 4 + 1]
         FOR c IN community_cards IF c BETWEEN 0 AND 51] AS community_cards_str,

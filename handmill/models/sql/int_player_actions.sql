@@ -5,7 +5,7 @@ WITH labelled AS (
            action_name IN ('BET', 'RAISE', 'ALL_IN') AS pushes,
            arg_max(pushes, action_order) FILTER (phase = 0 AND action_name IS NOT NULL)
                OVER (PARTITION BY hand_id, player_id) AS pushed_last
-    FROM $staged_actions)
+    FROM player_actions)
 SELECT hand_id, player_id, phase_name,
        (count(*) FILTER (phase = 0 AND (pushes OR action_name = 'CALL')) > 0)::INT AS is_vpip,
        (count(*) FILTER (phase = 0 AND pushes) > 0)::INT AS is_pfr,

@@ -4,7 +4,7 @@ WITH paired AS (
            lag({name: action_name, player: player_id}) OVER (
                PARTITION BY hand_id ORDER BY action_order, event_timestamp, phase NULLS LAST
            ) AS before
-    FROM $staged_actions),
+    FROM player_actions),
 raisers AS (
     SELECT hand_id, list(player_id) AS raiser_ids FROM paired
     WHERE phase = 0 AND raising AND player_id IS NOT NULL GROUP BY hand_id)

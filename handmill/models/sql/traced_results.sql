@@ -4,4 +4,4 @@ SELECT hand_id, entry.user_id AS player_id, entry.hole_cards,
         FOR c IN entry.hole_cards IF c BETWEEN 0 AND 51] AS hole_cards_str,
        entry.rank_type, entry.hand_ranking, entry.ranking, entry.reward_chip, event_id, place
 FROM (SELECT event_id, hand_id, unnest(results) AS entry, generate_subscripts(results, 1) AS place
-      FROM $logged_events WHERE api_type_id = 306)
+      FROM api_events WHERE api_type_id = 306)

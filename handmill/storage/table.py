@@ -59,10 +59,10 @@ class Table:
         """The table's rows as they are now."""
         return self._scan(self._current(), self._schema)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make `rows` the table's whole content, and return them as stored."""
         self._schema = rows.schema
-        return self._scan([self._write(rows, _SNAPSHOT)], self._schema)
+        return self._scan([self._write(rows, _SNAPSHOT, label)], self._schema)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add `rows`, unless a write with the same non-empty label has finished before."""

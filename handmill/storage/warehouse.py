@@ -14,6 +14,7 @@ MART = "mart"
 QUALITY = "quality"
 LIVE = "live"
 LEARNED = "learned"
+EXPORTS = "exports"
 
 
 class Warehouse:
