@@ -55,12 +55,6 @@ def cards_text(cards: str) -> str:
     return f"array_compact(transform({cards}, card -> {card_text('card')}))"
 
 
-def from_one_deck(cards: str) -> str:
-    """Whether every entry of the list is a card and none occurs twice."""
-    valid = f"filter({cards}, card -> {is_card('card')})"
-    return f"(array_size(array_distinct({valid})) = array_size({cards}))"
-
-
 class StartingHand:
     """The classes of the first two cards of a list; each is null unless both are cards."""
 

@@ -6,6 +6,7 @@ from handmill.functions.actions import BET_OR_RAISE, CALL, CHECK, PREFLOP, VOLUN
 from handmill.functions.arithmetic import total
 from handmill.functions.cards import cards_text
 from handmill.functions.columns import any_row, is_in, named, only_if
+from handmill.sources.inputs import unique_hands, unique_results
 
 
 def summarise_hands(hands: DataFrame, actions: DataFrame, results: DataFrame) -> DataFrame:
@@ -18,8 +19,10 @@ def summarise_hands(hands: DataFrame, actions: DataFrame, results: DataFrame) ->
     # Actions get lost, so the results and any call, which takes two players, set a floor.
     active_players = f"""greatest(
         array_size(array_union(playing, {big_blind})), 2 * was_contested, paid_players)"""
-    joined = hands.join(_betting(actions), "hand_id", "left").join(
-        _outcomes(results), "hand_id", "left"
+    joined = (
+        unique_hands(hands)
+        .join(_betting(actions), "hand_id", "left")
+        .join(_outcomes(unique_results(results)), "hand_id", "left")
     )
     return joined.selectExpr(
         "hand_id",

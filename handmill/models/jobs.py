@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from handmill.models import hands, mart, player_hands, staging, streets
 from handmill.session import run_together
-from handmill.sources.inputs import read_actions, read_events, read_hands, read_results
+from handmill.sources.inputs import read_actions, read_events, read_hands, read_results, read_staged
 from handmill.storage.scratch import materialize_if_large
 from handmill.storage.warehouse import INTERMEDIATE, MART, STAGING, Warehouse
 
@@ -72,17 +72,13 @@ def int_player_hands(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Describe each player's hand: position, starting cards, stacks, flags and outcome."""
-    rows = player_hands.describe_player_hands(
-        read_hands(spark, data_dir), read_actions(spark, data_dir), read_results(spark, data_dir)
-    )
+    rows = player_hands.describe_player_hands(*read_staged(spark, data_dir))
     return Warehouse(spark, warehouse_dir).table(INTERMEDIATE, "int_player_hands").replace(rows)
 
 
 def int_hands(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Summarise each hand: board, final pot, active players, winners and streets played."""
-    rows = hands.summarise_hands(
-        read_hands(spark, data_dir), read_actions(spark, data_dir), read_results(spark, data_dir)
-    )
+    rows = hands.summarise_hands(*read_staged(spark, data_dir))
     return Warehouse(spark, warehouse_dir).table(INTERMEDIATE, "int_hands").replace(rows)
 
 
@@ -104,10 +100,8 @@ def mart_player_stats(
 
 def player_stat_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what the player statistics are made of, for every player however few their hands."""
-    known_hands, actions = read_hands(spark, data_dir), read_actions(spark, data_dir)
-    per_hand = player_hands.describe_player_hands(
-        known_hands, actions, read_results(spark, data_dir)
-    )
+    known_hands, actions, results = read_staged(spark, data_dir)
+    per_hand = player_hands.describe_player_hands(known_hands, actions, results)
     return mart.count_player_stats(known_hands, streets.flag_player_streets(actions), per_hand)
 
 

@@ -6,6 +6,7 @@ from handmill.codes import TOURNAMENT
 from handmill.functions.arithmetic import capped_ratio, ratio, rounded_ratio, total
 from handmill.functions.columns import any_row, flag, named
 from handmill.models.player_hands import STYLE_FLAGS
+from handmill.sources.inputs import unique_hands
 
 # With fewer hands than this a player's ratios say little.
 MIN_HANDS = 10
@@ -49,7 +50,7 @@ def count_player_stats(
     has_result = flag(f"game_type = '{TOURNAMENT}' AND shown IS NOT NULL")
     per_hand = (
         played.join(outcomes, ["hand_id", "player_id"], "left")
-        .join(hands.select("hand_id", "game_type"), "hand_id")
+        .join(unique_hands(hands).select("hand_id", "game_type"), "hand_id")
         .selectExpr(
             "*",
             f"{has_result} * shown AS counted",

@@ -1,7 +1,4 @@
-"""The intermediate table at the grain of a player in a hand, and the parts it is made of.
-
-Here and in all later models, `hands` has one row per hand and `results` one per hand and player.
-"""
+"""The intermediate table at the grain of a player in a hand, and the parts it is made of."""
 
 from collections.abc import Sequence
 
@@ -12,6 +9,7 @@ from handmill.functions.cards import StartingHand, cards_text
 from handmill.functions.columns import any_row, flag, named, only_if
 from handmill.functions.seats import position_name
 from handmill.operators.ordered_scan import OrderedScan, group_max, previous
+from handmill.sources.inputs import unique_hands, unique_results
 
 # Two ways to say which action comes before another. The table is defined by the first, which
 # interleaves the streets because action_order starts again on each.
@@ -71,13 +69,14 @@ def _card_classes() -> dict[str, str]:
 
 def classify_hole_cards(results: DataFrame) -> DataFrame:
     """Spell each result's shown cards and name the starting hand's notation, type and category."""
-    return results.select("hand_id", "player_id", *named(**_card_classes()))
+    return unique_results(results).select("hand_id", "player_id", *named(**_card_classes()))
 
 
 def name_positions(hands: DataFrame, actions: DataFrame) -> DataFrame:
     """The table position of every player and seat that acts in a known hand."""
     seats = actions.select("hand_id", "player_id", "seat_index").distinct()
-    return seats.join(hands, "hand_id").select(*seats.columns, *named(position=_POSITION))
+    at_table = seats.join(unique_hands(hands), "hand_id")
+    return at_table.select(*seats.columns, *named(position=_POSITION))
 
 
 def describe_player_hands(
@@ -94,8 +93,8 @@ def describe_player_hands(
     """
     played = condense_actions(actions, order_by, seats="collect_set(struct(seat_index))")
     described = (
-        played.join(hands, "hand_id")
-        .join(results, ["hand_id", "player_id"])
+        played.join(unique_hands(hands), "hand_id")
+        .join(unique_results(results), ["hand_id", "player_id"])
         .selectExpr("*", "inline(seats)")
     )
     return described.select(

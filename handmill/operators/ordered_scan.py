@@ -213,7 +213,8 @@ class OrderedScan:
 
     def add(self, *, within: Sequence[str] = (), **steps: Step) -> "OrderedScan":
         """Add one column per step. `within` narrows the groups by further columns."""
-        window = _Window([*self._task_key, *within], self._order_by)
+        order_by = [column for column in self._order_by if column not in within]
+        window = _Window([*self._task_key, *within], order_by)
         rows = self._rows
         if self._task_key and not self._is_shuffled:
             rows = rows.repartition(*self._task_key)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from handmill.functions.columns import is_in, literal, struct_of
 from handmill.session import shuffle_partitions
@@ -44,7 +44,7 @@ def plan_slices(
     if group_by and is_small(rows):
         return None
     row_count = rows.count()
-    slice_rows = _slice_rows(rows, row_count)
+    slice_rows = rows_per_slice(rows.sparkSession, row_count)
     if row_count < slice_rows * _MIN_SLICES_PER_GROUP:
         return None
 
@@ -62,8 +62,8 @@ def plan_slices(
     return Slicing(is_cut, f"if({is_cut}, {_count_not_above(places, cuts.size, place)}, 0)")
 
 
-def _slice_rows(rows: DataFrame, row_count: int) -> int:
-    spark = rows.sparkSession
+def rows_per_slice(spark: SparkSession, row_count: int) -> int:
+    """The size to which oversized groups are cut; it makes `_MAX_SLICES` slices at most."""
     slices = min(_SLICES_PER_TASK * shuffle_partitions(spark), _MAX_SLICES)
     least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
     return max(row_count // slices, least, 1)

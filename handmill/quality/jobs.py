@@ -19,7 +19,7 @@ from handmill.quality.keys import find_key_violations
 from handmill.quality.runner import run_suites, trace_failures
 from handmill.quality.suites import SOURCE_CHECKS, SUITES
 from handmill.sources.event_json import with_event_time
-from handmill.sources.inputs import read_actions, read_events, read_hands, read_input, read_results
+from handmill.sources.inputs import read_events, read_staged
 from handmill.storage.scratch import materialize
 from handmill.storage.warehouse import QUALITY, Warehouse
 
@@ -69,8 +69,7 @@ def player_model_tests(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Build the two per-player tables and run their 36 tests."""
-    hands, actions = read_hands(spark, data_dir), read_actions(spark, data_dir)
-    results = read_results(spark, data_dir)
+    hands, actions, results = read_staged(spark, data_dir)
     parents = {"stg_hands": hands, "int_hands": summarise_hands(hands, actions, results)}
     tables = {
         "int_player_actions": flag_player_streets(actions),
@@ -84,9 +83,9 @@ def hand_model_tests(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Build the per-hand table and run its 33 tests."""
-    hands = read_hands(spark, data_dir)
-    summary = summarise_hands(hands, read_actions(spark, data_dir), read_results(spark, data_dir))
-    tables = {"int_hands": materialize(summary), "stg_hands": read_input(spark, data_dir, "hands")}
+    hands, actions, results = read_staged(spark, data_dir)
+    summary = materialize(summarise_hands(hands, actions, results))
+    tables = {"int_hands": summary, "stg_hands": hands}
     return _report(Warehouse(spark, warehouse_dir), "hand_model_tests", tables, ["stg_hands"])
 
 
@@ -98,8 +97,7 @@ def mart_tests(spark: SparkSession, data_dir: str, warehouse_dir: str | None = N
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the repeated keys and the rows without a parent in the staged tables."""
-    tables = ("hands", "player_actions", "hand_results")
-    return find_key_violations(*(read_input(spark, data_dir, name) for name in tables))
+    return find_key_violations(*read_staged(spark, data_dir))
 
 
 def _report(

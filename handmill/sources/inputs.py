@@ -40,8 +40,8 @@ def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_hands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged hands, one row per hand. Rows that share an id are copies, so any will do."""
-    return read_input(spark, data_dir, "hands").dropDuplicates(["hand_id"])
+    """The staged hands. Rows that share a hand_id are copies."""
+    return read_input(spark, data_dir, "hands")
 
 
 def read_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,5 +50,20 @@ def read_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged results, one row per hand and player. Rows that share both are copies."""
-    return read_input(spark, data_dir, "hand_results").dropDuplicates(["hand_id", "player_id"])
+    """The staged results. Rows that share a hand_id and a player_id are copies."""
+    return read_input(spark, data_dir, "hand_results")
+
+
+def read_staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The staged hands, actions and results, in that order."""
+    return read_hands(spark, data_dir), read_actions(spark, data_dir), read_results(spark, data_dir)
+
+
+def unique_hands(hands: DataFrame) -> DataFrame:
+    """Staged hands without their copies; each task drops its own before the shuffle."""
+    return hands.dropDuplicates(["hand_id"])
+
+
+def unique_results(results: DataFrame) -> DataFrame:
+    """Staged results without their copies; each task drops its own before the shuffle."""
+    return results.dropDuplicates(["hand_id", "player_id"])
