@@ -53,7 +53,7 @@ class Table:
 
     def holds(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return bool(label) and any(write.label == label for write in self._finished())
+        return bool(self._labelled(label))
 
     def read(self) -> DataFrame:
         """The table's rows as they are now."""
@@ -64,11 +64,11 @@ class Table:
         self._schema = rows.schema
         return self._scan([self._write(rows, _SNAPSHOT, label)], self._schema)
 
-    def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add `rows`, unless a write with the same non-empty label has finished before."""
+    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Add `rows` and return them as stored. A label that the table holds adds nothing again."""
         self._schema = rows.schema
-        if not self.holds(label):
-            self._write(rows, _CHANGES, label)
+        writes = self._labelled(label) or [self._write(rows, _CHANGES, label)]
+        return self._scan(writes, self._schema)
 
     def compact(self) -> None:
         """Rewrite many small writes as one snapshot of well-sized files."""
@@ -88,6 +88,9 @@ class Table:
     def _finished(self) -> list[_Write]:
         return _parse_writes(files.children_holding(self.spark, self.location, "_SUCCESS"))
 
+    def _labelled(self, label: str) -> list[_Write]:
+        return [write for write in self._finished() if write.label == label] if label else []
+
     def _current(self) -> list[_Write]:
         """The latest snapshot, if there is one, and the changes since."""
         writes = self._finished()
@@ -134,9 +137,9 @@ class KeyedTable(Table):
         if not self.holds(label):
             self._write(changes, _CHANGES, label)
 
-    def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add rows; keys stay unique, so this is an upsert."""
-        self.upsert(rows, label)
+    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Not allowed: it could repeat a key."""
+        raise TypeError("use upsert to add rows to a keyed table")
 
     def read(self) -> DataFrame:
         """The latest row of every key that has not been deleted."""
