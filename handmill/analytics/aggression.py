@@ -18,8 +18,8 @@ from handmill.operators.ordered_scan import (
 _PREFLOP_RAISE = only_if(f"{PREFLOP} AND {AGGRESSIVE}", "struct(action_order, player_id)")
 
 
-def count_hands_where(actions: DataFrame, **in_hand: str) -> DataFrame:
-    """Per known player, sum 0/1 aggregates that are taken over their actions in each hand."""
+def sum_over_hands(actions: DataFrame, **in_hand: str) -> DataFrame:
+    """Per known player, sum aggregates that are taken over their actions in each hand."""
     known = actions.where("player_id IS NOT NULL")
     per_hand = known.groupBy("hand_id", "player_id").agg(*named(**in_hand))
     return per_hand.groupBy("player_id").agg(*named(**{name: f"sum({name})" for name in in_hand}))
@@ -40,7 +40,7 @@ def measure_three_bets(actions: DataFrame) -> DataFrame:
             faces_three_bet="is_raised AND raises = 2 AND opener.player_id = player_id",
         )
     )
-    counts = count_hands_where(
+    counts = sum_over_hands(
         turns.rows,
         hand_count=any_row("true"),
         chances=any_row("can_three_bet"),
@@ -62,7 +62,7 @@ def measure_continuation_bets(actions: DataFrame) -> DataFrame:
         .add(cbet_is_made=running_max(f"leads AND {AGGRESSIVE}"))
         .derive(faces_cbet="cbet_is_made AND NOT leads")
     )
-    counts = count_hands_where(
+    counts = sum_over_hands(
         turns.rows,
         flops=any_row("true"),
         chances=any_row("leads"),

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -107,6 +107,14 @@ class Build:
         suites = {name: SUITES[name] for name in self.tables}
         return run_suites(suites, self.tables, self.warehouse.table(QUALITY, "build_tests"))
 
+    def count_rows(self) -> DataFrame:
+        """One row per table built so far: its `model` name, `layer` and stored `row_count`."""
+        counts = (
+            rows.selectExpr(f"'{name}' AS model", f"'{LAYER_OF[name]}' AS layer", "count(*) AS row_count")
+            for name, rows in self.tables.items()
+        )
+        return reduce(DataFrame.union, counts)
+
     def _write(self, **models: Callable[[], DataFrame]) -> None:
         """Write tables that don't depend on each other, side by side."""
         writes = [partial(self._write_one, name, rows) for name, rows in models.items()]
