@@ -9,16 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from handmill.models import hands, mart, player_hands, staging, streets
 from handmill.session import run_together
 from handmill.sources.inputs import read_actions, read_events, read_hands, read_results, read_staged
-from handmill.storage.scratch import materialize_if_large
 from handmill.storage.warehouse import INTERMEDIATE, MART, STAGING, Warehouse
 
 
-def staged_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The staged events of a data folder, or some of their columns, ready to be read repeatedly."""
-    staged = staging.stage_hand_events(read_events(spark, data_dir))
-    return materialize_if_large(staged.select(*columns) if columns else staged)
-
-
 def stg_hand_events(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -29,7 +22,7 @@ def stg_hand_events(
 
 def stg_hands(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stage one row per dealt hand, with its times, game type, seats, blinds and board."""
-    rows = staging.stage_hands(staged_events(spark, data_dir))
+    rows = staging.stage_hands(staging.events_for(read_events(spark, data_dir), hands=True))
     stored = Warehouse(spark, warehouse_dir).table(STAGING, "stg_hands").replace(rows)
     return stored.drop(*staging.LINEAGE_COLUMNS)
 
@@ -38,7 +31,8 @@ def stg_player_actions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Stage one row per action, with its name, repaired street, order and player."""
-    rows = staging.stage_player_actions(staged_events(spark, data_dir))
+    events = staging.events_for(read_events(spark, data_dir), actions=True)
+    rows = staging.stage_player_actions(events)
     return Warehouse(spark, warehouse_dir).table(STAGING, "stg_player_actions").replace(rows)
 
 
@@ -55,7 +49,7 @@ def int_hand_streets(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Summarise each street of each hand in the event log."""
-    events = staged_events(spark, data_dir)
+    events = staging.events_for(read_events(spark, data_dir), actions=True)
     rows = streets.summarise_streets(events, staging.stage_player_actions(events))
     return Warehouse(spark, warehouse_dir).table(INTERMEDIATE, "int_hand_streets").replace(rows)
 

@@ -17,6 +17,7 @@ from handmill.models.segments import (
 )
 from handmill.operators.ordered_scan import OrderedScan, group_max, group_min, position, previous
 from handmill.operators.ranking import first_per_group
+from handmill.storage.scratch import materialize_if_large
 
 # The order of a hand's events, also where several captures logged the hand.
 HAND_ORDER = ("event_timestamp", "event_id")
@@ -75,6 +76,22 @@ def stage_hand_events(
     )
 
 
+def events_for(events: DataFrame, hands: bool = False, actions: bool = False) -> DataFrame:
+    """Just what `stage_hands` or `stage_player_actions` need of the staged events, or both.
+
+    For callers that don't store the staged events as a table; fit to be read several times.
+    """
+    staged = stage_hand_events(events).where("hand_id IS NOT NULL")
+    columns = {"hand_id", *HAND_ORDER, "api_type_id", "phase", "seat_user_ids", "bb"}
+    if hands:
+        columns |= {"is_hand_start", "community_cards", "next_blind_unix_seconds", *_TABLE_SETUP}
+    if actions:
+        columns |= {"action_type", "seat_index", "next_action_seat", "bet_chip", "chip", "pot"}
+    else:
+        staged = staged.where(f"NOT {IS_ACTION}")
+    return materialize_if_large(staged.select(*sorted(columns)))
+
+
 def scan_hands(staged_events: DataFrame, condition: str) -> OrderedScan:
     """The staged events that meet the condition, per identified hand in time order."""
     identified = staged_events.where(f"hand_id IS NOT NULL AND ({condition})")

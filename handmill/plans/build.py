@@ -65,9 +65,16 @@ class Build:
         files.make_folder(warehouse.spark, f"{register}/{number}")
         self._label = f"build{number}"
 
-    def load_source(self, landing_dir: str) -> DataFrame:
-        """Replace the source table with the events of the landed files, and return them."""
-        self._write(raw_events=lambda: parse_files(read_landing(self.warehouse.spark, landing_dir)))
+    def load_source(self, landing_dir: str | None) -> DataFrame:
+        """Replace the source table with the events of the landed files, and return them.
+
+        Without a landing folder the table is used as it is, say because a stream keeps it current.
+        """
+        spark = self.warehouse.spark
+        if landing_dir is None:
+            self.tables["raw_events"] = self.warehouse.table(SOURCE, "raw_events").read()
+        else:
+            self._write(raw_events=lambda: parse_files(read_landing(spark, landing_dir)))
         return with_event_id(self.tables["raw_events"])
 
     def write_staging(self, events: DataFrame) -> None:
@@ -133,7 +140,7 @@ class Build:
 
 def full_refresh(
     spark: SparkSession,
-    landing_dir: str,
+    landing_dir: str | None,
     warehouse_dir: str,
     rules: Rules | None = None,
     resume: bool = False,

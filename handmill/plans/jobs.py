@@ -10,8 +10,8 @@ from handmill.logs.delivery import LATE_AFTER_MS
 from handmill.plans.adhoc import export_json, run_query
 from handmill.plans.build import full_refresh
 from handmill.plans.repair import compare_hands, hands_of, repair_hands
-from handmill.sources.inputs import read_events, read_input
-from handmill.sources.jobs import landed_uploads
+from handmill.sources.inputs import read_events, read_input, read_uploads
+from handmill.sources.landing import land_in_scratch
 from handmill.storage.warehouse import EXPORTS, LIVE, MART, Warehouse
 
 PAYOUT_PER_HAND = """
@@ -30,7 +30,7 @@ def full_refresh_build(
 ) -> DataFrame:
     """Turn the uploaded files into all nine tables, test them, and return the player statistics."""
     warehouse = Warehouse(spark, warehouse_dir)
-    full_refresh(spark, landed_uploads(spark, data_dir), warehouse.root)
+    full_refresh(spark, land_in_scratch(read_uploads(spark, data_dir)), warehouse.root)
     return warehouse.table(MART, "mart_player_stats").read()
 
 

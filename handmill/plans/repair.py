@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from handmill.functions.columns import named, struct_of
-from handmill.models.staging import one_row_per_hand, stage_hand_events, stage_hands
+from handmill.models.staging import events_for, one_row_per_hand, stage_hands
 from handmill.models.stretches import Surroundings, index_minutes
 from handmill.storage.scratch import materialize, materialize_if_large
 from handmill.storage.table import KeyedTable
@@ -11,8 +11,7 @@ from handmill.storage.table import KeyedTable
 
 def hands_of(events: DataFrame) -> DataFrame:
     """The staged hands of an event log, one row per hand."""
-    staged = stage_hand_events(events).drop("hole_cards", "results")
-    return one_row_per_hand(stage_hands(materialize_if_large(staged)))
+    return one_row_per_hand(stage_hands(events_for(events, hands=True)))
 
 
 def repair_hands(table: KeyedTable, log: DataFrame, late_events: DataFrame) -> None:

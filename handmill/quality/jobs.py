@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from handmill.models import staging
 from handmill.models.hands import summarise_hands
-from handmill.models.jobs import player_stat_counts, staged_events
+from handmill.models.jobs import player_stat_counts
 from handmill.models.mart import rate_players
 from handmill.models.player_hands import describe_player_hands
 from handmill.models.streets import flag_player_streets, summarise_streets
@@ -59,7 +59,7 @@ def street_model_tests(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Build the per-street table from the event log and run its 23 tests."""
-    staged = staged_events(spark, data_dir)
+    staged = staging.events_for(read_events(spark, data_dir), hands=True, actions=True)
     streets = materialize(summarise_streets(staged, staging.stage_player_actions(staged)))
     tables = {"int_hand_streets": streets, "stg_hands": staging.stage_hands(staged)}
     return _report(Warehouse(spark, warehouse_dir), "street_model_tests", tables, ["stg_hands"])

@@ -10,25 +10,18 @@ from handmill.session import run_together
 from handmill.sources.audit import audit_files, count_payload_keys
 from handmill.sources.event_json import parse_files
 from handmill.sources.inputs import read_events, read_uploads
-from handmill.sources.landing import land_uploads, read_landing
+from handmill.sources.landing import land_in_scratch, read_landing
 from handmill.sources.merge import merge_events
 from handmill.sources.schema import EVENT_IDENTITY
-from handmill.storage.scratch import materialize, scratch_location
+from handmill.storage.scratch import materialize
 from handmill.storage.warehouse import QUALITY, SOURCE, Warehouse
 
 
-def landed_uploads(spark: SparkSession, data_dir: str) -> str:
-    """Land the uploads of a data folder as files in a new folder, and return that folder."""
-    landing_dir = scratch_location(spark)
-    land_uploads(read_uploads(spark, data_dir), landing_dir)
-    return landing_dir
-
-
 def source_files_read(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Land the files and replace the source table with their events; it keeps their raw JSON."""
-    events = parse_files(read_landing(spark, landed_uploads(spark, data_dir)))
+    events = parse_files(read_landing(spark, land_in_scratch(read_uploads(spark, data_dir))))
     stored = Warehouse(spark, warehouse_dir).table(SOURCE, "raw_events").replace(events)
     return stored.drop("raw_json")
 
@@ -57,7 +50,7 @@ def source_merge_new_files(
     target = Warehouse(spark, warehouse_dir).table(SOURCE, "distinct_events")
 
     def read_new_files() -> DataFrame:
-        events = parse_files(read_landing(spark, landed_uploads(spark, data_dir)))
+        events = parse_files(read_landing(spark, land_in_scratch(read_uploads(spark, data_dir))))
         return materialize(events.select(*EVENT_IDENTITY))
 
     offered, _ = run_together(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from handmill.sources.file_writer import write_files
 from handmill.storage import files
-from handmill.storage.scratch import input_bytes
+from handmill.storage.scratch import input_bytes, scratch_location
 
 _READ_OPTIONS = {"wholetext": "true", "recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
 _IDS_IN_NAME = "^c(-?[0-9]+)_f(-?[0-9]+)_"
@@ -24,6 +24,13 @@ def land_uploads(uploads: DataFrame, landing_dir: str) -> int:
     return written.selectExpr("coalesce(sum(files), 0)").first()[0]
 
 
+def land_in_scratch(uploads: DataFrame) -> str:
+    """Land the uploads in a new folder that lasts as long as the application, and return it."""
+    landing_dir = scratch_location(uploads.sparkSession)
+    land_uploads(uploads, landing_dir)
+    return landing_dir
+
+
 def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
     """One row per non-empty `.json` file at any depth: file_id, capture_id, file_path, file_text.
 

@@ -1,12 +1,11 @@
 """What all streamed tables share: a checkpoint, a trigger, and batches that are safe to replay."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from handmill.session import temporary_settings
 from handmill.storage.warehouse import LIVE, Warehouse
 
 _BATCHES_PER_COMPACTION = 100
@@ -73,7 +72,8 @@ class LiveTable(ABC):
         settings = {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
         if partitions:
             settings["spark.sql.shuffle.partitions"] = str(partitions)
-        with _temporary_settings(spark, settings):
+        # A stream copies the settings when it starts, so they need to hold only then.
+        with temporary_settings(spark, settings):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame, partitions: int | None = None) -> None:
@@ -86,19 +86,3 @@ class LiveTable(ABC):
         self.apply(batch, f"batch{batch_id}-{query_id}")
         if self.key and (batch_id + 1) % _BATCHES_PER_COMPACTION == 0:
             self.table.compact()
-
-
-@contextmanager
-def _temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they need to hold only then."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
