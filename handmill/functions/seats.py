@@ -1,7 +1,7 @@
 """Read seat lists and name table positions."""
 
 from handmill.codes import EMPTY_SEAT, SEATS
-from handmill.functions.columns import decode, only_if
+from handmill.functions.columns import decode
 
 POSITIONS = ("BTN", "SB", "BB", "UTG", "HJ", "CO")
 
@@ -16,8 +16,7 @@ def seated_players(seat_list: str) -> str:
 
 def player_at(seat_list: str, seat: str) -> str:
     """The list's entry for a seat, counted from 0; null for a seat outside the list."""
-    in_list = f"{seat} >= 0 AND {seat} < array_size({seat_list})"
-    return only_if(in_list, f"get({seat_list}, int({seat}))")
+    return f"get({seat_list}, try_cast({seat} AS int))"
 
 
 def seat_of(seat_list: str, player: str) -> str:

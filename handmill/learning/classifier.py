@@ -1,61 +1,56 @@
-"""A logistic regression that knows each player's record in comparable situations."""
+"""A logistic regression, adjusted by each player's own record in comparable situations."""
 
-import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from handmill.functions.columns import flag, named
+from handmill.session import run_together
+from handmill.storage.scratch import materialize
 from handmill.storage.warehouse import LEARNED, Warehouse
 
-# A player's record starts from this many examples that are spread like everyone's.
-_PRIOR_EXAMPLES = 20
-_ITERATIONS = 15
+_ITERATIONS = 20
+# Features are rounded to this many steps per unit.
+_RESOLUTION = 4
 
 
 @dataclass(frozen=True)
 class Classifier:
     """Predicts a `label` from 0 to `classes` - 1 for rows with a `player_id` and a `situation`.
 
-    `situation` is a number below `situations`, and `features` are SQL expressions over the rows,
-    null counting as 0. The classifier adds two features per class: how common the class is in the
-    situation, and how much more so for this player. The fitted model is two tables in the learned
-    layer, of player records and of weights, and scoring is one join and plain arithmetic.
+    `situation` is a number below `situations`. `features` are SQL expressions of a small range,
+    null counting as 0. They are rounded, so that all examples fall into a bounded number of
+    weighted cells and the regression's iterations don't get slower with more data.
+
+    The regression's odds of a class are then multiplied by how much more often than everyone else
+    the player had that class in that situation. Each record is padded with `prior_examples`
+    average examples, which should be many where labels are mostly luck.
+
+    The fitted model is two tables of the learned layer: the weights and the players' records.
     """
 
     name: str
     classes: int
     situations: int
     features: Mapping[str, str]
-    regularisation: float = 1e-3
+    prior_examples: int
+    regularisation: float
 
     def fit(self, examples: DataFrame, warehouse: Warehouse) -> None:
         """Learn from labelled examples, which are read twice, and store the model."""
-        per_class = ", ".join(f"count_if(label = {label})" for label in range(self.classes))
-        records = warehouse.table(LEARNED, f"{self.name}_records").replace(
-            examples.groupBy("player_id", "situation").agg(
-                *named(seen="count(*)", seen_as=f"array({per_class})")
-            )
-        )
-        base_rates = self._base_rates(records)
-        training = self._with_inputs(examples, records, base_rates, leave_out_own_label=True)
-        regression = LogisticRegression(
-            family="multinomial", maxIter=_ITERATIONS, regParam=self.regularisation, tol=1e-4
-        )
-        fitted = regression.fit(
-            training.select("label", "inputs")
-            .union(self._one_blank_example_per_class(warehouse))
-            .select("label", array_to_vector(F.col("inputs")).alias("features"))
+        regression, base_rates = run_together(
+            warehouse.spark,
+            [lambda: self._regress(examples), lambda: self._store_records(examples, warehouse)],
         )
         weights = {
-            "inputs": self._input_names,
-            "intercepts": fitted.interceptVector.toArray().tolist(),
-            "coefficients": fitted.coefficientMatrix.toArray().tolist(),
+            "inputs": list(self._inputs),
+            "intercepts": regression.interceptVector.toArray().tolist(),
+            "coefficients": regression.coefficientMatrix.toArray().tolist(),
             "base_rates": base_rates,
         }
         warehouse.table(LEARNED, f"{self.name}_weights").replace(
@@ -65,64 +60,63 @@ class Classifier:
     def score(self, rows: DataFrame, warehouse: Warehouse) -> DataFrame:
         """Add `probabilities`, one per class, from the model that the warehouse holds."""
         weights = warehouse.table(LEARNED, f"{self.name}_weights").read().first()
-        if weights.inputs != self._input_names:
+        if weights.inputs != list(self._inputs):
             raise ValueError(f"the stored {self.name} model was fitted with other features")
         records = warehouse.table(LEARNED, f"{self.name}_records").read()
-        margins = (
-            " + ".join([f"{intercept}D", *(f"{w}D * inputs[{i}]" for i, w in enumerate(slopes))])
-            for intercept, slopes in zip(weights.intercepts, weights.coefficients)
-        )
-        odds = [f"exp(margins[{label}] - array_max(margins))" for label in range(self.classes)]
-        all_odds = " + ".join(f"odds[{label}]" for label in range(self.classes))
-        chances = (f"odds[{label}] / ({all_odds})" for label in range(self.classes))
+
+        def odds(label: int) -> str:
+            terms = (f"{w}D * _{name}" for name, w in zip(self._inputs, weights.coefficients[label]))
+            usual = f"{_array(f'{rates[label]}D' for rates in weights.base_rates)}[situation]"
+            own = f"coalesce(record[{label}], 0) / {usual} + {self.prior_examples}"
+            return f"exp({weights.intercepts[label]}D + {' + '.join(terms)}) * ({own})"
+
+        labels = range(self.classes)
+        all_odds = " + ".join(f"odds[{label}]" for label in labels)
+        chances = _array(f"odds[{label}] / ({all_odds})" for label in labels)
         return (
-            self._with_inputs(rows, records, weights.base_rates)
-            .selectExpr("*", f"{_array(margins)} AS margins")
-            .selectExpr("*", f"{_array(odds)} AS odds")
-            .selectExpr(*rows.columns, f"{_array(chances)} AS probabilities")
+            rows.join(records, ["player_id", "situation"], "left")
+            .selectExpr("*", *(f"{value} AS _{name}" for name, value in self._inputs.items()))
+            .selectExpr("*", f"{_array(map(odds, labels))} AS odds")
+            .selectExpr(*rows.columns, f"{chances} AS probabilities")
         )
 
     @property
-    def _input_names(self) -> list[str]:
-        added = [f"{kind}_{label}" for kind in ("usual", "own") for label in range(self.classes)]
-        return [*self.features, *added]
+    def _inputs(self) -> dict[str, str]:
+        situations = {f"situation_{s}": flag(f"situation = {s}") for s in range(self.situations)}
+        return {
+            name: f"coalesce(rint(({feature}) * {_RESOLUTION}D), 0) * {1 / _RESOLUTION}D"
+            for name, feature in {**situations, **self.features}.items()
+        }
+
+    def _regress(self, examples: DataFrame) -> LogisticRegressionModel:
+        cells = examples.groupBy("label", *named(inputs=_array(self._inputs.values()))).count()
+        # One blank example per class keeps the fit defined, however few the real ones.
+        blanks = examples.sparkSession.range(self.classes, numPartitions=1).selectExpr(
+            "int(id)", f"array_repeat(0D, {len(self._inputs)})", "1L"
+        )
+        regression = LogisticRegression(
+            family="multinomial",
+            weightCol="count",
+            regParam=self.regularisation,
+            maxIter=_ITERATIONS,
+            tol=1e-4,
+        )
+        training = materialize(cells).union(blanks)
+        return regression.fit(training.withColumn("features", array_to_vector(F.col("inputs"))))
 
-    def _base_rates(self, records: DataFrame) -> list[list[float]]:
-        """Per situation, the share of each class among everyone's examples; never 0."""
-        sums = _array(f"sum(seen_as[{label}])" for label in range(self.classes))
+    def _store_records(self, examples: DataFrame, warehouse: Warehouse) -> list[list[float]]:
+        """Store each player's counts; return everyone's share of each class, by situation."""
+        labels = range(self.classes)
+        records = warehouse.table(LEARNED, f"{self.name}_records").replace(
+            examples.groupBy("player_id", "situation").agg(
+                *named(record=_array(f"count_if(label = {label})" for label in labels))
+            )
+        )
+        sums = _array(f"sum(record[{label}])" for label in labels)
         found = dict(records.groupBy("situation").agg(*named(counts=sums)).collect())
         counts = [found.get(situation, [0] * self.classes) for situation in range(self.situations)]
         return [[(n + 1) / (sum(row) + self.classes) for n in row] for row in counts]
 
-    def _with_inputs(
-        self,
-        rows: DataFrame,
-        records: DataFrame,
-        base_rates: Sequence[Sequence[float]],
-        leave_out_own_label: bool = False,
-    ) -> DataFrame:
-        """Add `inputs`. A training example must not find its own label in its player's record."""
-        usual, own = [], []
-        for label in range(self.classes):
-            rate = f"{_array(f'{rates[label]}D' for rates in base_rates)}[situation]"
-            seen, seen_as = "coalesce(seen, 0)", f"coalesce(seen_as[{label}], 0)"
-            if leave_out_own_label:
-                seen, seen_as = f"{seen} - 1", f"{seen_as} - {flag(f'label = {label}')}"
-            usual.append(f"ln({rate})")
-            own.append(
-                f"ln((greatest({seen_as}, 0) / {rate} + {_PRIOR_EXAMPLES})"
-                f" / (greatest({seen}, 0) + {_PRIOR_EXAMPLES}))"
-            )
-        given = [f"coalesce(double({feature}), 0D)" for feature in self.features.values()]
-        with_records = rows.join(records, ["player_id", "situation"], "left")
-        return with_records.selectExpr("*", f"{_array([*given, *usual, *own])} AS inputs")
-
-    def _one_blank_example_per_class(self, warehouse: Warehouse) -> DataFrame:
-        """These keep every class possible and the fit defined, however few the real examples."""
-        even = math.log(1 / self.classes)
-        blank = _array(f"{even if n.startswith('usual_') else 0}D" for n in self._input_names)
-        return warehouse.spark.range(self.classes, numPartitions=1).selectExpr("int(id)", blank)
-
 
 def _array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"

@@ -46,6 +46,8 @@ NEXT_ACTION = Classifier(
         "pot_in_blinds": _log_share("pot_before", "bb"),
         "was_aggressive": flag("was_aggressive"),
     },
+    prior_examples=20,
+    regularisation=1e-3,
 )
 
 
@@ -86,7 +88,8 @@ FLOP_WIN = Classifier(
         "raised_last": flag("last_raise = hands_last_raise"),
         "called_a_raise": flag("last_raise IS NULL AND hands_last_raise IS NOT NULL"),
     },
-    regularisation=1e-2,
+    prior_examples=300,
+    regularisation=2e-2,
 )
 
 
@@ -131,7 +134,8 @@ HAND_READING = Classifier(
         "later_checks": "least(later_checks, 4)",
         "folded": "folded",
     },
-    regularisation=1e-2,
+    prior_examples=300,
+    regularisation=2e-2,
 )
 
 

@@ -5,6 +5,7 @@ whose highest bit is the ace. Comparing two equally large rank sets as numbers c
 highest ranks first, which is how poker breaks ties.
 """
 
+from collections.abc import Iterable
 from enum import IntEnum
 
 from pyspark.sql import DataFrame
@@ -68,8 +69,10 @@ def with_strength(rows: DataFrame, seven_cards: str, name: str) -> DataFrame:
 
     Each stage is a projection of its own, so that no intermediate value is computed twice.
     """
+    # Code without null checks is short enough for the JVM to compile, even for two hands per row.
+    cards = {"_cards": f"coalesce({seven_cards}, 0)"}
     suits = {
-        f"_{suit}": f"int(shiftright({seven_cards}, {_SUIT_BITS * i}) & {_ALL_RANKS})"
+        f"_{suit}": f"int(shiftright(_cards, {_SUIT_BITS * i}) & {_ALL_RANKS})"
         for i, suit in enumerate(SUITS)
     }
     counted = {
@@ -94,19 +97,21 @@ def with_strength(rows: DataFrame, seven_cards: str, name: str) -> DataFrame:
         RankType.HIGH_CARD: ("true", "_once"),
     }
     best = {
-        "_kind": f"CASE {' '.join(f'WHEN {has} THEN {k}' for k, (has, _) in kinds.items())} END",
-        "_makers": f"CASE {' '.join(f'WHEN {has} THEN {by}' for has, by in kinds.values())} END",
+        "_kind": _first_that_holds((has, kind) for kind, (has, _) in kinds.items()),
+        "_makers": _first_that_holds(kinds.values()),
+    }
+    main = {"_main": _highest("_makers", decode("_kind", _MAIN_RANKS, default="0"))}
+    rest = {
+        "_others": f"if(_kind = {RankType.FULL_HOUSE}, _twice, _once) & ~_main",
+        "_kickers": decode("_kind", _KICKER_RANKS, default="0"),
     }
-    main = {"_main": _highest("_makers", decode("_kind", _MAIN_RANKS))}
-    others = {"_others": f"if(_kind = {RankType.FULL_HOUSE}, _twice, _once) & ~_main"}
     strength = f"""
         shiftleft({RankType.HIGH_CARD} - _kind, {2 * _RANK_BITS}) | shiftleft(_main, {_RANK_BITS})
         | if(_kickers = 0, 0, {_highest("_others", "_kickers")})"""
 
     staged = rows
-    for stage in (suits, counted, runs, best, main, others):
+    for stage in (cards, suits, counted, runs, best, main, rest):
         staged = staged.select("*", *named(**stage))
-    staged = staged.select("*", *named(_kickers=decode("_kind", _KICKER_RANKS)))
     return staged.selectExpr(*rows.columns, f"{strength} AS {name}")
 
 
@@ -131,6 +136,10 @@ def ranks_text(strength: str) -> str:
         substr({ladder}, instr({ladder}, {main}), 5), concat({main}, {kickers}))"""
 
 
+def _first_that_holds(cases: Iterable[tuple[str, object]]) -> str:
+    return f"CASE {' '.join(f'WHEN {holds} THEN {value}' for holds, value in cases)} ELSE 0 END"
+
+
 def _straight_tops(ranks: str) -> str:
     """The ranks that end a run of five; the ace also counts below the two."""
     in_a_row = " & ".join(f"shiftleft({ranks}, {step})" for step in range(4))

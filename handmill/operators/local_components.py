@@ -20,9 +20,10 @@ def contract_chunks(
     order of the nodes that depends only on the seed, so all chunks agree on it.
     """
     chunk, size = [], 0
-    for batch in edges:
-        chunk.append(batch)
-        size += batch.num_rows
+    pieces = (batch[i : i + chunk_edges] for batch in edges for i in range(0, len(batch), chunk_edges))
+    for piece in pieces:
+        chunk.append(piece)
+        size += len(piece)
         if size >= chunk_edges:
             yield _contract(pa.Table.from_batches(chunk), seed)
             chunk, size = [], 0

@@ -80,6 +80,9 @@ class _Neighbour:
         return "lead" if self.ahead else "lag"
 
     def summary(self, rows: _Window) -> str:
+        if self.value == rows.order_by[0] and not self.ahead:
+            # The same as below, but Spark needn't sort the rows to compute it.
+            return f"max({self.value})"
         return f"{'min_by' if self.ahead else 'max_by'}({self.value}, {struct_of(rows.order_by)})"
 
     def carry(self, summary: str, slices: _Window) -> str:
@@ -195,7 +198,7 @@ class OrderedScan:
         slicing = plan_slices(rows, group_by, order_by)
         if slicing is None:
             return cls(rows, tuple(group_by), tuple(order_by))
-        sliced = rows.selectExpr("*", f"{slicing.slice_number} AS {_SLICE}")
+        sliced = slicing.number_slices(rows, _SLICE)
         return cls(sliced, tuple(group_by), tuple(order_by), slicing.is_cut)
 
     @property

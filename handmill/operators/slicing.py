@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from handmill.functions.columns import is_in, literal, struct_of
+from handmill.functions.columns import is_in, literal, only_if, struct_of
 from handmill.session import shuffle_partitions
 from handmill.storage.scratch import is_small
 
@@ -15,21 +15,38 @@ _DEFAULT_MIN_SLICE_ROWS = 20_000
 
 # Several slices per task even out the luck of hashing slices to tasks.
 _SLICES_PER_TASK = 8
+_MIN_SLICES_PER_GROUP = 4
 _MAX_SLICES = 30_000
 _SAMPLES_PER_SLICE = 30
-_MIN_SLICES_PER_GROUP = 4
 
 
 @dataclass(frozen=True)
 class Slicing:
-    """SQL expressions that say whether a row's group is cut, and which slice the row is in.
+    """Fixed cuts through the oversized groups of a frame.
 
-    Slice numbers rise with the sort order. Rows that tie on the first sort column are either in
-    one slice, or in slices that hold nothing else.
+    A row's place is the hash of its group followed by its sort columns, and its slice is the
+    number of cuts at or before that place. Slice numbers therefore rise with the sort order. Rows
+    that tie on the first sort column are either in one slice, or in slices that hold nothing else.
     """
 
+    # SQL for whether a row's group is cut, for its place, and for the sorted list of cuts.
     is_cut: str
-    slice_number: str
+    _place: str
+    _cuts: str
+    _cut_count: int
+
+    def number_slices(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's slice, 0 in groups that aren't cut.
+
+        The binary search is unrolled into one column per step, which keeps it in generated code.
+        """
+        search = [f"{only_if(self.is_cut, self._place)} AS _place", f"{self._cuts} AS _cuts"]
+        passed = "0"
+        for bit in reversed(range(self._cut_count.bit_length())):
+            further = f"({passed} | {1 << bit})"
+            search.append(f"if(get(_cuts, {further} - 1) <= _place, {further}, {passed}) AS _{bit}")
+            passed = f"_{bit}"
+        return rows.selectExpr("*", *search).selectExpr(*rows.columns, f"{passed} AS {name}")
 
 
 def plan_slices(
@@ -39,34 +56,35 @@ def plan_slices(
 
     Returns None if there is no such group. The cuts come from a sample and are then fixed as
     literals, so a task that is run again puts every row in the same slice. A poor sample can make
-    slices uneven but never changes a result. About `_MAX_SLICES` cuts are collected at most.
+    slices uneven but never changes a result. The sample and the cuts are bounded by the number of
+    slices, not by the number of rows.
     """
     if group_by and is_small(rows):
         return None
     row_count = rows.count()
     slice_rows = rows_per_slice(rows.sparkSession, row_count)
+    if not group_by:
+        # Without groups only the slices spread the work, so even a small table gets several.
+        slice_rows = min(slice_rows, row_count // (2 * _MIN_SLICES_PER_GROUP) + 1)
     if row_count < slice_rows * _MIN_SLICES_PER_GROUP:
         return None
 
     group = f"xxhash64({', '.join(group_by)})" if group_by else "0L"
-    place = struct_of([f"{group} AS grp", f"{order_by[0]} AS head", "0 AS side", *order_by[1:]])
+    place = struct_of([f"{group} AS _group", order_by[0], "0 AS _side", *order_by[1:]])
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.selectExpr(f"{place} AS place").sample(stride / slice_rows, seed=0)
-    cuts = _choose_cuts(sample.select("place.*"), stride)
+    sample = rows.selectExpr(f"{place} AS place").select("place.*").sample(stride / slice_rows, 0)
+    cuts = _choose_cuts(sample, stride)
     if not cuts.groups:
         return None
-
-    place_type = sample.schema["place"].dataType.simpleString()
-    places = f"from_json({literal(cuts.places)}, 'array<{place_type}>')"
-    is_cut = is_in(group, sorted(cuts.groups))
-    return Slicing(is_cut, f"if({is_cut}, {_count_not_above(places, cuts.size, place)}, 0)")
+    as_constant = f"from_json({literal(cuts.places)}, 'array<{sample.schema.simpleString()}>')"
+    return Slicing(is_in(group, sorted(cuts.groups)), place, as_constant, cuts.size)
 
 
 def rows_per_slice(spark: SparkSession, row_count: int) -> int:
-    """The size to which oversized groups are cut; it makes `_MAX_SLICES` slices at most."""
+    """The size to which oversized groups are cut, so that there are `_MAX_SLICES` slices at most."""
     slices = min(_SLICES_PER_TASK * shuffle_partitions(spark), _MAX_SLICES)
     least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
-    return max(row_count // slices, least, 1)
+    return max(row_count // slices + 1, least)
 
 
 def _choose_cuts(sample: DataFrame, stride: int) -> Row:
@@ -75,25 +93,17 @@ def _choose_cuts(sample: DataFrame, stride: int) -> Row:
     Every cut comes with two more, on side -1 and +1, that fence in the rows which tie with it.
     """
     ranked = sample.selectExpr(
-        "* EXCEPT (side)",
-        f"row_number() OVER (PARTITION BY grp ORDER BY {', '.join(sample.columns)}) AS _rank",
-        "count(*) OVER (PARTITION BY grp) AS _sampled",
+        "* EXCEPT (_side)",
+        f"row_number() OVER (PARTITION BY _group ORDER BY {', '.join(sample.columns)}) AS _rank",
+        "count(*) OVER (PARTITION BY _group) AS _sampled",
     )
     return (
         ranked.where(f"_sampled >= {stride * _MIN_SLICES_PER_GROUP} AND _rank % {stride} = 0")
-        .selectExpr("*", "explode(array(-1, 0, 1)) AS side")
+        .selectExpr("*", "explode(array(-1, 0, 1)) AS _side")
         .selectExpr(
             f"to_json(sort_array(collect_list({struct_of(sample.columns)}))) AS places",
-            "collect_set(grp) AS groups",
+            "collect_set(_group) AS groups",
             "count(*) AS size",
         )
         .first()
     )
-
-
-def _count_not_above(sorted_values: str, size: int, value: str) -> str:
-    """Binary search: how many of the `size` sorted values are at most `value`."""
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(size.bit_length())))
-    advance = f"if(get({sorted_values}, passed + step - 1) <= sought, passed + step, passed)"
-    search = f"aggregate(array({steps}), 0, (passed, step) -> {advance})"
-    return f"get(transform(array({value}), sought -> {search}), 0)"
