@@ -13,7 +13,7 @@ from handmill.plans.adhoc import json_lines, run_query
 from handmill.plans.build import Rules, full_refresh, stored_tables
 from handmill.quality.runner import Report, run_suites
 from handmill.quality.suites import SUITES
-from handmill.session import start_session
+from handmill.session import quick_listing, start_session
 from handmill.sources.inputs import SCHEMAS
 from handmill.sources.landing import watch_landing
 from handmill.storage.warehouse import QUALITY, Warehouse
@@ -69,6 +69,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("folders", nargs="+", help="the watched folder of each input")
     stream.add_argument("--warehouse", required=True, help="folder of the tables")
     stream.add_argument("--every", help="keep running, with a batch this often, such as '1 minute'")
+
+    compact = add("compact", _compact)
+    compact.add_argument("table", choices=LIVE_TABLES)
+    compact.add_argument("--warehouse", required=True, help="folder of the tables")
     return parser
 
 
@@ -123,7 +127,16 @@ def _stream(options: argparse.Namespace) -> int:
     if len(options.folders) != len(live.inputs):
         raise SystemExit(f"{live.name} takes one folder for each of: {', '.join(live.inputs)}")
     streams = [_watch(spark, *source) for source in zip(live.inputs, options.folders)]
-    live.start(*streams, every=options.every).awaitTermination()
+    with quick_listing(spark):
+        live.start(*streams, every=options.every).awaitTermination()
+    return 0
+
+
+def _compact(options: argparse.Namespace) -> int:
+    """Rewrite a stopped stream's table in one piece, and list the folders it no longer needs."""
+    table = LIVE_TABLES[options.table](Warehouse(_session(), options.warehouse)).table
+    table.compact()
+    print(*table.superseded(), sep="\n")
     return 0
 
 

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -42,10 +43,20 @@ def run_together(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[
     The results come back in the order of `tasks`. Job groups and tags carry over to the threads.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(task))
+            for task in tasks
+        ]
         return [future.result() for future in futures]
 
 
+def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """List files with a few tasks per core; by default Spark starts a task for every path."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    tasks = spark.conf.get(setting, str(2 * spark.sparkContext.defaultParallelism))
+    return temporary_settings(spark, {setting: tasks})
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of a `with` block."""

@@ -5,8 +5,11 @@ from pyspark.sql import DataFrame
 from handmill.functions.columns import is_in, named
 from handmill.sources.event_json import HAS_JSON_NAME, RAW_EVENTS, parse_event, split_events
 from handmill.sources.schema import PAYLOAD_FIELDS
+from handmill.storage.scratch import input_bytes
 from handmill.storage.table import Table
 
+_COMPRESSED_BYTES_PER_CORE = 16 << 20
+
 
 def report_files(files: DataFrame) -> DataFrame:
     """One row per file: 'ignored', 'empty', 'unreadable' or 'loaded', with its events and times."""
@@ -17,7 +20,8 @@ def report_files(files: DataFrame) -> DataFrame:
              ELSE 'empty'
         END"""
     times = f"transform({RAW_EVENTS}, raw -> {parse_event('raw', 'timestamp_ms')}.timestamp)"
-    return files.selectExpr("*", f"{times} AS times").select(
+    parsed = _on_all_cores(files).selectExpr("*", f"{times} AS times")
+    return parsed.select(
         "file_id",
         "file_path",
         *named(
@@ -43,7 +47,7 @@ def count_payload_keys(files: DataFrame) -> DataFrame:
     """
     members = "map<string, variant>"
     keys = (
-        split_events(files)
+        split_events(_on_all_cores(files))
         .selectExpr("raw_json", f"{parse_event('raw_json', 'timestamp_ms', 'api_type_id')} AS event")
         .selectExpr("event.ApiTypeId AS api_type_id", "event.timestamp", "raw_json")
         .selectExpr("api_type_id", "timestamp", f"from_json(raw_json, '{members}') AS members")
@@ -60,3 +64,11 @@ def count_payload_keys(files: DataFrame) -> DataFrame:
         .agg(*named(events="sum(events)", first_ms="min(first_ms)", last_ms="max(last_ms)"))
         .select("*", *named(declared=is_in("key_path", (field.path for field in PAYLOAD_FIELDS))))
     )
+
+
+def _on_all_cores(files: DataFrame) -> DataFrame:
+    """JSON compresses so well that a table too small to be split can be minutes of parsing."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if input_bytes(files) < cores * _COMPRESSED_BYTES_PER_CORE:
+        return files.repartition(cores, "file_id")
+    return files

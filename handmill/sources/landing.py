@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from handmill.session import quick_listing
 from handmill.sources.file_writer import write_files
 from handmill.storage import files
 from handmill.storage.scratch import input_bytes, scratch_location
@@ -37,7 +38,9 @@ def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
     The ids come from names like `c7_f12_log.json`. Files named otherwise form one log, capture 0,
     and are told apart by a hash of their path.
     """
-    return pack_files(_describe(spark.read.format("text").load(landing_dir, **_READ_OPTIONS)))
+    with quick_listing(spark):
+        texts = spark.read.format("text").load(landing_dir, **_READ_OPTIONS)
+    return pack_files(_describe(texts))
 
 
 def watch_landing(spark: SparkSession, landing_dir: str, files_per_batch: int = 100_000) -> DataFrame:

@@ -1,5 +1,7 @@
 """Folder operations on any file system that Spark can read (HDFS, object stores, local disk)."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -36,10 +38,26 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"cannot create {folder}")
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder that goes away with the application. It must not exist yet."""
-    file_system, location = _locate(spark, folder)
-    if file_system.exists(location):
-        raise FileExistsError(folder)
-    make_folder(spark, folder)
-    file_system.deleteOnExit(location)
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path on the same file system."""
+    file_system, location = _locate(spark, source)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+class TemporaryFolder:
+    """A folder with a new name of its own, which goes away with the application at the latest.
+
+    This is the only kind of folder that the library ever deletes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/handmill-scratch-{uuid.uuid4().hex}"
+        make_folder(spark, self.path)
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Delete the folder and everything in it now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

@@ -7,16 +7,21 @@ split a skewed join against them when they are not.
 
 import tempfile
 import uuid
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from handmill.storage import files
+from handmill.storage.files import TemporaryFolder
 
 # Inputs up to this many stored bytes are a few seconds' work for a single task.
 SMALL_INPUT_SETTING = "spark.handmill.smallInputBytes"
 _DEFAULT_SMALL_INPUT_BYTES = 8 << 20
 
+_folder_of_application: dict[str, TemporaryFolder] = {}
+_folder_of_block: ContextVar[TemporaryFolder | None] = ContextVar("scratch", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -30,21 +35,25 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_location(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_root(spark)}/handmill-{purpose}-{uuid.uuid4().hex}"
-
-
 def scratch_location(spark: SparkSession) -> str:
-    """A new path for files that are needed only until the application ends."""
-    return f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
-
-
-@cache
-def _scratch_folder(spark: SparkSession) -> str:
-    folder = new_location(spark, "scratch")
-    files.make_temporary_folder(spark, folder)
-    return folder
+    """A new path for files that last until the application or the `scratch_block` ends."""
+    application = spark.sparkContext.applicationId
+    folder = _folder_of_block.get() or _folder_of_application.get(application)
+    if folder is None:
+        folder = _folder_of_application[application] = TemporaryFolder(spark, shared_root(spark))
+    return f"{folder.path}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_block(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch files that a `with` block makes when it ends; for long-lived sessions."""
+    folder = TemporaryFolder(spark, shared_root(spark))
+    token = _folder_of_block.set(folder)
+    try:
+        yield
+    finally:
+        _folder_of_block.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

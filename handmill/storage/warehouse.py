@@ -1,10 +1,11 @@
 """A warehouse is a folder with one subfolder per layer and one table per model in it."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from handmill.storage.scratch import new_location
+from handmill.storage.scratch import shared_root
 from handmill.storage.table import KeyedTable, Table
 
 SOURCE = "source"
@@ -22,7 +23,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = root.rstrip("/") if root else new_location(spark, "warehouse")
+        self.root = root or f"{shared_root(spark)}/handmill-warehouse-{uuid.uuid4().hex}"
 
     def location(self, layer: str, name: str) -> str:
         """The folder of a table, a fitted model or a stream's checkpoint."""

@@ -40,6 +40,7 @@ class AssembledHands(LiveTable):
     """
 
     name = "assembled_hands"
+    columns = ("capture_id", *LOG_ORDER, "api_type_id", "hand_id", "pot")
     key = ("capture_id", "start_ms")
 
     def __init__(self, warehouse: Warehouse):
@@ -49,7 +50,7 @@ class AssembledHands(LiveTable):
 
     def transform(self, events: DataFrame) -> DataFrame:
         """Keep the hand events and the columns that hands are made from."""
-        return hand_events(events).select("capture_id", *LOG_ORDER, "api_type_id", "hand_id", "pot")
+        return hand_events(events).select(*self.columns)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Store the events, then upsert the sound hands near them and delete the others."""
@@ -82,6 +83,7 @@ class HourlyActivity(LiveTable):
     """Counts of traffic and play per UTC hour of event time."""
 
     name = "hourly_activity"
+    columns = ("capture_id", "timestamp_ms", "api_type_id", "bet_chip")
     key = ("hour_ms",)
 
     _COUNTS = {
@@ -98,8 +100,7 @@ class HourlyActivity(LiveTable):
     def transform(self, events: DataFrame) -> DataFrame:
         """Give each timed event its hour."""
         hour = f"{floor_div('timestamp_ms', HOUR_MS)} * {HOUR_MS} AS hour_ms"
-        timed = events.where("timestamp_ms IS NOT NULL")
-        return timed.selectExpr(hour, "capture_id", "api_type_id", "bet_chip")
+        return events.where("timestamp_ms IS NOT NULL").selectExpr(hour, *self.columns)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Store the batch's counts per hour and capture, and add up the hours it touched anew."""
@@ -128,12 +129,12 @@ class PlaySessions(LiveTable):
     """Each capture's playing sessions, which end after more than half an hour of silence."""
 
     name = "play_sessions"
+    columns = ("capture_id", "timestamp_ms", "api_type_id")
     key = ("capture_id", "start_ms")
 
     def transform(self, events: DataFrame) -> DataFrame:
         """Keep the timed events."""
-        timed = events.where("timestamp_ms IS NOT NULL")
-        return timed.select("capture_id", "timestamp_ms", "api_type_id")
+        return events.where("timestamp_ms IS NOT NULL").select(*self.columns)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Merge the batch with its captures' stored sessions; a session that is absorbed is deleted.

@@ -10,16 +10,16 @@ from handmill.storage.warehouse import Warehouse
 from handmill.streaming.activity import AssembledHands, HourlyActivity, PlaySessions
 from handmill.streaming.ingest import AcceptedEvents, DistinctEvents, RawEvents
 from handmill.streaming.players import HandSettlement, PlayerStyles
-from handmill.streaming.replay import in_arrival_order, replay
+from handmill.streaming.replay import DELIVERIES, in_deliveries, replay
 
 
 def source_auto_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each file once as it lands, across restarts, and count the events by capture and type."""
     source = RawEvents(Warehouse(spark))
     landing_dir = scratch_location(spark)
-    uploads = read_uploads(spark, data_dir)
-    for delivery in in_arrival_order(uploads, "uploaded_at"):
-        land_uploads(delivery, landing_dir)
+    uploads = in_deliveries(read_uploads(spark, data_dir), "uploaded_at")
+    for delivery in range(DELIVERIES):
+        land_uploads(uploads.where(f"delivery = {delivery}"), landing_dir)
         source.catch_up(watch_landing(spark, landing_dir))
     if not source.table.exists():
         source.apply(uploads.where("false"), "no-files")
@@ -71,16 +71,16 @@ def stream_play_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep player style statistics current by upserts as actions arrive."""
-    actions = in_arrival_order(read_actions(spark, data_dir), "event_timestamp")
+    actions = in_deliveries(read_actions(spark, data_dir), "event_timestamp")
     return replay(PlayerStyles(Warehouse(spark)), actions)
 
 
 def stream_hand_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving hands with arriving results, and show which still lack their other half."""
-    hands = in_arrival_order(read_hands(spark, data_dir), "start_timestamp")
-    results = in_arrival_order(read_results(spark, data_dir), "hand_id")
+    hands = in_deliveries(read_hands(spark, data_dir), "start_timestamp")
+    results = in_deliveries(read_results(spark, data_dir), "hand_id")
     return replay(HandSettlement(Warehouse(spark)), hands, results)
 
 
-def _event_deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return in_arrival_order(read_events(spark, data_dir), "loaded_at")
+def _event_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return in_deliveries(read_events(spark, data_dir), "loaded_at")

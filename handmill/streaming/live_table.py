@@ -5,7 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from handmill.session import temporary_settings
+from handmill.session import quick_listing, temporary_settings
+from handmill.storage.scratch import scratch_block
 from handmill.storage.warehouse import LIVE, Warehouse
 
 _BATCHES_PER_COMPACTION = 100
@@ -30,6 +31,8 @@ class LiveTable(ABC):
     name: str
     # The input tables whose streams `start` takes, in order.
     inputs: tuple[str, ...] = ("api_events",)
+    # The input columns that it needs, if not all.
+    columns: tuple[str, ...] = ()
     # The columns by which rows are upserted; none for a table that only grows.
     key: tuple[str, ...] = ()
 
@@ -78,11 +81,13 @@ class LiveTable(ABC):
 
     def catch_up(self, *streams: DataFrame, partitions: int | None = None) -> None:
         """Take in everything that has arrived since the last run, then stop."""
-        self.start(*streams, partitions=partitions).awaitTermination()
+        with quick_listing(self.warehouse.spark):
+            self.start(*streams, partitions=partitions).awaitTermination()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The query's id outlasts restarts, but a new checkpoint, which counts from 0, gets another.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.apply(batch, f"batch{batch_id}-{query_id}")
+        with scratch_block(batch.sparkSession):
+            self.apply(batch, f"batch{batch_id}-{query_id}")
         if self.key and (batch_id + 1) % _BATCHES_PER_COMPACTION == 0:
             self.table.compact()

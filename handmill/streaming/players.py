@@ -17,6 +17,7 @@ class PlayerStyles(LiveTable):
 
     name = "player_styles"
     inputs = ("player_actions",)
+    columns = ("hand_id", "event_timestamp", "phase", "player_id", "action_name")
     key = ("player_id",)
 
     def transform(self, actions: DataFrame) -> DataFrame:

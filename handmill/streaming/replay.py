@@ -1,11 +1,12 @@
 """Backfill a live table by playing stored history through its stream."""
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from handmill.functions.columns import literal
-from handmill.session import shuffle_partitions
+from handmill.functions.columns import flag, literal
+from handmill.session import run_together, shuffle_partitions
+from handmill.storage import files
 from handmill.storage.scratch import input_bytes, scratch_location
 from handmill.streaming.live_table import LiveTable
 
@@ -14,32 +15,56 @@ DELIVERIES = 3
 _STORED_BYTES_PER_PARTITION = 1 << 20
 
 
-def in_arrival_order(rows: DataFrame, arrival: str, deliveries: int = DELIVERIES) -> list[DataFrame]:
-    """Split rows into about equal, consecutive ranges of the non-null column `arrival`."""
+def in_deliveries(rows: DataFrame, arrival: str, deliveries: int = DELIVERIES) -> DataFrame:
+    """Add `delivery`, which numbers about equal ranges of the column `arrival` from 0."""
     shares = ", ".join(str(i / deliveries) for i in range(1, deliveries + 1))
     quantiles = f"cast(percentile_approx({arrival}, array({shares}), 100) AS array<string>)"
-    cuts = (rows.selectExpr(quantiles).first()[0] or [None] * deliveries)[:-1]
-    up_to = [f"{arrival} <= {literal(cut)}" if cut else "false" for cut in cuts]
-    return [
-        rows.where(f"NOT {earlier} AND {included}")
-        for earlier, included in zip(["false", *up_to], [*up_to, "true"])
-    ]
+    cuts = (rows.selectExpr(quantiles).first()[0] or [])[:-1]
+    cuts_passed = " + ".join(flag(f"{arrival} > {literal(cut)}") for cut in cuts)
+    return rows.selectExpr("*", f"{cuts_passed or 0} AS delivery")
 
 
-def replay(live: LiveTable, *histories: Sequence[DataFrame]) -> DataFrame:
-    """Deliver one history per input of `live`, part by part, and return the resulting table.
+def replay(live: LiveTable, *histories: DataFrame) -> DataFrame:
+    """Feed one history per input of `live`, by their column `delivery`, and return the table.
 
     After each delivery the stream starts from its checkpoint, catches up and stops, as it would
     on a schedule.
     """
     spark = live.warehouse.spark
-    inboxes = [scratch_location(spark) for _ in histories]
-    size = sum(input_bytes(history[0]) for history in histories)
+    size = sum(map(input_bytes, histories))
     partitions = min(shuffle_partitions(spark), 1 + size // _STORED_BYTES_PER_PARTITION)
-    for parts in zip(*histories, strict=True):
-        streams = []
-        for part, inbox in zip(parts, inboxes):
-            part.write.mode("append").parquet(inbox)
-            streams.append(spark.readStream.schema(part.schema).parquet(inbox))
-        live.catch_up(*streams, partitions=partitions)
+    if live.columns:
+        histories = [history.select(*live.columns, "delivery") for history in histories]
+    inboxes = run_together(spark, [partial(_Inbox, history) for history in histories])
+
+    for delivery in sorted(set().union(*(inbox.waiting for inbox in inboxes))):
+        for inbox in inboxes:
+            inbox.receive(delivery)
+        live.catch_up(*(inbox.stream for inbox in inboxes), partitions=partitions)
     return live.read()
+
+
+class _Inbox:
+    """A watched folder, and the files of a history that wait to be moved into it."""
+
+    def __init__(self, history: DataFrame):
+        self._spark = spark = history.sparkSession
+        self._held, self._watched = scratch_location(spark), scratch_location(spark)
+        rows = history.drop("delivery")
+        history.write.partitionBy("delivery").parquet(self._held)
+        if not self.waiting:
+            # An empty history still makes one batch, which creates the tables.
+            rows.write.parquet(f"{self._held}/delivery=0")
+        files.make_folder(spark, self._watched)
+        reader = spark.readStream.schema(rows.schema)
+        self.stream = reader.parquet(self._watched, recursiveFileLookup=True)
+
+    @property
+    def waiting(self) -> set[int]:
+        names = files.child_names(self._spark, self._held)
+        return {int(name.split("=")[1]) for name in names if name.startswith("delivery=")}
+
+    def receive(self, delivery: int) -> None:
+        if delivery in self.waiting:
+            held = f"{self._held}/delivery={delivery}"
+            files.move(self._spark, held, f"{self._watched}/{delivery}")

@@ -6,7 +6,8 @@ import pytest
 
 from handmill.functions.times import DAY_MS
 from handmill.operators.pruning import on_days_of
-from handmill.storage.scratch import materialize, shared_root
+from handmill.session import run_together
+from handmill.storage.scratch import materialize, scratch_block, shared_root
 from tests.builders import frame
 from tests.comparing import rows_of
 
@@ -63,6 +64,18 @@ def test_scratch_files_lie_in_the_sessions_shared_folder(spark):
     assert shared_root(spark).removeprefix("file:") in file
 
 
+def test_a_block_frees_its_own_scratch_files_and_no_others(spark):
+    def scratch_file():
+        (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
+        return Path(file.removeprefix("file:"))
+
+    outside = scratch_file()
+    with scratch_block(spark):
+        (inside,) = run_together(spark, [scratch_file])
+        assert inside.exists()
+    assert outside.exists() and not inside.exists()
+
+
 def test_pruning_keeps_every_touched_day_and_skips_most_others(spark, sliced):
     stored = spark.range(-50, 3000).selectExpr(f"nullif(id, 99) * {DAY_MS} + 5 AS ms")
     days = [day * day - 10 for day in range(50)]

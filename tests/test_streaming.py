@@ -52,7 +52,7 @@ def test_rows_in_random_order_and_a_replayed_batch_give_the_batch_result(
             StopsOnce(warehouse).start(*streams, **options).awaitTermination()
 
     histories = [
-        [read_input(spark, rough_dir, name).where(f"pmod(xxhash64(*), 3) = {n}") for n in range(3)]
+        read_input(spark, rough_dir, name).selectExpr("*", "pmod(xxhash64(*), 3) AS delivery")
         for name in live_table.inputs
     ]
     assert_matches_sql(replay(StopsOnce(warehouse), *histories), expected, rough_dir)
@@ -95,3 +95,5 @@ def test_each_landed_file_is_loaded_once_across_runs(warehouse, tmp_path):
     # A file that is cut off on purpose for the test.
     assert run_after_landing("c.json", '[{"timestamp": 3}, {"time') == [1, 1]
     assert run_after_landing("nested/d [1].json", json.dumps([{"timestamp": 0}])) == [0, 1, 1]
+    assert main(["compact", "raw_events", "--warehouse", warehouse.root]) == 0
+    assert run_after_landing("e.json", json.dumps([{"timestamp": 4}])) == [0, 1, 1, 4]
