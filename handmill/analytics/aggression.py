@@ -2,19 +2,34 @@
 
 from pyspark.sql import DataFrame
 
-from handmill.functions.actions import AGGRESSIVE, FLOP, FOLD, PLAY_ORDER, PREFLOP
+from handmill.functions.actions import (
+    AGGRESSIVE,
+    CALL,
+    CHECK,
+    FLOP,
+    FOLD,
+    PLAY_ORDER,
+    POSTFLOP,
+    PREFLOP,
+    VOLUNTARY,
+)
 from handmill.functions.arithmetic import ratio
-from handmill.functions.columns import any_row, flag, literal, named, only_if
+from handmill.functions.columns import any_row, flag, is_in, literal, named, only_if
+from handmill.functions.seats import position_name
 from handmill.models.player_hands import STYLE_FLAGS, condense_actions
 from handmill.models.streets import flag_player_streets
 from handmill.operators.ordered_scan import (
     Frame,
     OrderedScan,
+    previous,
     running_max,
     running_min,
     running_sum,
 )
+from handmill.sources.inputs import unique_hands
+from handmill.storage.scratch import materialize_if_large
 
+_LATE_POSITIONS = ("CO", "BTN", "SB")
 _PREFLOP_RAISE = only_if(f"{PREFLOP} AND {AGGRESSIVE}", "struct(action_order, player_id)")
 
 
@@ -97,3 +112,57 @@ def compare_flag_definitions(actions: DataFrame) -> DataFrame:
         .agg(*named(tallies=f"array({', '.join(map(tally, STYLE_FLAGS))})"))
         .selectExpr("player_id", "inline(tallies)")
     )
+
+
+def measure_blind_steals(hands: DataFrame, actions: DataFrame) -> DataFrame:
+    """Per player: how often they attack the blinds from late position, and give up their own.
+
+    A steal is a raise from the cutoff, button or small blind when nobody has entered the pot. A
+    blind faces it if the stealer is still the only one who has.
+    """
+    seats = unique_hands(hands).select("hand_id", "button_seat", "sb_seat", "bb_seat")
+    turns = (
+        OrderedScan.over(actions.where(PREFLOP), ["hand_id"], ["action_order"])
+        .add(
+            entries=running_sum(flag(VOLUNTARY), Frame.BEFORE_ROW),
+            raisers_seat=running_max(only_if(AGGRESSIVE, "seat_index"), Frame.BEFORE_ROW),
+        )
+        .rows.join(materialize_if_large(seats), "hand_id")
+        .select(
+            "*",
+            *named(position=position_name("seat_index"), raiser=position_name("raisers_seat")),
+        )
+    )
+    can_steal = f"entries = 0 AND {is_in('position', _LATE_POSITIONS)}"
+    faces_steal = f"""entries = 1 AND {is_in("raiser", _LATE_POSITIONS)}
+        AND position IN ('SB', 'BB') AND position <> raiser"""
+    counts = sum_over_hands(
+        turns,
+        hand_count=any_row("true"),
+        chances=any_row(can_steal),
+        steals=any_row(f"{can_steal} AND {AGGRESSIVE}"),
+        faced=any_row(faces_steal),
+        folds=any_row(f"{faces_steal} AND {FOLD}"),
+    )
+    rates = named(steal_rate=ratio("steals", "chances"), fold_rate=ratio("folds", "faced"))
+    return counts.select("*", *rates)
+
+
+def measure_check_raises(actions: DataFrame) -> DataFrame:
+    """Per player and street: how they answer when they have checked and someone then bets."""
+    answers = (
+        OrderedScan.over(actions.where(POSTFLOP), ["hand_id", "phase"], ["action_order"])
+        .add(bets=running_sum(flag(AGGRESSIVE), Frame.BEFORE_ROW))
+        .where("player_id IS NOT NULL")
+        .add(within=["player_id"], bets_at_check=previous(only_if(CHECK, "bets")))
+        .where("bets_at_check = 0 AND bets > 0")
+    )
+    return answers.rows.groupBy("player_id", "phase").agg(
+        *named(
+            chances="count(*)",
+            raises=f"count_if({AGGRESSIVE})",
+            calls=f"count_if({CALL})",
+            folds=f"count_if({FOLD})",
+            check_raise_rate=f"count_if({AGGRESSIVE}) / count(*)",
+        )
+    )

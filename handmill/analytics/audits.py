@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 
 from handmill.codes import HIDDEN_CARD
 from handmill.functions.actions import CHECK, FOLD, ON_A_STREET, PLAY_ORDER, POSTFLOP
-from handmill.functions.cards import is_card
+from handmill.functions.arithmetic import ratio
+from handmill.functions.cards import DECK_SIZE, card_text, is_card
 from handmill.functions.columns import is_in, literal, named, only_if
+from handmill.operators.hand_strength import card_bit, card_set
 from handmill.operators.ordered_scan import (
     Frame,
     OrderedScan,
@@ -85,3 +87,24 @@ def audit_cards(hands: DataFrame, results: DataFrame) -> DataFrame:
         )
         .where("problem = 'not_a_card' OR on_board + in_holes > 1")
     )
+
+
+def audit_dealing(hands: DataFrame) -> DataFrame:
+    """Per card of the deck: how often it came on the flop, and how far that is from a fair deal.
+
+    `z_score` is in standard deviations; with 52 cards, values up to about 3 are ordinary.
+    """
+    flops = hands.select("hand_id", *named(flop=card_set("community_cards", 3)))
+    counts = ", ".join(f"count_if(flop & {card_bit(card)} <> 0)" for card in range(DECK_SIZE))
+    share = f"(3 / {DECK_SIZE})"
+    return (
+        unique_hands(flops.where("bit_count(flop) = 3"))
+        .selectExpr(f"array({counts}) AS counts", f"count(*) * {share} AS expected")
+        .selectExpr("posexplode(counts) AS (card, seen)", "expected")
+        .selectExpr(
+            f"{card_text('card')} AS card",
+            "seen",
+            "expected",
+            f"{ratio('seen - expected', f'sqrt(expected * (1 - {share}))')} AS z_score",
+        )
+    )

@@ -35,7 +35,7 @@ def list_blind_levels(hands: DataFrame) -> DataFrame:
 
 
 def follow_streets(hands: DataFrame, actions: DataFrame) -> DataFrame:
-    """Per game type, table size and street: the hands and players that got there, and who folded."""
+    """Per game type, table size and street: the hands and players there, and who folded."""
     tables = hands.select("hand_id", "game_type", *named(seated=f"array_size({_SEATED})"))
     streets = (
         actions.where(ON_A_STREET)

@@ -20,7 +20,14 @@ from handmill.functions.columns import any_row, named, only_if
 from handmill.functions.times import SECOND_MS, epoch_ms
 from handmill.models.mart import MIN_HANDS
 from handmill.models.segments import MAX_GAP_SECONDS
-from handmill.operators.ordered_scan import Frame, OrderedScan, group_max, previous, running_sum
+from handmill.operators.ordered_scan import (
+    Frame,
+    OrderedScan,
+    group_max,
+    group_sum,
+    previous,
+    running_sum,
+)
 from handmill.operators.ranking import top_per_group
 from handmill.sources.inputs import unique_hands
 from handmill.storage.scratch import materialize_if_large
@@ -73,26 +80,33 @@ def profile_bet_sizes(actions: DataFrame) -> DataFrame:
     return sizes.selectExpr("*", "bets / sum(bets) OVER (PARTITION BY player_id, phase) AS share")
 
 
-def spell_betting(actions: DataFrame, group_by: Sequence[str], from_phase: int = 0) -> DataFrame:
-    """Each group's actions as a `line` like 'C/XC/XF', for groups that act in `from_phase` or later."""
-    turns = OrderedScan.over(actions.where(ON_A_STREET), group_by, PLAY_ORDER).add(
-        phase_before=previous("phase"), last_phase=group_max("phase")
+def spell_betting(actions: DataFrame, group_by: Sequence[str], only: str = "true") -> DataFrame:
+    """Each group's actions as a `line` like 'C/XC/XF'.
+
+    `only` is a condition on the group's `last_phase` and its number of actions, `length`; the
+    other groups get an empty line.
+    """
+    turns = (
+        OrderedScan.over(actions.where(ON_A_STREET), group_by, PLAY_ORDER)
+        .add(phase_before=previous("phase"), last_phase=group_max("phase"), length=group_sum("1"))
+        .where(f"({only}) OR phase_before IS NULL")
     )
-    if from_phase:
-        turns = turns.where(f"last_phase >= {from_phase}")
     piece = f"concat(if(phase <> phase_before, '/', ''), {action_letter('action_name')})"
-    return turns.listed(piece, "pieces").selectExpr(*group_by, "array_join(pieces, '') AS line")
+    spelled = turns.listed(only_if(only, piece), "pieces")
+    return spelled.selectExpr(*group_by, "array_join(pieces, '') AS line")
 
 
 def find_favourite_lines(actions: DataFrame, count: int = 5) -> DataFrame:
     """Each player's most frequent betting lines, among the hands they played past the flop."""
     known = actions.where("player_id IS NOT NULL")
     lines = (
-        spell_betting(known, ["hand_id", "player_id"], from_phase=1)
+        spell_betting(known, ["hand_id", "player_id"], only="last_phase > 0")
+        .where("line <> ''")
         .groupBy("player_id", "line")
         .agg(*named(hand_count="count(*)"))
     )
-    favourites = top_per_group(lines, ["player_id"], ["hand_count DESC", "line"], count, "line_rank")
+    most_played = ["hand_count DESC", "line"]
+    favourites = top_per_group(lines, ["player_id"], most_played, count, "line_rank")
     totals = lines.groupBy("player_id").agg(*named(all_hands="sum(hand_count)"))
     return favourites.join(totals, "player_id").selectExpr(
         "player_id", "line_rank", "line", "hand_count", "hand_count / all_hands AS share"
@@ -155,7 +169,8 @@ def track_form(
         .groupBy("hand_id", "player_id")
         .agg(
             *named(
-                vpip=any_row(f"{PREFLOP} AND {VOLUNTARY}"), pfr=any_row(f"{PREFLOP} AND {AGGRESSIVE}")
+                vpip=any_row(f"{PREFLOP} AND {VOLUNTARY}"),
+                pfr=any_row(f"{PREFLOP} AND {AGGRESSIVE}"),
             )
         )
         .join(unique_hands(hands).select(*CAREER_ORDER), "hand_id")

@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from handmill.analytics import aggression, audits, games, habits, money, showdowns, sketches
+from handmill.analytics import (
+    aggression,
+    audits,
+    careers,
+    games,
+    habits,
+    money,
+    showdowns,
+    sketches,
+)
 from handmill.models.player_hands import describe_player_hands
 from handmill.sources.inputs import read_actions, read_hands, read_results, read_staged
 from handmill.storage.warehouse import MART, Warehouse
@@ -18,6 +27,17 @@ def continuation_bet_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggression.measure_continuation_bets(read_actions(spark, data_dir))
 
 
+def blind_steal_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure late-position raises at the blinds, and how often each player folds to them."""
+    hands, actions = read_hands(spark, data_dir), read_actions(spark, data_dir)
+    return aggression.measure_blind_steals(hands, actions)
+
+
+def check_raise_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how each player answers a bet after checking, street by street."""
+    return aggression.measure_check_raises(read_actions(spark, data_dir))
+
+
 def flag_definition_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the style flags of the per-street table with those of the per-hand table."""
     return aggression.compare_flag_definitions(read_actions(spark, data_dir))
@@ -25,7 +45,7 @@ def flag_definition_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hand_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Book what each seated player put into and took out of each hand, forced bets included."""
-    return money.book_hands(*read_staged(spark, data_dir)).drop("folded", "hand_ranking")
+    return money.book_hands(*read_staged(spark, data_dir)).drop("folded", "hand_ranking", "bb")
 
 
 def player_winnings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +63,21 @@ def bankroll_swings(spark: SparkSession, data_dir: str) -> DataFrame:
     return money.trace_bankrolls(hand_ledger(spark, data_dir))
 
 
+def tilt_after_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether each player plays more hands than usual just after a big loss."""
+    return careers.measure_tilt(hand_ledger(spark, data_dir))
+
+
+def tournament_finishes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each player's finished tournaments, wins and places."""
+    return careers.record_tournaments(read_results(spark, data_dir))
+
+
+def player_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each month's new players through the later months."""
+    return careers.track_retention(read_hands(spark, data_dir))
+
+
 def side_pots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each hand's chips into main and side pots, with contenders and winners."""
     return money.split_pots(money.book_hands(*read_staged(spark, data_dir)))
@@ -68,6 +103,11 @@ def card_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_cards(read_hands(spark, data_dir), read_results(spark, data_dir))
 
 
+def deck_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare how often each card comes on the flop with a fair deal."""
+    return audits.audit_dealing(read_hands(spark, data_dir))
+
+
 def showdown_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out each shown player's best five cards, and check the reported rank."""
     return showdowns.evaluate_showdowns(read_hands(spark, data_dir), read_results(spark, data_dir))
@@ -78,6 +118,12 @@ def all_in_equity(spark: SparkSession, data_dir: str) -> DataFrame:
     return showdowns.compute_equity(read_hands(spark, data_dir), read_results(spark, data_dir))
 
 
+def all_in_luck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add up how much more or less than their chances each player won in all-ins."""
+    ledger = money.book_hands(*read_staged(spark, data_dir))
+    return showdowns.measure_luck(all_in_equity(spark, data_dir), ledger)
+
+
 def starting_hand_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart how the 169 starting hands fare at contested showdowns."""
     return showdowns.chart_starting_hands(read_results(spark, data_dir))

@@ -72,6 +72,7 @@ def book_hands(hands: DataFrame, actions: DataFrame, results: DataFrame) -> Data
             "1000 * net div bb AS net_mbb",
             "folded <=> 1 AS folded",
             "hand_ranking",
+            "bb",
         )
     )
 
@@ -136,7 +137,9 @@ def split_pots(ledger: DataFrame) -> DataFrame:
     Each different stake of a player who didn't fold closes a pot, and the last pot also takes
     what folded players staked above it. A hand's ledger rows are no more than its seats.
     """
-    stake = "struct(player_id, invested, folded, if(hand_ranking >= 1, hand_ranking, NULL) AS place)"
+    place = only_if("hand_ranking >= 1", "hand_ranking")
+    stake = f"struct(player_id, invested, folded, {place} AS place)"
+    winners = "filter(field, s -> s.place = array_min(field.place))"
     ceiling = "if(pot_number = array_size(levels) - 1, s.invested, least(s.invested, level))"
     share = f"greatest({ceiling} - coalesce(get(levels, pot_number - 1), 0), 0)"
     return (
@@ -156,7 +159,7 @@ def split_pots(ledger: DataFrame) -> DataFrame:
             "level",
             f"aggregate(stakes, 0L, (chips, s) -> chips + {share}) AS chips",
             "array_size(field) AS contenders",
-            "sort_array(filter(field, s -> s.place = array_min(field.place)).player_id) AS winner_ids",
+            f"sort_array({winners}.player_id) AS winner_ids",
         )
     )
 

@@ -83,6 +83,37 @@ def compute_equity(hands: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
+def measure_luck(equity: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per player: what their all-ins should have won on average, what they did, and the difference.
+
+    Only the stake that both players matched counts, in thousandths of a big blind.
+    """
+    of_both = "OVER (PARTITION BY hand_id)"
+    best_first = "OVER (PARTITION BY hand_id ORDER BY hand_ranking)"
+    all_ins = equity.join(ledger, ["hand_id", "player_id"]).select(
+        "player_id",
+        "equity",
+        *named(
+            players=f"count(*) {of_both}",
+            stake=f"greatest(min(invested) {of_both}, 0) * 1000 / bb",
+            won_share=f"if(rank() {best_first} = 1, 1 / count(*) {best_first}, 0)",
+        ),
+    )
+    return (
+        all_ins.where("players = 2")
+        .groupBy("player_id")
+        .agg(
+            *named(
+                all_ins="count(*)",
+                avg_equity="avg(equity)",
+                expected_mbb="sum(stake * (2 * equity - 1))",
+                actual_mbb="sum(stake * (2 * won_share - 1))",
+                luck_mbb="sum(stake * 2 * (won_share - equity))",
+            )
+        )
+    )
+
+
 def _matchups(hands: DataFrame, results: DataFrame) -> DataFrame:
     """The hands with three or four board cards and exactly two players, all cards known."""
     boards = hands.where("array_size(community_cards) IN (3, 4)").select(

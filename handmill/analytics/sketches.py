@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 
 from handmill.analytics.habits import spell_betting
+from handmill.functions.actions import ON_A_STREET
 from handmill.functions.columns import named
 from handmill.functions.seats import seated_players
 from handmill.functions.times import month_start
 from handmill.sources.inputs import unique_hands, unique_results
+from handmill.storage.scratch import is_small
 
 # 2^14 registers give a standard error of 0.8 percent.
 _HLL_BITS = 14
@@ -16,6 +18,8 @@ _THETA_BITS = 13
 _QUANTILE_ACCURACY = 10_000
 # A frequency is off by at most 3.5 in this many of all hands.
 _TRACKED_SEQUENCES = 10_000
+# Covers the error of an estimated number of hands many times over.
+_SAFETY_FACTOR = 2
 
 _SEATED = seated_players("seat_user_ids")
 
@@ -36,10 +40,11 @@ def sketch_monthly_players(hands: DataFrame) -> DataFrame:
 
 
 def estimate_active_players(sketches: DataFrame) -> DataFrame:
-    """Distinct players per month, game type, both and neither; sketches of any loads may be mixed."""
+    """Distinct players per month, game type, both and neither, from the sketches of any loads."""
     return sketches.cube("month_start", "game_type").agg(
         *named(
-            hand_count="sum(hand_count)", approx_players="hll_sketch_estimate(hll_union_agg(players))"
+            hand_count="sum(hand_count)",
+            approx_players="hll_sketch_estimate(hll_union_agg(players))",
         )
     )
 
@@ -93,11 +98,19 @@ def estimate_pot_quantiles(hands: DataFrame, results: DataFrame) -> DataFrame:
 def estimate_frequent_sequences(actions: DataFrame, min_share: float = 0.0045) -> DataFrame:
     """The whole-hand betting sequences that make up about `min_share` of all hands or more.
 
-    Each task keeps one frequent-items sketch, so the many rare sequences are never shuffled.
+    Each task keeps one frequent-items sketch, so the many rare sequences are never shuffled. A
+    runaway hand counts as a hand but isn't spelled out, as its sequence can't be a frequent one.
     """
+    could_be_frequent = "true"
+    if not is_small(actions):
+        # If that many hands were any longer, they would have more actions than the table has.
+        mean_length = "try_divide(count(*), approx_count_distinct(hand_id))"
+        (length,) = actions.where(ON_A_STREET).selectExpr(mean_length).first()
+        could_be_frequent = f"length <= {_SAFETY_FACTOR * (length or 0) / min_share}"
     most = min(int(1 / min_share) + 1, _TRACKED_SEQUENCES)
-    summary = spell_betting(actions, ["hand_id"]).selectExpr(
-        f"approx_top_k(line, {most}, {_TRACKED_SEQUENCES}) AS frequent", "count(*) AS total_hands"
+    summary = spell_betting(actions, ["hand_id"], only=could_be_frequent).selectExpr(
+        f"approx_top_k(nullif(line, ''), {most}, {_TRACKED_SEQUENCES}) AS frequent",
+        "count(*) AS total_hands",
     )
     sequences = summary.selectExpr(
         "inline(frequent) AS (betting_sequence, approx_hands)", "total_hands"

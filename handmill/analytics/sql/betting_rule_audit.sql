@@ -11,7 +11,8 @@ breaches AS (
         AND earlier.action_order < now.action_order AND now.total < 2 * earlier.total
     WHERE now.action_name = 'RAISE' AND now.phase > 0
     UNION ALL
-    SELECT *, 'paid_check_or_fold' FROM turns WHERE action_name IN ('CHECK', 'FOLD') AND bet_chip <> 0
+    SELECT *, 'paid_check_or_fold' FROM turns
+    WHERE action_name IN ('CHECK', 'FOLD') AND bet_chip <> 0
     UNION ALL
     SELECT *, 'all_in_keeps_chips' FROM turns WHERE action_name = 'ALL_IN' AND player_chip <> 0
     UNION ALL

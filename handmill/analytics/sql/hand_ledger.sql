@@ -5,7 +5,8 @@ SELECT hand_id, player_id, seat_index, start_timestamp, game_type,
        forced + ifnull(bets, 0) AS invested, ifnull(reward_chip, 0) AS reward,
        reward - invested AS net, 1000 * net // bb AS net_mbb
 FROM $seated_players
-LEFT JOIN (SELECT hand_id, player_id, sum(bet_chip)::BIGINT AS bets FROM player_actions GROUP BY ALL)
+LEFT JOIN (SELECT hand_id, player_id, sum(bet_chip)::BIGINT AS bets
+           FROM player_actions GROUP BY ALL)
     USING (hand_id, player_id)
 LEFT JOIN $distinct_results USING (hand_id, player_id)
 WHERE bb > 0 AND hand_id IN (SELECT hand_id FROM player_actions)

@@ -1,9 +1,5 @@
 """Row-level functions, all made of Spark's built-in expressions.
 
 Each takes column names or SQL expressions and returns a SQL expression, so they nest freely and
-fit `selectExpr`, `where`, `spark.sql` and `named` alike.
+fit `selectExpr`, `where`, `spark.sql` and `columns.named` alike.
 """
-
-from handmill.functions.columns import named
-
-__all__ = ["named"]

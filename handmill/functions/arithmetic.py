@@ -24,5 +24,5 @@ def capped_ratio(dividend: str, divisor: str) -> str:
 
 
 def floor_div(value: str, divisor: int) -> str:
-    """Integer division that rounds down, exact for negative and for 64-bit values."""
+    """Floor division of integers, exact for negative and for 64-bit values."""
     return f"(({value}) div {divisor} - if(({value}) % {divisor} < 0, 1, 0))"

@@ -24,7 +24,9 @@ def seat_of(seat_list: str, player: str) -> str:
     return f"(array_position({seat_list}, {player}) - 1)"
 
 
-def position_name(seat: str, button_seat: str, sb_seat: str, bb_seat: str) -> str:
+def position_name(
+    seat: str, button_seat: str = "button_seat", sb_seat: str = "sb_seat", bb_seat: str = "bb_seat"
+) -> str:
     """One of `POSITIONS`, or null. The button wins over a blind, and empty seats count."""
     open_position = decode(f"({seat} + {SEATS} - {button_seat}) % {SEATS}", _OPEN_POSITIONS)
     return f"""

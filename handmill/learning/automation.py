@@ -39,8 +39,9 @@ def screen_accounts(hands: DataFrame, actions: DataFrame) -> DataFrame:
     shift, and small samples need a larger departure to count.
     """
     habits = materialize(_measure_variety(actions))
-    typical = habits.selectExpr(
-        *(f"percentile_approx(ln({s}), array(0.25, 0.5, 0.75))" for s in ("timing_spread", "sizing_spread"))
+    timing_quartiles, sizing_quartiles = habits.selectExpr(
+        "percentile_approx(ln(timing_spread), array(0.25, 0.5, 0.75))",
+        "percentile_approx(ln(sizing_spread), array(0.25, 0.5, 0.75))",
     ).first()
     signs = {
         "uniform_timing": "timing_z",
@@ -56,8 +57,8 @@ def screen_accounts(hands: DataFrame, actions: DataFrame) -> DataFrame:
         .select(
             "*",
             *named(
-                timing_z=_regularity("timing_spread", "timed_actions", typical[0]),
-                sizing_z=_regularity("sizing_spread", "bets", typical[1]),
+                timing_z=_regularity("timing_spread", "timed_actions", timing_quartiles),
+                sizing_z=_regularity("sizing_spread", "bets", sizing_quartiles),
             ),
         )
         .select("*", *named(reasons=f"concat_ws(',', {reasons})", score=score))

@@ -65,7 +65,8 @@ class Classifier:
         records = warehouse.table(LEARNED, f"{self.name}_records").read()
 
         def odds(label: int) -> str:
-            terms = (f"{w}D * _{name}" for name, w in zip(self._inputs, weights.coefficients[label]))
+            slopes = zip(weights.inputs, weights.coefficients[label])
+            terms = (f"{slope}D * _{name}" for name, slope in slopes)
             usual = f"{_array(f'{rates[label]}D' for rates in weights.base_rates)}[situation]"
             own = f"coalesce(record[{label}], 0) / {usual} + {self.prior_examples}"
             return f"exp({weights.intercepts[label]}D + {' + '.join(terms)}) * ({own})"

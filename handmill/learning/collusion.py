@@ -26,7 +26,9 @@ _PRIOR_ENCOUNTERS = 200
 _SIDE_TOTALS = ("encounters", "actions", "attacks", "gain")
 
 
-def screen_pairs(ledger: DataFrame, actions: DataFrame, min_meetings: int = MIN_MEETINGS) -> DataFrame:
+def screen_pairs(
+    ledger: DataFrame, actions: DataFrame, min_meetings: int = MIN_MEETINGS
+) -> DataFrame:
     """One row per pair of regular opponents: evidence, two z-scores, `reasons` and `flagged`.
 
     `soft_play_z` is high if they bet and raise less than usual after flops that both play.
@@ -82,7 +84,8 @@ def _meetings(ledger: DataFrame, actions: DataFrame) -> DataFrame:
         return f"""struct(
             min({own}.player_id) AS id, count(*) AS encounters,
             {total(only_if(f"{other}.actions > 0", f"{own}.actions"))} AS actions,
-            {total(only_if(f"{other}.actions > 0", f"{own}.attacks"))} AS attacks, {gain} AS gain)"""
+            {total(only_if(f"{other}.actions > 0", f"{own}.attacks"))} AS attacks,
+            {gain} AS gain)"""
 
     return (
         seat_pairs(tables, "seats")
@@ -111,7 +114,8 @@ def _score(pairs: DataFrame, usual_rate: float) -> DataFrame:
         return f"{side}.actions * rate_{side} * (1 - rate_{side}) * (1 + {unsure_rate})"
 
     def edge(side: str) -> str:
-        return f"{elsewhere(side, 'gain')} / ({elsewhere(side, 'encounters')} + {_PRIOR_ENCOUNTERS})"
+        encounters = f"{elsewhere(side, 'encounters')} + {_PRIOR_ENCOUNTERS}"
+        return f"{elsewhere(side, 'gain')} / ({encounters})"
 
     # Skill may explain a flow in part or in full, but is never held against a pair.
     skill = f"a.encounters * ({edge('b')} - {edge('a')})"

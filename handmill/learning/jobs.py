@@ -1,7 +1,7 @@
 """Learn from the staged tables of a data folder.
 
 Fitted models go to the warehouse at `warehouse_dir`, or to a new one if none is given. The
-classifiers learn from four hands in five, so that their predictions for the fifth can be judged.
+classifiers learn from four hands in five, so that their predictions for the fifth can be checked.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -58,7 +58,9 @@ def next_action_rows(actions: DataFrame) -> DataFrame:
     """
     turns = (
         OrderedScan.over(actions.where(ON_A_STREET), ["hand_id"], PLAY_ORDER)
-        .add(within=["player_id"], stack=previous("player_chip"), was_aggressive=previous(AGGRESSIVE))
+        .add(
+            within=["player_id"], stack=previous("player_chip"), was_aggressive=previous(AGGRESSIVE)
+        )
         .add(within=["player_id", "phase"], paid=running_sum("bet_chip", Frame.BEFORE_ROW))
         .add(pot_before=previous("pot"))
         .add(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from handmill.functions.columns import named, struct_of
 from handmill.functions.times import HOUR_MS, epoch_ms
 from handmill.models.segments import IS_RESULT, LOG_ORDER
-from handmill.operators.ordered_scan import Frame, OrderedScan, running_max
+from handmill.operators.ordered_scan import Frame, OrderedScan, group_min, running_max
 from handmill.storage.scratch import materialize, materialize_if_large
 
 LATE_AFTER_MS = HOUR_MS
@@ -32,7 +32,7 @@ def latest_results(events: DataFrame) -> DataFrame:
 
 
 def report_lateness(events: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataFrame:
-    """One row per capture: its latest load, its longest delay, and its late and overtaken events."""
+    """Per capture: its latest load, its longest delay, and its late and overtaken events."""
     delayed = events.selectExpr("*", f"{epoch_ms('loaded_at')} - timestamp_ms AS delay_ms")
     freshness = delayed.groupBy("capture_id").agg(
         *named(
@@ -66,3 +66,29 @@ def _overtaken_events(events: DataFrame) -> DataFrame:
     )
     suspects = materialize(reaching_back.rows.select(*upload, "delivered_up_to_ms"))
     return events.join(suspects, upload).where("timestamp_ms < delivered_up_to_ms")
+
+
+def compare_clocks(events: DataFrame) -> DataFrame:
+    """How far the clocks of captures that logged the same hands run ahead of each other.
+
+    In each hand, the capture with the least id is the base that the others are compared with, by
+    the time at which each first logged the result.
+    """
+    sightings = (
+        events.where(f"{IS_RESULT} AND hand_id IS NOT NULL AND timestamp_ms IS NOT NULL")
+        .groupBy("hand_id", "capture_id")
+        .agg(*named(seen_ms="min(timestamp_ms)"))
+    )
+    others = (
+        OrderedScan.over(materialize_if_large(sightings), ["hand_id"], ["capture_id"])
+        .add(base=group_min("struct(capture_id, seen_ms)"))
+        .where("capture_id <> base.capture_id")
+    )
+    return others.rows.groupBy("capture_id", *named(base_capture_id="base.capture_id")).agg(
+        *named(
+            hand_count="count(*)",
+            min_offset_ms="min(seen_ms - base.seen_ms)",
+            avg_offset_ms="avg(seen_ms - base.seen_ms)",
+            max_offset_ms="max(seen_ms - base.seen_ms)",
+        )
+    )

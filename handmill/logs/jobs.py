@@ -54,6 +54,11 @@ def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.report_lateness(read_events(spark, data_dir))
 
 
+def capture_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far apart the clocks of captures are that logged the same hands."""
+    return delivery.compare_clocks(read_events(spark, data_dir))
+
+
 def complete_boards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each hand's full board, including the cards run out after an all-in."""
     return recovery.rebuild_boards(stage_hand_events(read_events(spark, data_dir)))

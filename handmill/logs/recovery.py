@@ -113,5 +113,6 @@ def _owners(staged_events: DataFrame, deals: DataFrame) -> DataFrame:
         .where("player_id IS NOT NULL AND array_size(hole_cards) = 2")
         .distinct()
     )
-    matches = shown.join(deals, [*_SEGMENT, "hole_cards"]).groupBy("capture_id", "player_id").count()
+    showed_own_cards = shown.join(deals, [*_SEGMENT, "hole_cards"])
+    matches = showed_own_cards.groupBy("capture_id", "player_id").count()
     return first_per_group(matches, ["capture_id"], ["count DESC", "player_id"]).drop("count")

@@ -11,7 +11,8 @@ dealt AS (
 owners AS (
     SELECT DISTINCT ON (capture_id) capture_id, player_id
     FROM (SELECT capture_id,
-                 unnest(list_distinct([e.user_id FOR e IN entries IF e.hole_cards = own])) AS player_id
+                 unnest(list_distinct([e.user_id FOR e IN entries IF e.hole_cards = own]))
+                     AS player_id
           FROM dealt)
     GROUP BY capture_id, player_id ORDER BY count(*) DESC, player_id)
 SELECT capture_id,

@@ -14,14 +14,12 @@ def summarise_hands(hands: DataFrame, actions: DataFrame, results: DataFrame) ->
 
     Columns that come from actions or from results are null where the hand has none.
     """
-    # Checking before the flop shows interest only from the big blind, who is in already.
-    big_blind = "array_compact(filter(preflop_checks, c -> c.seat_index = bb_seat).player_id)"
+    hands = unique_hands(hands)
     # Actions get lost, so the results and any call, which takes two players, set a floor.
-    active_players = f"""greatest(
-        array_size(array_union(playing, {big_blind})), 2 * was_contested, paid_players)"""
+    active_players = "greatest(playing, 2 * was_contested, paid_players)"
     joined = (
-        unique_hands(hands)
-        .join(_betting(actions), "hand_id", "left")
+        hands.join(_players(hands, actions), "hand_id", "left")
+        .join(_phases(actions), "hand_id", "left")
         .join(_outcomes(unique_results(results)), "hand_id", "left")
     )
     return joined.selectExpr(
@@ -49,25 +47,46 @@ def summarise_hands(hands: DataFrame, actions: DataFrame, results: DataFrame) ->
     )
 
 
-def _betting(actions: DataFrame) -> DataFrame:
-    """Sets of a hand's few players and phases do in one pass what five DISTINCT counts would."""
-
-    def distinct(value: str, condition: str) -> str:
-        return f"collect_set({only_if(condition, value)})"
+def _players(hands: DataFrame, actions: DataFrame) -> DataFrame:
+    """Reduce to one row per player and count; several DISTINCT counts would multiply rows."""
+    conditions = {
+        "plays": f"{VOLUNTARY} OR {CHECK} AND phase > 0",
+        "checks_preflop": f"{PREFLOP} AND {CHECK}",
+        "contests": is_in("action_name", ["CALL", "ALL_IN"]),
+        "enters": f"{PREFLOP} AND ({BET_OR_RAISE} OR {CALL})",
+        "raises": f"{PREFLOP} AND {BET_OR_RAISE}",
+    }
+    per_seat = actions.groupBy("hand_id", "player_id", "seat_index").agg(
+        *named(**{name: f"bool_or({condition})" for name, condition in conditions.items()})
+    )
+    per_player = (
+        per_seat.join(hands, "hand_id")
+        .groupBy("hand_id", "player_id")
+        .agg(
+            *named(
+                # Checking before the flop shows interest only from the big blind.
+                plays="bool_or(plays OR checks_preflop AND seat_index = bb_seat)",
+                **{name: f"bool_or({name})" for name in ("contests", "enters", "raises")},
+            )
+        )
+    )
+    return per_player.groupBy("hand_id").agg(
+        *named(
+            playing=f"count({only_if('plays', 'player_id')})",
+            vpip_players=f"count({only_if('enters', 'player_id')})",
+            pfr_players=f"count({only_if('raises', 'player_id')})",
+            was_contested=any_row("contests"),
+        )
+    )
 
-    def count_distinct(value: str, condition: str = "true") -> str:
-        return f"bigint(array_size({distinct(value, condition)}))"
 
-    return actions.groupBy("hand_id").agg(
+def _phases(actions: DataFrame) -> DataFrame:
+    per_phase = actions.groupBy("hand_id", "phase").agg(*named(was_bet=f"bool_or({BET_OR_RAISE})"))
+    return per_phase.groupBy("hand_id").agg(
         *named(
-            playing=distinct("player_id", f"{VOLUNTARY} OR {CHECK} AND phase > 0"),
-            preflop_checks=distinct("struct(player_id, seat_index)", f"{PREFLOP} AND {CHECK}"),
-            was_contested=any_row(is_in("action_name", ["CALL", "ALL_IN"])),
-            vpip_players=count_distinct("player_id", f"{PREFLOP} AND ({BET_OR_RAISE} OR {CALL})"),
-            pfr_players=count_distinct("player_id", f"{PREFLOP} AND {BET_OR_RAISE}"),
             last_phase="max(phase)",
-            total_phases=count_distinct("phase"),
-            betting_phases=count_distinct("phase", BET_OR_RAISE),
+            total_phases="count(phase)",
+            betting_phases=f"count({only_if('was_bet', 'phase')})",
         )
     )
 

@@ -18,7 +18,7 @@ BY_TIME = ("event_timestamp", "has_no_phase", "phase", "action_order")
 
 STYLE_FLAGS = ("is_vpip", "is_pfr", "is_3bet", "cbet_flop")
 
-_POSITION = position_name("seat_index", "button_seat", "sb_seat", "bb_seat")
+_POSITION = position_name("seat_index")
 
 
 def condense_actions(

@@ -11,7 +11,7 @@ SELECT hand_id, event_timestamp, street AS phase,
        row_number() OVER (PARTITION BY hand_id, street ORDER BY event_timestamp, event_id)
            AS action_order,
        if(seat_index >= 0, seats[seat_index + 1], NULL) AS player_id,
-       if(action_type >= 0,
-          ['CHECK', 'BET', 'FOLD', 'CALL', 'RAISE', 'ALL_IN'][action_type + 1], NULL) AS action_name,
+       if(action_type >= 0, ['CHECK', 'BET', 'FOLD', 'CALL', 'RAISE', 'ALL_IN'][action_type + 1],
+          NULL) AS action_name,
        bet_chip, pot, chip AS player_chip, seat_index, big_blind AS bb
 FROM repaired JOIN opening USING (hand_id)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from handmill import codes
 from handmill.functions.cards import cards_text
-from handmill.functions.columns import decode, flag, named, only_if, struct_of
+from handmill.functions.columns import decode, flag, only_if, struct_of
 from handmill.functions.seats import player_at
 from handmill.functions.times import from_epoch_ms
 from handmill.models.segments import (
@@ -163,7 +163,8 @@ def stage_player_actions(staged_events: DataFrame) -> DataFrame:
         scan_hands(staged_events, f"{IS_DEAL} OR {IS_ACTION}")
         .add(first_deal=group_min(deal))
         .where(IS_ACTION)
-        .derive(player_id=player_at("first_deal.seat_user_ids", "seat_index"), blind="first_deal.bb")
+        .derive(player_id=player_at("first_deal.seat_user_ids", "seat_index"))
+        .derive(blind="first_deal.bb")
         .add(previous_phase=previous("phase"))
         .derive(street=f"if({ends_hand}, coalesce(previous_phase, 0), phase)")
         .add(within=["street"], action_order=position())

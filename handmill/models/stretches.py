@@ -50,14 +50,16 @@ class Surroundings:
         near = (
             OrderedScan.over(materialize_if_large(minutes), ["capture_id"], ["minute"])
             .add(block=running_sum("has_deal"))
-            .add(behind=running_max(touched_block), ahead=running_min(touched_block, Frame.FROM_ROW))
+            .add(
+                behind=running_max(touched_block), ahead=running_min(touched_block, Frame.FROM_ROW)
+            )
             .derive(blocks_away="least(block - behind, ahead - block)")
             .where("blocks_away <= 2")
         )
         self._minutes = materialize(near.rows.select(*_MINUTE, "blocks_away"))
 
     def events(self, log: DataFrame) -> DataFrame:
-        """The log's hand events in the stretches. Cut them, and the affected hands come out whole."""
+        """The log's hand events in the stretches; they hold the affected hands whole."""
         days = on_days_of(hand_events(log), "timestamp_ms", self._minutes, f"minute * {MINUTE_MS}")
         nearby = _with_minute(days, "timestamp_ms").join(self._minutes, _MINUTE, "left_semi")
         return nearby.drop("minute")

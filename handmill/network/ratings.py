@@ -47,23 +47,28 @@ def _page_rank(flows: DataFrame, players: DataFrame, iterations: int) -> DataFra
     them. Whatever goes to a player without losses will be shared in the next iteration, so it is
     booked to the house as well.
     """
-    count, never_lose = players.selectExpr("greatest(count(*), 1)", "count_if(outflow_mbb = 0)").first()
-    outflows = players.selectExpr("player_id AS source", "outflow_mbb")
-    shares = (
+    count, never_lose = players.selectExpr(
+        "greatest(count(*), 1)", "count_if(outflow_mbb = 0)"
+    ).first()
+    house = players.sparkSession.range(_HOUSE, _HOUSE + 1, numPartitions=1)
+
+    along_flows = (
         flows.where("target IS NOT NULL")
-        .join(outflows, "source")
+        .join(players.withColumnRenamed("player_id", "source"), "source")
         .selectExpr("source", "target", f"{DAMPING}D * mbb / outflow_mbb AS share")
-        .union(players.selectExpr(f"{_HOUSE}L", "player_id", f"1D / {count}"))
     )
-    booked = shares.join(
-        players.where("outflow_mbb = 0").selectExpr("player_id AS target"), "target", "left_semi"
-    ).selectExpr("source", f"{_HOUSE}L", f"{DAMPING}D * share")
-    house = players.sparkSession.range(_HOUSE, _HOUSE + 1, numPartitions=1)
-    graph = Graph(shares.union(booked).union(house.selectExpr("id", "id", "0D")))
+    from_house = players.selectExpr(f"{_HOUSE}L", "player_id", f"1D / {count}")
+    to_players = along_flows.union(from_house)
+    without_losses = players.where("outflow_mbb = 0").selectExpr("player_id AS target")
+    to_house = to_players.join(without_losses, "target", "left_semi").selectExpr(
+        "source", f"{_HOUSE}L", f"{DAMPING}D * share"
+    )
+    # An empty loop keeps the house among the nodes even if nothing is booked to it.
+    graph = Graph(to_players.union(to_house).union(house.selectExpr("id", "id", "0D")))
 
     def step(scores: DataFrame) -> DataFrame:
         received = f"sum(source_value * share) + if(target = {_HOUSE}, 1 - {DAMPING}D, 0)"
-        return graph.send(scores).groupBy("target").agg(*named(value=received)).toDF("node", "value")
+        return graph.send(scores).groupBy(*named(node="target")).agg(*named(value=received))
 
     first_shared = 1 - DAMPING + DAMPING * never_lose / count
     start = players.selectExpr("player_id AS node", f"1D / {count} AS value")
@@ -95,7 +100,7 @@ def rate_showdown_strength(results: DataFrame, iterations: int = ITERATIONS) ->
     def step(ratings: DataFrame) -> DataFrame:
         exposure = "2 / (max(target_value) + 1) + sum(duels / (target_value + source_value))"
         updated = named(value=f"(sum(wins) + 1) / ({exposure})")
-        return graph.exchange(ratings).groupBy("target").agg(*updated).toDF("node", "value")
+        return graph.exchange(ratings).groupBy(*named(node="target")).agg(*updated)
 
     ratings = iterate(records.selectExpr("player_id AS node", "1D AS value"), step, iterations)
     return records.join(ratings.toDF("player_id", "rating"), "player_id")

@@ -1,6 +1,6 @@
-"""Connected components of a graph of any diameter, by repeated contraction.
+"""Connected components of a graph of any diameter, by collapsing it pass by pass.
 
-Every task contracts the components among its own edges. A node that several tasks saw ties their
+Every task collapses the components among its own edges. A node that several tasks saw ties their
 roots together, and those ties are the far smaller graph of the next pass. Edges are spread by
 range, so a hub's edges are shared between tasks while chains of nearby ids collapse at once.
 """
@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from handmill.functions.columns import named
-from handmill.operators.local_components import contract_chunks
+from handmill.operators.local_components import collapse_chunks
 from handmill.storage.scratch import materialize
 
 _CHUNK_EDGES = 2_000_000
@@ -27,7 +27,7 @@ def label_components(edges: DataFrame, chunk_edges: int = _CHUNK_EDGES) -> DataF
         # Sorted chunks make a task that is run again find the very same roots.
         chunks = remaining.repartitionByRange("a", "b").sortWithinPartitions("a", "b")
         local_roots = chunks.mapInArrow(
-            partial(contract_chunks, len(passes), chunk_edges),
+            partial(collapse_chunks, len(passes), chunk_edges),
             "node bigint, root bigint, priority bigint",
         )
         roots = materialize(

@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def contract_chunks(
+def collapse_chunks(
     seed: int, chunk_edges: int, edges: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Take about `chunk_edges` edges at a time, and map each of their nodes to a root.
@@ -20,18 +20,22 @@ def contract_chunks(
     order of the nodes that depends only on the seed, so all chunks agree on it.
     """
     chunk, size = [], 0
-    pieces = (batch[i : i + chunk_edges] for batch in edges for i in range(0, len(batch), chunk_edges))
+    pieces = (
+        batch.slice(start, chunk_edges)
+        for batch in edges
+        for start in range(0, len(batch), chunk_edges)
+    )
     for piece in pieces:
         chunk.append(piece)
         size += len(piece)
         if size >= chunk_edges:
-            yield _contract(pa.Table.from_batches(chunk), seed)
+            yield _collapse(pa.Table.from_batches(chunk), seed)
             chunk, size = [], 0
     if size:
-        yield _contract(pa.Table.from_batches(chunk), seed)
+        yield _collapse(pa.Table.from_batches(chunk), seed)
 
 
-def _contract(edges: pa.Table, seed: int) -> pa.RecordBatch:
+def _collapse(edges: pa.Table, seed: int) -> pa.RecordBatch:
     ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
     priorities, first_seen, numbers = np.unique(
         _priority(ends, seed), return_index=True, return_inverse=True

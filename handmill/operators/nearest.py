@@ -51,7 +51,9 @@ def nearest_neighbours(points: DataFrame, id_column: str, axes: Sequence[str], k
     return (
         points.join(nearest, list(axes))
         .selectExpr(id_column, f"posexplode({others}) AS (place, n)")
-        .selectExpr(id_column, "place + 1 AS neighbour_rank", "n.neighbour_id", "n.squared_distance")
+        .selectExpr(
+            id_column, "place + 1 AS neighbour_rank", "n.neighbour_id", "n.squared_distance"
+        )
     )
 
 
@@ -66,7 +68,8 @@ def _search_radii(contenders: DataFrame, axes: Sequence[str], k: int) -> DataFra
         for bit in range(GRID_BITS)
         for i, axis in enumerate(axes)
     )
-    along_curve = f"PARTITION BY stretch ORDER BY z_order ROWS BETWEEN {k} PRECEDING AND {k} FOLLOWING"
+    along_curve = f"""
+        PARTITION BY stretch ORDER BY z_order ROWS BETWEEN {k} PRECEDING AND {k} FOLLOWING"""
     distances = f"sort_array(transform(close_by, other -> {_squared_distance(axes)}))"
     radius = f"coalesce(get({distances}, {k}), {len(axes) * _GRID_MAX**2})"
     return materialize(

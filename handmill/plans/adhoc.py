@@ -32,7 +32,7 @@ def export_json(rows: DataFrame, into: Table, *keep: str) -> DataFrame:
 
 
 def json_lines(rows: DataFrame) -> Iterator[str]:
-    """The rows as JSON for a terminal, fetched a partition at a time; `NO_ROWS` if there are none."""
+    """The rows as JSON for a terminal, fetched a partition at a time, or else `NO_ROWS`."""
     lines = (row.row_json for row in rows.selectExpr(_ROW_JSON).toLocalIterator())
     yield next(lines, NO_ROWS)
     yield from lines

@@ -7,6 +7,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from handmill.functions.columns import named
 from handmill.models import mart, staging
 from handmill.models.hands import summarise_hands
 from handmill.models.player_hands import describe_player_hands
@@ -117,7 +118,7 @@ class Build:
     def count_rows(self) -> DataFrame:
         """One row per table built so far: its `model` name, `layer` and stored `row_count`."""
         counts = (
-            rows.selectExpr(f"'{name}' AS model", f"'{LAYER_OF[name]}' AS layer", "count(*) AS row_count")
+            rows.agg(*named(model=f"'{name}'", layer=f"'{LAYER_OF[name]}'", row_count="count(*)"))
             for name, rows in self.tables.items()
         )
         return reduce(DataFrame.union, counts)

@@ -31,8 +31,10 @@ def repair_hands(table: KeyedTable, log: DataFrame, late_events: DataFrame) -> N
     restaged = hands_of(materialize_if_large(their_events)).join(suspects, "hand_id", "left_semi")
 
     changes = compare_hands(table.read().join(suspects, "hand_id", "left_semi"), restaged)
-    differences = changes.where("change <> 'unchanged'")
-    table.upsert(differences.selectExpr("* EXCEPT (change)", "change = 'deleted' AS gone"), deleted="gone")
+    differences = changes.where("change <> 'unchanged'").selectExpr(
+        "* EXCEPT (change)", "change = 'deleted' AS is_gone"
+    )
+    table.upsert(differences, deleted="is_gone")
 
 
 def compare_hands(before: DataFrame, after: DataFrame) -> DataFrame:

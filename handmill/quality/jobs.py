@@ -16,10 +16,11 @@ from handmill.models.player_hands import describe_player_hands
 from handmill.models.streets import flag_player_streets, summarise_streets
 from handmill.quality.checks import Tables
 from handmill.quality.keys import find_key_violations
+from handmill.quality.profile import profile_columns
 from handmill.quality.runner import run_suites, trace_failures
 from handmill.quality.suites import SOURCE_CHECKS, SUITES
 from handmill.sources.event_json import with_event_time
-from handmill.sources.inputs import read_events, read_staged
+from handmill.sources.inputs import SCHEMAS, read_events, read_input, read_staged
 from handmill.storage.scratch import materialize
 from handmill.storage.warehouse import QUALITY, Warehouse
 
@@ -100,6 +101,11 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_key_violations(*read_staged(spark, data_dir))
 
 
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile every column of the input tables: its nulls and its range."""
+    return profile_columns({name: read_input(spark, data_dir, name) for name in SCHEMAS})
+
+
 def _report(
     warehouse: Warehouse, name: str, tables: Tables, only_parents: Sequence[str] = ()
 ) -> DataFrame:

@@ -101,10 +101,11 @@ def _count_key_failures(
             keys.append(rows.where(check.where).selectExpr(*used, *key))
             failures[check] = f"count_if({this_check} AND uses > 1)"
         else:
-            child, key = check.column_name, f"key_{check.column_name}"
+            child, parents = check.column_name, tables[check.parent]
+            key = f"key_{child}"
             offered = [f"{number} AS check_number", "0 AS uses", "true AS has_parent"]
             keys.append(rows.where(f"{child} IS NOT NULL").selectExpr(*used, f"{child} AS {key}"))
-            keys.append(tables[check.parent].selectExpr(*offered, f"{check.parent_column} AS {key}"))
+            keys.append(parents.selectExpr(*offered, f"{check.parent_column} AS {key}"))
             failures[check] = total(only_if(f"{this_check} AND NOT has_parent", "uses"))
     stacked = _union(keys)
     per_key = stacked.groupBy(*(c for c in stacked.columns if c not in ("uses", "has_parent")))

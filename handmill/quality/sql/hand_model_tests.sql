@@ -2,7 +2,8 @@
 WITH summary AS (FROM $int_hands),
 counts AS (
     SELECT
-        (SELECT count(*) FROM (SELECT hand_id FROM summary GROUP BY hand_id HAVING count(hand_id) > 1))
+        (SELECT count(*) FROM (SELECT hand_id FROM summary GROUP BY hand_id
+                               HAVING count(hand_id) > 1))
             AS "int_hands hand_id unique",
         count(if(COLUMNS(* EXCLUDE (community_cards, community_cards_str)) IS NULL, 1, NULL))
             AS 'int_hands \0 not_null',

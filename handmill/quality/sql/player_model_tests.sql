@@ -29,7 +29,8 @@ of_hands AS (
             AS "int_player_hands hand_ranking accepted_values",
         count(*) FILTER (won_at_showdown <> 0 AND went_to_showdown <> 1)
             AS "int_player_hands won_at_showdown expression_is_true",
-        (SELECT count(*) FROM (SELECT 1 FROM played GROUP BY hand_id, player_id HAVING count(*) > 1))
+        (SELECT count(*) FROM (SELECT 1 FROM played GROUP BY hand_id, player_id
+                               HAVING count(*) > 1))
             AS "int_player_hands hand_id,player_id unique_combination"
     FROM played),
 counts AS (FROM of_streets POSITIONAL JOIN of_hands)

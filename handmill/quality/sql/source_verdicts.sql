@@ -10,11 +10,13 @@ WITH verdicts AS (
         ('seat_user_ids', 'not_null', NULL, t = 303 AND seat_user_ids IS NULL),
         ('community_cards', 'not_null', NULL, t IN (305, 306) AND community_cards IS NULL),
         ('phase', 'accepted_values', phase, t IN (303, 304, 305) AND phase NOT BETWEEN 0 AND 3),
-        ('action_type', 'accepted_values', action_type, t = 304 AND action_type NOT BETWEEN 0 AND 5),
+        ('action_type', 'accepted_values', action_type,
+            t = 304 AND action_type NOT BETWEEN 0 AND 5),
         ('seat_index', 'accepted_values', seat_index, t = 304 AND seat_index NOT BETWEEN 0 AND 5),
         ('next_action_seat', 'accepted_values', next_action_seat,
             t IN (302, 304) AND next_action_seat NOT BETWEEN -2 AND 5),
-        ('button_seat', 'accepted_values', button_seat, t = 303 AND button_seat NOT BETWEEN 0 AND 5),
+        ('button_seat', 'accepted_values', button_seat,
+            t = 303 AND button_seat NOT BETWEEN 0 AND 5),
         ('sb_seat', 'accepted_values', sb_seat, t = 303 AND sb_seat NOT BETWEEN 0 AND 5),
         ('bb_seat', 'accepted_values', bb_seat, t = 303 AND bb_seat NOT BETWEEN 0 AND 5),
         ('pot', 'positive_value_or_zero', pot, t = 304 AND ifnull(pot, -1) < 0),

@@ -12,7 +12,8 @@ of_events AS (
     FROM $stg_hand_events),
 of_hands AS (
     SELECT
-        (SELECT count(*) FROM (SELECT hand_id FROM dealt GROUP BY hand_id HAVING count(hand_id) > 1))
+        (SELECT count(*) FROM (SELECT hand_id FROM dealt GROUP BY hand_id
+                               HAVING count(hand_id) > 1))
             AS "stg_hands hand_id unique",
         count(if(COLUMNS(['hand_id', 'game_type', 'button_seat', 'sb_seat', 'bb_seat', 'sb',
             'bb', 'ante']) IS NULL, 1, NULL))

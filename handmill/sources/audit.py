@@ -48,9 +48,13 @@ def count_payload_keys(files: DataFrame) -> DataFrame:
     members = "map<string, variant>"
     keys = (
         split_events(_on_all_cores(files))
-        .selectExpr("raw_json", f"{parse_event('raw_json', 'timestamp_ms', 'api_type_id')} AS event")
-        .selectExpr("event.ApiTypeId AS api_type_id", "event.timestamp", "raw_json")
-        .selectExpr("api_type_id", "timestamp", f"from_json(raw_json, '{members}') AS members")
+        .select(
+            *named(
+                event=parse_event("raw_json", "timestamp_ms", "api_type_id"),
+                members=f"from_json(raw_json, '{members}')",
+            )
+        )
+        .selectExpr("event.ApiTypeId AS api_type_id", "event.timestamp", "members")
     )
     children = f"map_keys(try_cast(member.value AS {members}))"
     paths = f"coalesce(transform({children}, key -> member.key || '.' || key), array(member.key))"

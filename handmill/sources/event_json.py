@@ -84,12 +84,9 @@ def with_event_time(events: DataFrame) -> DataFrame:
 
 def parse_files(files: DataFrame) -> DataFrame:
     """The rows of the source table: each event's origin, time, type name, payload and raw JSON."""
-    payload = (
-        split_events(files)
-        .selectExpr("*", f"{parse_event('raw_json')} AS event")
-        .selectExpr("*", *(f"cast(event.{f.path} AS {f.type}) AS {f.column}" for f in PAYLOAD_FIELDS))
-    )
-    return with_event_time(payload).selectExpr(
+    parsed = split_events(files).select("*", *named(event=parse_event("raw_json")))
+    payload = {column: f"cast(event.{path} AS {kind})" for column, path, kind in PAYLOAD_FIELDS}
+    return with_event_time(parsed.select("*", *named(**payload))).selectExpr(
         "file_id",
         "bigint(event_index) AS event_index",
         "capture_id",

@@ -43,7 +43,9 @@ def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
     return pack_files(_describe(texts))
 
 
-def watch_landing(spark: SparkSession, landing_dir: str, files_per_batch: int = 100_000) -> DataFrame:
+def watch_landing(
+    spark: SparkSession, landing_dir: str, files_per_batch: int = 100_000
+) -> DataFrame:
     """`read_landing` as a stream that delivers each new file once."""
     reader = spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch)
     # By default Spark skips files that are a week older than the newest it has seen.

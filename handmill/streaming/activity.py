@@ -104,7 +104,9 @@ class HourlyActivity(LiveTable):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Store the batch's counts per hour and capture, and add up the hours it touched anew."""
-        counts = batch.groupBy("hour_ms", "capture_id").agg(*named(events="count(*)", **self._COUNTS))
+        counts = batch.groupBy("hour_ms", "capture_id").agg(
+            *named(events="count(*)", **self._COUNTS)
+        )
         touched = self._by_capture.append(counts, label).select("hour_ms")
         hours = (
             on_days_of(self._by_capture.read(), "hour_ms", touched, "hour_ms")
@@ -137,7 +139,7 @@ class PlaySessions(LiveTable):
         return events.where("timestamp_ms IS NOT NULL").select(*self.columns)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        """Merge the batch with its captures' stored sessions; a session that is absorbed is deleted.
+        """Merge the batch with its captures' stored sessions, and delete those it absorbs.
 
         Events in the same half hour of the clock are always in one session, so the batch is
         reduced to one piece per capture and half hour before anything is shuffled or sorted.

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from handmill.functions.columns import named
-from handmill.sources.inputs import read_actions, read_events, read_hands, read_results, read_uploads
+from handmill.sources.inputs import (
+    read_actions,
+    read_events,
+    read_hands,
+    read_results,
+    read_uploads,
+)
 from handmill.sources.landing import land_uploads, watch_landing
 from handmill.storage.scratch import scratch_location
 from handmill.storage.warehouse import Warehouse
@@ -14,7 +20,7 @@ from handmill.streaming.replay import DELIVERIES, in_deliveries, replay
 
 
 def source_auto_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each file once as it lands, across restarts, and count the events by capture and type."""
+    """Load each file once as it lands, across restarts, and count events by capture and type."""
     source = RawEvents(Warehouse(spark))
     landing_dir = scratch_location(spark)
     uploads = in_deliveries(read_uploads(spark, data_dir), "uploaded_at")

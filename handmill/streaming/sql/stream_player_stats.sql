@@ -1,6 +1,7 @@
 -- Each player's hands, looseness, raising and aggression. Ratios are rounded in exact integers.
 SELECT player_id, count(DISTINCT hand_id) AS total_hands,
-       count(DISTINCT hand_id) FILTER (phase = 0 AND (pushes OR action_name = 'CALL')) AS vpip_hands,
+       count(DISTINCT hand_id) FILTER (phase = 0 AND (pushes OR action_name = 'CALL'))
+           AS vpip_hands,
        count(DISTINCT hand_id) FILTER (phase = 0 AND pushes) AS pfr_hands,
        count(*) FILTER (pushes) AS aggressive_actions,
        count(*) FILTER (action_name = 'CALL') AS passive_actions,

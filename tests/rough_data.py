@@ -66,7 +66,8 @@ def _rough_events(events: list[dict], chance: random.Random) -> list[dict]:
     timed = [event for event in events if event["timestamp_ms"]]
     for event_type, copies in ((303, len(events) // 8), (304, len(events) // 3), (306, 9)):
         original = chance.choice([event for event in timed if event["api_type_id"] == event_type])
-        events += [dict(original, loaded_at=chance.choice(timed)["loaded_at"]) for _ in range(copies)]
+        arrivals = [event["loaded_at"] for event in chance.choices(timed, k=copies)]
+        events += [dict(original, loaded_at=arrival) for arrival in arrivals]
     ids = chance.sample(range(-len(events), 2**40), len(events))
     return [dict(event, event_id=event_id) for event, event_id in zip(events, ids)]
 
@@ -83,8 +84,8 @@ def _rough_files(files: list[dict], chance: random.Random) -> list[dict]:
 def _rough_hands(hands: list[dict], chance: random.Random) -> list[dict]:
     hands = list({hand["hand_id"]: hand for hand in hands}.values())
     for hand in hands:
-        if hand["seat_user_ids"] and chance.random() < 0.1:
-            hand["seat_user_ids"][chance.randrange(4)] = chance.choice([None, *hand["seat_user_ids"]])
+        if (seats := hand["seat_user_ids"]) and chance.random() < 0.1:
+            seats[chance.randrange(len(seats))] = chance.choice([None, *seats])
     _spoil_fields(hands, chance, {"hand_id", "start_timestamp", "game_type"}, 0.04)
     return hands + [hands[0]] * (len(hands) // 2)
 

@@ -77,7 +77,8 @@ def test_similar_players_equal_brute_force(spark, medium_dir):
 )
 def test_clusters_are_near_the_best_of_all_assignments(spark, points):
     rows = frame(spark, "x double, y double", map(tuple, points))
-    assigned = np.array(rows.selectExpr("*", nearest_centre("xy", fit_centres(rows, "xy", 4))).collect())
+    centres = fit_centres(rows, "xy", 4)
+    assigned = np.array(rows.selectExpr("*", nearest_centre("xy", centres)).collect())
 
     best = min(cost(points, np.array((0, *c))) for c in product(range(4), repeat=len(points) - 1))
     assert cost(assigned[:, :2], assigned[:, 2]) <= 1.05 * best + 1e-15
@@ -152,7 +153,9 @@ def test_a_flop_row_knows_nothing_of_what_happens_on_the_flop(spark, tiny_dir):
     assert rows_of(found) == rows_of(predictions.flop_win_rows(actions, results).drop("label"))
 
 
-@pytest.mark.parametrize("job", [jobs.next_action_model, jobs.flop_win_model, jobs.hand_reading_model])
+@pytest.mark.parametrize(
+    "job", [jobs.next_action_model, jobs.flop_win_model, jobs.hand_reading_model]
+)
 def test_rough_rows_get_proper_probabilities(spark, rough_dir, job):
     scored = job(spark, rough_dir)
     chances = scored.select(*(name for name in scored.columns if name.startswith("p_"))).collect()

@@ -19,14 +19,15 @@ from handmill.operators.slicing import plan_slices
 from tests.builders import frame
 from tests.comparing import rows_of
 
-WINDOW = "PARTITION BY key ORDER BY at, id"
+BY_TIME = "PARTITION BY key ORDER BY at"
+WINDOW = f"{BY_TIME}, id"
 PLAIN_FRAMES = {
     Frame.UP_TO_ROW: f"{WINDOW} ROWS UNBOUNDED PRECEDING",
     Frame.BEFORE_ROW: f"{WINDOW} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING",
     Frame.FROM_ROW: f"{WINDOW} ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING",
     Frame.AFTER_ROW: f"{WINDOW} ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING",
-    Frame.THROUGH_TIES: "PARTITION BY key ORDER BY at",
-    Frame.BEFORE_TIES: "PARTITION BY key ORDER BY at RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING",
+    Frame.THROUGH_TIES: BY_TIME,
+    Frame.BEFORE_TIES: f"{BY_TIME} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING",
     Frame.WHOLE_GROUP: "PARTITION BY key",
 }
 
@@ -103,4 +104,5 @@ def test_a_hot_key_with_a_single_timestamp_is_spread_evenly(spark, sliced):
 
 
 def test_nothing_is_cut_where_no_group_is_oversized(spark, sliced):
-    assert plan_slices(spark.range(50_000).selectExpr("id", "id div 8 AS key"), ["key"], ["id"]) is None
+    rows = spark.range(50_000).selectExpr("id", "id div 8 AS key")
+    assert plan_slices(rows, ["key"], ["id"]) is None

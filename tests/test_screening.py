@@ -1,4 +1,4 @@
-"""The screenings find cheats planted among honest players. All cheating is made up for the tests."""
+"""The screenings find cheats among honest players. All cheating is made up for the tests."""
 
 import random
 from datetime import timedelta
@@ -14,15 +14,21 @@ from tests.comparing import rows_of
 def test_bots_are_flagged_and_people_with_one_habit_are_not(spark, medium_dir):
     chance = random.Random(10)
     # Per account: how much think times vary, the bet sizes it uses, and the minutes between hands.
-    accounts = {1: (0.03, [50], 30), 2: (0.08, [30, 60, 90], 1), 3: (0.8, [50], 1), 4: (0.8, [30, 90], 30)}
+    accounts = {
+        1: (0.03, [50], 30),
+        2: (0.08, [30, 60, 90], 1),
+        3: (0.8, [50], 1),
+        4: (0.8, [30, 90], 30),
+    }
     hands, actions = [], []
     for player, (variation, sizes, minutes) in accounts.items():
         for number in range(100):
             start = NOON + timedelta(minutes=number * minutes)
             hands.append(hand(len(hands), [player], start_timestamp=start))
-            *others, bet = betting(len(hands) - 1, f"9 CHECK / 9 CHECK, {player} BET {chance.choice(sizes)}")
+            chips = chance.choice(sizes)
+            *others, bet = betting(len(hands) - 1, f"9 CHECK / 9 CHECK, {player} BET {chips}")
             thought = timedelta(seconds=chance.lognormvariate(0.5, variation))
-            bet.update(event_timestamp=others[-1]["event_timestamp"] + thought, pot=100 + bet["bet_chip"])
+            bet.update(event_timestamp=others[-1]["event_timestamp"] + thought, pot=100 + chips)
             actions += [*others, bet]
     honest_hands, honest_actions, _ = read_staged(spark, medium_dir)
 
@@ -30,7 +36,8 @@ def test_bots_are_flagged_and_people_with_one_habit_are_not(spark, medium_dir):
         honest_hands.union(frame(spark, "hands", hands)),
         honest_actions.union(frame(spark, "player_actions", actions)),
     )
-    assert rows_of(screened.where("flagged OR player_id BETWEEN 1 AND 4"), "player_id", "flagged", "reasons") == [
+    flagged_or_planted = screened.where("flagged OR player_id BETWEEN 1 AND 4")
+    assert rows_of(flagged_or_planted, "player_id", "flagged", "reasons") == [
         (1, True, "uniform_timing,fixed_bet_sizes,machine_hours"),
         (2, True, "uniform_timing"),
         (3, False, "fixed_bet_sizes"),
@@ -45,7 +52,7 @@ def test_colluding_pairs_are_flagged_and_passive_or_poor_players_are_not(spark,
     def play(a, b, times, aggression=0.5, a_wins=0.5):
         for _ in range(times):
             hand_id = len(hands)
-            flop = (f"{p} BET 100" if chance.random() < aggression else f"{p} CALL 100" for p in (a, b))
+            flop = (f"{p} {'BET' if chance.random() < aggression else 'CALL'} 100" for p in (a, b))
             hands.append(hand(hand_id, [-1, a, b]))
             actions.extend(betting(hand_id, f"{a} CALL 50, {b} CHECK / {', '.join(flop)}"))
             results.append(shown(hand_id, a if chance.random() < a_wins else b, reward_chip=400))
@@ -61,7 +68,10 @@ def test_colluding_pairs_are_flagged_and_passive_or_poor_players_are_not(spark,
     play(5, 6, 60, aggression=0.02)
     play(7, 8, 60, a_wins=0.2)
     planted = zip(("hands", "player_actions", "hand_results"), (hands, actions, results))
-    tables = [honest.union(frame(spark, *rows)) for honest, rows in zip(read_staged(spark, medium_dir), planted)]
+    tables = [
+        honest.union(frame(spark, name, rows))
+        for honest, (name, rows) in zip(read_staged(spark, medium_dir), planted)
+    ]
 
     flagged = screen_pairs(book_hands(*tables), tables[1]).where("flagged")
     assert rows_of(flagged, "player_a", "player_b", "reasons") == [

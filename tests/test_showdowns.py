@@ -4,10 +4,13 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from handmill.analytics.jobs import showdown_evaluation
-from handmill.analytics.showdowns import compute_equity, evaluate_showdowns
+from handmill.analytics.money import book_hands
+from handmill.analytics.showdowns import compute_equity, evaluate_showdowns, measure_luck
 from handmill.functions.cards import RANKS
-from tests.builders import cards, frame, hand, shown
+from tests.builders import betting, cards, frame, hand, shown
 from tests.comparing import rows_of
 
 TYPE_OF_SHAPE = {(4, 1): 2, (3, 2): 3, (3, 1, 1): 6, (2, 2, 1): 7, (2, 1, 1, 1): 8}
@@ -34,7 +37,8 @@ def best_value(seven):
 def test_best_hands_and_places_equal_brute_force(spark):
     chance = random.Random(3)
     # Narrow decks make the rare kinds of hand common.
-    decks = [range(52), range(0, 52, 2), range(32, 52), [*range(16), *range(48, 52)], range(0, 52, 4)]
+    ace_to_five = [*range(16), *range(48, 52)]
+    decks = [range(52), range(0, 52, 2), range(32, 52), ace_to_five, range(0, 52, 4)]
     hands, results, expected = [], [], []
     for hand_id in range(2500):
         drawn = chance.sample(decks[hand_id % len(decks)], 11)
@@ -87,5 +91,19 @@ def test_equity_equals_dealing_every_run_out(spark):
     hands += [hand(hand_id, community_cards=cards("As Ks Qs")) for hand_id in (98, 99)]
     results += [shown(98, p, text, hand_ranking=1) for p, text in enumerate(["As 2d", "3c 3d"])]
     results += [shown(99, p, text, hand_ranking=1) for p, text in enumerate(three_way)] + [folded]
-    found = compute_equity(frame(spark, "hands", hands * 2), frame(spark, "hand_results", results * 2))
+    found = compute_equity(
+        frame(spark, "hands", hands * 2), frame(spark, "hand_results", results * 2)
+    )
     assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_luck_is_the_matched_stake_times_the_gap_between_outcome_and_equity(spark):
+    hands = frame(spark, "hands", [hand(1, [-1, 2, 3], community_cards=cards("2c 7d 9h Jc"))])
+    actions = frame(spark, "player_actions", betting(1, "2 ALL_IN 2150, 3 ALL_IN 9900"))
+    outcome = [shown(1, 2, "As Ad", hand_ranking=2), shown(1, 3, "Ks Kd", hand_ranking=1)]
+    results = frame(spark, "hand_results", outcome * 2)
+
+    luck = measure_luck(compute_equity(hands, results), book_hands(hands, actions, results))
+    aces, kings = rows_of(luck)
+    assert aces == pytest.approx((2, 1, 42 / 44, 20_000, -22_000, -42_000))
+    assert kings == pytest.approx((3, 1, 2 / 44, -20_000, 22_000, 42_000))

@@ -6,7 +6,7 @@ import pytest
 
 from handmill.analytics import jobs, sketches
 from handmill.definitions import definition
-from tests.comparing import run_sql
+from tests.comparing import rows_of, run_sql
 
 
 @pytest.fixture(params=["medium_dir", "rough_dir"])
@@ -72,3 +72,13 @@ def test_frequent_sequences(spark, data_dir):
         assert truth[sequence] >= 0.004 * hands
         assert abs(estimate - truth[sequence]) <= 0.001 * hands
         assert total_hands == hands
+
+
+def test_a_runaway_hand_counts_as_one_hand(spark, sliced):
+    actions = spark.range(9000).selectExpr(
+        "least(id div 2, 3000) AS hand_id",
+        "id % 2 AS phase",
+        "id AS action_order",
+        "'CALL' AS action_name",
+    )
+    assert rows_of(sketches.estimate_frequent_sequences(actions)) == [("C/C", 3000, 3001)]

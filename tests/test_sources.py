@@ -78,7 +78,8 @@ def test_every_file_is_accounted_for_and_unreadable_ones_are_set_aside(spark, wa
 
 
 def test_landing_is_a_round_trip_that_stays_inside_its_folder(spark, tmp_path):
-    paths = ["../../up.json", "/_a/.b/_c.json", "x [1]/(2) *?.json", "a:b/ゑ%41.json", "n" * 300 + ".json"]
+    paths = ["../../up.json", "/_a/.b/_c.json", "x [1]/(2) *?.json", "a:b/ゑ%41.json"]
+    paths.append("n" * 300 + ".json")
     files = uploads(spark, [f'["{path}"]\r\n' for path in paths] + ["[]"], [*paths, "x.json.tmp"])
     landing = tmp_path / "deep" / "landing zone"
 

@@ -22,8 +22,8 @@ def test_a_hand_is_dropped_when_an_action_comes_more_than_twenty_clock_seconds_l
 
 
 def test_events_of_a_deals_millisecond_belong_to_its_hand_and_are_not_multiplied(spark):
-    events = log(spark, [deal(0), result(5, 1), deal(5), deal(5), result(9, 2), deal(3, capture_id=2)])
-    staged = staging.stage_hand_events(events)
+    events = [deal(0), result(5, 1), deal(5), deal(5), result(9, 2), deal(3, capture_id=2)]
+    staged = staging.stage_hand_events(log(spark, events))
     assert rows_of(staged, "event_id", "hand_sequence", "hand_id", "pot") == [
         (0, 1, None, 0),
         *[(event_id, 3, 1, 0) for event_id in (1, 2, 3, 4)],

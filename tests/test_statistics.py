@@ -35,24 +35,27 @@ def test_a_raiser_who_then_only_calls_has_a_continuation_bet_by_one_definition(s
 def test_the_mart_needs_ten_hands_and_counts_results_only_in_tournaments(spark):
     hands = [hand(n, game_type="TOURNAMENT" if n < 10 else "RING_GAME") for n in range(29)]
     player_of = {n: 1 + n // 10 for n in range(29)}
-    actions = [row for n, p in player_of.items() for row in betting(n, f"{p} RAISE 30 / {p} BET 10")]
+    actions = [a for n, p in player_of.items() for a in betting(n, f"{p} RAISE 30 / {p} BET 10")]
     results = [shown(n, p, "As Ad", reward_chip=100) for n, p in player_of.items()]
     hands, actions, results = staged(spark, hands * 2, actions, results * 2)
     tables = hands, flag_player_streets(actions), describe_player_hands(hands, actions, results)
 
     def statistics(**options):
         rated = mart.rate_players(mart.count_player_stats(*tables, **options))
-        return rows_of(rated, "player_id", "flopcb_ratio", "aggression_factor", "total_profit", "roi")
+        return rows_of(
+            rated, "player_id", "flopcb_ratio", "aggression_factor", "total_profit", "roi"
+        )
 
     assert statistics() == [(1, 1.0, 0.0, 2000, 2.5), (2, 0.0, 0.0, 0, 0.0)]
     assert statistics(once_per_hand=True)[0] == (1, 1.0, 0.0, 1000, 2.5)
 
 
 def test_side_pots_follow_the_all_in_and_take_in_what_folded_players_staked(spark):
-    actions = betting(1, "4 ALL_IN 200, 5 FOLD, 1 RAISE 500, 2 CALL 450, 3 CALL 400 / 3 BET 70, 3 FOLD")
+    hands = [hand(1, [1, 2, 3, 4, 5, -1], ante=10)]
+    script = "4 ALL_IN 200, 5 FOLD, 1 RAISE 500, 2 CALL 450, 3 CALL 400 / 3 BET 70, 3 FOLD"
     places = {4: 1, 1: 2, 2: 2, 3: -1}
     results = [shown(1, player, hand_ranking=place) for player, place in places.items()]
-    ledger = money.book_hands(*staged(spark, [hand(1, [1, 2, 3, 4, 5, -1], ante=10)], actions, results))
+    ledger = money.book_hands(*staged(spark, hands, betting(1, script), results))
 
     assert rows_of(ledger, "player_id", "forced", "invested") == [
         (1, 10, 510),
@@ -61,7 +64,10 @@ def test_side_pots_follow_the_all_in_and_take_in_what_folded_players_staked(spar
         (4, 10, 210),
         (5, 10, 10),
     ]
-    assert rows_of(money.split_pots(ledger)) == [(1, 0, 210, 850, 3, [4]), (1, 1, 510, 970, 2, [1, 2])]
+    assert rows_of(money.split_pots(ledger)) == [
+        (1, 0, 210, 850, 3, [4]),
+        (1, 1, 510, 970, 2, [1, 2]),
+    ]
 
 
 def test_a_fall_from_the_opening_balance_is_a_drawdown_and_an_even_hand_ends_a_streak(spark):
