@@ -27,7 +27,6 @@ from handmill.operators.ordered_scan import (
     running_sum,
 )
 from handmill.sources.inputs import unique_hands
-from handmill.storage.scratch import materialize_if_large
 
 _LATE_POSITIONS = ("CO", "BTN", "SB")
 _PREFLOP_RAISE = only_if(f"{PREFLOP} AND {AGGRESSIVE}", "struct(action_order, player_id)")
@@ -120,18 +119,20 @@ def measure_blind_steals(hands: DataFrame, actions: DataFrame) -> DataFrame:
     A steal is a raise from the cutoff, button or small blind when nobody has entered the pot. A
     blind faces it if the stealer is still the only one who has.
     """
-    seats = unique_hands(hands).select("hand_id", "button_seat", "sb_seat", "bb_seat")
-    turns = (
+    spots = (
         OrderedScan.over(actions.where(PREFLOP), ["hand_id"], ["action_order"])
         .add(
             entries=running_sum(flag(VOLUNTARY), Frame.BEFORE_ROW),
             raisers_seat=running_max(only_if(AGGRESSIVE, "seat_index"), Frame.BEFORE_ROW),
         )
-        .rows.join(materialize_if_large(seats), "hand_id")
-        .select(
-            "*",
-            *named(position=position_name("seat_index"), raiser=position_name("raisers_seat")),
+        .rows.select(
+            *("hand_id", "player_id", "seat_index", "action_name", "raisers_seat"),
+            *named(entries="least(entries, 2)"),
         )
+        .distinct()
+    )
+    turns = spots.join(unique_hands(hands), "hand_id").select(
+        "*", *named(position=position_name("seat_index"), raiser=position_name("raisers_seat"))
     )
     can_steal = f"entries = 0 AND {is_in('position', _LATE_POSITIONS)}"
     faces_steal = f"""entries = 1 AND {is_in("raiser", _LATE_POSITIONS)}

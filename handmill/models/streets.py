@@ -70,12 +70,12 @@ def flag_player_streets(actions: DataFrame) -> DataFrame:
         for name, on_street in streets.items()
     }
     raises_later = f"{is_in('action_name', ['RAISE', 'ALL_IN'])} AND action_order > 1"
-    known_preflop_order = only_if(f"{PREFLOP} AND action_name IS NOT NULL", "action_order")
+    preflop_order = only_if(f"{PREFLOP} AND action_name IS NOT NULL", "action_order")
     per_player = actions.groupBy("hand_id", "player_id").agg(
         *named(
             entered=any_row(f"{PREFLOP} AND {VOLUNTARY}"),
             raised_later=any_row(f"{PREFLOP} AND {raises_later}"),
-            has_initiative=f"max_by({AGGRESSIVE}, {known_preflop_order})",
+            has_initiative=f"player_id IS NOT NULL AND max_by({AGGRESSIVE}, {preflop_order})",
             **counts,
         )
     )

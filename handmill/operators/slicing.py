@@ -11,11 +11,10 @@ from handmill.storage.scratch import is_small
 
 # Slices are never planned smaller than this, since each one costs a little to stitch.
 MIN_SLICE_ROWS_SETTING = "spark.handmill.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = 20_000
+_DEFAULT_MIN_SLICE_ROWS = 10_000
 
 # Several slices per task even out the luck of hashing slices to tasks.
 _SLICES_PER_TASK = 8
-_MIN_SLICES_PER_GROUP = 4
 _MAX_SLICES = 30_000
 _SAMPLES_PER_SLICE = 30
 
@@ -52,7 +51,7 @@ class Slicing:
 def plan_slices(
     rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str]
 ) -> Slicing | None:
-    """Choose cuts for every group with half a task's fair share of `rows` or more.
+    """Choose cuts for every group with a task's fair share of `rows` or more.
 
     Returns None if there is no such group. The cuts come from a sample and are then fixed as
     literals, so a task that is run again puts every row in the same slice. A poor sample can make
@@ -65,8 +64,8 @@ def plan_slices(
     slice_rows = rows_per_slice(rows.sparkSession, row_count)
     if not group_by:
         # Without groups only the slices spread the work, so even a small table gets several.
-        slice_rows = min(slice_rows, row_count // (2 * _MIN_SLICES_PER_GROUP) + 1)
-    if row_count < slice_rows * _MIN_SLICES_PER_GROUP:
+        slice_rows = min(slice_rows, row_count // (2 * _SLICES_PER_TASK) + 1)
+    if row_count < slice_rows * _SLICES_PER_TASK:
         return None
 
     group = f"xxhash64({', '.join(group_by)})" if group_by else "0L"
@@ -98,7 +97,7 @@ def _choose_cuts(sample: DataFrame, stride: int) -> Row:
         "count(*) OVER (PARTITION BY _group) AS _sampled",
     )
     return (
-        ranked.where(f"_sampled >= {stride * _MIN_SLICES_PER_GROUP} AND _rank % {stride} = 0")
+        ranked.where(f"_sampled >= {stride * _SLICES_PER_TASK} AND _rank % {stride} = 0")
         .selectExpr("*", "explode(array(-1, 0, 1)) AS _side")
         .selectExpr(
             f"to_json(sort_array(collect_list({struct_of(sample.columns)}))) AS places",

@@ -30,7 +30,12 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture
 def sliced(spark) -> Iterator[None]:
     """Treat every input as large, so that a few hundred rows take the paths meant for billions."""
-    with temporary_settings(spark, {SMALL_INPUT_SETTING: "0", MIN_SLICE_ROWS_SETTING: "1"}):
+    settings = {
+        SMALL_INPUT_SETTING: "0",
+        MIN_SLICE_ROWS_SETTING: "1",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    with temporary_settings(spark, settings):
         yield
 
 

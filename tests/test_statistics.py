@@ -32,6 +32,11 @@ def test_a_raiser_who_then_only_calls_has_a_continuation_bet_by_one_definition(s
     assert rows_of(three_bets, "player_id", "three_bets", "faced") == [(1, 0, 1), (2, 1, 0)]
 
 
+def test_actions_without_a_player_never_add_up_to_a_continuation_bet(spark):
+    actions = frame(spark, "player_actions", betting(1, "1 RAISE / 2 BET", player_id=None))
+    assert rows_of(flag_player_streets(actions), "is_pfr", "cbet_flop") == [(0, 0), (1, 0)]
+
+
 def test_the_mart_needs_ten_hands_and_counts_results_only_in_tournaments(spark):
     hands = [hand(n, game_type="TOURNAMENT" if n < 10 else "RING_GAME") for n in range(29)]
     player_of = {n: 1 + n // 10 for n in range(29)}
