@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from handmill.catalog import JOBS, LIVE_TABLES
 from handmill.models.segments import MAX_GAP_SECONDS, StartRule
 from handmill.plans.adhoc import json_lines, run_query
-from handmill.plans.build import Rules, full_refresh, stored_tables
+from handmill.plans.build import Rules, export_staged, full_refresh, stored_tables
 from handmill.quality.runner import Report, run_suites
 from handmill.quality.suites import SUITES
 from handmill.session import quick_listing, start_session
@@ -56,6 +56,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--warehouse", required=True, help="folder of the tables")
     sql.add_argument("--output", help="write Parquet to this new folder instead of printing")
 
+    export = add("export", _export)
+    export.add_argument("--warehouse", required=True, help="folder of the tables")
+    export.add_argument("--data", required=True, help="the new data folder")
+
     add("jobs", _jobs)
 
     run = add("run", _run)
@@ -105,6 +109,12 @@ def _sql(options: argparse.Namespace) -> int:
     return _deliver(run_query(spark, options.query, tables), options.output)
 
 
+def _export(options: argparse.Namespace) -> int:
+    """Write the staged tables as a data folder that jobs can run on."""
+    export_staged(Warehouse(_session(), options.warehouse), options.data)
+    return 0
+
+
 def _jobs(options: argparse.Namespace) -> int:
     """List the jobs."""
     for name, job in JOBS.items():

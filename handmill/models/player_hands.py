@@ -18,13 +18,9 @@ BY_TIME = ("event_timestamp", "has_no_phase", "phase", "action_order")
 
 STYLE_FLAGS = ("is_vpip", "is_pfr", "is_3bet", "cbet_flop")
 
-_POSITION = position_name("seat_index")
 
-
-def condense_actions(
-    actions: DataFrame, order_by: Sequence[str] = BY_ACTION_ORDER, **more: str
-) -> DataFrame:
-    """One row per hand and known player: flags, stacks, investment and the aggregates in `more`.
+def condense_actions(actions: DataFrame, order_by: Sequence[str] = BY_ACTION_ORDER) -> DataFrame:
+    """One row per hand and known player, with their flags, stacks and investment.
 
     The flags count bets and raises but not all-ins. A three-bet is a preflop raise straight after
     a raise; `fold_to_cbet` is a fold straight after a bet or raise by a preflop raiser.
@@ -52,7 +48,6 @@ def condense_actions(
             total_invested="sum(bet_chip)",
             pressure_index="avg(bet_chip)",
             aggression_factor=f"count_if({AGGRESSIVE}) / greatest(count_if({CALL}), 1)",
-            **more,
         )
     )
 
@@ -72,11 +67,12 @@ def classify_hole_cards(results: DataFrame) -> DataFrame:
     return unique_results(results).select("hand_id", "player_id", *named(**_card_classes()))
 
 
-def name_positions(hands: DataFrame, actions: DataFrame) -> DataFrame:
+def name_positions(hands: DataFrame, actions: DataFrame, *hand_columns: str) -> DataFrame:
     """The table position of every player and seat that acts in a known hand."""
     seats = actions.select("hand_id", "player_id", "seat_index").distinct()
     at_table = seats.join(unique_hands(hands), "hand_id")
-    return at_table.select(*seats.columns, *named(position=_POSITION))
+    position = named(position=position_name("seat_index"))
+    return at_table.select(*seats.columns, *position, *hand_columns)
 
 
 def describe_player_hands(
@@ -91,17 +87,16 @@ def describe_player_hands(
     are the least and greatest after the player's actions; see `handmill.analytics.money` for
     winnings net of stakes and for true stack sizes.
     """
-    played = condense_actions(actions, order_by, seats="collect_set(struct(seat_index))")
     described = (
-        played.join(unique_hands(hands), "hand_id")
+        name_positions(hands, actions, "bb")
+        .join(condense_actions(actions, order_by), ["hand_id", "player_id"])
         .join(unique_results(results), ["hand_id", "player_id"])
-        .selectExpr("*", "inline(seats)")
     )
     return described.select(
         "hand_id",
         "player_id",
         "seat_index",
-        *named(position=_POSITION),
+        "position",
         "hole_cards",
         *named(**_card_classes()),
         "hand_ranking",

@@ -30,18 +30,18 @@ class Slicing:
 
     # SQL for whether a row's group is cut, for its place, and for the sorted list of cuts.
     is_cut: str
-    _place: str
-    _cuts: str
-    _cut_count: int
+    place: str
+    cuts: str
+    cut_count: int
 
     def number_slices(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's slice, 0 in groups that aren't cut.
 
         The binary search is unrolled into one column per step, which keeps it in generated code.
         """
-        search = [f"{only_if(self.is_cut, self._place)} AS _place", f"{self._cuts} AS _cuts"]
+        search = [f"{only_if(self.is_cut, self.place)} AS _place", f"{self.cuts} AS _cuts"]
         passed = "0"
-        for bit in reversed(range(self._cut_count.bit_length())):
+        for bit in reversed(range(self.cut_count.bit_length())):
             further = f"({passed} | {1 << bit})"
             search.append(f"if(get(_cuts, {further} - 1) <= _place, {further}, {passed}) AS _{bit}")
             passed = f"_{bit}"
@@ -75,8 +75,14 @@ def plan_slices(
     cuts = _choose_cuts(sample, stride)
     if not cuts.groups:
         return None
-    as_constant = f"from_json({literal(cuts.places)}, 'array<{sample.schema.simpleString()}>')"
-    return Slicing(is_in(group, sorted(cuts.groups)), place, as_constant, cuts.size)
+    place_type = sample.schema.simpleString()
+    return Slicing(
+        is_cut=is_in(group, sorted(cuts.groups)),
+        # Cast once here, or Spark would cast again in every comparison with a cut.
+        place=f"cast({place} AS {place_type})",
+        cuts=f"from_json({literal(cuts.places)}, 'array<{place_type}>')",
+        cut_count=cuts.size,
+    )
 
 
 def rows_per_slice(spark: SparkSession, row_count: int) -> int:

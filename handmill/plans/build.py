@@ -160,3 +160,14 @@ def stored_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The tables of a build that the warehouse holds, by name."""
     tables = {name: warehouse.table(layer, name) for name, layer in LAYER_OF.items()}
     return {name: table.read() for name, table in tables.items() if table.exists()}
+
+
+def export_staged(warehouse: Warehouse, data_dir: str) -> None:
+    """Write the staged hands, actions and results as a new data folder, for the jobs to read."""
+    hands, actions, results = (
+        warehouse.table(STAGING, name).read()
+        for name in ("stg_hands", "stg_player_actions", "stg_hand_results")
+    )
+    staging.one_row_per_hand(hands).write.parquet(f"{data_dir}/hands.parquet")
+    actions.write.parquet(f"{data_dir}/player_actions.parquet")
+    staging.one_result_per_player(results).write.parquet(f"{data_dir}/hand_results.parquet")

@@ -6,6 +6,7 @@ valid. Nothing is ever deleted; `Table.superseded` lists what a retention policy
 A table has one writer at a time.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -39,8 +40,8 @@ def _parse_writes(folder_names: list[str]) -> list[_Write]:
     return [_Write.parse(name) for name in folder_names if name[:8].isdigit()]
 
 
-class Table:
-    """A table that is replaced in full or grows by appends."""
+class _StoredTable(ABC):
+    """The numbered writes in one folder."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -55,21 +56,15 @@ class Table:
         """Whether a write with this label has finished."""
         return bool(self._labelled(label))
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The table's rows as they are now."""
-        return self._scan(self._current(), self._schema)
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make `rows` the table's whole content, and return them as stored."""
         self._schema = rows.schema
         return self._scan([self._write(rows, _SNAPSHOT, label)], self._schema)
 
-    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Add `rows` and return them as stored. A label that the table holds adds nothing again."""
-        self._schema = rows.schema
-        writes = self._labelled(label) or [self._write(rows, _CHANGES, label)]
-        return self._scan(writes, self._schema)
-
     def compact(self) -> None:
         """Rewrite many small writes as one snapshot of well-sized files."""
         self.replace(self.read().hint("rebalance"))
@@ -113,7 +108,21 @@ class Table:
         return reader.parquet(*map(self._folder, writes))
 
 
-class KeyedTable(Table):
+class Table(_StoredTable):
+    """A table that is replaced in full or grows by appends."""
+
+    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Add `rows` and return them as stored. A label that the table holds adds nothing again."""
+        self._schema = rows.schema
+        writes = self._labelled(label) or [self._write(rows, _CHANGES, label)]
+        return self._scan(writes, self._schema)
+
+    def read(self) -> DataFrame:
+        """The latest snapshot and everything appended since."""
+        return self._scan(self._current(), self._schema)
+
+
+class KeyedTable(_StoredTable):
     """A table with one row per non-null key that takes inserts, updates and deletes.
 
     An upsert writes only the rows it changes, and `read` lays the changes over the latest
@@ -137,10 +146,6 @@ class KeyedTable(Table):
         if not self.holds(label):
             self._write(changes, _CHANGES, label)
 
-    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Not allowed: it could repeat a key."""
-        raise TypeError("use upsert to add rows to a keyed table")
-
     def read(self) -> DataFrame:
         """The latest row of every key that has not been deleted."""
         writes = self._current()

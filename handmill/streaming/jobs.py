@@ -11,6 +11,7 @@ from handmill.sources.inputs import (
     read_uploads,
 )
 from handmill.sources.landing import land_uploads, watch_landing
+from handmill.storage.files import make_folder
 from handmill.storage.scratch import scratch_location
 from handmill.storage.warehouse import Warehouse
 from handmill.streaming.activity import AssembledHands, HourlyActivity, PlaySessions
@@ -23,10 +24,12 @@ def source_auto_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each file once as it lands, across restarts, and count events by capture and type."""
     source = RawEvents(Warehouse(spark))
     landing_dir = scratch_location(spark)
+    make_folder(spark, landing_dir)
+    new_files = watch_landing(spark, landing_dir)
     uploads = in_deliveries(read_uploads(spark, data_dir), "uploaded_at")
     for delivery in range(DELIVERIES):
         land_uploads(uploads.where(f"delivery = {delivery}"), landing_dir)
-        source.catch_up(watch_landing(spark, landing_dir))
+        source.catch_up(new_files)
     if not source.table.exists():
         source.apply(uploads.where("false"), "no-files")
     return (

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from handmill.cli import main
+from handmill.models.jobs import mart_player_stats
 from handmill.models.stretches import Surroundings, index_minutes
 from handmill.plans import build
 from handmill.plans.adhoc import NO_ROWS, json_lines, run_query
@@ -19,7 +20,7 @@ MINUTE = 60_000
 
 
 def test_a_rebuild_that_stops_is_resumed_to_the_same_tables(
-    spark, tiny_dir, warehouse, monkeypatch, capsys
+    spark, tiny_dir, warehouse, tmp_path, monkeypatch, capsys
 ):
     at = ["--warehouse", warehouse.root]
     command = ["build", "--landing", land_in_scratch(read_uploads(spark, tiny_dir)), *at]
@@ -53,6 +54,10 @@ def test_a_rebuild_that_stops_is_resumed_to_the_same_tables(
     status = main(["test", "int_hands", *at])
     assert status == ("FAILED" in capsys.readouterr().out)
 
+    assert main(["export", "--data", str(tmp_path / "export"), *at]) == 0
+    from_export = mart_player_stats(spark, str(tmp_path / "export")).collect()
+    assert sorted(map(repr, from_export)) == first_build["mart_player_stats"]
+
 
 def test_late_events_insert_update_and_delete_hands_once(spark, warehouse):
     punctual = [
