@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from handmill.functions.columns import named, struct_of
 from handmill.operators.ranking import top_per_group
+from handmill.session import shuffle_partitions
 from handmill.storage.scratch import materialize
 
 GRID_BITS = 10
@@ -20,6 +21,9 @@ _GRID_MAX = (1 << GRID_BITS) - 1
 # Cells are 2^level wide. The largest level bounds the number of places that share a join key.
 _LEVELS = range(1, 7)
 
+# The curve makes long jumps, but drawn over a shifted grid it makes them elsewhere.
+_CURVE_SHIFTS = (0, _GRID_MAX // 3)
+
 
 def nearest_neighbours(points: DataFrame, id_column: str, axes: Sequence[str], k: int) -> DataFrame:
     """Each point's `k` nearest others: neighbour_rank, neighbour_id and squared_distance.
@@ -35,9 +39,13 @@ def nearest_neighbours(points: DataFrame, id_column: str, axes: Sequence[str], k
         f"explode(sequence({_LEVELS[0]}, {_LEVELS[-1]})) AS level",
     ).select("*", *named(**{f"cell_{axis}": f"shiftright(other.{axis}, level)" for axis in axes}))
 
+    # Spark doesn't know how much `explode` multiplies both sides. Left alone, it would broadcast
+    # one of them and run the whole join in a single task.
+    tasks, cell = shuffle_partitions(points.sparkSession), ["level", *(f"cell_{a}" for a in axes)]
     candidates = (
         _cells_in_reach(_search_radii(contenders, axes, k), axes)
-        .join(filed, ["level", *(f"cell_{axis}" for axis in axes)])
+        .repartition(tasks, *cell)
+        .join(filed.repartition(tasks, *cell).hint("merge"), cell)
         .selectExpr("*", f"bigint({_squared_distance(axes)}) AS squared_distance")
         .where("squared_distance <= squared_radius")
     )
@@ -64,21 +72,24 @@ def _squared_distance(axes: Sequence[str]) -> str:
 def _search_radii(contenders: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
     """Per place, a `squared_radius` that holds k + 1 points or else the whole grid."""
     z_order = " | ".join(
-        f"shiftleft(bigint(getbit({axis}, {bit})), {bit * len(axes) + i})"
-        for bit in range(GRID_BITS)
+        f"shiftleft(bigint(({axis} + shift) & {1 << bit}), {bit * (len(axes) - 1) + i})"
+        for bit in range(GRID_BITS + 1)
         for i, axis in enumerate(axes)
     )
     along_curve = f"""
-        PARTITION BY stretch ORDER BY z_order ROWS BETWEEN {k} PRECEDING AND {k} FOLLOWING"""
+        PARTITION BY shift, stretch ORDER BY z_order ROWS BETWEEN {k} PRECEDING AND {k} FOLLOWING"""
     distances = f"sort_array(transform(close_by, other -> {_squared_distance(axes)}))"
-    radius = f"coalesce(get({distances}, {k}), {len(axes) * _GRID_MAX**2})"
-    return materialize(
-        contenders.selectExpr("*", f"{z_order} AS z_order")
-        .repartitionByRange("z_order")
+    return (
+        contenders.selectExpr("*", f"explode(array{_CURVE_SHIFTS}) AS shift")
+        .selectExpr("*", f"{z_order} AS z_order")
+        .repartitionByRange("shift", "z_order")
         .selectExpr("*", "spark_partition_id() AS stretch")
         .selectExpr("*", f"collect_list({struct_of(axes)}) OVER ({along_curve}) AS close_by")
         .where("rank_in_place = 1")
-        .selectExpr(*axes, f"{radius} AS squared_radius")
+        .selectExpr(*axes, f"get({distances}, {k}) AS bound")
+        .repartition(shuffle_partitions(contenders.sparkSession), *axes)
+        .groupBy(*axes)
+        .agg(*named(squared_radius=f"coalesce(min(bound), {len(axes) * _GRID_MAX**2})"))
     )
 
 
