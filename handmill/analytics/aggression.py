@@ -126,7 +126,11 @@ def measure_blind_steals(hands: DataFrame, actions: DataFrame) -> DataFrame:
             raisers_seat=running_max(only_if(AGGRESSIVE, "seat_index"), Frame.BEFORE_ROW),
         )
         .rows.select(
-            *("hand_id", "player_id", "seat_index", "action_name", "raisers_seat"),
+            "hand_id",
+            "player_id",
+            "seat_index",
+            "action_name",
+            "raisers_seat",
             *named(entries="least(entries, 2)"),
         )
         .distinct()

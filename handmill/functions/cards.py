@@ -13,6 +13,7 @@ DECK_SIZE = len(RANKS) * len(SUITS)
 PREMIUM_RANK = RANKS.index("J")
 MEDIUM_RANK = RANKS.index("8")
 
+# The names of the classes that `StartingHand` gives.
 HAND_TYPES = ("POCKET_PAIR", "SUITED_CONNECTOR", "SUITED", "CONNECTOR", "OFFSUIT")
 HAND_CATEGORIES = (
     "PREMIUM_PAIR",

@@ -3,6 +3,7 @@
 from handmill.codes import EMPTY_SEAT, SEATS
 from handmill.functions.columns import decode
 
+# The positions at a six-seat table, clockwise from the button.
 POSITIONS = ("BTN", "SB", "BB", "UTG", "HJ", "CO")
 
 # The positions that pay no blind, by their number of seats after the button.

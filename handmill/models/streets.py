@@ -17,8 +17,6 @@ from handmill.functions.actions import (
 from handmill.functions.arithmetic import ratio
 from handmill.functions.columns import any_row, flag, is_in, named, only_if
 
-_STREET_COUNTS = ("total_actions", "aggressive_actions", "fold_actions", "total_bets")
-
 
 def summarise_streets(staged_events: DataFrame, actions: DataFrame) -> DataFrame:
     """One row per hand and street: pot range, players, actions, bets and aggression.
@@ -31,21 +29,20 @@ def summarise_streets(staged_events: DataFrame, actions: DataFrame) -> DataFrame
         .groupBy("hand_id", "phase")
         .agg(*named(starting_pot="min(pot)", ending_pot="max(pot)"))
     )
-    betting = actions.groupBy("hand_id", "phase").agg(
-        *named(
-            active_players="count(DISTINCT player_id)",
-            total_actions="count(*)",
-            aggressive_actions=f"count_if({BET_OR_RAISE})",
-            fold_actions=f"count_if({FOLD})",
-            total_bets="sum(bet_chip)",
-        )
-    )
+    counts = {
+        "active_players": "count(DISTINCT player_id)",
+        "total_actions": "count(*)",
+        "aggressive_actions": f"count_if({BET_OR_RAISE})",
+        "fold_actions": f"count_if({FOLD})",
+        "total_bets": "sum(bet_chip)",
+    }
+    betting = actions.groupBy("hand_id", "phase").agg(*named(**counts))
     return pots.join(betting, ["hand_id", "phase"], "left").selectExpr(
         "hand_id",
         f"{street_name('phase')} AS phase_name",
         "starting_pot",
         "ending_pot",
-        *(f"coalesce({count}, 0) AS {count}" for count in ("active_players", *_STREET_COUNTS)),
+        *(f"coalesce({count}, 0) AS {count}" for count in counts),
         f"{ratio('aggressive_actions', 'total_actions')} AS aggression_frequency",
     )
 

@@ -55,11 +55,15 @@ class ParentCheck:
     parent_column: str
     test: str = "relationships"
 
+    def parent_keys(self, tables: Tables) -> DataFrame:
+        """The parent's values, under the tested column's name."""
+        return tables[self.parent].selectExpr(f"{self.parent_column} AS {self.column_name}")
+
     def failing_rows(self, rows: DataFrame, tables: Tables) -> DataFrame:
         """The rows without a parent."""
-        parents = tables[self.parent].selectExpr(f"{self.parent_column} AS {self.column_name}")
+        parents = materialize(self.parent_keys(tables).distinct())
         children = rows.where(f"{self.column_name} IS NOT NULL")
-        return children.join(materialize(parents.distinct()), self.column_name, "left_anti")
+        return children.join(parents, self.column_name, "left_anti")
 
 
 Check = RowCheck | UniqueCheck | ParentCheck

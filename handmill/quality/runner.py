@@ -94,22 +94,29 @@ def _count_key_failures(
     """Count the uses of every tested key, and note whether a parent has it, in one aggregation."""
     keys, failures = [], {}
     for number, check in enumerate(checks):
-        used = [f"{number} AS check_number", "1 AS uses", "false AS has_parent"]
         this_check = f"check_number = {number}"
         if isinstance(check, UniqueCheck):
-            key = [f"{column} AS key_{column}" for column in check.key]
-            keys.append(rows.where(check.where).selectExpr(*used, *key))
+            keys.append(_keys(rows.where(check.where), check.key, number))
             failures[check] = f"count_if({this_check} AND uses > 1)"
         else:
-            child, parents = check.column_name, tables[check.parent]
-            key = f"key_{child}"
-            offered = [f"{number} AS check_number", "0 AS uses", "true AS has_parent"]
-            keys.append(rows.where(f"{child} IS NOT NULL").selectExpr(*used, f"{child} AS {key}"))
-            keys.append(parents.selectExpr(*offered, f"{check.parent_column} AS {key}"))
+            children = rows.where(f"{check.column_name} IS NOT NULL")
+            parents = check.parent_keys(tables)
+            keys.append(_keys(children, [check.column_name], number))
+            keys.append(_keys(parents, [check.column_name], number, of_parent=True))
             failures[check] = total(only_if(f"{this_check} AND NOT has_parent", "uses"))
     stacked = _union(keys)
-    per_key = stacked.groupBy(*(c for c in stacked.columns if c not in ("uses", "has_parent")))
-    return _tally(per_key.agg(*named(uses="sum(uses)", has_parent="max(has_parent)")), failures)
+    per_key = stacked.groupBy(*stacked.drop("of_parent").columns).agg(
+        *named(uses="count_if(NOT of_parent)", has_parent="bool_or(of_parent)")
+    )
+    return _tally(per_key, failures)
+
+
+def _keys(rows: DataFrame, key: Sequence[str], number: int, of_parent: bool = False) -> DataFrame:
+    return rows.selectExpr(
+        f"{number} AS check_number",
+        f"{of_parent} AS of_parent",
+        *(f"{column} AS key_{column}" for column in key),
+    )
 
 
 def _tally(rows: DataFrame, failures: Mapping[Check, str]) -> DataFrame:

@@ -1,6 +1,7 @@
 -- One row per event of a readable file.
 WITH parsed AS (
     SELECT file_id, capture_id, generate_subscripts(events, 1) - 1 AS event_index,
+           -- The declared keys of an event, with their types.
            from_json(unnest(events), '{
                "timestamp": "BIGINT", "ApiTypeId": "BIGINT", "HandId": "BIGINT",
                "Progress": {"Phase": "BIGINT", "NextActionSeat": "BIGINT", "Pot": "BIGINT"},
@@ -16,6 +17,7 @@ WITH parsed AS (
            }') AS e
     FROM $readable_files)
 SELECT file_id, event_index, capture_id, epoch_ms(e.timestamp) AS event_timestamp,
+       -- The names that the client's protocol gives its event types.
        MAP {201: 'RES_ENTRY_QUEUED', 202: 'RES_ACTION_COMPLETED', 203: 'RES_ENTRY_CANCEL_QUEUED',
             204: 'RES_HAND_STARTED', 205: 'RES_TIME_REMAINED', 206: 'RES_STAMP_SENT',
             210: 'RES_OPEN_FOLDED_HAND', 212: 'RES_LEAVE_COMPLETED', 213: 'RES_ENTRY_CANCELED',

@@ -6,44 +6,39 @@ touched, so a batch that is replayed upserts the same rows again.
 
 from pyspark.sql import DataFrame
 
-from handmill.functions.actions import AGGRESSIVE, CALL, PREFLOP, VOLUNTARY
+from handmill.functions.actions import AGGRESSIVE, CALL, PLAY_ORDER, PREFLOP, VOLUNTARY
 from handmill.functions.arithmetic import rounded_ratio
 from handmill.functions.columns import named, only_if
 from handmill.streaming.live_table import LiveTable
 
+# Only re-sent actions make a street this long.
+_ACTIONS_PER_RUN = 4096
+
 
 class PlayerStyles(LiveTable):
     """Each player's hands, looseness, raising and aggression."""
 
     name = "player_styles"
     inputs = ("player_actions",)
-    columns = ("hand_id", "event_timestamp", "phase", "player_id", "action_name")
+    columns = ("hand_id", "event_timestamp", *PLAY_ORDER, "player_id", "action_name")
     key = ("player_id",)
 
     def transform(self, actions: DataFrame) -> DataFrame:
         """Count actions as they come, and each fact about a player's hand when it is first seen."""
         known = actions.where("player_id IS NOT NULL")
-        facts = f"""array('played', {only_if(f"{PREFLOP} AND {VOLUNTARY}", "'entered'")},
-                                    {only_if(f"{PREFLOP} AND {AGGRESSIVE}", "'raised'")})"""
-        new_facts = (
-            known.selectExpr("player_id", "hand_id", f"explode({facts}) AS fact")
-            .where("fact IS NOT NULL")
-            .dropDuplicates()
-        )
-        counts = {"vpip": "count_if(fact = 'entered')", "pfr": "count_if(fact = 'raised')"}
-        hands = "count_if(fact = 'played')"
+        hands, vpip, pfr = (f"count_if(fact = '{f}')" for f in ("played", "entered", "raised"))
         return (
-            known.unionByName(new_facts, allowMissingColumns=True)
+            known.unionByName(_new_facts(known), allowMissingColumns=True)
             .groupBy("player_id")
             .agg(
                 *named(
                     total_hands=hands,
-                    vpip_hands=counts["vpip"],
-                    pfr_hands=counts["pfr"],
+                    vpip_hands=vpip,
+                    pfr_hands=pfr,
                     aggressive_actions=f"count_if({AGGRESSIVE})",
                     passive_actions=f"count_if({CALL})",
-                    vpip_ratio=rounded_ratio(counts["vpip"], hands),
-                    pfr_ratio=rounded_ratio(counts["pfr"], hands),
+                    vpip_ratio=rounded_ratio(vpip, hands),
+                    pfr_ratio=rounded_ratio(pfr, hands),
                     last_action_at="max(event_timestamp)",
                 )
             )
@@ -54,6 +49,24 @@ class PlayerStyles(LiveTable):
         self.table.upsert(batch)
 
 
+def _new_facts(actions: DataFrame) -> DataFrame:
+    """That a player 'played', 'entered' or 'raised' a hand, each once in the stream's life.
+
+    A stream can't drop duplicates before its shuffle, so the facts of an overlong street are first
+    thinned out in runs, which go to different tasks.
+    """
+    entered = only_if(f"{PREFLOP} AND {VOLUNTARY}", "'entered'")
+    raised = only_if(f"{PREFLOP} AND {AGGRESSIVE}", "'raised'")
+    facts = actions.selectExpr(
+        "player_id",
+        "hand_id",
+        f"explode(array('played', {entered}, {raised})) AS fact",
+        f"action_order div {_ACTIONS_PER_RUN} AS run",
+    ).where("fact IS NOT NULL")
+    thinned = facts.where("run = 0").union(facts.where("run <> 0").dropDuplicates())
+    return thinned.drop("run").dropDuplicates()
+
+
 class HandSettlement(LiveTable):
     """Each hand seen in either stream: whether its other half has come, and what it paid out."""
 

@@ -81,6 +81,20 @@ def test_a_late_event_that_bridges_two_sessions_leaves_one(spark, warehouse):
     assert rows_of(sessions.read()) == [(1, -5, 2 * gap, 4, 2), (1, 3 * gap + 1, 3 * gap + 1, 1, 0)]
 
 
+def test_a_flood_of_resent_actions_is_still_one_hand(spark, warehouse):
+    flood = spark.range(1, 20_001).selectExpr(
+        "1L AS hand_id",
+        "TIMESTAMP_NTZ '2024-01-01' AS event_timestamp",
+        "0L AS phase",
+        "id AS action_order",
+        "7L AS player_id",
+        "if(id > 9000, 'RAISE', 'CALL') AS action_name",
+        "id % 2 AS delivery",
+    )
+    styles = replay(PlayerStyles(warehouse), flood).drop("last_action_at")
+    assert rows_of(styles) == [(7, 1, 1, 1, 11_000, 9000, 1.0, 1.0)]
+
+
 def test_each_landed_file_is_loaded_once_across_runs(warehouse, tmp_path):
     landing = tmp_path / "landing"
     (landing / "nested").mkdir(parents=True)
