@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from handmill.functions.columns import is_in, literal, only_if, struct_of
+from handmill.functions.columns import flag, is_in, literal, only_if, struct_of
 from handmill.session import shuffle_partitions
 from handmill.storage.scratch import is_small
 
@@ -28,24 +28,27 @@ class Slicing:
     that tie on the first sort column are either in one slice, or in slices that hold nothing else.
     """
 
-    # SQL for whether a row's group is cut, for its place, and for the sorted list of cuts.
+    # SQL for whether a row's group is cut, and for its place.
     is_cut: str
     place: str
-    cuts: str
-    cut_count: int
+    place_type: str
+    # The places of the cuts as JSON, in ascending order.
+    cuts: Sequence[str]
 
     def number_slices(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's slice, 0 in groups that aren't cut.
 
-        The binary search is unrolled into one column per step, which keeps it in generated code.
+        The binary search is unrolled into one column per bit of the result, which keeps it in
+        generated code. Each step holds only the cuts it can meet, so the plan has every cut once.
         """
-        search = [f"{only_if(self.is_cut, self.place)} AS _place", f"{self.cuts} AS _cuts"]
-        passed = "0"
-        for bit in reversed(range(self.cut_count.bit_length())):
-            further = f"({passed} | {1 << bit})"
-            search.append(f"if(get(_cuts, {further} - 1) <= _place, {further}, {passed}) AS _{bit}")
-            passed = f"_{bit}"
-        return rows.selectExpr("*", *search).selectExpr(*rows.columns, f"{passed} AS {name}")
+        search = [f"cast({only_if(self.is_cut, self.place)} AS {self.place_type}) AS _place"]
+        found = "0"
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            as_json = literal(f"[{','.join(self.cuts[2**bit - 1 :: 2 * 2**bit])}]")
+            cut = f"get(from_json({as_json}, 'array<{self.place_type}>'), {found})"
+            search.append(f"2 * {found} + {flag(f'{cut} <= _place')} AS _from_bit_{bit}")
+            found = f"_from_bit_{bit}"
+        return rows.selectExpr("*", *search).selectExpr(*rows.columns, f"{found} AS {name}")
 
 
 def plan_slices(
@@ -72,17 +75,11 @@ def plan_slices(
     place = struct_of([f"{group} AS _group", order_by[0], "0 AS _side", *order_by[1:]])
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
     sample = rows.selectExpr(f"{place} AS place").select("place.*").sample(stride / slice_rows, 0)
-    cuts = _choose_cuts(sample, stride)
+    cuts = _choose_cuts(sample, order_by[0], stride)
     if not cuts.groups:
         return None
-    place_type = sample.schema.simpleString()
-    return Slicing(
-        is_cut=is_in(group, sorted(cuts.groups)),
-        # Cast once here, or Spark would cast again in every comparison with a cut.
-        place=f"cast({place} AS {place_type})",
-        cuts=f"from_json({literal(cuts.places)}, 'array<{place_type}>')",
-        cut_count=cuts.size,
-    )
+    is_cut = is_in(group, cuts.groups)
+    return Slicing(is_cut, place, sample.schema.simpleString(), cuts.places)
 
 
 def rows_per_slice(spark: SparkSession, row_count: int) -> int:
@@ -92,23 +89,25 @@ def rows_per_slice(spark: SparkSession, row_count: int) -> int:
     return max(row_count // slices + 1, least)
 
 
-def _choose_cuts(sample: DataFrame, stride: int) -> Row:
+def _choose_cuts(sample: DataFrame, first_sort_column: str, stride: int) -> Row:
     """Cut each large group at every `stride`-th row of the sample.
 
-    Every cut comes with two more, on side -1 and +1, that fence in the rows which tie with it.
+    A cut on side -1 lies before all rows that tie with it. Where those alone would overfill a
+    slice, the cut goes among them (side 0), and cuts on both sides fence them in.
     """
     ranked = sample.selectExpr(
         "* EXCEPT (_side)",
         f"row_number() OVER (PARTITION BY _group ORDER BY {', '.join(sample.columns)}) AS _rank",
         "count(*) OVER (PARTITION BY _group) AS _sampled",
+        f"count(*) OVER (PARTITION BY _group, {first_sort_column}) AS _tied",
     )
     return (
         ranked.where(f"_sampled >= {stride * _SLICES_PER_TASK} AND _rank % {stride} = 0")
-        .selectExpr("*", "explode(array(-1, 0, 1)) AS _side")
+        .selectExpr("*", f"explode(if(_tied > {stride}, array(-1, 0, 1), array(-1))) AS _side")
+        .selectExpr(f"sort_array(collect_list({struct_of(sample.columns)})) AS cuts")
         .selectExpr(
-            f"to_json(sort_array(collect_list({struct_of(sample.columns)}))) AS places",
-            "collect_set(_group) AS groups",
-            "count(*) AS size",
+            "transform(cuts, cut -> to_json(cut)) AS places",
+            "array_distinct(cuts._group) AS groups",
         )
         .first()
     )
