@@ -193,7 +193,8 @@ class OrderedScan:
         """Start a scan. `order_by` must be unique within a group; `group_by` may be empty.
 
         Large inputs are read more than once (a few columns only), so pass rows that are stored or
-        cheap to derive, and `materialize_if_large` others.
+        cheap to derive, and `materialize_if_large` others. Without groups, Spark warns of a window
+        with no partition; that window holds only the one summary row of each slice.
         """
         slicing = plan_slices(rows, group_by, order_by)
         if slicing is None:

@@ -61,7 +61,8 @@ class Build:
         self.written: list[str] = []
 
         register = f"{warehouse.root}/_builds"
-        latest = max(map(int, files.child_names(warehouse.spark, register)), default=0)
+        started = files.child_names(warehouse.spark, register)
+        latest = max((int(name) for name in started if name.isdigit()), default=0)
         number = latest if resume and latest else latest + 1
         files.make_folder(warehouse.spark, f"{register}/{number}")
         self._label = f"build{number}"

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from handmill.cli import main
 from handmill.definitions import definition
-from handmill.sources.inputs import read_input
+from handmill.sources.inputs import SCHEMAS, read_input
 from handmill.streaming.activity import SESSION_GAP_MS, AssembledHands, HourlyActivity, PlaySessions
 from handmill.streaming.ingest import AcceptedEvents, DistinctEvents, RawEvents
 from handmill.streaming.players import HandSettlement, PlayerStyles
@@ -95,6 +95,27 @@ def test_a_flood_of_resent_actions_is_still_one_hand(spark, warehouse):
     assert rows_of(styles) == [(7, 1, 1, 1, 11_000, 9000, 1.0, 1.0)]
 
 
+def test_a_running_stream_takes_new_files_and_compacts_its_table(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("handmill.streaming.live_table._BATCHES_PER_COMPACTION", 2)
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    hours = HourlyActivity(warehouse)
+    events = spark.readStream.schema(SCHEMAS["api_events"]).parquet(str(inbox))
+
+    query = hours.start(events, every="200 milliseconds")
+    try:
+        for capture_id in (1, 2, 1):
+            arrival = log(spark, [deal(5, capture_id=capture_id)])
+            arrival.coalesce(1).write.mode("append").parquet(str(inbox))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(hours.read(), "events", "captures") == [(3, 2)]
+    assert len(hours.table.superseded()) == 2
+
+
 def test_each_landed_file_is_loaded_once_across_runs(warehouse, tmp_path):
     landing = tmp_path / "landing"
     (landing / "nested").mkdir(parents=True)
