@@ -60,6 +60,12 @@ def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return temporary_settings(spark, {setting: tasks})
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Free each action's shuffle files when it ends, not at some later garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return temporary_settings(spark, {setting: "true"})
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of a `with` block."""
