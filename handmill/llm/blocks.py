@@ -1,6 +1,7 @@
 """Hand texts to Python a few megabytes at a time, so that a task's working memory stays small."""
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from handmill.session import temporary_settings
 from handmill.shipping import ship_package
 
 BLOCK_BYTES = 2 << 20
@@ -21,6 +23,12 @@ def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[sl
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
+def small_arrow_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Send Python a few blocks at a time. Each batch is held several times outside the heap."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    return temporary_settings(spark, {setting: str(3 * BLOCK_BYTES)})
+
+
 def block_udf(
     spark: SparkSession,
     function: Callable[..., pa.Array],

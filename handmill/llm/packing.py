@@ -13,7 +13,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 
 from handmill.functions.columns import named
-from handmill.llm.blocks import block_slices, list_offsets
+from handmill.llm.blocks import block_slices, list_offsets, small_arrow_batches
 from handmill.llm.token_ids import TokenEncoder
 from handmill.llm.word_cache import WORD_BLOCK_BYTES
 from handmill.shipping import ship_package
@@ -105,7 +105,9 @@ def pack_documents(
     encoder = spark.sparkContext.broadcast(TokenEncoder(tokenizer_path))
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "nvl(text, '') AS text")
     # Storing the pieces ties a task's sequences and its leftovers to one and the same attempt.
-    pieces = materialize(texts.mapInArrow(partial(_pack_partition, encoder, rules), _PIECE_SCHEMA))
+    with small_arrow_batches(spark):
+        pack = partial(_pack_partition, encoder, rules)
+        pieces = materialize(texts.mapInArrow(pack, _PIECE_SCHEMA))
     merge_group = f"shiftright(sequence_id, {_TASK_SHIFT}) DIV {_PARTITIONS_PER_MERGE}"
     merged = (
         pieces.where("is_leftover")

@@ -1,13 +1,16 @@
 """Token ids from a vocabulary file of the `tokenizers` library."""
 
+import json
 import os
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from handmill.llm.blocks import block_slices
-from handmill.llm.word_cache import WordCache
+from handmill.llm.word_cache import ID_LISTS, WordCache
+from handmill.llm.word_end_bpe import PLAIN_WORD, WordEndBpe
 
 # The library takes about a hundred times the size of the texts that it is encoding.
 _ENCODED_BYTES_AT_ONCE = 1 << 16
@@ -27,7 +30,9 @@ class TokenEncoder:
         self._tokenizer.no_padding()
         whole = self._encode_each(pa.array([_SPACING_PROBE])).flatten()
         by_word = self._encode_each(pa.array(_SPACING_PROBE.split())).flatten()
-        self._words = WordCache(self._encode_each) if whole.equals(by_word) else None
+        self._words = WordCache(self._encode_words) if whole.equals(by_word) else None
+        config = json.loads(self._tokenizer.to_str())
+        self._plain_words = WordEndBpe(config) if WordEndBpe.suits(config) else None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each non-null text."""
@@ -35,12 +40,22 @@ class TokenEncoder:
             return self._encode_each(texts)
         return self._words.encode(pc.ascii_split_whitespace(texts))
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        if self._plain_words is None:
+            return self._encode_each(words)
+        words = words.cast(pa.string())
+        is_plain = pc.match_substring_regex(words, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = self._plain_words.encode(words.filter(is_plain))
+        others = self._encode_each(words.filter(~is_plain))
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([plain, others]).take(places)
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         # Spark runs a task on every core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoded = []
+        encoded = [pa.array([], ID_LISTS)]
         for rows in block_slices(texts, _ENCODED_BYTES_AT_ONCE):
             strings = texts[rows].cast(pa.string()).to_pylist()
             encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            encoded.append(pa.array([found.ids for found in encodings], pa.list_(pa.int32())))
+            encoded.append(pa.array([found.ids for found in encodings], ID_LISTS))
         return pa.concat_arrays(encoded)

@@ -7,7 +7,8 @@ import pyarrow as pa
 from handmill.llm.blocks import block_slices, list_offsets
 
 # Looking up the remembered words has a fixed cost per block, which larger blocks spread thinner.
-WORD_BLOCK_BYTES = 6 << 20
+WORD_BLOCK_BYTES = 3 << 20
+ID_LISTS = pa.list_(pa.int32())
 
 _ENCODED_BYTES_AT_ONCE = 1 << 16
 
@@ -15,14 +16,16 @@ _ENCODED_BYTES_AT_ONCE = 1 << 16
 class WordCache:
     """Remembers the ids of up to `capacity` words. When full it keeps the half it met first."""
 
-    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray], capacity: int = 800_000):
+    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray], capacity: int = 400_000):
         self._encode_words = encode_words
         self._capacity = capacity
         self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._ids = pa.array([], ID_LISTS)
 
     def encode(self, word_lists: pa.ListArray) -> pa.ListArray:
         """For each list of words, the ids of all its words in order."""
+        # Arrow's allocator would otherwise hold on to the peak that earlier blocks reached.
+        pa.default_memory_pool().release_unused()
         known = len(self._words)
         words = word_lists.flatten().cast(pa.binary())
         # A dictionary lists values in order of first appearance, so new words follow known ones.
