@@ -6,6 +6,9 @@ functions within each slice, and corrects them with one summary row per slice. T
 those of plain windows, the rows are shuffled once however many steps follow, and where no group
 is oversized the plan is just the plain windows.
 
+The input is read once for planning and once for the result. If groups are cut, it is read a third
+time for their summaries, however many steps there are. Only the read for the result is wide.
+
     scan = OrderedScan.over(events, ["capture_id"], ["timestamp_ms", "event_id"])
     scan.add(previous_ms=previous("timestamp_ms"), chips=running_sum("bet_chip")).rows
 """
@@ -13,13 +16,14 @@ is oversized the plan is just the plain windows.
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from handmill.functions.columns import named, struct_of
-from handmill.operators.slicing import plan_slices
+from handmill.operators.slicing import Slicing, plan_slices
 from handmill.storage.scratch import materialize
 
 _SLICE = "_slice"
@@ -176,15 +180,65 @@ def group_min(value: str) -> Step:
     return running_min(value, Frame.WHOLE_GROUP)
 
 
+@dataclass(frozen=True)
+class _RowStage:
+    """Columns and a filter that look at one row only."""
+
+    expressions: dict[str, str]
+    condition: str = "true"
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        if self.expressions:
+            return rows.select("*", *named(**self.expressions))
+        return rows.where(self.condition)
+
+
+@dataclass(frozen=True)
+class _WindowStage:
+    """Steps that share a window."""
+
+    steps: dict[str, Step]
+    window: _Window
+
+    def carries(self, cut_rows: DataFrame) -> DataFrame:
+        """One row per slice of each group that has several, with every step's carry.
+
+        The rows are stored, so Spark broadcasts them only after it has seen that they are few.
+        """
+        keys = self.window.partition_by
+        summaries = cut_rows.groupBy(*keys).agg(
+            *named(_head=f"min({self.window.order_by[0]})"),
+            *named(**{name: step.summary(self.window) for name, step in self.steps.items()}),
+        )
+        slices = _Window([key for key in keys if key != _SLICE], ["_head", _SLICE])
+        carries = summaries.selectExpr(
+            *(f"{key} AS _of_{key}" for key in keys),
+            *(f"{step.carry(name, slices)} AS _carry_{name}" for name, step in self.steps.items()),
+            f"count(*) {slices.over(Frame.WHOLE_GROUP)} AS slices",
+        )
+        return materialize(carries.where("slices > 1").drop("slices"))
+
+    def apply(self, rows: DataFrame, carries: DataFrame | None = None) -> DataFrame:
+        if carries is None:
+            plain = {name: step.result("NULL", self.window) for name, step in self.steps.items()}
+            return rows.select("*", *named(**plain))
+        same_slice = " AND ".join(f"{key} <=> _of_{key}" for key in self.window.partition_by)
+        carried = {
+            name: step.result(f"_carry_{name}", self.window) for name, step in self.steps.items()
+        }
+        joined = rows.join(carries, F.expr(same_slice), "left")
+        return joined.select("*", *named(**carried)).drop(*carries.columns)
+
+
 @dataclass(frozen=True)
 class OrderedScan:
     """Rows in ordered groups, to which window columns are added step by step."""
 
-    _rows: DataFrame
+    _source: DataFrame
     _group_by: tuple[str, ...]
     _order_by: tuple[str, ...]
-    _is_cut: str | None = None
-    _is_shuffled: bool = False
+    _slicing: Slicing | None
+    _stages: tuple[_RowStage | _WindowStage, ...] = ()
 
     @classmethod
     def over(
@@ -192,47 +246,29 @@ class OrderedScan:
     ) -> "OrderedScan":
         """Start a scan. `order_by` must be unique within a group; `group_by` may be empty.
 
-        Large inputs are read more than once (a few columns only), so pass rows that are stored or
-        cheap to derive, and `materialize_if_large` others. Without groups, Spark warns of a window
-        with no partition; that window holds only the one summary row of each slice.
+        The input is read more than once, so pass rows that are stored or cheap to derive, and
+        `materialize` others. Without groups, Spark warns of a window with no partition; that window
+        holds only the one summary row of each slice.
         """
-        slicing = plan_slices(rows, group_by, order_by)
-        if slicing is None:
-            return cls(rows, tuple(group_by), tuple(order_by))
-        sliced = slicing.number_slices(rows, _SLICE)
-        return cls(sliced, tuple(group_by), tuple(order_by), slicing.is_cut)
+        return cls(rows, tuple(group_by), tuple(order_by), plan_slices(rows, group_by, order_by))
 
     @property
     def rows(self) -> DataFrame:
         """The input rows with the columns added so far."""
-        return self._rows.drop(_SLICE) if self._is_cut else self._rows
+        return self._result.drop(_SLICE) if self._slicing else self._result
 
     def derive(self, **expressions: str) -> "OrderedScan":
         """Add columns that depend on their own row only."""
-        return replace(self, _rows=self._rows.select("*", *named(**expressions)))
+        return self._then(_RowStage(expressions))
 
     def where(self, condition: str) -> "OrderedScan":
         """Keep the rows that meet the condition; later steps see no others."""
-        return replace(self, _rows=self._rows.where(condition))
+        return self._then(_RowStage({}, condition))
 
     def add(self, *, within: Sequence[str] = (), **steps: Step) -> "OrderedScan":
         """Add one column per step. `within` narrows the groups by further columns."""
         order_by = [column for column in self._order_by if column not in within]
-        window = _Window([*self._task_key, *within], order_by)
-        rows = self._rows
-        if self._task_key and not self._is_shuffled:
-            rows = rows.repartition(*self._task_key)
-        if self._is_cut:
-            same_slice = " AND ".join(f"{key} <=> _of_{key}" for key in window.partition_by)
-            rows = rows.join(self._carries(steps, window), F.expr(same_slice), "left")
-        results = {
-            name: step.result(f"_carry_{name}" if self._is_cut else "NULL", window)
-            for name, step in steps.items()
-        }
-        rows = rows.select("*", *named(**results))
-        if self._is_cut:
-            rows = rows.drop(*(c for c in rows.columns if c.startswith(("_of_", "_carry_"))))
-        return replace(self, _rows=rows, _is_shuffled=True)
+        return self._then(_WindowStage(steps, _Window([*self._task_key, *within], order_by)))
 
     def listed(self, value: str, name: str, within: Sequence[str] = ()) -> DataFrame:
         """One row per group, with its values as a list in sort order.
@@ -243,36 +279,48 @@ class OrderedScan:
         def in_order(sort_columns: Sequence[str], item: str) -> str:
             return f"sort_array(collect_list({struct_of([*sort_columns, f'{item} AS item'])})).item"
 
-        lists = self._rows.groupBy(*self._task_key, *within).agg(
+        lists = self._result.groupBy(*self._task_key, *within).agg(
             *named(**{name: in_order(self._order_by, value)})
         )
-        if not self._is_cut:
+        if not self._slicing:
             return lists
         return lists.groupBy(*self._group_by, *within).agg(
             *named(**{name: f"flatten({in_order([_SLICE], name)})"})
         )
 
+    def _then(self, stage: _RowStage | _WindowStage) -> "OrderedScan":
+        return replace(self, _stages=(*self._stages, stage))
+
     @property
     def _task_key(self) -> tuple[str, ...]:
-        return (*self._group_by, _SLICE) if self._is_cut else self._group_by
-
-    def _carries(self, steps: dict[str, Step], window: _Window) -> DataFrame:
-        """One row per slice of each group that has several, with every step's carry.
-
-        The rows are stored, so Spark broadcasts them only after it has seen that they are few.
-        """
-        summaries = (
-            self._rows.where(self._is_cut)
-            .groupBy(*window.partition_by)
-            .agg(
-                *named(_head=f"min({self._order_by[0]})"),
-                *named(**{name: step.summary(window) for name, step in steps.items()}),
-            )
-        )
-        slices = _Window([key for key in window.partition_by if key != _SLICE], ["_head", _SLICE])
-        carries = summaries.selectExpr(
-            *(f"{key} AS _of_{key}" for key in window.partition_by),
-            *(f"{step.carry(name, slices)} AS _carry_{name}" for name, step in steps.items()),
-            f"count(*) {slices.over(Frame.WHOLE_GROUP)} AS slices",
-        )
-        return materialize(carries.where("slices > 1").drop("slices"))
+        return (*self._group_by, _SLICE) if self._slicing else self._group_by
+
+    @cached_property
+    def _result(self) -> DataFrame:
+        if not self._slicing:
+            rows = self._source.repartition(*self._group_by) if self._group_by else self._source
+            for stage in self._stages:
+                rows = stage.apply(rows)
+            return rows
+
+        numbered = self._slicing.number_slices(self._source, _SLICE)
+        rows = numbered.repartition(*self._task_key)
+        cut_rows, is_shuffled = self._cut_rows(numbered), False
+        for stage in self._stages:
+            if isinstance(stage, _RowStage):
+                rows, cut_rows = stage.apply(rows), stage.apply(cut_rows)
+                continue
+            carries = stage.carries(cut_rows)
+            if not is_shuffled:
+                cut_rows, is_shuffled = cut_rows.repartition(*self._task_key), True
+            rows, cut_rows = stage.apply(rows, carries), stage.apply(cut_rows, carries)
+        return rows
+
+    def _cut_rows(self, numbered: DataFrame) -> DataFrame:
+        """The rows of the cut groups. If several stages summarise them, they are stored once."""
+        cut_rows = numbered.where(self._slicing.is_cut)
+        if sum(isinstance(stage, _WindowStage) for stage in self._stages) < 2:
+            return cut_rows
+        # A column whose name is in no stage's SQL can't be needed.
+        all_sql = repr(self._stages).lower()
+        return materialize(cut_rows.select(*(c for c in cut_rows.columns if c.lower() in all_sql)))

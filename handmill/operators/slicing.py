@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from handmill.functions.columns import flag, is_in, literal, only_if, struct_of
 from handmill.session import shuffle_partitions
-from handmill.storage.scratch import is_small
 
 # Slices are never planned smaller than this, since each one costs a little to stitch.
 MIN_SLICE_ROWS_SETTING = "spark.handmill.minSliceRows"
@@ -56,30 +55,24 @@ def plan_slices(
 ) -> Slicing | None:
     """Choose cuts for every group with a task's fair share of `rows` or more.
 
-    Returns None if there is no such group. The cuts come from a sample and are then fixed as
-    literals, so a task that is run again puts every row in the same slice. A poor sample can make
-    slices uneven but never changes a result. The sample and the cuts are bounded by the number of
-    slices, not by the number of rows.
+    Returns None if there is no such group. One pass over the group and sort columns draws a
+    sample, from which both the groups' row counts and the cuts are taken. The cuts are then fixed
+    as literals, so a task that is run again puts every row in the same slice. A poor sample can
+    make slices uneven but never changes a result. What is sorted and what reaches the driver are
+    bounded by the number of slices, not by the number of rows.
     """
-    if group_by and is_small(rows):
-        return None
-    row_count = rows.count()
-    slice_rows = rows_per_slice(rows.sparkSession, row_count)
-    if not group_by:
-        # Without groups only the slices spread the work, so even a small table gets several.
-        slice_rows = min(slice_rows, row_count // (2 * _SLICES_PER_TASK) + 1)
-    if row_count < slice_rows * _SLICES_PER_TASK:
-        return None
-
+    spark = rows.sparkSession
     group = f"xxhash64({', '.join(group_by)})" if group_by else "0L"
     place = struct_of([f"{group} AS _group", order_by[0], "0 AS _side", *order_by[1:]])
-    stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.selectExpr(f"{place} AS place").select("place.*").sample(stride / slice_rows, 0)
-    cuts = _choose_cuts(sample, order_by[0], stride)
-    if not cuts.groups:
+    rate = min(_SAMPLES_PER_SLICE / rows_per_slice(spark, 0), 1.0)
+    sample = rows.selectExpr(f"{place} AS place").select("place.*").sample(rate, 0).cache()
+    try:
+        cuts = _cut_sample(sample, rate, order_by[0], is_grouped=bool(group_by))
+    finally:
+        sample.unpersist()
+    if not cuts or not cuts.groups:
         return None
-    is_cut = is_in(group, cuts.groups)
-    return Slicing(is_cut, place, sample.schema.simpleString(), cuts.places)
+    return Slicing(is_in(group, cuts.groups), place, sample.schema.simpleString(), cuts.places)
 
 
 def rows_per_slice(spark: SparkSession, row_count: int) -> int:
@@ -89,6 +82,21 @@ def rows_per_slice(spark: SparkSession, row_count: int) -> int:
     return max(row_count // slices + 1, least)
 
 
+def _cut_sample(
+    sample: DataFrame, rate: float, first_sort_column: str, is_grouped: bool
+) -> Row | None:
+    sizes = sample.groupBy("_group").count()
+    sampled, largest = sizes.selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
+    per_slice = round(rate * rows_per_slice(sample.sparkSession, int(sampled / rate)))
+    if not is_grouped:
+        # Without groups only the slices spread the work, so even a small table gets several.
+        per_slice = min(per_slice, sampled // (2 * _SLICES_PER_TASK) + 1)
+    if largest < per_slice * _SLICES_PER_TASK:
+        return None
+    stride = min(_SAMPLES_PER_SLICE, per_slice)
+    return _choose_cuts(sample.sample(stride / per_slice, 1), first_sort_column, stride)
+
+
 def _choose_cuts(sample: DataFrame, first_sort_column: str, stride: int) -> Row:
     """Cut each large group at every `stride`-th row of the sample.
 
