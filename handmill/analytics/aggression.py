@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from handmill.functions.actions import (
     AGGRESSIVE,
+    BET_OR_RAISE,
     CALL,
     CHECK,
     FLOP,
@@ -15,7 +16,7 @@ from handmill.functions.actions import (
 )
 from handmill.functions.arithmetic import ratio
 from handmill.functions.columns import any_row, flag, is_in, literal, named, only_if
-from handmill.functions.seats import position_name
+from handmill.functions.seats import cutoff_seat
 from handmill.models.player_hands import STYLE_FLAGS, condense_actions
 from handmill.models.streets import flag_player_streets
 from handmill.operators.ordered_scan import (
@@ -117,8 +118,15 @@ def measure_blind_steals(hands: DataFrame, actions: DataFrame) -> DataFrame:
     """Per player: how often they attack the blinds from late position, and give up their own.
 
     A steal is a raise from the cutoff, button or small blind when nobody has entered the pot. A
-    blind faces it if the stealer is still the only one who has.
+    blind faces it if the stealer is still the only one who has. The cutoff is the last occupied
+    seat before the button, unless that seat posts a blind.
     """
+
+    def position_of(seat: str) -> str:
+        return f"""CASE {seat} WHEN button_seat THEN 'BTN' WHEN sb_seat THEN 'SB'
+            WHEN bb_seat THEN 'BB' WHEN cutoff THEN 'CO' END"""
+
+    tables = unique_hands(hands.select("*", *named(cutoff=cutoff_seat("seat_user_ids"))))
     spots = (
         OrderedScan.over(actions.where(PREFLOP), ["hand_id"], ["action_order"])
         .add(
@@ -135,8 +143,8 @@ def measure_blind_steals(hands: DataFrame, actions: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    turns = spots.join(unique_hands(hands), "hand_id").select(
-        "*", *named(position=position_name("seat_index"), raiser=position_name("raisers_seat"))
+    turns = spots.join(tables, "hand_id").select(
+        "*", *named(position=position_of("seat_index"), raiser=position_of("raisers_seat"))
     )
     can_steal = f"entries = 0 AND {is_in('position', _LATE_POSITIONS)}"
     faces_steal = f"""entries = 1 AND {is_in("raiser", _LATE_POSITIONS)}
@@ -154,20 +162,29 @@ def measure_blind_steals(hands: DataFrame, actions: DataFrame) -> DataFrame:
 
 
 def measure_check_raises(actions: DataFrame) -> DataFrame:
-    """Per player and street: how they answer when they have checked and someone then bets."""
+    """Per player and street: how they answer when they have checked and someone then bets.
+
+    An all-in is a raise only if it puts in more than the amount to match, and otherwise a call.
+    """
+    is_all_in = "action_name = 'ALL_IN'"
     answers = (
         OrderedScan.over(actions.where(POSTFLOP), ["hand_id", "phase"], ["action_order"])
-        .add(bets=running_sum(flag(AGGRESSIVE), Frame.BEFORE_ROW))
+        .add(within=["player_id"], street_total=running_sum("bet_chip"))
+        .add(
+            bets=running_sum(flag(AGGRESSIVE), Frame.BEFORE_ROW),
+            to_match=running_max("street_total", Frame.BEFORE_ROW),
+        )
         .where("player_id IS NOT NULL")
         .add(within=["player_id"], bets_at_check=previous(only_if(CHECK, "bets")))
         .where("bets_at_check = 0 AND bets > 0")
+        .derive(is_raise=f"{BET_OR_RAISE} OR {is_all_in} AND street_total > to_match")
     )
     return answers.rows.groupBy("player_id", "phase").agg(
         *named(
             chances="count(*)",
-            raises=f"count_if({AGGRESSIVE})",
-            calls=f"count_if({CALL})",
+            raises="count_if(is_raise)",
+            calls=f"count_if({CALL} OR {is_all_in} AND NOT is_raise)",
             folds=f"count_if({FOLD})",
-            check_raise_rate=f"count_if({AGGRESSIVE}) / count(*)",
+            check_raise_rate="count_if(is_raise) / count(*)",
         )
     )

@@ -120,8 +120,9 @@ def all_in_equity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_in_luck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add up how much more or less than their chances each player won in all-ins."""
-    ledger = money.book_hands(*read_staged(spark, data_dir))
-    return showdowns.measure_luck(all_in_equity(spark, data_dir), ledger)
+    hands, actions, results = read_staged(spark, data_dir)
+    ledger = money.book_hands(hands, actions, results)
+    return showdowns.measure_luck(showdowns.compute_equity(hands, results), ledger, actions)
 
 
 def starting_hand_results(spark: SparkSession, data_dir: str) -> DataFrame:

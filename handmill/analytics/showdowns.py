@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from handmill.functions.cards import DECK_SIZE, StartingHand
-from handmill.functions.columns import named
+from handmill.functions.columns import named, only_if
 from handmill.operators.hand_strength import (
     RankType,
     card_bit,
@@ -83,32 +83,49 @@ def compute_equity(hands: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
-def measure_luck(equity: DataFrame, ledger: DataFrame) -> DataFrame:
+def measure_luck(equity: DataFrame, ledger: DataFrame, actions: DataFrame) -> DataFrame:
     """Per player: what their all-ins should have won on average, what they did, and the difference.
 
-    Only the stake that both players matched counts, in thousandths of a big blind.
+    A hand counts if one of its two contenders was all-in. The cards decide the contested pot: what
+    everyone, folded players too, put in up to the smaller of the two stakes. Chips above that go
+    to the deeper player in any case. Amounts are net, in thousandths of a big blind.
     """
-    of_both = "OVER (PARTITION BY hand_id)"
-    best_first = "OVER (PARTITION BY hand_id ORDER BY hand_ranking)"
-    all_ins = equity.join(ledger, ["hand_id", "player_id"]).select(
-        "player_id",
-        "equity",
-        *named(
-            players=f"count(*) {of_both}",
-            stake=f"greatest(min(invested) {of_both}, 0) * 1000 / bb",
-            won_share=f"if(rank() {best_first} = 1, 1 / count(*) {best_first}, 0)",
-        ),
+    keys, in_hand = ["hand_id", "player_id"], "OVER (PARTITION BY hand_id)"
+    all_ins = actions.where("action_name = 'ALL_IN'").groupBy(*keys).agg(*named(all_in="true"))
+
+    def of_contenders(function: str, value: str) -> str:
+        return f"{function}({only_if('equity IS NOT NULL', value)}) {in_hand}"
+
+    stakes = (
+        ledger.join(equity.join(all_ins, keys, "left"), keys, "left")
+        .select(
+            "*",
+            *named(
+                counts=f"count(equity) {in_hand} = 2 AND count(all_in) {in_hand} > 0",
+                matched=of_contenders("min", "invested"),
+                best=of_contenders("min", "hand_ranking"),
+                worst=of_contenders("max", "hand_ranking"),
+            ),
+        )
+        .select(
+            "*",
+            *named(
+                pot_mbb=f"sum(greatest(least(invested, matched), 0)) {in_hand} * 1000 / bb",
+                won_share="CASE WHEN best = worst THEN 0.5D ELSE int(hand_ranking = best) END",
+            ),
+        )
     )
+    luck = "sum(pot_mbb * (won_share - equity))"
     return (
-        all_ins.where("players = 2")
+        stakes.where("counts AND equity IS NOT NULL")
         .groupBy("player_id")
         .agg(
             *named(
                 all_ins="count(*)",
                 avg_equity="avg(equity)",
-                expected_mbb="sum(stake * (2 * equity - 1))",
-                actual_mbb="sum(stake * (2 * won_share - 1))",
-                luck_mbb="sum(stake * 2 * (won_share - equity))",
+                expected_mbb=f"sum(net_mbb) - {luck}",
+                actual_mbb="double(sum(net_mbb))",
+                luck_mbb=luck,
             )
         )
     )

@@ -1,12 +1,18 @@
 -- Steals and folds to them, per player.
-WITH turns AS (
-    SELECT a.*, position, action_name IN ('BET', 'RAISE', 'ALL_IN') AS raises,
+WITH cutoffs AS (
+    SELECT hand_id, arg_max(seat, ((seat - button_seat) % 6 + 6) % 6) AS cutoff
+    FROM hands, range(6) AS seats(seat)
+    WHERE seat_user_ids[seat + 1] <> -1 AND (seat - button_seat) % 6 <> 0
+    GROUP BY hand_id),
+turns AS (
+    SELECT a.*, action_name IN ('BET', 'RAISE', 'ALL_IN') AS raises,
+           CASE seat_index WHEN button_seat THEN 'BTN' WHEN sb_seat THEN 'SB'
+                           WHEN bb_seat THEN 'BB' WHEN cutoff THEN 'CO' END AS position,
            list({raises: raises, position: position}) FILTER (raises OR action_name = 'CALL') OVER (
                PARTITION BY a.hand_id ORDER BY action_order
                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS entered
-    FROM player_actions AS a JOIN $seat_positions AS s ON a.hand_id = s.hand_id
-        AND a.player_id IS NOT DISTINCT FROM s.player_id
-        AND a.seat_index IS NOT DISTINCT FROM s.seat_index
+    FROM player_actions AS a JOIN (SELECT DISTINCT * FROM hands) USING (hand_id)
+        LEFT JOIN cutoffs USING (hand_id)
     WHERE phase = 0),
 spots AS (
     SELECT *, entered IS NULL AND position IN ('CO', 'BTN', 'SB') AS chance,

@@ -25,6 +25,12 @@ def seat_of(seat_list: str, player: str) -> str:
     return f"(array_position({seat_list}, {player}) - 1)"
 
 
+def cutoff_seat(seat_list: str, button_seat: str = "button_seat") -> str:
+    """The last occupied seat before the button; null if there is none."""
+    backwards = f"transform(sequence(1, {SEATS - 1}), back -> pmod({button_seat} - back, {SEATS}))"
+    return f"get(filter({backwards}, seat -> {player_at(seat_list, 'seat')} <> {EMPTY_SEAT}), 0)"
+
+
 def position_name(
     seat: str, button_seat: str = "button_seat", sb_seat: str = "sb_seat", bb_seat: str = "bb_seat"
 ) -> str:

@@ -97,13 +97,22 @@ def test_equity_equals_dealing_every_run_out(spark):
     assert sorted(map(tuple, found.collect())) == expected
 
 
-def test_luck_is_the_matched_stake_times_the_gap_between_outcome_and_equity(spark):
-    hands = frame(spark, "hands", [hand(1, [-1, 2, 3], community_cards=cards("2c 7d 9h Jc"))])
-    actions = frame(spark, "player_actions", betting(1, "2 ALL_IN 2150, 3 ALL_IN 9900"))
-    outcome = [shown(1, 2, "As Ad", hand_ranking=2), shown(1, 3, "Ks Kd", hand_ranking=1)]
-    results = frame(spark, "hand_results", outcome * 2)
-
-    luck = measure_luck(compute_equity(hands, results), book_hands(hands, actions, results))
-    aces, kings = rows_of(luck)
-    assert aces == pytest.approx((2, 1, 42 / 44, 20_000, -22_000, -42_000))
-    assert kings == pytest.approx((3, 1, 2 / 44, -20_000, 22_000, 42_000))
+def test_luck_is_the_contested_pot_times_the_gap_between_outcome_and_equity(spark):
+    board = cards("2c 7d 9h Jc")
+    hands = frame(spark, "hands", [hand(n, [1, 2, 3], community_cards=board) for n in (1, 2)])
+    # Player 1 leaves 2,000 of dead money, and player 3 stakes 7,800 more than can be called.
+    all_in = betting(1, "1 RAISE 2000, 2 ALL_IN 2150, 3 ALL_IN 9900, 1 FOLD")
+    actions = frame(spark, "player_actions", all_in + betting(2, "1 FOLD, 2 CALL 50, 3 CHECK"))
+    outcomes = [
+        shown(1, 2, "Ks Kd", hand_ranking=1, reward_chip=6400),
+        shown(1, 3, "As Ad", hand_ranking=2, reward_chip=7800),
+        shown(2, 2, "Ks Kd", hand_ranking=1, reward_chip=200),
+        shown(2, 3, "As Ad", hand_ranking=2, reward_chip=0),
+    ]
+    results = frame(spark, "hand_results", outcomes * 2)
+
+    ledger = book_hands(hands, actions, results)
+    kings, aces = rows_of(measure_luck(compute_equity(hands, results), ledger, actions))
+    luck = 64_000 * 42 / 44
+    assert kings == pytest.approx((2, 1, 2 / 44, 42_000 - luck, 42_000, luck))
+    assert aces == pytest.approx((3, 1, 42 / 44, luck - 22_000, -22_000, -luck))
