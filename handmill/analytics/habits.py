@@ -24,13 +24,12 @@ from handmill.operators.ordered_scan import (
     Frame,
     OrderedScan,
     group_max,
-    group_sum,
     previous,
     running_sum,
 )
 from handmill.operators.ranking import top_per_group
 from handmill.sources.inputs import unique_hands
-from handmill.storage.scratch import materialize_if_large
+from handmill.storage.scratch import materialize
 
 
 def compare_positions(player_hands: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -83,12 +82,11 @@ def profile_bet_sizes(actions: DataFrame) -> DataFrame:
 def spell_betting(actions: DataFrame, group_by: Sequence[str], only: str = "true") -> DataFrame:
     """Each group's actions as a `line` like 'C/XC/XF'.
 
-    `only` is a condition on the group's `last_phase` and its number of actions, `length`; the
-    other groups get an empty line.
+    `only` is a condition on the group's `last_phase`; the other groups get an empty line.
     """
     turns = (
         OrderedScan.over(actions.where(ON_A_STREET), group_by, PLAY_ORDER)
-        .add(phase_before=previous("phase"), last_phase=group_max("phase"), length=group_sum("1"))
+        .add(phase_before=previous("phase"), last_phase=group_max("phase"))
         .where(f"({only}) OR phase_before IS NULL")
     )
     piece = f"concat(if(phase <> phase_before, '/', ''), {action_letter('action_name')})"
@@ -176,7 +174,7 @@ def track_form(
         .join(unique_hands(hands).select(*CAREER_ORDER), "hand_id")
     )
     careers = (
-        OrderedScan.over(materialize_if_large(played), ["player_id"], CAREER_ORDER)
+        OrderedScan.over(materialize(played), ["player_id"], CAREER_ORDER)
         .add(
             prior_hands=running_sum("1", Frame.BEFORE_ROW),
             prior_vpip=running_sum("vpip", Frame.BEFORE_ROW),

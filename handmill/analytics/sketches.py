@@ -1,14 +1,17 @@
 """Estimates from fixed-size summaries, for questions whose exact answer needs a large shuffle."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from handmill.analytics.habits import spell_betting
-from handmill.functions.actions import ON_A_STREET
+from handmill.functions.actions import ON_A_STREET, PLAY_ORDER, action_letter
+from handmill.functions.arithmetic import total
 from handmill.functions.columns import named
 from handmill.functions.seats import seated_players
 from handmill.functions.times import month_start
+from handmill.operators.ordered_scan import OrderedScan, position, previous
 from handmill.sources.inputs import unique_hands, unique_results
-from handmill.storage.scratch import is_small
+from handmill.storage.scratch import materialize
 
 # 2^14 registers give a standard error of 0.8 percent.
 _HLL_BITS = 14
@@ -18,8 +21,6 @@ _THETA_BITS = 13
 _QUANTILE_ACCURACY = 10_000
 # A frequency is off by at most 3.5 in this many of all hands.
 _TRACKED_SEQUENCES = 10_000
-# Covers the error of an estimated number of hands many times over.
-_SAFETY_FACTOR = 2
 
 _SEATED = seated_players("seat_user_ids")
 
@@ -41,12 +42,13 @@ def sketch_monthly_players(hands: DataFrame) -> DataFrame:
 
 def estimate_active_players(sketches: DataFrame) -> DataFrame:
     """Distinct players per month, game type, both and neither, from the sketches of any loads."""
-    return sketches.cube("month_start", "game_type").agg(
-        *named(
-            hand_count="sum(hand_count)",
-            approx_players="hll_sketch_estimate(hll_union_agg(players))",
-        )
+    totals = named(
+        hand_count=total("hand_count"), approx_players="hll_sketch_estimate(hll_union_agg(players))"
     )
+    keys = ["month_start", "game_type"]
+    groups = sketches.groupingSets([keys, keys[:1], keys[1:]], *keys).agg(*totals)
+    # Unlike an empty grouping set, a global aggregate has its row even when there are no hands.
+    return groups.unionByName(sketches.agg(*totals), allowMissingColumns=True)
 
 
 def count_line_ups(hands: DataFrame) -> DataFrame:
@@ -98,21 +100,31 @@ def estimate_pot_quantiles(hands: DataFrame, results: DataFrame) -> DataFrame:
 def estimate_frequent_sequences(actions: DataFrame, min_share: float = 0.0045) -> DataFrame:
     """The whole-hand betting sequences that make up about `min_share` of all hands or more.
 
-    Each task keeps one frequent-items sketch, so the many rare sequences are never shuffled. A
-    runaway hand counts as a hand but isn't spelled out, as its sequence can't be a frequent one.
+    Every hand is counted, by a 64-bit digest of its sequence, so even a runaway hand takes no
+    room. Each task keeps one frequent-items sketch, so the many rare digests are never shuffled,
+    and only one hand of each reported sequence is spelled out.
     """
-    could_be_frequent = "true"
-    if not is_small(actions):
-        # If that many hands were any longer, they would have more actions than the table has.
-        mean_length = "try_divide(count(*), approx_count_distinct(hand_id))"
-        (length,) = actions.where(ON_A_STREET).selectExpr(mean_length).first()
-        could_be_frequent = f"length <= {_SAFETY_FACTOR * (length or 0) / min_share}"
+    turns = OrderedScan.over(actions.where(ON_A_STREET), ["hand_id"], PLAY_ORDER).add(
+        turn=position(), phase_before=previous("phase")
+    )
+    digest = f"bit_xor(xxhash64(turn, phase <=> phase_before, {action_letter('action_name')}))"
+    hands = materialize(turns.rows.groupBy("hand_id").agg(*named(digest=digest)))
+
     most = min(int(1 / min_share) + 1, _TRACKED_SEQUENCES)
-    summary = spell_betting(actions, ["hand_id"], only=could_be_frequent).selectExpr(
-        f"approx_top_k(nullif(line, ''), {most}, {_TRACKED_SEQUENCES}) AS frequent",
-        "count(*) AS total_hands",
+    frequent = (
+        hands.selectExpr(
+            f"approx_top_k(digest, {most}, {_TRACKED_SEQUENCES}) AS top", "count(*) AS total_hands"
+        )
+        .selectExpr("inline(top) AS (digest, approx_hands)", "total_hands")
+        .where(f"approx_hands >= {min_share} * total_hands")
+    )
+    # Both broadcasts have at most `most` rows.
+    examples = materialize(
+        hands.join(F.broadcast(frequent), "digest")
+        .groupBy(*frequent.columns)
+        .agg(*named(hand_id="min(hand_id)"))
     )
-    sequences = summary.selectExpr(
-        "inline(frequent) AS (betting_sequence, approx_hands)", "total_hands"
+    lines = spell_betting(actions.join(F.broadcast(examples), "hand_id", "left_semi"), ["hand_id"])
+    return lines.join(examples, "hand_id").selectExpr(
+        "line AS betting_sequence", "approx_hands", "total_hands"
     )
-    return sequences.where(f"approx_hands >= {min_share} * total_hands")

@@ -82,3 +82,7 @@ def test_a_runaway_hand_counts_as_one_hand(spark, sliced):
         "'CALL' AS action_name",
     )
     assert rows_of(sketches.estimate_frequent_sequences(actions)) == [("C/C", 3000, 3001)]
+
+
+def test_without_hands_there_is_still_a_grand_total(spark, empty_dir):
+    assert rows_of(jobs.approx_active_players(spark, empty_dir)) == [(None, None, 0, 0)]
