@@ -13,13 +13,18 @@ def summarise_hands(hands: DataFrame, actions: DataFrame, results: DataFrame) ->
     """One row per hand: board, final pot, active players, winners and streets played.
 
     Columns that come from actions or from results are null where the hand has none.
+
+    Each task reduces its actions to sets per hand, which are as small as the hand's players and
+    streets however many rows it has. So the actions are read once and shuffled once.
     """
-    hands = unique_hands(hands)
+    # Checking before the flop shows interest only from the big blind.
+    checking_blinds = "filter(preflop_checks, check -> check.seat_index = bb_seat).player_id"
+    playing = f"array_size(array_compact(array_union(players, {checking_blinds})))"
     # Actions get lost, so the results and any call, which takes two players, set a floor.
-    active_players = "greatest(playing, 2 * was_contested, paid_players)"
+    active_players = f"greatest({playing}, 2 * was_contested, paid_players)"
     joined = (
-        hands.join(_players(hands, actions), "hand_id", "left")
-        .join(_phases(actions), "hand_id", "left")
+        unique_hands(hands)
+        .join(_betting(actions), "hand_id", "left")
         .join(_outcomes(unique_results(results)), "hand_id", "left")
     )
     return joined.selectExpr(
@@ -33,7 +38,7 @@ def summarise_hands(hands: DataFrame, actions: DataFrame, results: DataFrame) ->
         "community_cards",
         f"{cards_text('community_cards')} AS community_cards_str",
         "final_pot",
-        f"{only_if('playing IS NOT NULL', active_players)} AS active_players",
+        f"{only_if('players IS NOT NULL', active_players)} AS active_players",
         "vpip_players",
         "pfr_players",
         "players_at_showdown",
@@ -47,46 +52,25 @@ def summarise_hands(hands: DataFrame, actions: DataFrame, results: DataFrame) ->
     )
 
 
-def _players(hands: DataFrame, actions: DataFrame) -> DataFrame:
-    """Reduce to one row per player and count; several DISTINCT counts would multiply rows."""
-    conditions = {
-        "plays": f"{VOLUNTARY} OR {CHECK} AND phase > 0",
-        "checks_preflop": f"{PREFLOP} AND {CHECK}",
-        "contests": is_in("action_name", ["CALL", "ALL_IN"]),
-        "enters": f"{PREFLOP} AND ({BET_OR_RAISE} OR {CALL})",
-        "raises": f"{PREFLOP} AND {BET_OR_RAISE}",
-    }
-    per_seat = actions.groupBy("hand_id", "player_id", "seat_index").agg(
-        *named(**{name: f"bool_or({condition})" for name, condition in conditions.items()})
-    )
-    per_player = (
-        per_seat.join(hands, "hand_id")
-        .groupBy("hand_id", "player_id")
-        .agg(
-            *named(
-                # Checking before the flop shows interest only from the big blind.
-                plays="bool_or(plays OR checks_preflop AND seat_index = bb_seat)",
-                **{name: f"bool_or({name})" for name in ("contests", "enters", "raises")},
-            )
-        )
-    )
-    return per_player.groupBy("hand_id").agg(
-        *named(
-            playing=f"count({only_if('plays', 'player_id')})",
-            vpip_players=f"count({only_if('enters', 'player_id')})",
-            pfr_players=f"count({only_if('raises', 'player_id')})",
-            was_contested=any_row("contests"),
-        )
-    )
+def _betting(actions: DataFrame) -> DataFrame:
+    """Sets per hand; several DISTINCT counts would multiply the rows instead."""
+
+    def different(value: str, condition: str = "true") -> str:
+        return f"collect_set({only_if(condition, value)})"
 
+    def count_different(value: str, condition: str = "true") -> str:
+        return f"bigint(array_size({different(value, condition)}))"
 
-def _phases(actions: DataFrame) -> DataFrame:
-    per_phase = actions.groupBy("hand_id", "phase").agg(*named(was_bet=f"bool_or({BET_OR_RAISE})"))
-    return per_phase.groupBy("hand_id").agg(
+    return actions.groupBy("hand_id").agg(
         *named(
+            players=different("player_id", f"{VOLUNTARY} OR {CHECK} AND phase > 0"),
+            preflop_checks=different("struct(player_id, seat_index)", f"{PREFLOP} AND {CHECK}"),
+            vpip_players=count_different("player_id", f"{PREFLOP} AND ({BET_OR_RAISE} OR {CALL})"),
+            pfr_players=count_different("player_id", f"{PREFLOP} AND {BET_OR_RAISE}"),
+            was_contested=any_row(is_in("action_name", ["CALL", "ALL_IN"])),
             last_phase="max(phase)",
-            total_phases="count(phase)",
-            betting_phases=f"count({only_if('was_bet', 'phase')})",
+            total_phases=count_different("phase"),
+            betting_phases=count_different("phase", BET_OR_RAISE),
         )
     )
 

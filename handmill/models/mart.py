@@ -29,18 +29,25 @@ def count_player_stats(
     Each player's hand is reduced to one row first, so the distinct counts become plain sums that
     every task adds up before the shuffle, however many hands one player has.
     """
-    played = player_streets.groupBy("hand_id", "player_id").agg(
+    outcomes = player_hands.selectExpr(
+        "hand_id",
+        "player_id",
+        f"{flag('array_size(hole_cards) IS DISTINCT FROM 0')} AS shown",
+        "went_to_showdown",
+        "won_at_showdown",
+        "net_profit",
+        "total_invested",
+    )
+    # Both inputs have a few rows per hand, so one shuffle by hand serves them and the join below.
+    by_hand = player_streets.unionByName(outcomes, allowMissingColumns=True).repartition("hand_id")
+    played = by_hand.groupBy("hand_id", "player_id").agg(
         *named(
-            streets="count(*)",
+            streets="count(aggressive_actions)",
             aggressive="sum(aggressive_actions)",
             passive="sum(passive_actions)",
             **{style: f"max({style})" for style in STYLE_FLAGS},
             **{street: any_row(f"phase_name = '{street.upper()}'") for street in _LATER_STREETS},
-        )
-    )
-    outcomes = player_hands.groupBy("hand_id", "player_id").agg(
-        *named(
-            shown=any_row("array_size(hole_cards) IS DISTINCT FROM 0"),
+            shown="max(shown)",
             showdown="max(went_to_showdown)",
             won="max(won_at_showdown)",
             profit="max(net_profit)",
@@ -49,7 +56,7 @@ def count_player_stats(
     )
     has_result = flag(f"game_type = '{TOURNAMENT}' AND shown IS NOT NULL")
     per_hand = (
-        played.join(outcomes, ["hand_id", "player_id"], "left")
+        played.where("streets > 0")
         .join(unique_hands(hands).select("hand_id", "game_type"), "hand_id")
         .selectExpr(
             "*",

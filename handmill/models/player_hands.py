@@ -19,8 +19,10 @@ BY_TIME = ("event_timestamp", "has_no_phase", "phase", "action_order")
 STYLE_FLAGS = ("is_vpip", "is_pfr", "is_3bet", "cbet_flop")
 
 
-def condense_actions(actions: DataFrame, order_by: Sequence[str] = BY_ACTION_ORDER) -> DataFrame:
-    """One row per hand and known player, with their flags, stacks and investment.
+def condense_actions(
+    actions: DataFrame, order_by: Sequence[str] = BY_ACTION_ORDER, **more: str
+) -> DataFrame:
+    """One row per hand and known player: flags, stacks, investment and the aggregates in `more`.
 
     The flags count bets and raises but not all-ins. A three-bet is a preflop raise straight after
     a raise; `fold_to_cbet` is a fold straight after a bet or raise by a preflop raiser.
@@ -48,6 +50,7 @@ def condense_actions(actions: DataFrame, order_by: Sequence[str] = BY_ACTION_ORD
             total_invested="sum(bet_chip)",
             pressure_index="avg(bet_chip)",
             aggression_factor=f"count_if({AGGRESSIVE}) / greatest(count_if({CALL}), 1)",
+            **more,
         )
     )
 
@@ -67,12 +70,12 @@ def classify_hole_cards(results: DataFrame) -> DataFrame:
     return unique_results(results).select("hand_id", "player_id", *named(**_card_classes()))
 
 
-def name_positions(hands: DataFrame, actions: DataFrame, *hand_columns: str) -> DataFrame:
+def name_positions(hands: DataFrame, actions: DataFrame) -> DataFrame:
     """The table position of every player and seat that acts in a known hand."""
     seats = actions.select("hand_id", "player_id", "seat_index").distinct()
     at_table = seats.join(unique_hands(hands), "hand_id")
     position = named(position=position_name("seat_index"))
-    return at_table.select(*seats.columns, *position, *hand_columns)
+    return at_table.select(*seats.columns, *position)
 
 
 def describe_player_hands(
@@ -86,17 +89,25 @@ def describe_player_hands(
     A player seen in two seats has a row for each. `net_profit` is the gross reward, and the stacks
     are the least and greatest after the player's actions; see `handmill.analytics.money` for
     winnings net of stakes and for true stack sizes.
+
+    The actions are read once, and all three inputs meet by hand alone.
     """
+    outcomes = results.groupBy("hand_id").agg(
+        *named(outcomes="collect_set(struct(player_id, hole_cards, hand_ranking, reward_chip))")
+    )
+    own_outcome = "slice(filter(outcomes, outcome -> outcome.player_id = player_id), 1, 1)"
     described = (
-        name_positions(hands, actions, "bb")
-        .join(condense_actions(actions, order_by), ["hand_id", "player_id"])
-        .join(unique_results(results), ["hand_id", "player_id"])
+        condense_actions(actions, order_by, seats="collect_set(struct(seat_index))")
+        .join(unique_hands(hands), "hand_id")
+        .join(outcomes, "hand_id")
+        .selectExpr("*", f"inline({own_outcome}) AS (owner, hole_cards, hand_ranking, reward_chip)")
+        .selectExpr("*", "inline(seats)")
     )
     return described.select(
         "hand_id",
         "player_id",
         "seat_index",
-        "position",
+        *named(position=position_name("seat_index")),
         "hole_cards",
         *named(**_card_classes()),
         "hand_ranking",
