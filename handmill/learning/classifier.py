@@ -10,22 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from handmill.functions.columns import flag, named
+from handmill.operators.salting import look_up
 from handmill.session import run_together
 from handmill.storage.scratch import materialize
 from handmill.storage.warehouse import LEARNED, Warehouse
 
-_ITERATIONS = 20
-# Features are rounded to this many steps per unit.
-_RESOLUTION = 4
-
 
 @dataclass(frozen=True)
 class Classifier:
     """Predicts a `label` from 0 to `classes` - 1 for rows with a `player_id` and a `situation`.
 
     `situation` is a number below `situations`. `features` are SQL expressions of a small range,
-    null counting as 0. They are rounded, so that all examples fall into a bounded number of
-    weighted cells and the regression's iterations don't get slower with more data.
+    null counting as 0. They are rounded to `resolution` steps per unit, so that all examples fall
+    into a bounded number of weighted cells, and the regression's iterations, at most
+    `max_iterations`, don't get slower with more data.
 
     The regression's odds of a class are then multiplied by how much more often than everyone else
     the player had that class in that situation. Each record is padded with `prior_examples`
@@ -40,6 +38,8 @@ class Classifier:
     features: Mapping[str, str]
     prior_examples: int
     regularisation: float
+    resolution: int = 4
+    max_iterations: int = 20
 
     def fit(self, examples: DataFrame, warehouse: Warehouse) -> None:
         """Learn from labelled examples, which are read twice, and store the model."""
@@ -58,7 +58,7 @@ class Classifier:
         )
 
     def score(self, rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-        """Add `probabilities`, one per class, from the model that the warehouse holds."""
+        """Add `probabilities`, one per class, from the stored model. `rows` are read twice."""
         weights = warehouse.table(LEARNED, f"{self.name}_weights").read().first()
         if weights.inputs != list(self._inputs):
             raise ValueError(f"the stored {self.name} model was fitted with other features")
@@ -75,7 +75,7 @@ class Classifier:
         all_odds = " + ".join(f"odds[{label}]" for label in labels)
         chances = _array(f"odds[{label}] / ({all_odds})" for label in labels)
         return (
-            rows.join(records, ["player_id", "situation"], "left")
+            look_up(rows, records, ["player_id", "situation"], rows.columns, "left")
             .selectExpr("*", *(f"{value} AS _{name}" for name, value in self._inputs.items()))
             .selectExpr("*", f"{_array(map(odds, labels))} AS odds")
             .selectExpr(*rows.columns, f"{chances} AS probabilities")
@@ -85,7 +85,7 @@ class Classifier:
     def _inputs(self) -> dict[str, str]:
         situations = {f"situation_{s}": flag(f"situation = {s}") for s in range(self.situations)}
         return {
-            name: f"coalesce(rint(({feature}) * {_RESOLUTION}D), 0) * {1 / _RESOLUTION}D"
+            name: f"coalesce(rint(({feature}) * {self.resolution}D), 0) * {1 / self.resolution}D"
             for name, feature in {**situations, **self.features}.items()
         }
 
@@ -99,7 +99,7 @@ class Classifier:
             family="multinomial",
             weightCol="count",
             regParam=self.regularisation,
-            maxIter=_ITERATIONS,
+            maxIter=self.max_iterations,
             tol=1e-4,
         )
         training = materialize(cells).union(blanks)

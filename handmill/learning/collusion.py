@@ -13,6 +13,7 @@ from handmill.functions.actions import AGGRESSIVE, POSTFLOP
 from handmill.functions.arithmetic import ratio, total
 from handmill.functions.columns import named, only_if
 from handmill.network.meetings import MIN_MEETINGS, seat_pairs
+from handmill.operators.salting import look_up
 from handmill.storage.scratch import materialize
 
 # The accepted chance of flagging any honest pair at all, however many pairs are screened.
@@ -45,7 +46,7 @@ def screen_pairs(
     regular = pairs.where(f"a.encounters >= {min_meetings}")
     for side in "ab":
         overall = players.selectExpr(f"id AS player_{side}", f"struct(*) AS all_{side}")
-        regular = regular.join(overall, f"player_{side}")
+        regular = look_up(regular, overall, [f"player_{side}"], ["player_a", "player_b"])
     scored = materialize(_score(regular, usual_rate))
 
     # One hand's actions aren't independent, which widens the scores of honest pairs too.

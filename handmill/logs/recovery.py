@@ -10,7 +10,8 @@ from handmill.models.segments import IS_ACTION, IS_DEAL, IS_RESULT
 from handmill.models.staging import DEALT_CARDS, board_pieces, game_type
 from handmill.operators.ordered_scan import OrderedScan, running_sum
 from handmill.operators.ranking import first_per_group
-from handmill.storage.scratch import materialize, materialize_if_large
+from handmill.operators.salting import look_up
+from handmill.storage.scratch import materialize
 
 _SEGMENT = ["capture_id", "hand_sequence"]
 
@@ -58,7 +59,7 @@ def summarise_games(events: DataFrame) -> DataFrame:
         )
     )
     games = (
-        OrderedScan.over(materialize_if_large(instants), ["capture_id"], ["timestamp_ms"])
+        OrderedScan.over(materialize(instants), ["capture_id"], ["timestamp_ms"])
         .add(game_number=running_sum("opens"))
         .where("game_number > 0")
     )
@@ -83,13 +84,13 @@ def chart_own_ranges(staged_events: DataFrame) -> DataFrame:
     """
     first_deals = first_per_group(staged_events.where(IS_DEAL), _SEGMENT, ["event_id"])
     cards = StartingHand("hole_cards")
-    deals = materialize_if_large(
+    deals = materialize(
         first_deals.where(f"array_size(hole_cards) = 2 AND {cards.is_known}").select(
             *_SEGMENT, "hole_cards", "seat_user_ids"
         )
     )
     own_deals = (
-        deals.join(materialize(_owners(staged_events, deals)), "capture_id")
+        look_up(deals, _owners(staged_events, deals), ["capture_id"], ["hand_sequence"])
         .selectExpr("*", f"{seat_of('seat_user_ids', 'player_id')} AS seat_index")
         .where("seat_index >= 0")
     )

@@ -11,6 +11,7 @@ from handmill.analytics.sketches import count_line_ups
 from handmill.functions.columns import named
 from handmill.functions.seats import seated_players
 from handmill.operators.components import label_components
+from handmill.operators.salting import with_group_totals
 from handmill.sources.inputs import unique_hands, unique_results
 from handmill.storage.scratch import materialize
 
@@ -65,9 +66,9 @@ def find_circles(hands: DataFrame, min_meetings: int = MIN_MEETINGS) -> DataFram
         .agg(*named(meetings="sum(hand_count)"))
         .where(f"meetings >= {min_meetings}")
     )
-    members = label_components(links).withColumnRenamed("node", "player_id")
-    circles = materialize(
-        members.groupBy("component").agg(*named(least_id="min(player_id)", size="count(*)"))
+    members = materialize(label_components(links).withColumnRenamed("node", "player_id"))
+    circles = with_group_totals(
+        members, ["component"], ["player_id"], least_id=("min", "player_id"), size=("sum", "1")
     )
     players = (
         line_ups.selectExpr("explode(players) AS player_id", "0 AS partners")
@@ -75,7 +76,7 @@ def find_circles(hands: DataFrame, min_meetings: int = MIN_MEETINGS) -> DataFram
         .groupBy("player_id")
         .agg(*named(partners="sum(partners)"))
     )
-    return players.join(members.join(circles, "component"), "player_id", "left").selectExpr(
+    return players.join(circles, "player_id", "left").selectExpr(
         "player_id",
         "coalesce(least_id, player_id) AS circle_id",
         "coalesce(size, 1) AS circle_size",

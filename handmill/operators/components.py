@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from handmill.functions.columns import named
 from handmill.operators.local_components import collapse_chunks
+from handmill.operators.salting import look_up
 from handmill.storage.scratch import materialize
 
 _CHUNK_EDGES = 2_000_000
@@ -40,7 +41,8 @@ def label_components(edges: DataFrame, chunk_edges: int = _CHUNK_EDGES) -> DataF
 
     labels = passes.pop()
     for earlier in reversed(passes):
-        labels = earlier.join(labels.toDF("component", "merged"), "component", "left").selectExpr(
+        later = labels.toDF("component", "merged")
+        labels = look_up(earlier, later, ["component"], ["node"], "left").selectExpr(
             "node", "coalesce(merged, component) AS component"
         )
     return labels

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from handmill.functions.columns import named, struct_of
 from handmill.operators.ranking import top_per_group
+from handmill.operators.salting import look_up
 from handmill.session import shuffle_partitions
 from handmill.storage.scratch import materialize
 
@@ -57,7 +58,7 @@ def nearest_neighbours(points: DataFrame, id_column: str, axes: Sequence[str], k
     )
     others = f"slice(filter(nearest, n -> n.neighbour_id <> {id_column}), 1, {k})"
     return (
-        points.join(nearest, list(axes))
+        look_up(points, nearest, axes, [id_column])
         .selectExpr(id_column, f"posexplode({others}) AS (place, n)")
         .selectExpr(
             id_column, "place + 1 AS neighbour_rank", "n.neighbour_id", "n.squared_distance"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from handmill.functions.columns import is_in
 from handmill.operators.slicing import rows_per_slice
-from handmill.storage.scratch import is_small, materialize
+from handmill.storage.scratch import materialize
 
 # Values are written to the shared folder this often, so a lost executor costs few iterations.
 _ITERATIONS_PER_WRITE = 5
@@ -54,10 +54,10 @@ class Graph:
     def _with_source_value(self, edges: DataFrame, values: DataFrame) -> DataFrame:
         sent = values.selectExpr("node AS source", "value AS source_value")
         if not self._hub_parts:
-            return edges.join(sent.hint("shuffle_hash"), "source")
+            return edges.join(sent, "source")
         copies = sent.selectExpr("*", f"explode(sequence(0, {self._parts('source')} - 1)) AS part")
         parts = edges.selectExpr("*", f"{self._part('source', 'target')} AS part")
-        return parts.join(copies.hint("shuffle_hash"), ["source", "part"]).drop("part")
+        return parts.join(copies, ["source", "part"]).drop("part")
 
     def _parts(self, node: str) -> str:
         if not self._hub_parts:
@@ -71,8 +71,6 @@ class Graph:
 
 def _count_hub_parts(edges: DataFrame) -> dict[int, int]:
     """The nodes with more than a slice's worth of edges, of which there can be only few."""
-    if is_small(edges):
-        return {}
     part_size = 2 * rows_per_slice(edges.sparkSession, edges.count())
     degrees = edges.selectExpr("explode(array(source, target)) AS node").groupBy("node").count()
     hubs = degrees.where(f"count > {part_size}").selectExpr("node", f"int(count / {part_size}) + 1")
