@@ -32,11 +32,12 @@ _QUARTILE_SPAN = 1.349
 
 
 def screen_accounts(hands: DataFrame, actions: DataFrame) -> DataFrame:
-    """One row per account with enough timed actions: measurements, `reasons`, `score`, `flagged`.
+    """One row per account that sat or acted: measurements, `reasons`, `score` and `flagged`.
 
     The spreads are standard deviations of the logarithm of think times and of bet sizes in pots.
     Each is compared with all accounts' by median and quartiles, which a minority of bots can't
-    shift, and small samples need a larger departure to count.
+    shift, and small samples need a larger departure to count. With too few timed actions or bets
+    a spread and its z-score are null, and the other signs still apply.
     """
     habits = materialize(_measure_variety(actions))
     timing_quartiles, sizing_quartiles = habits.selectExpr(
@@ -45,7 +46,7 @@ def screen_accounts(hands: DataFrame, actions: DataFrame) -> DataFrame:
     ).first()
     signs = {
         "uniform_timing": "timing_z",
-        "fixed_bet_sizes": f"least(sizing_z, {SIGN_THRESHOLD}D)",
+        "fixed_bet_sizes": f"if(sizing_z >= {SIGN_THRESHOLD}, {SIGN_THRESHOLD}D, 0)",
         "machine_hours": f"""if(longest_day_hours >= {SLEEPLESS_HOURS}
             OR start_jitter_minutes <= {CLOCKWORK_MINUTES}, {SIGN_THRESHOLD}D, 0)""",
     }
@@ -53,7 +54,8 @@ def screen_accounts(hands: DataFrame, actions: DataFrame) -> DataFrame:
     reasons = ", ".join(only_if(counts, literal(name)) for name, counts in counted.items())
     score = " + ".join(f"if({counted[name]}, {strength}, 0)" for name, strength in signs.items())
     return (
-        habits.join(_measure_hours(hands), "player_id", "left")
+        habits.join(_measure_hours(hands), "player_id", "full")
+        .fillna(0, ["timed_actions", "bets", "days"])
         .select(
             "*",
             *named(
@@ -70,8 +72,9 @@ def _measure_variety(actions: DataFrame) -> DataFrame:
     is_bet = f"{POSTFLOP} AND action_name = 'BET' AND bet_chip > 0 AND pot > bet_chip"
     size = only_if(is_bet, "bet_chip / (pot - bet_chip)")
 
-    def spread(value: str) -> str:
-        return f"greatest(stddev_samp(ln({value})), {_LEAST_SPREAD}D)"
+    def spread(value: str, least_samples: int) -> str:
+        deviation = f"greatest(stddev_samp(ln({value})), {_LEAST_SPREAD}D)"
+        return only_if(f"count({value}) >= {least_samples}", deviation)
 
     return (
         time_actions(actions)
@@ -80,12 +83,11 @@ def _measure_variety(actions: DataFrame) -> DataFrame:
         .agg(
             *named(
                 timed_actions="count(think_ms)",
-                timing_spread=spread("think_ms"),
+                timing_spread=spread("think_ms", MIN_TIMED_ACTIONS),
                 bets=f"count({size})",
-                sizing_spread=only_if(f"count({size}) >= {MIN_BETS}", spread(size)),
+                sizing_spread=spread(size, MIN_BETS),
             )
         )
-        .where(f"timed_actions >= {MIN_TIMED_ACTIONS}")
     )
 
 
@@ -119,10 +121,10 @@ def _measure_hours(hands: DataFrame) -> DataFrame:
 
 
 def _regularity(spread: str, samples: str, quartiles: list[float] | None) -> str:
-    """By how many standard deviations a spread lies below the typical one; 0 if unknown."""
+    """By how many standard deviations a spread lies below the typical one; null if unknown."""
     if quartiles is None:
-        return "0D"
+        return "double(NULL)"
     lower, median, upper = quartiles
     between_people = ((upper - lower) / _QUARTILE_SPAN) ** 2
     by_chance = f"0.5D / greatest({samples} - 1, 1)"
-    return f"coalesce(({median}D - ln({spread})) / sqrt({between_people}D + {by_chance}), 0)"
+    return f"({median}D - ln({spread})) / sqrt({between_people}D + {by_chance})"

@@ -45,6 +45,19 @@ def test_bots_are_flagged_and_people_with_one_habit_are_not(spark, medium_dir):
     ]
 
 
+def test_accounts_with_few_or_no_actions_are_still_screened_for_their_hours(spark):
+    all_day = [NOON.replace(hour=hour) for hour in range(22)]
+    hands = [hand(n, [1, 2 + n % 2], start_timestamp=start) for n, start in enumerate(all_day)]
+    actions = frame(spark, "player_actions", betting(0, "2 CALL 100, 3 CHECK, 4 FOLD"))
+    screened = screen_accounts(frame(spark, "hands", hands), actions)
+    assert rows_of(screened, "player_id", "timed_actions", "timing_z", "reasons", "flagged") == [
+        (1, 0, None, "machine_hours", False),
+        (2, 0, None, "", False),
+        (3, 1, None, "", False),
+        (4, 1, None, "", False),
+    ]
+
+
 def test_colluding_pairs_are_flagged_and_passive_or_poor_players_are_not(spark, medium_dir):
     chance = random.Random(11)
     hands, actions, results = [], [], []
