@@ -4,13 +4,16 @@ The log is indexed by capture and minute. A block is a minute with a deal togeth
 minutes without one that follow. A hand lies within the block it starts in and the next, and its
 first pause is measured from the block before. An event can therefore affect only the hands that
 start within one block of its own, and cutting those takes only the events within two.
+
+A second index by day tells which days of the first have to be read, so that the work for a few new
+events doesn't grow with the log.
 """
 
 from pyspark.sql import DataFrame
 
 from handmill.functions.arithmetic import floor_div
 from handmill.functions.columns import any_row, named, only_if
-from handmill.functions.times import MINUTE_MS
+from handmill.functions.times import DAY_MS, MINUTE_MS
 from handmill.models.segments import IS_DEAL, hand_events
 from handmill.operators.ordered_scan import (
     Frame,
@@ -20,18 +23,21 @@ from handmill.operators.ordered_scan import (
     running_sum,
 )
 from handmill.operators.pruning import on_days_of
-from handmill.storage.scratch import materialize, materialize_if_large
+from handmill.storage.scratch import materialize
+from handmill.storage.warehouse import LIVE, Warehouse
 
 _MINUTE = ["capture_id", "minute"]
+_DAY = f"{floor_div('minute', DAY_MS)} AS day"
 
 
-def _with_minute(rows: DataFrame, milliseconds: str) -> DataFrame:
-    return rows.selectExpr("*", f"{floor_div(milliseconds, MINUTE_MS)} AS minute")
+def with_minute(rows: DataFrame, milliseconds: str) -> DataFrame:
+    """Add `minute`, the epoch milliseconds at which the minute of a time begins."""
+    return rows.selectExpr("*", f"{floor_div(milliseconds, MINUTE_MS)} * {MINUTE_MS} AS minute")
 
 
 def index_minutes(events: DataFrame) -> DataFrame:
     """One row per capture and minute that has hand events. Indexes of parts of a log add up."""
-    minutes = _with_minute(hand_events(events), "timestamp_ms").groupBy(*_MINUTE)
+    minutes = with_minute(hand_events(events), "timestamp_ms").groupBy(*_MINUTE)
     return minutes.agg(*named(has_deal=any_row(IS_DEAL)))
 
 
@@ -40,15 +46,14 @@ class Surroundings:
 
     def __init__(self, log_index: DataFrame, events_index: DataFrame):
         minutes = (
-            log_index.join(events_index.select("capture_id").distinct(), "capture_id", "left_semi")
-            .selectExpr("*", "false AS is_touched")
+            log_index.selectExpr("*", "false AS is_touched")
             .unionByName(events_index.selectExpr("*", "true AS is_touched"))
             .groupBy(*_MINUTE)
             .agg(*named(has_deal="max(has_deal)", is_touched="max(is_touched)"))
         )
         touched_block = only_if("is_touched", "block")
         near = (
-            OrderedScan.over(materialize_if_large(minutes), ["capture_id"], ["minute"])
+            OrderedScan.over(materialize(minutes), ["capture_id"], ["minute"])
             .add(block=running_sum("has_deal"))
             .add(
                 behind=running_max(touched_block), ahead=running_min(touched_block, Frame.FROM_ROW)
@@ -60,11 +65,60 @@ class Surroundings:
 
     def events(self, log: DataFrame) -> DataFrame:
         """The log's hand events in the stretches; they hold the affected hands whole."""
-        days = on_days_of(hand_events(log), "timestamp_ms", self._minutes, f"minute * {MINUTE_MS}")
-        nearby = _with_minute(days, "timestamp_ms").join(self._minutes, _MINUTE, "left_semi")
+        days = on_days_of(hand_events(log), "timestamp_ms", self._minutes, "minute")
+        nearby = with_minute(days, "timestamp_ms").join(self._minutes, _MINUTE, "left_semi")
         return nearby.drop("minute")
 
+    def within(self, indexed: DataFrame) -> DataFrame:
+        """The rows whose `capture_id` and `minute` lie in the stretches."""
+        days = on_days_of(indexed, "minute", self._minutes, "minute")
+        return days.join(self._minutes, _MINUTE, "left_semi")
+
     def affected(self, segments: DataFrame) -> DataFrame:
         """Of the segments cut from `events`, drop those at the edges, which may be incomplete."""
         inner = self._minutes.where("blocks_away <= 1")
-        return _with_minute(segments, "start_ms").join(inner, _MINUTE, "left_semi").drop("minute")
+        return with_minute(segments, "start_ms").join(inner, _MINUTE, "left_semi").drop("minute")
+
+
+class LogIndex:
+    """The stored indexes of a growing log."""
+
+    def __init__(self, warehouse: Warehouse, name: str):
+        self._minutes = warehouse.table(LIVE, f"{name}_minutes", clustered_by="minute")
+        self._days = warehouse.table(LIVE, f"{name}_days")
+        self.tables = [self._minutes, self._days]
+
+    def rebuild(self, log: DataFrame) -> None:
+        """Index just these events."""
+        self._days.replace(_index_days(self._minutes.replace(index_minutes(log))))
+
+    def extend(self, events: DataFrame, label: str = "") -> Surroundings:
+        """Index further events, which may be known already, and find the stretches around them."""
+        minutes = self._minutes.append(index_minutes(events), label)
+        self._days.append(_index_days(minutes), label)
+        return self.around(minutes)
+
+    def around(self, minutes: DataFrame) -> Surroundings:
+        """The stretches around some stored rows of the minute index."""
+        # Three days with a deal on either side hold at least the two blocks that are needed. A
+        # capture has one row per day here, so even the busiest fits in a plain window.
+        by_day = "PARTITION BY capture_id ORDER BY day"
+        nearby = "PARTITION BY capture_id ORDER BY block RANGE BETWEEN 3 PRECEDING AND 3 FOLLOWING"
+        days = materialize(
+            self._days.read()
+            .selectExpr("*", "false AS is_touched")
+            .unionByName(_index_days(minutes).selectExpr("*", "true AS is_touched"))
+            .groupBy("capture_id", "day")
+            .agg(*named(has_deal="max(has_deal)", is_touched="max(is_touched)"))
+            .selectExpr("*", f"sum(has_deal) OVER ({by_day}) AS block")
+            .selectExpr("capture_id", "day", f"max(is_touched) OVER ({nearby}) AS is_needed")
+            .where("is_needed")
+        )
+        on_those_days = on_days_of(self._minutes.read(), "minute", days, f"day * {DAY_MS}")
+        needed = on_those_days.selectExpr("*", _DAY).join(days, ["capture_id", "day"], "left_semi")
+        return Surroundings(needed.drop("day"), minutes)
+
+
+def _index_days(minutes: DataFrame) -> DataFrame:
+    days = minutes.selectExpr("*", _DAY).groupBy("capture_id", "day")
+    return days.agg(*named(has_deal="max(has_deal)"))

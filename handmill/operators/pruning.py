@@ -4,27 +4,27 @@ from pyspark.sql import DataFrame
 
 from handmill.functions.arithmetic import floor_div
 from handmill.functions.times import DAY_MS
-from handmill.storage.scratch import is_small
 
 _MAX_DAYS = 20_000
 _MAX_RANGES = 32
 
 
-def on_days_of(stored: DataFrame, stored_ms: str, batch: DataFrame, batch_ms: str) -> DataFrame:
+def on_days_of(
+    stored: DataFrame, stored_ms: str, batch: DataFrame, batch_ms: str, until_ms: str | None = None
+) -> DataFrame:
     """At least those stored rows whose time falls on a day on which the batch has a time.
 
     Both times are epoch milliseconds, and null is a day of its own. The filter is a few literal
     ranges, which Parquet answers from its statistics without reading the other days. It may let
-    more rows through, so it narrows a join and doesn't replace one.
+    more rows through, so it narrows a join and doesn't replace one. With `until_ms`, a stored row
+    falls on all days from the one time to the other.
     """
-    if is_small(stored):
-        return stored
     found = batch.selectExpr(floor_div(batch_ms, DAY_MS)).distinct().take(_MAX_DAYS + 1)
     if len(found) > _MAX_DAYS:
         return stored
     days = sorted(day for (day,) in found if day is not None)
     conditions = [
-        f"{stored_ms} >= {first * DAY_MS} AND {stored_ms} < {(last + 1) * DAY_MS}"
+        f"{until_ms or stored_ms} >= {first * DAY_MS} AND {stored_ms} < {(last + 1) * DAY_MS}"
         for first, last in _cover(days)
     ]
     if len(days) < len(found):

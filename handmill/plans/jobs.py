@@ -9,10 +9,10 @@ from handmill.functions.times import from_epoch_ms
 from handmill.logs.delivery import LATE_AFTER_MS
 from handmill.plans.adhoc import export_json, run_query
 from handmill.plans.build import full_refresh
-from handmill.plans.repair import compare_hands, hands_of, repair_hands
+from handmill.plans.repair import RepairedHands, compare_hands
 from handmill.sources.inputs import read_events, read_input, read_uploads
 from handmill.sources.landing import land_in_scratch
-from handmill.storage.warehouse import EXPORTS, LIVE, MART, Warehouse
+from handmill.storage.warehouse import EXPORTS, MART, Warehouse
 
 PAYOUT_PER_HAND = """
     SELECT hand_id, bb, community_cards, paid
@@ -41,10 +41,10 @@ def late_events_upsert(
     log = read_events(spark, data_dir)
     deadline = from_epoch_ms(f"try_add(timestamp_ms, {LATE_AFTER_MS})")
     is_late = f"coalesce(loaded_at > {deadline}, false)"
-    table = Warehouse(spark, warehouse_dir).keyed_table(LIVE, "repaired_hands", ["hand_id"])
-    before = table.replace(hands_of(log.where(f"NOT {is_late}")))
-    repair_hands(table, log, log.where(is_late))
-    return compare_hands(before, table.read()).select(
+    hands = RepairedHands(Warehouse(spark, warehouse_dir))
+    before = hands.rebuild(log.where(f"NOT {is_late}"))
+    hands.repair(log, log.where(is_late))
+    return compare_hands(before, hands.table.read()).select(
         "hand_id", "change", "start_timestamp", "end_timestamp", "game_type", "community_cards"
     )
 

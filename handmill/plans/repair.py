@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 
 from handmill.functions.columns import named, struct_of
+from handmill.models.segments import hand_events
 from handmill.models.staging import events_for, one_row_per_hand, stage_hands
-from handmill.models.stretches import Surroundings, index_minutes
-from handmill.storage.scratch import materialize, materialize_if_large
-from handmill.storage.table import KeyedTable
+from handmill.models.stretches import LogIndex, with_minute
+from handmill.session import run_together
+from handmill.storage.scratch import materialize
+from handmill.storage.warehouse import LIVE, Warehouse
 
 
 def hands_of(events: DataFrame) -> DataFrame:
@@ -14,27 +16,60 @@ def hands_of(events: DataFrame) -> DataFrame:
     return one_row_per_hand(stage_hands(events_for(events, hands=True)))
 
 
-def repair_hands(table: KeyedTable, log: DataFrame, late_events: DataFrame) -> None:
-    """Insert, update and delete stored hands until they are `hands_of(log)`.
+class RepairedHands:
+    """The hands of a log, stored with the indexes that tell which of them an event can affect."""
 
-    `log` includes the late events, and the table holds the hands of the log without them. A late
-    event can complete, split or invalidate the hands around it, so every hand named nearby is
-    staged again, from all captures that logged it. Only differences are written, which makes it
-    safe to repeat a repair or to run it again after a stop.
-    """
-    index = materialize(index_minutes(log))
-    nearby = Surroundings(index, index_minutes(late_events)).events(log)
-    suspects = materialize(nearby.where("hand_id IS NOT NULL").select("hand_id").distinct())
+    def __init__(self, warehouse: Warehouse, name: str = "repaired_hands"):
+        self.table = warehouse.keyed_table(LIVE, name, ["hand_id"])
+        self._index = LogIndex(warehouse, name)
+        self._namings = warehouse.table(LIVE, f"{name}_namings", clustered_by="minute")
 
-    naming_events = log.join(suspects, "hand_id", "left_semi")
-    their_events = Surroundings(index, index_minutes(naming_events)).events(log)
-    restaged = hands_of(materialize_if_large(their_events)).join(suspects, "hand_id", "left_semi")
+    def rebuild(self, log: DataFrame) -> DataFrame:
+        """Store and return `hands_of(log)`."""
+        hands, *_ = run_together(
+            log.sparkSession,
+            [
+                lambda: self.table.replace(hands_of(log)),
+                lambda: self._index.rebuild(log),
+                lambda: self._namings.replace(_namings(log)),
+            ],
+        )
+        return hands
 
-    changes = compare_hands(table.read().join(suspects, "hand_id", "left_semi"), restaged)
-    differences = changes.where("change <> 'unchanged'").selectExpr(
-        "* EXCEPT (change)", "change = 'deleted' AS is_gone"
-    )
-    table.upsert(differences, deleted="is_gone")
+    def repair(self, log: DataFrame, late_events: DataFrame) -> None:
+        """Insert, update and delete stored hands until they are `hands_of(log)`.
+
+        `log` includes the late events, and the table holds the hands of the log without them. A
+        late event can complete, split or invalidate the hands around it, so every hand named nearby
+        is staged again, from all captures that logged it. The log is read once, on those days only.
+        Only differences are written, so a repair is safe to repeat or to run again after a stop.
+        """
+        nearby, _ = run_together(
+            log.sparkSession,
+            [
+                lambda: self._index.extend(late_events),
+                lambda: self._namings.append(_namings(late_events)),
+            ],
+        )
+        namings = self._namings.read()
+        suspects = materialize(nearby.within(namings).select("hand_id").distinct())
+
+        def of_suspects(rows: DataFrame) -> DataFrame:
+            return rows.join(suspects, "hand_id", "left_semi")
+
+        their_minutes = of_suspects(namings).selectExpr("capture_id", "minute", "0 AS has_deal")
+        their_events = materialize(self._index.around(materialize(their_minutes)).events(log))
+        changes = compare_hands(of_suspects(self.table.read()), of_suspects(hands_of(their_events)))
+        differences = changes.where("change <> 'unchanged'").selectExpr(
+            "* EXCEPT (change)", "change = 'deleted' AS is_gone"
+        )
+        self.table.upsert(differences, deleted="is_gone")
+
+
+def _namings(events: DataFrame) -> DataFrame:
+    """The captures and minutes in which each hand's id appears."""
+    named_events = with_minute(hand_events(events).where("hand_id IS NOT NULL"), "timestamp_ms")
+    return named_events.select("hand_id", "capture_id", "minute").distinct()
 
 
 def compare_hands(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def source_merge_new_files(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Merge the files' events into the loaded ones, each once, and count the effect per capture."""
-    target = Warehouse(spark, warehouse_dir).table(SOURCE, "distinct_events")
+    target = Warehouse(spark, warehouse_dir).table(SOURCE, "distinct_events", "timestamp_ms")
 
     def read_new_files() -> DataFrame:
         events = parse_files(read_landing(spark, land_in_scratch(read_uploads(spark, data_dir))))

@@ -1,16 +1,26 @@
 """The landing folder: event files in nested folders, waiting to be loaded."""
 
+import logging
+import re
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from handmill.functions.columns import literal
 from handmill.session import quick_listing
 from handmill.sources.file_writer import write_files
 from handmill.storage import files
-from handmill.storage.scratch import input_bytes, scratch_location
+from handmill.storage.scratch import scratch_location
+
+logger = logging.getLogger(__name__)
+
+# Where clients upload to, such as c7/2024/01/05/log-12.json: the capture, then the upload number.
+UPLOAD_PATHS = "/c([0-9]+)/(?:[0-9]+/)*(?:log-([0-9]+))?[^/]*$"
+UNKNOWN_CAPTURE = 0
 
 _READ_OPTIONS = {"wholetext": "true", "recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
-_IDS_IN_NAME = "^c(-?[0-9]+)_f(-?[0-9]+)_"
+# How `land_uploads` puts the ids into a name.
+_IDS_IN_NAME = "/c(-?[0-9]+)_f(-?[0-9]+)_[^/]*$"
 _BYTES_PER_TASK = 128 << 20
 
 
@@ -32,39 +42,60 @@ def land_in_scratch(uploads: DataFrame) -> str:
     return landing_dir
 
 
-def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
+def read_landing(
+    spark: SparkSession, landing_dir: str, path_pattern: str = UPLOAD_PATHS
+) -> DataFrame:
     """One row per non-empty `.json` file at any depth: file_id, capture_id, file_path, file_text.
 
-    The ids come from names like `c7_f12_log.json`. Files named otherwise form one log, capture 0,
-    and are told apart by a hash of their path.
+    The ids come from names like `c7_f12_log.json`, or else from the regular expression
+    `path_pattern`: its first group is the capture, and its second, if any, a unique upload number.
+    Without such a number, a hash of the path stands in. Files whose path names no capture form one
+    log, `UNKNOWN_CAPTURE`.
     """
     with quick_listing(spark):
         texts = spark.read.format("text").load(landing_dir, **_READ_OPTIONS)
-    return pack_files(_describe(texts))
+    return pack_files(_describe(texts, path_pattern))
 
 
 def watch_landing(
-    spark: SparkSession, landing_dir: str, files_per_batch: int = 100_000
+    spark: SparkSession,
+    landing_dir: str,
+    path_pattern: str = UPLOAD_PATHS,
+    files_per_batch: int = 100_000,
 ) -> DataFrame:
     """`read_landing` as a stream that delivers each new file once."""
     reader = spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch)
     # By default Spark skips files that are a week older than the newest it has seen.
-    return _describe(reader.option("maxFileAge", "36500d").load(landing_dir, **_READ_OPTIONS))
+    texts = reader.option("maxFileAge", "36500d").load(landing_dir, **_READ_OPTIONS)
+    return _describe(texts, path_pattern)
+
+
+def warn_of_unknown_captures(stored_events: DataFrame) -> None:
+    """Say so if loaded events have no capture, since different clocks are then cut as one log."""
+    if not stored_events.where(f"capture_id = {UNKNOWN_CAPTURE}").isEmpty():
+        logger.warning("some paths name no capture and are read as one log; check the path pattern")
 
 
 def pack_files(landed: DataFrame) -> DataFrame:
     """Give each task a full share of bytes; Spark would give it only a few dozen small files."""
     cores = landed.sparkSession.sparkContext.defaultParallelism
-    return landed.coalesce(min(max(cores, input_bytes(landed) // _BYTES_PER_TASK), 2**31 - 1))
+    scans = landed._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(scans.apply(i).stats().sizeInBytes())) for i in range(scans.size()))
+    return landed.coalesce(min(max(cores, size // _BYTES_PER_TASK), 2**31 - 1))
 
 
-def _describe(texts: DataFrame) -> DataFrame:
-    def id_in_name(group: int) -> str:
-        return f"try_cast(regexp_extract(_metadata.file_name, '{_IDS_IN_NAME}', {group}) AS bigint)"
+def _describe(texts: DataFrame, path_pattern: str) -> DataFrame:
+    def id_in_path(group: int, default: str | int) -> str:
+        found = (
+            f"try_cast(regexp_extract(_metadata.file_path, {literal(pattern)}, {group}) AS bigint)"
+            for pattern in (_IDS_IN_NAME, path_pattern)
+            if re.compile(pattern).groups >= group
+        )
+        return f"coalesce({', '.join(found)}, {default})"
 
     return texts.selectExpr(
-        f"coalesce({id_in_name(2)}, xxhash64(_metadata.file_path)) AS file_id",
-        f"coalesce({id_in_name(1)}, 0) AS capture_id",
+        f"{id_in_path(2, 'xxhash64(_metadata.file_path)')} AS file_id",
+        f"{id_in_path(1, UNKNOWN_CAPTURE)} AS capture_id",
         "_metadata.file_path",
         "value AS file_text",
     )

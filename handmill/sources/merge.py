@@ -8,7 +8,7 @@ from handmill.functions.columns import named, struct_of
 from handmill.functions.times import HOUR_MS
 from handmill.operators.pruning import on_days_of
 from handmill.sources.schema import EVENT_IDENTITY
-from handmill.storage.scratch import is_small, materialize
+from handmill.storage.scratch import materialize
 from handmill.storage.table import Table
 
 _EVENT = struct_of(EVENT_IDENTITY)
@@ -18,7 +18,8 @@ _HOUR = floor_div("timestamp_ms", HOUR_MS)
 def merge_events(target: Table, offered: DataFrame, label: str = "") -> None:
     """Insert the offered events that the table lacks, in one all-or-nothing write.
 
-    Events are compared by capture and whole payload, not by a hash, and null equals null.
+    Events are compared by capture and whole payload, not by a hash, and null equals null. Only the
+    days of the offered events are read, provided that the table is clustered by `timestamp_ms`.
     """
     new = offered.select(*EVENT_IDENTITY).distinct()
     if target.exists():
@@ -26,13 +27,11 @@ def merge_events(target: Table, offered: DataFrame, label: str = "") -> None:
         known = originals.select(*named(known_ms="timestamp_ms", known=_EVENT))
         same_event = F.expr(f"timestamp_ms <=> known_ms AND {_EVENT} = known")
         new = new.join(known, same_event, "left_anti")
-    target.append(new.sortWithinPartitions("timestamp_ms"), label)
+    target.append(new, label)
 
 
 def _possible_originals(stored: DataFrame, offered: DataFrame) -> DataFrame:
     """A copy has its original's capture and time, so most of a large table can be left alone."""
-    if is_small(stored):
-        return stored
     hours = materialize(offered.select(*named(capture="capture_id", hour=_HOUR)).distinct())
     days = on_days_of(stored, "timestamp_ms", hours, f"hour * {HOUR_MS}")
     return days.join(hours, F.expr(f"capture_id = capture AND {_HOUR} <=> hour"), "left_semi")

@@ -22,14 +22,17 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    # Joined in the JVM, the paths come over in one call and not in several each.
+    jvm, entries = spark._jvm, file_system.listStatus(location)
+    paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    in_braces = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(f",{in_braces[1:-1]}".split(f",{qualified(spark, folder)}/")[1:])
 
 
-def children_holding(spark: SparkSession, folder: str, file_name: str) -> list[str]:
-    """The sorted names of the subfolders that hold a file called `file_name`."""
-    file_system, pattern = _locate(spark, f"{folder}/*/{file_name}")
-    matches = file_system.globStatus(pattern) or []
-    return sorted(match.getPath().getParent().getName() for match in matches)
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -4,6 +4,9 @@ Every write goes to a new numbered subfolder and counts only once Spark has put
 marker there. Readers therefore never see half a write, and a frame that was read earlier stays
 valid. Nothing is ever deleted; `Table.superseded` lists what a retention policy may remove.
 A table has one writer at a time.
+
+A table may be clustered by a time column. Each write is then sorted by it, so that a reader of a
+few days skips the others by Parquet's statistics, without a folder of tiny files for each day.
 """
 
 from abc import ABC, abstractmethod
@@ -11,12 +14,15 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from handmill.storage import files
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+# The rows of all changes since the snapshot or bundle before, in a few large files.
+_BUNDLE = "bundle"
 
 
 class _Write(NamedTuple):
@@ -36,21 +42,18 @@ class _Write(NamedTuple):
         return "-".join(filter(None, [f"{self.version:08d}", self.kind, self.label]))
 
 
-def _parse_writes(folder_names: list[str]) -> list[_Write]:
-    return [_Write.parse(name) for name in folder_names if name[:8].isdigit()]
-
-
 class _StoredTable(ABC):
     """The numbered writes in one folder."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, clustered_by: str | None = None):
         self.spark = spark
         self.location = location
+        self.clustered_by = clustered_by
         self._schema: StructType | None = None
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._finished())
+        return any(map(self._is_finished, reversed(self._attempted())))
 
     def holds(self, label: str) -> bool:
         """Whether a write with this label has finished."""
@@ -65,40 +68,56 @@ class _StoredTable(ABC):
         self._schema = rows.schema
         return self._scan([self._write(rows, _SNAPSHOT, label)], self._schema)
 
+    @abstractmethod
     def compact(self) -> None:
-        """Rewrite many small writes as one snapshot of well-sized files."""
-        self.replace(self.read().hint("rebalance"))
+        """Rewrite many small writes as one of well-sized files."""
 
     def superseded(self) -> list[str]:
-        """The subfolders older than the latest snapshot, which no new reader will open."""
-        oldest = self._current()[0].version
-        return [self._folder(write) for write in self._attempted() if write.version < oldest]
+        """The subfolders that later writes have replaced, and that no new reader will open."""
+        current = self._current()
+        earlier = (write for write in self._attempted() if write < current[-1])
+        return [self._folder(write) for write in earlier if write not in current]
 
     def _folder(self, write: _Write) -> str:
         return f"{self.location}/{write.folder_name}"
 
     def _attempted(self) -> list[_Write]:
-        return _parse_writes(files.child_names(self.spark, self.location))
+        names = files.child_names(self.spark, self.location)
+        return [_Write.parse(name) for name in names if name[:8].isdigit()]
 
-    def _finished(self) -> list[_Write]:
-        return _parse_writes(files.children_holding(self.spark, self.location, "_SUCCESS"))
+    def _is_finished(self, write: _Write) -> bool:
+        return files.exists(self.spark, f"{self._folder(write)}/_SUCCESS")
 
     def _labelled(self, label: str) -> list[_Write]:
-        return [write for write in self._finished() if write.label == label] if label else []
+        writes = self._attempted() if label else []
+        return [write for write in writes if write.label == label and self._is_finished(write)]
 
     def _current(self) -> list[_Write]:
-        """The latest snapshot, if there is one, and the changes since."""
-        writes = self._finished()
-        if not writes:
+        """The writes that make up the table, oldest first. Replaced ones aren't looked into."""
+        current = []
+        for write in reversed(self._attempted()):
+            is_bundled = write.kind == _CHANGES and current and current[0].kind == _BUNDLE
+            if not is_bundled and self._is_finished(write):
+                current.insert(0, write)
+                if write.kind == _SNAPSHOT:
+                    break
+        if not current:
             raise FileNotFoundError(f"no finished write in {self.location}")
-        since = max((write.version for write in writes if write.kind == _SNAPSHOT), default=0)
-        return [write for write in writes if write.version >= since]
+        return current
+
+    def _in_large_files(self, rows: DataFrame) -> DataFrame:
+        if self.clustered_by:
+            # The hash lets a range end among rows with one and the same time.
+            return rows.repartitionByRange(self.clustered_by, F.xxhash64(*rows.columns))
+        return rows.hint("rebalance")
 
     def _next_version(self) -> int:
         return max((write.version for write in self._attempted()), default=0) + 1
 
     def _write(self, rows: DataFrame, kind: str, label: str = "") -> _Write:
         write = _Write(self._next_version(), kind, label)
+        if self.clustered_by:
+            rows = rows.sortWithinPartitions(self.clustered_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._folder(write))
         return write
@@ -121,6 +140,15 @@ class Table(_StoredTable):
         """The latest snapshot and everything appended since."""
         return self._scan(self._current(), self._schema)
 
+    def current_files(self) -> str:
+        """A path pattern for just the folders that `read` reads now."""
+        return f"{self.location}/{{{','.join(write.folder_name for write in self._current())}}}"
+
+    def compact(self) -> None:
+        """Bundle the appends since the last time. Older rows are not written again."""
+        if appends := [write for write in self._current() if write.kind == _CHANGES]:
+            self._write(self._in_large_files(self._scan(appends, self._schema)), _BUNDLE)
+
 
 class KeyedTable(_StoredTable):
     """A table with one row per non-null key that takes inserts, updates and deletes.
@@ -129,8 +157,14 @@ class KeyedTable(_StoredTable):
     snapshot. Call `compact` now and then to keep reads cheap.
     """
 
-    def __init__(self, spark: SparkSession, location: str, key: Sequence[str]):
-        super().__init__(spark, location)
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        key: Sequence[str],
+        clustered_by: str | None = None,
+    ):
+        super().__init__(spark, location, clustered_by)
         self.key = list(key)
 
     def upsert(self, rows: DataFrame, label: str = "", deleted: str | None = None) -> None:
@@ -164,6 +198,10 @@ class KeyedTable(_StoredTable):
         untouched = self._scan(snapshot, self._schema).join(changes, self.key, "left_anti")
         return changed.unionByName(untouched)
 
+    def compact(self) -> None:
+        """Apply all changes, and store the result as a new snapshot."""
+        self.replace(self._in_large_files(self.read()))
+
     def _change_schema(self) -> StructType | None:
         if self._schema is None:
             return None

@@ -29,10 +29,12 @@ class Warehouse:
         """The folder of a table, a fitted model or a stream's checkpoint."""
         return f"{self.root}/{layer}/{name}"
 
-    def table(self, layer: str, name: str) -> Table:
+    def table(self, layer: str, name: str, clustered_by: str | None = None) -> Table:
         """A table that is replaced or appended to. It need not exist yet."""
-        return Table(self.spark, self.location(layer, name))
+        return Table(self.spark, self.location(layer, name), clustered_by)
 
-    def keyed_table(self, layer: str, name: str, key: Sequence[str]) -> KeyedTable:
+    def keyed_table(
+        self, layer: str, name: str, key: Sequence[str], clustered_by: str | None = None
+    ) -> KeyedTable:
         """A table that is upserted by `key`. It need not exist yet."""
-        return KeyedTable(self.spark, self.location(layer, name), key)
+        return KeyedTable(self.spark, self.location(layer, name), key, clustered_by)

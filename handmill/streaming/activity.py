@@ -14,7 +14,7 @@ from handmill.models.segments import (
     hand_events,
     summarise_segments,
 )
-from handmill.models.stretches import Surroundings, index_minutes
+from handmill.models.stretches import LogIndex
 from handmill.operators.ordered_scan import (
     Frame,
     OrderedScan,
@@ -25,7 +25,7 @@ from handmill.operators.ordered_scan import (
 )
 from handmill.operators.pruning import on_days_of
 from handmill.session import run_together
-from handmill.storage.scratch import materialize_if_large
+from handmill.storage.scratch import materialize
 from handmill.storage.warehouse import LIVE, Warehouse
 from handmill.streaming.live_table import LiveTable
 
@@ -45,8 +45,9 @@ class AssembledHands(LiveTable):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._log = warehouse.table(LIVE, "assembled_hands_log")
-        self._index = warehouse.table(LIVE, "assembled_hands_index")
+        self._log = warehouse.table(LIVE, "assembled_hands_log", clustered_by="timestamp_ms")
+        self._index = LogIndex(warehouse, self.name)
+        self.all_tables += [self._log, *self._index.tables]
 
     def transform(self, events: DataFrame) -> DataFrame:
         """Keep the hand events and the columns that hands are made from."""
@@ -54,16 +55,12 @@ class AssembledHands(LiveTable):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Store the events, then upsert the sound hands near them and delete the others."""
-        arrived_minutes, _ = run_together(
+        around, _ = run_together(
             batch.sparkSession,
-            [
-                lambda: self._index.append(index_minutes(batch), label),
-                lambda: self._log.append(batch.sortWithinPartitions("timestamp_ms"), label),
-            ],
+            [lambda: self._index.extend(batch, label), lambda: self._log.append(batch, label)],
         )
-        around = Surroundings(self._index.read(), arrived_minutes)
         segments = summarise_segments(
-            materialize_if_large(around.events(self._log.read())),
+            materialize(around.events(self._log.read())),
             actions=f"count_if({IS_ACTION})",
             max_pot="max(coalesce(pot, 0))",
         )
@@ -95,7 +92,8 @@ class HourlyActivity(LiveTable):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._by_capture = warehouse.table(LIVE, "hourly_activity_by_capture")
+        self._by_capture = warehouse.table(LIVE, "hourly_activity_by_capture", "hour_ms")
+        self.all_tables.append(self._by_capture)
 
     def transform(self, events: DataFrame) -> DataFrame:
         """Give each timed event its hour."""
@@ -133,13 +131,14 @@ class PlaySessions(LiveTable):
     name = "play_sessions"
     columns = ("capture_id", "timestamp_ms", "api_type_id")
     key = ("capture_id", "start_ms")
+    clustered_by = "start_ms"
 
     def transform(self, events: DataFrame) -> DataFrame:
         """Keep the timed events."""
         return events.where("timestamp_ms IS NOT NULL").select(*self.columns)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        """Merge the batch with its captures' stored sessions, and delete those it absorbs.
+        """Merge the batch with the stored sessions of its days, and delete those it absorbs.
 
         Events in the same half hour of the clock are always in one session, so the batch is
         reduced to one piece per capture and half hour before anything is shuffled or sorted.
@@ -158,10 +157,13 @@ class PlaySessions(LiveTable):
             .drop("half_hour")
         )
         if self.table.exists():
-            captures = batch.select("capture_id").distinct()
-            stored = self.table.read().join(captures, "capture_id", "left_semi")
+            pieces = materialize(pieces)
+            reach = f"explode(array(start_ms - {SESSION_GAP_MS}, end_ms + {SESSION_GAP_MS})) AS ms"
+            times = pieces.selectExpr(reach)
+            near = on_days_of(self.table.read(), "start_ms", times, "ms", until_ms="end_ms")
+            stored = near.join(pieces.select("capture_id").distinct(), "capture_id", "left_semi")
             pieces = pieces.unionByName(stored.selectExpr("*", "false AS is_new"))
-        self.table.upsert(_merge_pieces(materialize_if_large(pieces)), label, deleted="is_absorbed")
+        self.table.upsert(_merge_pieces(materialize(pieces)), label, deleted="is_absorbed")
 
 
 def _merge_pieces(pieces: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from handmill.quality.runner import failed_test_names
 from handmill.quality.suites import SOURCE_CHECKS
 from handmill.session import run_together
 from handmill.sources.event_json import parse_files, with_event_time
-from handmill.sources.landing import pack_files
+from handmill.sources.landing import pack_files, warn_of_unknown_captures
 from handmill.sources.merge import merge_events
 from handmill.storage.warehouse import QUALITY, SOURCE, Warehouse
 from handmill.streaming.live_table import LiveTable
@@ -21,7 +21,7 @@ class RawEvents(LiveTable):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Append the events of the batch's readable files."""
-        self.table.append(parse_files(pack_files(batch)), label)
+        warn_of_unknown_captures(self.table.append(parse_files(pack_files(batch)), label))
 
 
 class DistinctEvents(LiveTable):
@@ -29,6 +29,7 @@ class DistinctEvents(LiveTable):
 
     layer = SOURCE
     name = "distinct_events"
+    clustered_by = "timestamp_ms"
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Append the batch's events that aren't stored yet."""
@@ -43,6 +44,7 @@ class AcceptedEvents(LiveTable):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.quarantine = warehouse.table(QUALITY, "quarantined_events")
+        self.all_tables.append(self.quarantine)
 
     def transform(self, events: DataFrame) -> DataFrame:
         """Name the tests that each event fails."""

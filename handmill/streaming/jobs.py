@@ -1,4 +1,8 @@
-"""Backfill each live table from a data folder, in a new warehouse, and return what it holds."""
+"""Backfill each live table from a data folder, and return what it holds.
+
+Tables, checkpoints and watched folders lie in the warehouse at `warehouse_dir`, or in a new one if
+none is given. Run again on the same warehouse, a job goes on where it stopped.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,18 +16,19 @@ from handmill.sources.inputs import (
 )
 from handmill.sources.landing import land_uploads, watch_landing
 from handmill.storage.files import make_folder
-from handmill.storage.scratch import scratch_location
 from handmill.storage.warehouse import Warehouse
 from handmill.streaming.activity import AssembledHands, HourlyActivity, PlaySessions
 from handmill.streaming.ingest import AcceptedEvents, DistinctEvents, RawEvents
 from handmill.streaming.players import HandSettlement, PlayerStyles
-from handmill.streaming.replay import DELIVERIES, in_deliveries, replay
+from handmill.streaming.replay import DELIVERIES, in_deliveries, inbox_folder, replay
 
 
-def source_auto_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_auto_refresh(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Load each file once as it lands, across restarts, and count events by capture and type."""
-    source = RawEvents(Warehouse(spark))
-    landing_dir = scratch_location(spark)
+    source = RawEvents(Warehouse(spark, warehouse_dir))
+    landing_dir = inbox_folder(source, "event_files")
     make_folder(spark, landing_dir)
     new_files = watch_landing(spark, landing_dir)
     uploads = in_deliveries(read_uploads(spark, data_dir), "uploaded_at")
@@ -46,14 +51,19 @@ def source_auto_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_event_dedup(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Remove re-sent events from the arriving log, however late they come."""
-    return replay(DistinctEvents(Warehouse(spark)), _event_deliveries(spark, data_dir))
+    live = DistinctEvents(Warehouse(spark, warehouse_dir))
+    return replay(live, _event_deliveries(spark, data_dir))
 
 
-def stream_source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_source_validation(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Accept or quarantine each arriving event, and count both by capture and failed tests."""
-    validated = AcceptedEvents(Warehouse(spark))
+    validated = AcceptedEvents(Warehouse(spark, warehouse_dir))
     accepted = replay(validated, _event_deliveries(spark, data_dir))
     return (
         accepted.selectExpr("capture_id", "'' AS reasons", "'accepted' AS destination")
@@ -63,32 +73,45 @@ def stream_source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_hand_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hand_assembly(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Assemble sound hands from the arriving log, though uploads cut through them and come late."""
-    return replay(AssembledHands(Warehouse(spark)), _event_deliveries(spark, data_dir))
+    live = AssembledHands(Warehouse(spark, warehouse_dir))
+    return replay(live, _event_deliveries(spark, data_dir))
 
 
-def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_activity(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Keep hourly counts of traffic and play current from the arriving log."""
-    return replay(HourlyActivity(Warehouse(spark)), _event_deliveries(spark, data_dir))
+    live = HourlyActivity(Warehouse(spark, warehouse_dir))
+    return replay(live, _event_deliveries(spark, data_dir))
 
 
-def stream_play_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_play_sessions(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Group each capture's arriving events into sessions split by half an hour of silence."""
-    return replay(PlaySessions(Warehouse(spark)), _event_deliveries(spark, data_dir))
+    live = PlaySessions(Warehouse(spark, warehouse_dir))
+    return replay(live, _event_deliveries(spark, data_dir))
 
 
-def stream_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_player_stats(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Keep player style statistics current by upserts as actions arrive."""
     actions = in_deliveries(read_actions(spark, data_dir), "event_timestamp")
-    return replay(PlayerStyles(Warehouse(spark)), actions)
+    return replay(PlayerStyles(Warehouse(spark, warehouse_dir)), actions)
 
 
-def stream_hand_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hand_settlement(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Match arriving hands with arriving results, and show which still lack their other half."""
     hands = in_deliveries(read_hands(spark, data_dir), "start_timestamp")
     results = in_deliveries(read_results(spark, data_dir), "hand_id")
-    return replay(HandSettlement(Warehouse(spark)), hands, results)
+    return replay(HandSettlement(Warehouse(spark, warehouse_dir)), hands, results)
 
 
 def _event_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

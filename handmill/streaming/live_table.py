@@ -35,13 +35,17 @@ class LiveTable(ABC):
     columns: tuple[str, ...] = ()
     # The columns by which rows are upserted; none for a table that only grows.
     key: tuple[str, ...] = ()
+    # The time column by which batches look up stored rows, if they do.
+    clustered_by: str | None = None
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         if self.key:
-            self.table = warehouse.keyed_table(self.layer, self.name, self.key)
+            self.table = warehouse.keyed_table(self.layer, self.name, self.key, self.clustered_by)
         else:
-            self.table = warehouse.table(self.layer, self.name)
+            self.table = warehouse.table(self.layer, self.name, self.clustered_by)
+        # Subclasses add the further tables that their batches write.
+        self.all_tables = [self.table]
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The streaming query whose batches `apply` receives; by default the only stream."""
@@ -56,6 +60,13 @@ class LiveTable(ABC):
         """The table as it stands."""
         return self.table.read()
 
+    def compact(self) -> list[str]:
+        """Merge the small writes of all its tables, and return the folders no longer needed."""
+        written = [table for table in self.all_tables if table.exists()]
+        for table in written:
+            table.compact()
+        return [folder for table in written for folder in table.superseded()]
+
     def start(
         self, *streams: DataFrame, every: str | None = None, partitions: int | None = None
     ) -> StreamingQuery:
@@ -89,5 +100,5 @@ class LiveTable(ABC):
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_block(batch.sparkSession):
             self.apply(batch, f"batch{batch_id}-{query_id}")
-        if self.key and (batch_id + 1) % _BATCHES_PER_COMPACTION == 0:
-            self.table.compact()
+        if (batch_id + 1) % _BATCHES_PER_COMPACTION == 0:
+            self.compact()

@@ -1,19 +1,17 @@
 """Backfill a live table by playing stored history through its stream."""
 
+import uuid
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from handmill.functions.columns import flag, literal
-from handmill.session import run_together, shuffle_partitions
+from handmill.session import run_together
 from handmill.storage import files
-from handmill.storage.scratch import input_bytes, scratch_location
 from handmill.streaming.live_table import LiveTable
 
 DELIVERIES = 3
 
-_STORED_BYTES_PER_PARTITION = 1 << 20
-
 
 def in_deliveries(rows: DataFrame, arrival: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Add `delivery`, which numbers about equal ranges of the column `arrival` from 0."""
@@ -28,43 +26,61 @@ def replay(live: LiveTable, *histories: DataFrame) -> DataFrame:
     """Feed one history per input of `live`, by their column `delivery`, and return the table.
 
     After each delivery the stream starts from its checkpoint, catches up and stops, as it would
-    on a schedule.
+    on a schedule. A warehouse takes one backfill: a second call finishes the first if it stopped,
+    and takes in any Parquet files that have been put in the `inbox_folder` since.
     """
-    spark = live.warehouse.spark
-    size = sum(map(input_bytes, histories))
-    partitions = min(shuffle_partitions(spark), 1 + size // _STORED_BYTES_PER_PARTITION)
     if live.columns:
         histories = [history.select(*live.columns, "delivery") for history in histories]
-    inboxes = run_together(spark, [partial(_Inbox, history) for history in histories])
-
-    for delivery in sorted(set().union(*(inbox.waiting for inbox in inboxes))):
+    inboxes = run_together(
+        live.warehouse.spark,
+        [partial(_Inbox, live, name, history) for name, history in zip(live.inputs, histories)],
+    )
+    streams = [inbox.stream for inbox in inboxes]
+    deliveries = sorted(set().union(*(inbox.waiting for inbox in inboxes)))
+    for delivery in deliveries:
         for inbox in inboxes:
             inbox.receive(delivery)
-        live.catch_up(*(inbox.stream for inbox in inboxes), partitions=partitions)
+        live.catch_up(*streams)
+    if not deliveries:
+        live.catch_up(*streams)
     return live.read()
 
 
+def inbox_folder(live: LiveTable, input_name: str) -> str:
+    """The folder in the warehouse that a backfilled stream watches for one of its inputs."""
+    return live.warehouse.location("inbox", f"{live.name}/{input_name}")
+
+
 class _Inbox:
     """A watched folder, and the files of a history that wait to be moved into it."""
 
-    def __init__(self, history: DataFrame):
+    def __init__(self, live: LiveTable, input_name: str, history: DataFrame):
         self._spark = spark = history.sparkSession
-        self._held, self._watched = scratch_location(spark), scratch_location(spark)
+        self._watched = inbox_folder(live, input_name)
+        self._held = f"{self._watched}-held"
         rows = history.drop("delivery")
-        history.write.partitionBy("delivery").parquet(self._held)
-        if not self.waiting:
-            # An empty history still makes one batch, which creates the tables.
-            rows.write.parquet(f"{self._held}/delivery=0")
+        if not files.exists(spark, self._held):
+            # The history gets its name only when it is complete.
+            draft = f"{self._held}-{uuid.uuid4().hex}"
+            history.write.partitionBy("delivery").parquet(draft)
+            if not _deliveries_in(spark, draft):
+                # An empty history still makes one batch, which creates the tables.
+                rows.write.parquet(f"{draft}/delivery=0")
+            files.move(spark, draft, self._held)
         files.make_folder(spark, self._watched)
         reader = spark.readStream.schema(rows.schema)
         self.stream = reader.parquet(self._watched, recursiveFileLookup=True)
 
     @property
     def waiting(self) -> set[int]:
-        names = files.child_names(self._spark, self._held)
-        return {int(name.split("=")[1]) for name in names if name.startswith("delivery=")}
+        return _deliveries_in(self._spark, self._held)
 
     def receive(self, delivery: int) -> None:
         if delivery in self.waiting:
             held = f"{self._held}/delivery={delivery}"
             files.move(self._spark, held, f"{self._watched}/{delivery}")
+
+
+def _deliveries_in(spark: SparkSession, folder: str) -> set[int]:
+    names = files.child_names(spark, folder)
+    return {int(name.split("=")[1]) for name in names if name.startswith("delivery=")}

@@ -38,6 +38,21 @@ def test_a_failed_write_is_never_read(spark, warehouse):
     assert rows_of(table.read()) == [(0,), (1,)]
 
 
+def test_compaction_writes_only_the_appends_since_the_last_one(spark, warehouse):
+    table = warehouse.table("layer", "numbers", clustered_by="id")
+    for number in range(5):
+        table.append(spark.range(number, number + 1), f"batch{number}")
+        if number % 2:
+            table.compact()
+    table.append(spark.range(1), "batch0")
+
+    assert rows_of(table.read()) == rows_of(spark.read.parquet(table.current_files()))
+    assert rows_of(table.read()) == [(number,) for number in range(5)]
+    bundles = sorted(Path(table.location).glob("*bundle"))
+    assert rows_of(spark.read.parquet(str(bundles[1]))) == [(2,), (3,)]
+    assert len(table.superseded()) == 4
+
+
 def test_reading_a_table_that_was_never_written_fails(warehouse):
     table = warehouse.table("layer", "nothing")
     assert not table.exists()
@@ -76,7 +91,7 @@ def test_a_block_frees_its_own_scratch_files_and_no_others(spark):
     assert outside.exists() and not inside.exists()
 
 
-def test_pruning_keeps_every_touched_day_and_skips_most_others(spark, sliced):
+def test_pruning_keeps_every_touched_day_and_skips_most_others(spark):
     stored = spark.range(-50, 3000).selectExpr(f"nullif(id, 99) * {DAY_MS} + 5 AS ms")
     days = [day * day - 10 for day in range(50)]
     batch = frame(spark, "ms bigint", [(None,), *((day * DAY_MS + 77,) for day in days)])

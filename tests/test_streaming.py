@@ -7,13 +7,17 @@ from pyspark.errors import StreamingQueryException
 
 from handmill.cli import main
 from handmill.definitions import definition
+from handmill.functions.times import HOUR_MS
+from handmill.session import temporary_settings
 from handmill.sources.inputs import SCHEMAS, read_input
 from handmill.streaming.activity import SESSION_GAP_MS, AssembledHands, HourlyActivity, PlaySessions
 from handmill.streaming.ingest import AcceptedEvents, DistinctEvents, RawEvents
+from handmill.streaming.jobs import stream_hourly_activity
 from handmill.streaming.players import HandSettlement, PlayerStyles
-from handmill.streaming.replay import replay
+from handmill.streaming.replay import inbox_folder, replay
 from tests.builders import act, deal, log, result
 from tests.comparing import assert_matches_sql, rows_of
+from tests.metering import rows_read
 
 SOUND_EVENTS = f"FROM api_events ANTI JOIN ({definition('source_failing_rows')}) USING (event_id)"
 
@@ -81,6 +85,48 @@ def test_a_late_event_that_bridges_two_sessions_leaves_one(spark, warehouse):
     assert rows_of(sessions.read()) == [(1, -5, 2 * gap, 4, 2), (1, 3 * gap + 1, 3 * gap + 1, 1, 0)]
 
 
+@pytest.mark.parametrize("live_table", [AssembledHands, PlaySessions, HourlyActivity])
+def test_a_batch_reads_about_as_many_rows_over_ten_times_the_history(spark, warehouse, live_table):
+    live = live_table(warehouse)
+
+    def take_in(first_day, last_day):
+        """Each of ten captures deals a hand every hour."""
+        events = spark.range(first_day * 240, (last_day + 1) * 240, numPartitions=1).selectExpr(
+            "id AS event_id",
+            "id % 10 AS capture_id",
+            f"id DIV 10 * {HOUR_MS} AS timestamp_ms",
+            "303L AS api_type_id",
+        )
+        batch = live.transform(events.unionByName(log(spark, []), allowMissingColumns=True))
+        return sum(rows_read(spark, lambda: live.apply(batch, f"from{first_day}")))
+
+    # Small row groups stand in for the many files of a large table.
+    with temporary_settings(spark, {"parquet.block.row.count.limit": "1200"}):
+        take_in(0, 9)
+        live.compact()
+        after_ten_days = take_in(10, 14)
+        take_in(15, 99)
+        live.compact()
+        assert take_in(100, 104) < 1.5 * after_ten_days
+
+
+def test_a_stream_job_goes_on_in_its_warehouse(spark, tiny_dir, warehouse, monkeypatch):
+    def stop_after_first_batch(live, batch, label):
+        assert label.startswith("batch0"), "made-up failure"
+        apply(live, batch, label)
+
+    apply = HourlyActivity.apply
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(HourlyActivity, "apply", stop_after_first_batch)
+        stream_hourly_activity(spark, tiny_dir, warehouse.root)
+    resumed = stream_hourly_activity(spark, tiny_dir, warehouse.root)
+    assert_matches_sql(resumed, definition("stream_hourly_activity"), tiny_dir)
+
+    inbox = inbox_folder(HourlyActivity(warehouse), "api_events")
+    log(spark, [deal(0)]).write.parquet(f"{inbox}/later")
+    assert stream_hourly_activity(spark, tiny_dir, warehouse.root).count() == resumed.count() + 1
+
+
 def test_a_flood_of_resent_actions_is_still_one_hand(spark, warehouse):
     flood = spark.range(1, 20_001).selectExpr(
         "1L AS hand_id",
