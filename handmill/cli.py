@@ -15,9 +15,11 @@ from handmill.quality.runner import Report, run_suites
 from handmill.quality.suites import SUITES
 from handmill.session import quick_listing, start_session
 from handmill.sources.inputs import SCHEMAS
-from handmill.sources.landing import watch_landing
+from handmill.sources.landing import UPLOAD_PATHS, watch_landing
 from handmill.storage.warehouse import QUALITY, Warehouse
 
+_PATH_PATTERN_HELP = "regular expression for a landed file's path; its first group is the capture"
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the process's exit status."""
@@ -46,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
         "--start-rule", choices=[rule.value for rule in StartRule], default=StartRule.EVERY_DEAL
     )
     build.add_argument("--profit-once-per-hand", action="store_true")
+    build.add_argument("--path-pattern", default=UPLOAD_PATHS, help=_PATH_PATTERN_HELP)
 
     test = add("test", _test)
     test.add_argument("tables", nargs="*", choices=SUITES, metavar="table", help="default: all")
@@ -73,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("folders", nargs="+", help="the watched folder of each input")
     stream.add_argument("--warehouse", required=True, help="folder of the tables")
     stream.add_argument("--every", help="keep running, with a batch this often, such as '1 minute'")
+    stream.add_argument("--path-pattern", default=UPLOAD_PATHS, help=_PATH_PATTERN_HELP)
 
     compact = add("compact", _compact)
     compact.add_argument("table", choices=LIVE_TABLES)
@@ -83,7 +87,10 @@ def _parser() -> argparse.ArgumentParser:
 def _build(options: argparse.Namespace) -> int:
     """Build all tables from a folder of event files, and test them."""
     rules = Rules(
-        options.max_gap_seconds, StartRule(options.start_rule), options.profit_once_per_hand
+        options.max_gap_seconds,
+        StartRule(options.start_rule),
+        options.profit_once_per_hand,
+        options.path_pattern,
     )
     report = full_refresh(_session(), options.landing, options.warehouse, rules, options.resume)
     _print_failures(report)
@@ -126,6 +133,8 @@ def _run(options: argparse.Namespace) -> int:
     """Run one job on a data folder, and print its rows as JSON."""
     job = JOBS[options.job]
     stores_tables = "warehouse_dir" in inspect.signature(job).parameters
+    if options.warehouse and not stores_tables:
+        raise SystemExit(f"{options.job} stores no tables, so it takes no --warehouse")
     destination = [options.warehouse] if stores_tables else []
     return _deliver(job(_session(), options.data, *destination), options.output)
 
@@ -136,23 +145,23 @@ def _stream(options: argparse.Namespace) -> int:
     live = LIVE_TABLES[options.table](Warehouse(spark, options.warehouse))
     if len(options.folders) != len(live.inputs):
         raise SystemExit(f"{live.name} takes one folder for each of: {', '.join(live.inputs)}")
-    streams = [_watch(spark, *source) for source in zip(live.inputs, options.folders)]
+    sources = zip(live.inputs, options.folders)
+    streams = [_watch(spark, name, folder, options.path_pattern) for name, folder in sources]
     with quick_listing(spark):
         live.start(*streams, every=options.every).awaitTermination()
     return 0
 
 
 def _compact(options: argparse.Namespace) -> int:
-    """Rewrite a stopped stream's table in one piece, and list the folders it no longer needs."""
-    table = LIVE_TABLES[options.table](Warehouse(_session(), options.warehouse)).table
-    table.compact()
-    print(*table.superseded(), sep="\n")
+    """Merge the small writes of a stopped stream, and list the folders it no longer needs."""
+    live = LIVE_TABLES[options.table](Warehouse(_session(), options.warehouse))
+    print(*live.compact(), sep="\n")
     return 0
 
 
-def _watch(spark: SparkSession, input_name: str, folder: str) -> DataFrame:
+def _watch(spark: SparkSession, input_name: str, folder: str, path_pattern: str) -> DataFrame:
     if input_name == "event_files":
-        return watch_landing(spark, folder)
+        return watch_landing(spark, folder, path_pattern)
     return spark.readStream.schema(SCHEMAS[input_name]).parquet(folder)
 
 

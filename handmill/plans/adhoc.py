@@ -5,22 +5,39 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from handmill.functions.columns import literal
 from handmill.storage.table import Table
 
 logger = logging.getLogger(__name__)
 
 NO_ROWS = "No rows available."
 
-_ROW_JSON = "to_json(struct(*), map('ignoreNullFields', 'false')) AS row_json"
+_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_ROW_JSON = f"""to_json(struct(*), map(
+    'ignoreNullFields', 'false',
+    'timestampNTZFormat', {literal(_TIME)},
+    'timestampFormat', {literal(_TIME + "XXX")})) AS row_json"""
 
 
 def run_query(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Run a query that may use `tables` by name. No view is left behind in the session."""
-    if not tables:
+    """Run any statement, unchanged, that may use `tables` by name.
+
+    They are temporary views while Spark resolves it; the session's own views are put back after.
+    """
+    hidden = {
+        name: spark.table(name)
+        for name in tables
+        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary
+    }
+    try:
+        for name, rows in tables.items():
+            rows.createOrReplaceTempView(name)
         return spark.sql(query)
-    names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    body = query.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
-    return spark.sql(f"WITH {names} SELECT * FROM (\n{body}\n)", **tables)
+    finally:
+        for name in tables:
+            spark.catalog.dropTempView(name)
+        for name, rows in hidden.items():
+            rows.createTempView(name)
 
 
 def export_json(rows: DataFrame, into: Table, *keep: str) -> DataFrame:

@@ -17,7 +17,7 @@ from handmill.quality.runner import Report, run_suites
 from handmill.quality.suites import SUITES
 from handmill.session import run_together
 from handmill.sources.event_json import parse_files, with_event_id
-from handmill.sources.landing import read_landing
+from handmill.sources.landing import UPLOAD_PATHS, read_landing, warn_of_unknown_captures
 from handmill.storage import files
 from handmill.storage.warehouse import INTERMEDIATE, MART, QUALITY, SOURCE, STAGING, Warehouse
 
@@ -44,6 +44,7 @@ class Rules:
     max_gap_seconds: int = MAX_GAP_SECONDS
     start_rule: StartRule = StartRule.EVERY_DEAL
     profit_once_per_hand: bool = False
+    path_pattern: str = UPLOAD_PATHS
 
 
 class Build:
@@ -72,11 +73,12 @@ class Build:
 
         Without a landing folder the table is used as it is, say because a stream keeps it current.
         """
-        spark = self.warehouse.spark
+        spark, paths = self.warehouse.spark, self.rules.path_pattern
         if landing_dir is None:
             self.tables["raw_events"] = self.warehouse.table(SOURCE, "raw_events").read()
         else:
-            self._write(raw_events=lambda: parse_files(read_landing(spark, landing_dir)))
+            self._write(raw_events=lambda: parse_files(read_landing(spark, landing_dir, paths)))
+            warn_of_unknown_captures(self.tables["raw_events"])
         return with_event_id(self.tables["raw_events"])
 
     def write_staging(self, events: DataFrame) -> None:
@@ -163,6 +165,22 @@ def stored_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {name: table.read() for name, table in tables.items() if table.exists()}
 
 
+def register_tables(warehouse: Warehouse) -> list[str]:
+    """Make each stored table a view named like `mart.mart_player_stats`, and return the names.
+
+    A view shows its table as it is now, so call this again after a build. It lasts as long as the
+    session's catalog, and dropping it leaves the data alone.
+    """
+    views = []
+    for name, layer in LAYER_OF.items():
+        if (table := warehouse.table(layer, name)).exists():
+            views.append(f"{layer}.{name}")
+            rows = f"SELECT * FROM parquet.`{table.current_files()}`"
+            warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
+            warehouse.spark.sql(f"CREATE OR REPLACE VIEW {views[-1]} AS {rows}")
+    return views
+
+
 def export_staged(warehouse: Warehouse, data_dir: str) -> None:
     """Write the staged hands, actions and results as a new data folder, for the jobs to read."""
     hands, actions, results = (

@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from handmill.functions.columns import is_in, named
+from handmill.functions.columns import is_in, literal, named
 from handmill.sources.event_json import HAS_JSON_NAME, RAW_EVENTS, parse_event, split_events
 from handmill.sources.schema import PAYLOAD_FIELDS
-from handmill.storage.scratch import input_bytes
 from handmill.storage.table import Table
 
-_COMPRESSED_BYTES_PER_CORE = 16 << 20
+_BEFORE_BRACE_IN_STRING = r':\s*"(?=\{|\\u007[bB])'
 
 
 def report_files(files: DataFrame) -> DataFrame:
@@ -20,7 +19,7 @@ def report_files(files: DataFrame) -> DataFrame:
              ELSE 'empty'
         END"""
     times = f"transform({RAW_EVENTS}, raw -> {parse_event('raw', 'timestamp_ms')}.timestamp)"
-    parsed = _on_all_cores(files).selectExpr("*", f"{times} AS times")
+    parsed = files.selectExpr("*", f"{times} AS times")
     return parsed.select(
         "file_id",
         "file_path",
@@ -45,19 +44,20 @@ def count_payload_keys(files: DataFrame) -> DataFrame:
 
     Objects are opened one level deep, as 'Parent.Child'; lists are not opened.
     """
-    members = "map<string, variant>"
+    # Values are read as text, so a string that starts with a brace first gets a space before it.
+    unmistakable = f"regexp_replace(raw_json, {literal(_BEFORE_BRACE_IN_STRING)}, '$0 ')"
     keys = (
-        split_events(_on_all_cores(files))
+        split_events(files)
         .select(
             *named(
                 event=parse_event("raw_json", "timestamp_ms", "api_type_id"),
-                members=f"from_json(raw_json, '{members}')",
+                members=f"from_json({unmistakable}, 'map<string, string>')",
             )
         )
         .selectExpr("event.ApiTypeId AS api_type_id", "event.timestamp", "members")
     )
-    children = f"map_keys(try_cast(member.value AS {members}))"
-    paths = f"coalesce(transform({children}, key -> member.key || '.' || key), array(member.key))"
+    children = "transform(json_object_keys(member.value), key -> member.key || '.' || key)"
+    paths = f"if(startswith(member.value, '{{'), {children}, array(member.key))"
     # Events of one type share a handful of shapes, so the shapes are counted before they are split.
     shapes = keys.groupBy(
         "api_type_id", *named(paths=f"flatten(transform(map_entries(members), member -> {paths}))")
@@ -68,11 +68,3 @@ def count_payload_keys(files: DataFrame) -> DataFrame:
         .agg(*named(events="sum(events)", first_ms="min(first_ms)", last_ms="max(last_ms)"))
         .select("*", *named(declared=is_in("key_path", (field.path for field in PAYLOAD_FIELDS))))
     )
-
-
-def _on_all_cores(files: DataFrame) -> DataFrame:
-    """JSON compresses so well that a table too small to be split can be minutes of parsing."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if input_bytes(files) < cores * _COMPRESSED_BYTES_PER_CORE:
-        return files.repartition(cores, "file_id")
-    return files

@@ -19,25 +19,28 @@ HAS_JSON_NAME = "endswith(file_path, '.json')"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def _is_array_of_objects(text: str) -> str:
-    """Whether the text is one complete JSON array of objects, with nothing after it.
+def _split_array_of_objects(text: str) -> str:
+    """The elements of one complete JSON array of objects with nothing after it; else null.
 
     Spark stops reading after the first complete value. So the text goes into an outer array,
-    followed by a marker that the parser can reach only if the text ends where it should.
+    followed by a marker that the parser can reach only if the text ends where it should. One parse
+    thus both validates and splits; only a file with a string that starts with a brace, which would
+    pass for an object, is parsed again.
     """
-    marker = f"xxhash64({text})"
-    wrapped = f"""concat('[', {text}, ',[{{"_end_of_file":', {marker}, '}}]]')"""
-    parsed = f"from_json({wrapped}, 'array<array<struct<_end_of_file: bigint>>>', {_STRICT})"
-    return f"""exists(array({parsed}), parts ->
-        array_size(parts) = 2 AND get(get(parts, 1), 0)._end_of_file = {marker}
-        AND forall(get(parts, 0), event -> event IS NOT NULL))"""
+    marker = f"string(xxhash64({text}))"
+    wrapped = f"concat('[', {text}, ',[', {marker}, ']]')"
+    has_only_objects = f"""CASE
+        WHEN NOT forall(get(parts, 0), raw -> startswith(raw, '{{')) THEN false
+        WHEN contains({text}, '"{{') OR contains({text}, concat('"', chr(92), 'u007'))
+            THEN forall(from_json({text}, 'array<struct<_: int>>'), event -> event IS NOT NULL)
+        ELSE forall(get(parts, 0), raw -> raw IS NOT NULL) END"""
+    is_whole = f"array_size(parts) = 2 AND get(parts, 1) = array({marker})"
+    return f"""transform(array(from_json({wrapped}, 'array<array<string>>', {_STRICT})),
+        parts -> {only_if(f"{is_whole} AND {has_only_objects}", "parts[0]")})[0]"""
 
 
 # A file's events as a list of JSON texts; null if the file is to be ignored or can't be read.
-RAW_EVENTS = only_if(
-    f"{HAS_JSON_NAME} AND {_is_array_of_objects('file_text')}",
-    f"from_json(file_text, 'array<string>', {_STRICT})",
-)
+RAW_EVENTS = only_if(HAS_JSON_NAME, _split_array_of_objects("file_text"))
 
 
 def _json_type(fields: Iterable[Field]) -> str:

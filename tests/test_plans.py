@@ -10,7 +10,7 @@ from handmill.models.jobs import mart_player_stats
 from handmill.models.stretches import Surroundings, index_minutes
 from handmill.plans import build
 from handmill.plans.adhoc import NO_ROWS, json_lines, run_query
-from handmill.plans.repair import compare_hands, hands_of, repair_hands
+from handmill.plans.repair import RepairedHands, compare_hands, hands_of
 from handmill.sources.inputs import read_uploads
 from handmill.sources.landing import land_in_scratch
 from tests.builders import act, deal, log, result, street
@@ -23,7 +23,11 @@ def test_a_rebuild_that_stops_is_resumed_to_the_same_tables(
     spark, tiny_dir, warehouse, tmp_path, monkeypatch, capsys
 ):
     at = ["--warehouse", warehouse.root]
-    command = ["build", "--landing", land_in_scratch(read_uploads(spark, tiny_dir)), *at]
+    command = ["build", "--landing", str(tmp_path / "landing"), *at]
+    for upload in read_uploads(spark, tiny_dir).collect():
+        path = tmp_path / "landing" / upload.file_path
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes((upload.file_text or "").encode())
 
     def contents():
         tables = build.stored_tables(warehouse)
@@ -32,7 +36,8 @@ def test_a_rebuild_that_stops_is_resumed_to_the_same_tables(
     def finished_writes():
         return set(Path(warehouse.root).glob("*/*/*/_SUCCESS"))
 
-    assert main(command) == 0
+    # The first build reads the files as the library lands them, the second at their own paths.
+    assert main(["build", "--landing", land_in_scratch(read_uploads(spark, tiny_dir)), *at]) == 0
     assert "of 190 tests failed" in capsys.readouterr().out
     first_build = contents()
     assert list(first_build) == list(build.LAYER_OF) and all(first_build.values())
@@ -54,6 +59,10 @@ def test_a_rebuild_that_stops_is_resumed_to_the_same_tables(
     status = main(["test", "int_hands", *at])
     assert status == ("FAILED" in capsys.readouterr().out)
 
+    assert len(build.register_tables(warehouse)) == len(build.LAYER_OF)
+    by_name = spark.sql("SELECT * FROM mart.mart_player_stats").collect()
+    assert sorted(map(repr, by_name)) == first_build["mart_player_stats"]
+
     assert main(["export", "--data", str(tmp_path / "export"), *at]) == 0
     from_export = mart_player_stats(spark, str(tmp_path / "export")).collect()
     assert sorted(map(repr, from_export)) == first_build["mart_player_stats"]
@@ -77,11 +86,11 @@ def test_late_events_insert_update_and_delete_hands_once(spark, warehouse):
         act(200 * MINUTE + 50_000),
     ]
     events = log(spark, punctual + late)
-    table = warehouse.keyed_table("live", "hands", ["hand_id"])
-    before = table.replace(hands_of(log(spark, punctual)))
+    hands = RepairedHands(warehouse)
+    table, before = hands.table, hands.rebuild(log(spark, punctual))
 
     for _ in range(2):
-        repair_hands(table, events, events.where(f"event_id >= {len(punctual)}"))
+        hands.repair(events, events.where(f"event_id >= {len(punctual)}"))
         assert rows_of(table.read()) == rows_of(hands_of(events))
     assert dict(rows_of(compare_hands(before, table.read()), "hand_id", "change")) == {
         1: "unchanged",
@@ -112,6 +121,19 @@ def test_a_query_may_have_braces_its_own_ctes_and_no_rows(spark):
     assert not spark.catalog.tableExists("numbers")
 
 
+def test_any_statement_is_passed_on_unchanged(spark):
+    def answer(statement):
+        return list(map(json.loads, json_lines(run_query(spark, statement, {"n": spark.range(3)}))))
+
+    spark.range(7).createTempView("n")
+    assert answer("SELECT count(*) c FROM n; -- note") == [{"c": 3}]
+    assert answer("DESCRIBE n")[0]["col_name"] == "id"
+    assert "Range" in answer("EXPLAIN SELECT * FROM n")[0]["plan"]
+    moment = "2024-01-02T03:04:05.123456"
+    assert answer(f"SELECT TIMESTAMP_NTZ '{moment}' t") == [{"t": moment}]
+    assert spark.table("n").count() == 7 and spark.catalog.dropTempView("n")
+
+
 def test_jobs_are_listed_and_run_by_name(spark, tiny_dir, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert "blind_structure" in capsys.readouterr().out

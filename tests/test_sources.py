@@ -5,7 +5,7 @@ from datetime import datetime
 
 from handmill.sources.audit import audit_files, count_payload_keys
 from handmill.sources.event_json import parse_files
-from handmill.sources.landing import land_uploads, read_landing
+from handmill.sources.landing import land_uploads, read_landing, warn_of_unknown_captures
 from handmill.sources.merge import merge_events
 from tests.builders import NOON, frame, log, result
 from tests.comparing import rows_of
@@ -60,7 +60,8 @@ def test_a_value_of_the_wrong_type_spoils_only_its_own_field(spark):
 def test_every_file_is_accounted_for_and_unreadable_ones_are_set_aside(spark, warehouse):
     unreadable = ['[{"timestamp":1},{"time', '{"timestamp":1}', "[{}] x", "[{}][{}]", "[{}],[{}]"]
     unreadable += ["[{}]]", "[{},1]", "[null]", '["{}"]', "[{'a':1}]", '[{"a":NaN}]', "null", "\f"]
-    loaded = [" [ ] ", '[{"timestamp":9},{"timestamp":"1"},{"timestamp":4,"_end_of_file":"x"}]\n']
+    unreadable += [r'[{},"\u007b}"]', "[[]]"]
+    loaded = [" [ ] ", '[{"timestamp":9},{"timestamp":"1"},{"timestamp":4,"Note":"{x"}]\n']
     texts = ["[{}]", None, " \t\r\n", *loaded, *unreadable]
     paths = ["a.JSON", *(f"{number}.json" for number in range(1, len(texts)))]
     quarantine = warehouse.table("quality", "quarantine")
@@ -89,11 +90,20 @@ def test_landing_is_a_round_trip_that_stays_inside_its_folder(spark, tmp_path):
     assert rows_of(read_landing(spark, str(landing)), *columns) == rows_of(files, *columns)[:5]
 
 
-def test_files_without_ids_in_their_names_form_one_log(spark, tmp_path):
+def test_files_without_ids_in_their_names_form_one_log(spark, tmp_path, caplog):
     for name in ("monday.json", "tuesday.json"):
         (tmp_path / name).write_text("[{}]")
     first, second = rows_of(read_landing(spark, str(tmp_path)), "capture_id", "file_id")
     assert first[0] == second[0] == 0 and first[1] != second[1]
+    warn_of_unknown_captures(read_landing(spark, str(tmp_path)))
+    assert "name no capture" in caplog.text
+
+
+def test_the_capture_can_come_from_any_part_of_the_path(spark, tmp_path):
+    for name in ("monday.client4.json", "monday.client9.json"):
+        (tmp_path / name).write_text("[{}]")
+    landed = read_landing(spark, str(tmp_path), path_pattern=r"client(\d+)\.json$")
+    assert rows_of(landed, "capture_id") == [(4,), (9,)]
 
 
 def test_the_census_opens_objects_one_level_deep(spark):
@@ -108,6 +118,14 @@ def test_the_census_opens_objects_one_level_deep(spark):
     ]
 
 
+def test_the_census_counts_an_event_whatever_keys_it_repeats(spark):
+    text = '[{"timestamp":11,"L":[{"a":1,"a":2}],"G":{"b":1,"b":2},"BetChip":3,"BetChip":4}]'
+    census = count_payload_keys(uploads(spark, [text]))
+    assert rows_of(census, "key_path", "events", "first_ms") == [
+        (path, 1, 11) for path in ("BetChip", "G.b", "L", "timestamp")
+    ]
+
+
 def test_merging_tells_nulls_empty_lists_and_order_apart_and_can_be_repeated(spark, warehouse):
     boards = [None, [], [None], [1, 2], [2, 1]]
     events = [result(ms, 1, community_cards=board) for ms in (None, 5) for board in boards]
