@@ -9,7 +9,7 @@ from handmill.functions.seats import seated_players
 from handmill.functions.times import month_start
 from handmill.operators.ordered_scan import Frame, OrderedScan, position, running_max
 from handmill.sources.inputs import unique_results
-from handmill.storage.scratch import materialize_if_large
+from handmill.storage.scratch import materialize
 
 BIG_LOSS_MBB = 20_000
 HANDS_TO_RECOVER = 10
@@ -55,7 +55,7 @@ def measure_tilt(
         "invested > forced AS pays",
     )
     careers = (
-        OrderedScan.over(materialize_if_large(hands), ["player_id"], CAREER_ORDER)
+        OrderedScan.over(materialize(hands), ["player_id"], CAREER_ORDER)
         .add(played=position())
         .add(last_big_loss=running_max(only_if("lost_big", "played"), Frame.BEFORE_ROW))
         .derive(is_sore=f"(played - last_big_loss <= {hands_to_recover}) IS TRUE")

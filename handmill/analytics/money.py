@@ -11,7 +11,7 @@ from handmill.models.mart import MIN_HANDS
 from handmill.operators.ordered_scan import OrderedScan, position, running_max, running_sum
 from handmill.operators.ranking import top_per_group
 from handmill.sources.inputs import unique_hands
-from handmill.storage.scratch import materialize, materialize_if_large
+from handmill.storage.scratch import materialize
 
 # The order of a player's hands.
 CAREER_ORDER = ("start_timestamp", "hand_id")
@@ -111,7 +111,7 @@ def rank_months(ledger: DataFrame, places: int = 10, min_hands: int = MIN_HANDS)
 
 def trace_bankrolls(ledger: DataFrame) -> DataFrame:
     """Per player: final and highest balance, deepest fall and longest run of losing hands."""
-    hands = materialize_if_large(ledger.select("player_id", *CAREER_ORDER, "net", "net_mbb"))
+    hands = materialize(ledger.select("player_id", *CAREER_ORDER, "net", "net_mbb"))
     careers = (
         OrderedScan.over(hands, ["player_id"], CAREER_ORDER)
         .add(played=position(), balance=running_sum("net_mbb"))

@@ -6,7 +6,7 @@ from handmill.functions.columns import named, struct_of
 from handmill.functions.times import HOUR_MS, epoch_ms
 from handmill.models.segments import IS_RESULT, LOG_ORDER
 from handmill.operators.ordered_scan import Frame, OrderedScan, group_min, running_max
-from handmill.storage.scratch import materialize, materialize_if_large
+from handmill.storage.scratch import materialize
 
 LATE_AFTER_MS = HOUR_MS
 
@@ -60,7 +60,7 @@ def _overtaken_events(events: DataFrame) -> DataFrame:
         *named(oldest_ms="min(timestamp_ms)", newest_ms="max(timestamp_ms)")
     )
     reaching_back = (
-        OrderedScan.over(materialize_if_large(uploads), ["capture_id"], ["loaded_at"])
+        OrderedScan.over(materialize(uploads), ["capture_id"], ["loaded_at"])
         .add(delivered_up_to_ms=running_max("newest_ms", Frame.BEFORE_ROW))
         .where("oldest_ms < delivered_up_to_ms")
     )
@@ -80,7 +80,7 @@ def compare_clocks(events: DataFrame) -> DataFrame:
         .agg(*named(seen_ms="min(timestamp_ms)"))
     )
     others = (
-        OrderedScan.over(materialize_if_large(sightings), ["hand_id"], ["capture_id"])
+        OrderedScan.over(materialize(sightings), ["hand_id"], ["capture_id"])
         .add(base=group_min("struct(capture_id, seen_ms)"))
         .where("capture_id <> base.capture_id")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from handmill.logs import delivery, losses, ordering, recovery
 from handmill.models.staging import HAND_ORDER, stage_hand_events
 from handmill.sources.inputs import read_events
-from handmill.storage.scratch import materialize, materialize_if_large
+from handmill.storage.scratch import materialize
 
 
 def hand_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def global_event_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def street_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the events at which a street starts and ends within each hand."""
     events = stage_hand_events(read_events(spark, data_dir)).select("hand_id", "phase", *HAND_ORDER)
-    return ordering.mark_street_boundaries(materialize_if_large(events))
+    return ordering.mark_street_boundaries(materialize(events))
 
 
 def timestamp_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

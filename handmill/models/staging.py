@@ -17,7 +17,7 @@ from handmill.models.segments import (
 )
 from handmill.operators.ordered_scan import OrderedScan, group_max, group_min, position, previous
 from handmill.operators.ranking import first_per_group
-from handmill.storage.scratch import materialize_if_large
+from handmill.storage.scratch import materialize
 
 # The order of a hand's events, also where several captures logged the hand.
 HAND_ORDER = ("event_timestamp", "event_id")
@@ -89,7 +89,7 @@ def events_for(events: DataFrame, hands: bool = False, actions: bool = False) ->
         columns |= {"action_type", "seat_index", "next_action_seat", "bet_chip", "chip", "pot"}
     else:
         staged = staged.where(f"NOT {IS_ACTION}")
-    return materialize_if_large(staged.select(*sorted(columns)))
+    return materialize(staged.select(*sorted(columns)))
 
 
 def scan_hands(staged_events: DataFrame, condition: str) -> OrderedScan:

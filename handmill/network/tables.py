@@ -17,7 +17,7 @@ from handmill.operators.ordered_scan import (
     running_min,
 )
 from handmill.sources.inputs import unique_hands
-from handmill.storage.scratch import materialize, materialize_if_large
+from handmill.storage.scratch import materialize
 
 MAX_BREAK_SECONDS = 60
 
@@ -43,7 +43,7 @@ def reconstruct_tables(hands: DataFrame, max_break_seconds: int = MAX_BREAK_SECO
     placed = timed.join(chains.withColumnRenamed("node", "hand_id"), "hand_id", "left").selectExpr(
         "hand_id", "start_us", "coalesce(component, hand_id) AS chain"
     )
-    tables = OrderedScan.over(materialize_if_large(placed), ["chain"], ["start_us", "hand_id"]).add(
+    tables = OrderedScan.over(materialize(placed), ["chain"], ["start_us", "hand_id"]).add(
         table_id=group_min("hand_id"), hand_number=position(), table_hands=group_sum("1")
     )
     return tables.rows.select("hand_id", "table_id", "hand_number", "table_hands")

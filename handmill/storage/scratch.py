@@ -15,10 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from handmill.storage.files import TemporaryFolder
 
-# Inputs up to this many stored bytes are a few seconds' work for a single task.
-SMALL_INPUT_SETTING = "spark.handmill.smallInputBytes"
-_DEFAULT_SMALL_INPUT_BYTES = 8 << 20
-
 _folder_of_application: dict[str, TemporaryFolder] = {}
 _folder_of_block: ContextVar[TemporaryFolder | None] = ContextVar("scratch", default=None)
 
@@ -62,20 +58,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     location = scratch_location(spark)
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
-
-
-def materialize_if_large(rows: DataFrame) -> DataFrame:
-    """`materialize`, except where the inputs are so small that recomputing is cheaper."""
-    return rows if is_small(rows) else materialize(rows)
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The stored size of everything that `rows` reads; huge where Spark doesn't know it."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the inputs of `rows` are known to be too small for skew or recomputing to matter."""
-    limit = rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_DEFAULT_SMALL_INPUT_BYTES))
-    return input_bytes(rows) <= int(limit)

@@ -16,11 +16,17 @@ from handmill.sources.inputs import SCHEMAS
 NOON = datetime(2024, 3, 10, 12)
 
 
-def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> DataFrame:
-    """A frame with a DDL schema, or with that of the input table so named."""
+def arrow_table(schema: str, rows: Iterable[dict | tuple]) -> pa.Table:
+    """A table with a DDL schema, or with that of the input table so named."""
     struct = StructType.fromDDL(SCHEMAS.get(schema, schema))
     records = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> DataFrame:
+    """An `arrow_table` as a frame."""
+    struct = StructType.fromDDL(SCHEMAS.get(schema, schema))
+    return spark.createDataFrame(arrow_table(schema, rows), struct)
 
 
 def cards(text: str) -> list[int]:
@@ -46,13 +52,17 @@ def result(ms: int | None, hand_id: int | None, **fields) -> dict:
     return {"timestamp_ms": ms, "api_type_id": codes.RESULT, "hand_id": hand_id, **fields}
 
 
-def log(spark: SparkSession, events: Iterable[dict], first_id: int = 0) -> DataFrame:
-    """An event log, numbered in the given order and of capture 1 unless an event says otherwise."""
-    numbered = (
+def numbered(events: Iterable[dict], first_id: int = 0) -> list[dict]:
+    """Events numbered in the given order, and of capture 1 unless they say otherwise."""
+    return [
         {"event_id": event_id, "capture_id": 1, "loaded_at": NOON, **event}
         for event_id, event in enumerate(events, first_id)
-    )
-    return frame(spark, "api_events", numbered)
+    ]
+
+
+def log(spark: SparkSession, events: Iterable[dict], first_id: int = 0) -> DataFrame:
+    """The `numbered` events as a frame."""
+    return frame(spark, "api_events", numbered(events, first_id))
 
 
 def betting(hand_id: int, script: str, **fields) -> list[dict]:

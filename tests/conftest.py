@@ -1,15 +1,18 @@
 """One Spark session for all tests, and the data folders they read."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from handmill.catalog import JOBS
 from handmill.operators.slicing import MIN_SLICE_ROWS_SETTING
 from handmill.session import start_session, temporary_settings
-from handmill.storage.scratch import SMALL_INPUT_SETTING
 from handmill.storage.warehouse import Warehouse
+from tests.builders import arrow_table
+from tests.comparing import rows_of
 from tests.rough_data import write_empty_tables, write_rough_tables
 
 
@@ -29,12 +32,8 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture
 def sliced(spark) -> Iterator[None]:
-    """Treat every input as large, so that a few hundred rows take the paths meant for billions."""
-    settings = {
-        SMALL_INPUT_SETTING: "0",
-        MIN_SLICE_ROWS_SETTING: "1",
-        "spark.sql.shuffle.partitions": "16",
-    }
+    """Allow tiny slices, so that groups of a few hundred rows are cut like those of billions."""
+    settings = {MIN_SLICE_ROWS_SETTING: "1", "spark.sql.shuffle.partitions": "16"}
     with temporary_settings(spark, settings):
         yield
 
@@ -44,19 +43,37 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def run_job(spark, tmp_path) -> Callable[..., list[tuple]]:
+    """Run a job on tables that are given as lists of rows, and return its rows in order."""
+
+    def run(job: str, **tables: list[dict]) -> list[tuple]:
+        for name, rows in tables.items():
+            pq.write_table(arrow_table(name, rows), tmp_path / f"{name}.parquet")
+        return rows_of(JOBS[job](spark, str(tmp_path)))
+
+    return run
+
+
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -5,12 +5,20 @@ import re
 import pytest
 
 from handmill.catalog import JOBS
+from handmill.models.hands import summarise_hands
+from handmill.models.player_hands import describe_player_hands
+from handmill.models.segments import StartRule
 from handmill.models.staging import stage_hand_events, stage_hand_results
 from handmill.models.streets import flag_player_streets
+from handmill.operators.salting import look_up, with_group_totals
+from handmill.operators.slicing import plan_slices
 from handmill.quality.runner import count_failures
 from handmill.quality.suites import SOURCE_CHECKS
+from handmill.session import temporary_settings
 from handmill.sources.event_json import with_event_time
-from handmill.sources.inputs import read_actions, read_events
+from handmill.sources.inputs import read_actions, read_events, read_staged
+from tests.comparing import rows_of
+from tests.metering import rows_read
 
 
 @pytest.fixture
@@ -32,6 +40,53 @@ def test_cutting_logs_shuffles_the_events_once_and_by_slice(spark, small_dir, sl
     assert re.search(r"hashpartitioning\(capture_id#\w+, _slice#", plan)
 
 
+def test_a_hot_capture_costs_two_more_reads_of_the_log_however_many_steps_follow(spark, tmp_path):
+    events, hot = 600_000, 120_000
+    spark.range(events).selectExpr(
+        "id AS event_id",
+        f"if(id < {hot}, 0, id DIV 100) AS capture_id",
+        "id AS timestamp_ms",
+        "303 + id % 4 AS api_type_id",
+    ).write.parquet(str(tmp_path / "api_events.parquet"))
+
+    def stage():
+        log, rule = read_events(spark, str(tmp_path)), StartRule.FIRST_DEAL_AFTER_RESULT
+        assert stage_hand_events(log, start_rule=rule).count() == events
+
+    reads = rows_read(spark, stage)
+    assert [rows for rows in reads if rows > 1.1 * hot] == [events] * 3
+    assert sum(reads) < 3 * events + 3.1 * hot
+
+
+def test_a_hot_key_is_cut_however_small_its_files_are(spark, tmp_path):
+    copies = spark.range(2_000_000).selectExpr("1L AS key", "id DIV 1000 AS at")
+    copies.write.parquet(str(tmp_path / "copies"))
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 100_000
+    assert len(plan_slices(spark.read.parquet(str(tmp_path / "copies")), ["key"], ["at"]).cuts) > 32
+
+
+@pytest.mark.parametrize("model", [summarise_hands, describe_player_hands])
+def test_the_intermediate_tables_scan_the_actions_once(spark, small_dir, plan_of, model):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(model(*read_staged(spark, small_dir)))
+    assert count("Scan", plan) == 3 and count("Exchange", plan) <= 4
+
+
+def test_salted_joins_equal_plain_ones_and_spread_a_hot_key(spark):
+    rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, NULL, id DIV 30) AS key")
+    table = rows.groupBy("key").count().where("key IS NULL OR key % 2 = 0")
+    expected = rows.selectExpr("*", "count(*) OVER (PARTITION BY key) AS count")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with temporary_settings(spark, settings):
+        totalled = with_group_totals(rows, ["key"], ["id"], count=("sum", "1"))
+        looked_up = look_up(rows, table, ["key"], ["id"])
+        assert rows_of(totalled) == rows_of(expected)
+        assert rows_of(looked_up) == rows_of(expected.where("key IS NULL OR key % 2 = 0"))
+        for joined in (totalled, looked_up):
+            placed = joined.selectExpr("key", "spark_partition_id()").collect()
+            assert len({task for key, task in placed if key is None}) >= 4
+
+
 def test_staging_results_reads_only_result_events_and_shuffles_nothing(spark, small_dir, plan_of):
     plan = plan_of(stage_hand_results(read_events(spark, small_dir)))
     assert "EqualTo(api_type_id,306)" in plan and "seat_user_ids" not in plan
