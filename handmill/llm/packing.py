@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from handmill.functions.columns import named
 from handmill.llm.blocks import block_slices, list_offsets, small_arrow_batches
 from handmill.llm.token_ids import TokenEncoder
-from handmill.llm.word_cache import WORD_BLOCK_BYTES
 from handmill.shipping import ship_package
 from handmill.storage.scratch import materialize
 
@@ -175,7 +174,7 @@ def _whole_documents(
 ) -> Iterator[Piece]:
     end = rules.end_id.to_bytes(ID_BYTES, "little")
     for batch in docs:
-        for rows in block_slices(batch["text"], WORD_BLOCK_BYTES):
+        for rows in block_slices(batch["text"]):
             encoded = encoder.value.encode(batch["text"][rows])
             all_ids = encoded.flatten().to_numpy().astype("<u4")
             offsets = list_offsets(encoded).tolist()

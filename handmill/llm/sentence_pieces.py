@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from handmill.llm.blocks import block_udf, list_offsets
 from handmill.llm.documents import with_fields
 from handmill.llm.unigram import UnigramModel
-from handmill.llm.word_cache import WORD_BLOCK_BYTES
 from handmill.shipping import ship_package
 
 _ENCODED = "piece_ids array<int>, n_pieces bigint, n_byte_pieces bigint, round_trip boolean"
@@ -29,7 +28,7 @@ def encode_pieces(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """
     spark = docs.sparkSession
     encode_block = partial(_encode_block, spark.sparkContext.broadcast(model))
-    return with_fields(docs, block_udf(spark, encode_block, _ENCODED, WORD_BLOCK_BYTES)("text"))
+    return with_fields(docs, block_udf(spark, encode_block, _ENCODED)("text"))
 
 
 def decode_pieces(rows: DataFrame, model: UnigramModel) -> DataFrame:

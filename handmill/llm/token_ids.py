@@ -2,6 +2,8 @@
 
 import json
 import os
+from functools import cached_property
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -25,20 +27,27 @@ class TokenEncoder:
     """
 
     def __init__(self, tokenizer_path: str):
-        self._tokenizer = Tokenizer.from_file(tokenizer_path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._config = Path(tokenizer_path).read_bytes()
         whole = self._encode_each(pa.array([_SPACING_PROBE])).flatten()
         by_word = self._encode_each(pa.array(_SPACING_PROBE.split())).flatten()
-        self._words = WordCache(self._encode_words) if whole.equals(by_word) else None
-        config = json.loads(self._tokenizer.to_str())
+        self._words = WordCache() if whole.equals(by_word) else None
+        config = json.loads(self._config)
         self._plain_words = WordEndBpe(config) if WordEndBpe.suits(config) else None
+        # Tasks build it again if they meet a word that isn't plain.
+        del self._tokenizer
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each non-null text."""
         if self._words is None:
             return self._encode_each(texts)
-        return self._words.encode(pc.ascii_split_whitespace(texts))
+        return self._words.encode(pc.ascii_split_whitespace(texts), self._encode_words)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_buffer(self._config)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         if self._plain_words is None:

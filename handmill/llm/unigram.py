@@ -50,7 +50,7 @@ class UnigramModel:
 
         spelled |= {piece_id: bytes([byte]) for byte, piece_id in enumerate(byte_ids)}
         self._spellings = pa.array([spelled.get(piece_id, b"") for piece_id in range(size)])
-        self._words = WordCache(self._encode_words)
+        self._words = WordCache()
 
     @classmethod
     def from_file(cls, model_path: str) -> "UnigramModel":
@@ -79,8 +79,8 @@ class UnigramModel:
         is_border[1:-1] = (data[1:] == _SPACE) & (data[:-1] != _SPACE)
         is_border[offsets] = True
         borders = np.flatnonzero(is_border)
-        words = binary_array(data, borders)
-        return self._words.encode(pa.ListArray.from_arrays(borders.searchsorted(offsets), words))
+        words = pa.ListArray.from_arrays(borders.searchsorted(offsets), binary_array(data, borders))
+        return self._words.encode(words, self._encode_words)
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Bytes that form no character become U+FFFD."""

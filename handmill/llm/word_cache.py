@@ -6,8 +6,6 @@ import pyarrow as pa
 
 from handmill.llm.blocks import block_slices, list_offsets
 
-# Looking up the remembered words has a fixed cost per block, which larger blocks spread thinner.
-WORD_BLOCK_BYTES = 3 << 20
 ID_LISTS = pa.list_(pa.int32())
 
 _ENCODED_BYTES_AT_ONCE = 1 << 16
@@ -16,14 +14,15 @@ _ENCODED_BYTES_AT_ONCE = 1 << 16
 class WordCache:
     """Remembers the ids of up to `capacity` words. When full it keeps the half it met first."""
 
-    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray], capacity: int = 400_000):
-        self._encode_words = encode_words
+    def __init__(self, capacity: int = 250_000):
         self._capacity = capacity
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], ID_LISTS)
 
-    def encode(self, word_lists: pa.ListArray) -> pa.ListArray:
-        """For each list of words, the ids of all its words in order."""
+    def encode(
+        self, word_lists: pa.ListArray, encode_words: Callable[[pa.Array], pa.ListArray]
+    ) -> pa.ListArray:
+        """For each list of words, the ids of all its words; `encode_words` gets only new ones."""
         # Arrow's allocator would otherwise hold on to the peak that earlier blocks reached.
         pa.default_memory_pool().release_unused()
         known = len(self._words)
@@ -31,11 +30,8 @@ class WordCache:
         # A dictionary lists values in order of first appearance, so new words follow known ones.
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
         new_words = numbered.dictionary[known:]
-        new_ids = [
-            self._encode_words(new_words[rows])
-            for rows in block_slices(new_words, _ENCODED_BYTES_AT_ONCE)
-        ]
-        ids = pa.concat_arrays([self._ids, *new_ids])
+        blocks = block_slices(new_words, _ENCODED_BYTES_AT_ONCE)
+        ids = pa.concat_arrays([self._ids, *(encode_words(new_words[rows]) for rows in blocks)])
         kept = len(ids) if len(ids) <= self._capacity else self._capacity // 2
         self._words, self._ids = numbered.dictionary[:kept], ids[:kept]
 

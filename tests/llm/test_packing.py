@@ -72,10 +72,10 @@ def test_a_full_word_cache_forgets_words_but_stays_right():
     def spell(words):
         return pa.array([list(word) for word in words.to_pylist()], pa.list_(pa.int32()))
 
-    cache = WordCache(spell, capacity=4)
+    cache = WordCache(capacity=4)
     for seed in range(20):
         words = prose(seed, seed % 7, "ab").encode().split()
-        encoded = cache.encode(pa.array([words, []], pa.list_(pa.binary())))
+        encoded = cache.encode(pa.array([words, []], pa.list_(pa.binary())), spell)
         assert encoded.to_pylist() == [list(b"".join(words)), []]
 
 
