@@ -20,7 +20,7 @@ from handmill.storage.scratch import materialize
 
 ID_BYTES = 4
 
-_PIECE_SCHEMA = """
+_PIECES = """
     doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint,
     offset bigint, token_ids binary, is_leftover boolean"""
 _ARROW_PIECES = pa.schema(
@@ -34,7 +34,7 @@ _ARROW_PIECES = pa.schema(
 # A sequence id is the number of its task, a bit that is set for merged leftovers, and a count.
 _TASK_SHIFT = 32
 _MERGED = 1 << (_TASK_SHIFT - 1)
-_PARTITIONS_PER_MERGE = 32
+_WINDOWS_PER_MERGE = 128
 _WINDOWS_PER_BATCH = 256
 
 
@@ -96,8 +96,8 @@ def pack_documents(
     rows, and other columns are ignored.
 
     Each task packs its own rows as they come, holding only its open windows. Only what is left in
-    those is shuffled, to be merged in groups of a few tasks. So no sequence has more room than
-    `max_padding`, except one per group. The placement depends on how the input is partitioned.
+    those is shuffled, to be merged about a hundred windows at a time. So no sequence has more room
+    than `max_padding`, except one per merge. The placement depends on the input's partitions.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -106,13 +106,11 @@ def pack_documents(
     # Storing the pieces ties a task's sequences and its leftovers to one and the same attempt.
     with small_arrow_batches(spark):
         pack = partial(_pack_partition, encoder, rules)
-        pieces = materialize(texts.mapInArrow(pack, _PIECE_SCHEMA))
-    merge_group = f"shiftright(sequence_id, {_TASK_SHIFT}) DIV {_PARTITIONS_PER_MERGE}"
-    merged = (
-        pieces.where("is_leftover")
-        .groupBy(*named(merge_group=merge_group))
-        .applyInArrow(lambda key, rows: _merge(rules, key[0].as_py(), rows), _PIECE_SCHEMA)
-    )
+        pieces = materialize(texts.mapInArrow(pack, _PIECES))
+    leftovers = pieces.where("is_leftover")
+    groups = leftovers.where("offset = 0").count() // _WINDOWS_PER_MERGE + 1
+    grouped = leftovers.groupBy(*named(merge_group=f"pmod(xxhash64(sequence_id), {groups})"))
+    merged = grouped.applyInArrow(lambda key, rows: _merge(rules, key[0].as_py(), rows), _PIECES)
     return pieces.where("NOT is_leftover").unionByName(merged).drop("is_leftover")
 
 
