@@ -5,6 +5,8 @@ the last return the columns they were given, with `n_chars` following any change
 empty and repeated rows are treated as each stage's operator says, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from handmill.llm.pseudonyms import pseudonymise
 from handmill.llm.quality import drop_low_quality
 from handmill.llm.repeated_passages import remove_repeated_passages
 from handmill.llm.simhash import drop_near_copies
-from handmill.session import freeing_shuffles
+from handmill.session import freeing_shuffles, start_session
 from handmill.storage.scratch import materialize
 
 
@@ -63,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = materialize(stage(spark, docs, sf_dir))
     return last_stage(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(start_session(), options.data).write.parquet(options.output)
