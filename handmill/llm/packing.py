@@ -210,6 +210,7 @@ def _as_rows(
             offset, is_leftover = 0, window.room > rules.max_padding
             for piece in window.pieces:
                 origin = (piece.doc_id, piece.start, piece.length, piece.doc_tokens)
-                rows.append((*origin, sequence_id, offset, piece.ids, is_leftover))
+                # PyArrow never releases a memoryview that it has converted, so it gets bytes.
+                rows.append((*origin, sequence_id, offset, bytes(piece.ids), is_leftover))
                 offset += piece.length
         yield pa.record_batch(list(zip(*rows)), schema=_ARROW_PIECES)
