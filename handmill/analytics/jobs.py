@@ -9,6 +9,8 @@ from handmill.analytics import (
     games,
     habits,
     money,
+    preflop_equity,
+    replay,
     showdowns,
     sketches,
 )
@@ -118,6 +120,17 @@ def all_in_equity(spark: SparkSession, data_dir: str) -> DataFrame:
     return showdowns.compute_equity(read_hands(spark, data_dir), read_results(spark, data_dir))
 
 
+def preflop_all_in_equity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every contender's exact chances in the hands that were all-in before the flop."""
+    actions, results = read_actions(spark, data_dir), read_results(spark, data_dir)
+    return preflop_equity.compute_preflop_equity(actions, results)
+
+
+def hand_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each action the price it faced, the players still in, and what an all-in amounted to."""
+    return replay.replay_hands(read_hands(spark, data_dir), read_actions(spark, data_dir))
+
+
 def all_in_luck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add up how much more or less than their chances each player won in all-ins."""
     hands, actions, results = read_staged(spark, data_dir)

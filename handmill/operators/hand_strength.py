@@ -68,6 +68,8 @@ def with_strength(rows: DataFrame, seven_cards: str, name: str) -> DataFrame:
     """Add a number that is greater for better best-five hands, and equal for ties.
 
     Each stage is a projection of its own, so that no intermediate value is computed twice.
+    Aggregate or store the strength before filtering on it: Spark would push the filter through all
+    stages, and it would grow exponentially on the way.
     """
     # Code without null checks is short enough for the JVM to compile, even for two hands per row.
     cards = {"_cards": f"coalesce({seven_cards}, 0)"}

@@ -51,6 +51,38 @@ def test_the_cutoff_is_the_last_occupied_seat_before_the_button(run_job):
     ]
 
 
+def test_a_replay_counts_blinds_and_tells_what_an_all_in_was(run_job):
+    script = "1 RAISE 300, 2 FOLD, 2 FOLD, 3 CALL 200 / 3 ALL_IN 500, 1 ALL_IN 400"
+    actions = having(played(script), pot=[450, 450, 450, 650, 1150, 1550])
+    assert run_job("hand_replay", hands=[hand(1, [1, 2, 3])] * 2, player_actions=actions) == [
+        (1, 0, 1, 1, 100, 100, 0.4, 3, "RAISE"),
+        (1, 0, 2, 2, 300, 250, 250 / 700, 3, "FOLD"),
+        (1, 0, 3, 2, 300, 250, 250 / 700, 2, "FOLD"),
+        (1, 0, 4, 3, 300, 200, 200 / 650, 2, "CALL"),
+        (1, 1, 1, 3, 0, 0, None, 2, "BET"),
+        (1, 1, 2, 1, 500, 500, 500 / 1650, 2, "CALL"),
+    ]
+
+
+def test_preflop_chances_are_exact_for_two_and_for_six_players(run_job):
+    six = ["As Ks", "Ah Kh", "Qs Qd", "7c 2d", "5s 4c", "Th 9h"]
+    matchups = [["As Ah", "Kd Kc"], six, ["As Ah", "As Kc"], ["As Ah", "Kd Kc"]]
+    results = [
+        shown(n, player, text, hand_ranking=1)
+        for n, holes in enumerate(matchups, 1)
+        for player, text in enumerate(holes)
+    ]
+    actions = played(*["1 ALL_IN 9"] * 3, "1 CALL 9 / 1 ALL_IN 9")
+    found = run_job("preflop_all_in_equity", player_actions=actions, hand_results=results * 2)
+    # The published counts for aces against kings of the two other suits.
+    assert found[:2] == [
+        (1, 0, 2, 1_712_304, 1_388_072, 6_538, approx(0.812555, abs=1e-6)),
+        (1, 1, 2, 1_712_304, 317_694, 6_538, approx(0.187445, abs=1e-6)),
+    ]
+    assert [row[:4] for row in found[2:]] == [(2, player, 6, 658_008) for player in range(6)]
+    assert sum(row[-1] for row in found[2:]) == approx(1)
+
+
 def test_only_the_last_preflop_raiser_can_make_a_continuation_bet(run_job):
     actions = played(
         "1 RAISE 300, 2 CALL 300 / 2 CHECK, 1 BET 200, 2 FOLD",
