@@ -10,10 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from handmill.catalog import JOBS, LIVE_TABLES
 from handmill.models.segments import MAX_GAP_SECONDS, StartRule
 from handmill.plans.adhoc import json_lines, run_query
-from handmill.plans.build import Rules, export_staged, full_refresh, stored_tables
+from handmill.plans.build import (
+    MODELS,
+    Rules,
+    export_staged,
+    full_refresh,
+    model_table,
+    rebuild_from,
+    stored_tables,
+)
+from handmill.plans.publish import write_catalog
 from handmill.quality.runner import Report, run_suites
 from handmill.quality.suites import SUITES
 from handmill.session import quick_listing, start_session
+from handmill.sources.event_json import with_event_id
 from handmill.sources.inputs import SCHEMAS
 from handmill.sources.landing import UPLOAD_PATHS, watch_landing
 from handmill.storage.warehouse import QUALITY, Warehouse
@@ -42,6 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--warehouse", required=True, help="folder of the tables")
     build.add_argument("--landing", help="folder of JSON files; without it, use the source table")
     build.add_argument("--resume", action="store_true", help="finish the latest build")
+    build.add_argument("--from", dest="start", choices=MODELS, help="just it and its dependants")
     build.add_argument("--strict", action="store_true", help="exit with 1 if a test fails")
     build.add_argument("--max-gap-seconds", type=int, default=MAX_GAP_SECONDS)
     build.add_argument(
@@ -63,6 +74,9 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--warehouse", required=True, help="folder of the tables")
     export.add_argument("--data", required=True, help="the new data folder")
 
+    catalog = add("catalog", _catalog)
+    catalog.add_argument("--warehouse", required=True, help="folder of the tables")
+
     add("jobs", _jobs)
 
     run = add("run", _run)
@@ -92,6 +106,10 @@ def _build(options: argparse.Namespace) -> int:
         options.profit_once_per_hand,
         options.path_pattern,
     )
+    if options.start:
+        warehouse = Warehouse(_session(), options.warehouse)
+        events = with_event_id(model_table(warehouse, "raw_events").read())
+        return _deliver(rebuild_from(warehouse, options.start, events, rules), None)
     report = full_refresh(_session(), options.landing, options.warehouse, rules, options.resume)
     _print_failures(report)
     return int(options.strict and not report.passed)
@@ -110,7 +128,7 @@ def _test(options: argparse.Namespace) -> int:
 
 
 def _sql(options: argparse.Namespace) -> int:
-    """Run a query over the stored tables, and print its rows as JSON."""
+    """Run any statement over the stored tables, and print its rows as JSON."""
     spark = _session()
     tables = stored_tables(Warehouse(spark, options.warehouse))
     return _deliver(run_query(spark, options.query, tables), options.output)
@@ -122,6 +140,11 @@ def _export(options: argparse.Namespace) -> int:
     return 0
 
 
+def _catalog(options: argparse.Namespace) -> int:
+    """Publish the stored tables under SQL names, and print what each of their columns means."""
+    return _deliver(write_catalog(Warehouse(_session(), options.warehouse)), None)
+
+
 def _jobs(options: argparse.Namespace) -> int:
     """List the jobs."""
     for name, job in JOBS.items():

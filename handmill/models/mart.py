@@ -11,6 +11,28 @@ from handmill.sources.inputs import unique_hands
 # With fewer hands than this a player's ratios say little.
 MIN_HANDS = 10
 
+# Each quotient of the mart: how it is rounded and capped, its dividend and its divisor.
+QUOTIENTS = {
+    "vpip_ratio": (capped_ratio, "vpip_hands", "total_hands"),
+    "pfr_ratio": (capped_ratio, "pfr_hands", "total_hands"),
+    "threebet_ratio": (capped_ratio, "threebet_hands", "total_hands"),
+    "flopcb_ratio": (capped_ratio, "flopcb_hands", "saw_flop"),
+    "aggression_factor": (rounded_ratio, "aggressive", "passive"),
+    "aggression_frequency": (capped_ratio, "aggressive", "(aggressive+passive)"),
+    "went_to_showdown_ratio": (capped_ratio, "showdown_hands", "saw_flop"),
+    "won_when_saw_flop_ratio": (capped_ratio, "won_flop", "saw_flop"),
+    "won_at_showdown_ratio": (capped_ratio, "won_hands", "showdown_hands"),
+    "flop_seen_ratio": (capped_ratio, "saw_flop", "total_hands"),
+    "turn_seen_ratio": (capped_ratio, "saw_turn", "saw_flop"),
+    "river_seen_ratio": (capped_ratio, "saw_river", "saw_turn"),
+    "won_after_flop_ratio": (capped_ratio, "won_flop", "saw_flop"),
+    "won_after_turn_ratio": (capped_ratio, "won_turn", "saw_turn"),
+    "won_after_river_ratio": (capped_ratio, "won_river", "saw_river"),
+    "avg_profit_per_hand": (ratio, "total_profit", "result_rows"),
+    "roi": (rounded_ratio, "total_profit", "total_invested"),
+}
+
+_STYLES = ("vpip", "pfr", "threebet", "flopcb")
 _LATER_STREETS = ("flop", "turn", "river")
 
 
@@ -86,32 +108,10 @@ def count_player_stats(
 
 def rate_players(counts: DataFrame, min_hands: int = MIN_HANDS) -> DataFrame:
     """Turn `count_player_stats` into ratios, for the players with at least `min_hands` hands."""
-    return counts.where(f"total_hands >= {min_hands}").select(
-        *named(
-            player_id="player_id",
-            total_hands="total_hands",
-            vpip_hands="vpip_hands",
-            vpip_ratio=capped_ratio("vpip_hands", "total_hands"),
-            pfr_hands="pfr_hands",
-            pfr_ratio=capped_ratio("pfr_hands", "total_hands"),
-            threebet_hands="threebet_hands",
-            threebet_ratio=capped_ratio("threebet_hands", "total_hands"),
-            flopcb_hands="flopcb_hands",
-            flopcb_ratio=capped_ratio("flopcb_hands", "saw_flop"),
-            aggression_factor=rounded_ratio("aggressive", "passive"),
-            aggression_frequency=capped_ratio("aggressive", "aggressive + passive"),
-            went_to_showdown_ratio=capped_ratio("showdown_hands", "saw_flop"),
-            won_when_saw_flop_ratio=capped_ratio("won_flop", "saw_flop"),
-            won_at_showdown_ratio=capped_ratio("won_hands", "showdown_hands"),
-            flop_seen_ratio=capped_ratio("saw_flop", "total_hands"),
-            turn_seen_ratio=capped_ratio("saw_turn", "saw_flop"),
-            river_seen_ratio=capped_ratio("saw_river", "saw_turn"),
-            won_after_flop_ratio=capped_ratio("won_flop", "saw_flop"),
-            won_after_turn_ratio=capped_ratio("won_turn", "saw_turn"),
-            won_after_river_ratio=capped_ratio("won_river", "saw_river"),
-            total_profit="total_profit",
-            total_invested="total_invested",
-            avg_profit_per_hand=ratio("total_profit", "result_rows"),
-            roi=rounded_ratio("total_profit", "total_invested"),
-        )
-    )
+    quotients = {name: divide(*terms) for name, (divide, *terms) in QUOTIENTS.items()}
+    # Each style's count stands beside its ratio, and the two sums before their quotients.
+    styles = [f"{style}_{kind}" for style in _STYLES for kind in ("hands", "ratio")]
+    *others, mean_profit, roi = (name for name in quotients if name not in styles)
+    money = ["total_profit", "total_invested", mean_profit, roi]
+    rated = counts.where(f"total_hands >= {min_hands}").select("*", *named(**quotients))
+    return rated.select("player_id", "total_hands", *styles, *others, *money)

@@ -1,8 +1,9 @@
-"""Answer a caller's SQL query over named tables, with one JSON object per row."""
+"""Answer a caller's SQL statement over named tables, with one JSON object per row."""
 
 import logging
 from collections.abc import Iterator, Mapping
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from handmill.functions.columns import literal
@@ -48,6 +49,24 @@ def export_json(rows: DataFrame, into: Table, *keep: str) -> DataFrame:
     return stored
 
 
+def answer(
+    spark: SparkSession, statement: str, tables: Mapping[str, DataFrame], into: Table
+) -> DataFrame:
+    """Run and export a statement, and return its `row_json`s with the `status` 'rows'.
+
+    Without rows there is a single 'no_rows', and after an error a single 'failed'. Both are logged.
+    """
+    try:
+        result = run_query(spark, statement, tables)
+        stored = export_json(result if result.columns else spark.range(0), into)
+    except PySparkException as error:
+        logger.error("the statement failed: %s", error)
+        return spark.sql("SELECT 'failed' AS status, string(NULL) AS row_json")
+    if stored.isEmpty():
+        return spark.sql("SELECT 'no_rows' AS status, string(NULL) AS row_json")
+    return stored.selectExpr("'rows' AS status", "row_json")
+
+
 def json_lines(rows: DataFrame) -> Iterator[str]:
     """The rows as JSON for a terminal, fetched a partition at a time, or else `NO_ROWS`."""
     lines = (row.row_json for row in rows.selectExpr(_ROW_JSON).toLocalIterator())

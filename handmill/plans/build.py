@@ -1,7 +1,7 @@
 """Build the whole warehouse, layer by layer, and finish a build that stopped."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -13,29 +13,18 @@ from handmill.models.hands import summarise_hands
 from handmill.models.player_hands import describe_player_hands
 from handmill.models.segments import MAX_GAP_SECONDS, StartRule
 from handmill.models.streets import flag_player_streets, summarise_streets
+from handmill.plans.changes import count_differences
 from handmill.quality.runner import Report, run_suites
 from handmill.quality.suites import SUITES
 from handmill.session import run_together
 from handmill.sources.event_json import parse_files, with_event_id
 from handmill.sources.landing import UPLOAD_PATHS, read_landing, warn_of_unknown_captures
 from handmill.storage import files
+from handmill.storage.table import KeyedTable, Table
 from handmill.storage.warehouse import INTERMEDIATE, MART, QUALITY, SOURCE, STAGING, Warehouse
 
 logger = logging.getLogger(__name__)
 
-LAYER_OF = {
-    "raw_events": SOURCE,
-    "stg_hand_events": STAGING,
-    "stg_hands": STAGING,
-    "stg_player_actions": STAGING,
-    "stg_hand_results": STAGING,
-    "int_hand_streets": INTERMEDIATE,
-    "int_player_actions": INTERMEDIATE,
-    "int_player_hands": INTERMEDIATE,
-    "int_hands": INTERMEDIATE,
-    "mart_player_stats": MART,
-}
-
 
 @dataclass(frozen=True)
 class Rules:
@@ -47,6 +36,86 @@ class Rules:
     path_pattern: str = UPLOAD_PATHS
 
 
+@dataclass(frozen=True)
+class Model:
+    """A table: its layer, the tables it reads, and its rows given the rules and those tables."""
+
+    layer: str
+    inputs: tuple[str, ...]
+    rows: Callable[..., DataFrame]
+    # The column by which a refresh replaces its rows.
+    key: str = "hand_id"
+
+    def compute(self, tables: Mapping[str, DataFrame], rules: Rules) -> DataFrame:
+        """The model's rows, from its inputs among `tables`."""
+        return self.rows(rules, *(tables[name] for name in self.inputs))
+
+
+def _once_each(hands: DataFrame, actions: DataFrame, results: DataFrame) -> list[DataFrame]:
+    return [staging.one_row_per_hand(hands), actions, staging.one_result_per_player(results)]
+
+
+def _hand_events(rules: Rules, events: DataFrame) -> DataFrame:
+    return staging.stage_hand_events(events, rules.max_gap_seconds, rules.start_rule)
+
+
+def _statistics(rules: Rules, hands: DataFrame, *per_player: DataFrame) -> DataFrame:
+    hands = staging.one_row_per_hand(hands)
+    counts = mart.count_player_stats(hands, *per_player, rules.profit_once_per_hand)
+    return mart.rate_players(counts)
+
+
+_SOURCE, _EVENTS = ("raw_events",), ("stg_hand_events",)
+_STAGED = ("stg_hands", "stg_player_actions", "stg_hand_results")
+
+# Every model comes after those that it reads.
+MODELS = {
+    "stg_hand_events": Model(STAGING, _SOURCE, _hand_events),
+    "stg_hands": Model(STAGING, _EVENTS, lambda _, events: staging.stage_hands(events)),
+    "stg_player_actions": Model(
+        STAGING, _EVENTS, lambda _, events: staging.stage_player_actions(events)
+    ),
+    "stg_hand_results": Model(STAGING, _SOURCE, lambda _, log: staging.stage_hand_results(log)),
+    "int_hand_streets": Model(
+        INTERMEDIATE, (*_EVENTS, "stg_player_actions"), lambda _, *both: summarise_streets(*both)
+    ),
+    "int_player_actions": Model(
+        INTERMEDIATE, ("stg_player_actions",), lambda _, actions: flag_player_streets(actions)
+    ),
+    "int_player_hands": Model(
+        INTERMEDIATE, _STAGED, lambda _, *staged: describe_player_hands(*_once_each(*staged))
+    ),
+    "int_hands": Model(
+        INTERMEDIATE, _STAGED, lambda _, *staged: summarise_hands(*_once_each(*staged))
+    ),
+    "mart_player_stats": Model(
+        MART, ("stg_hands", "int_player_actions", "int_player_hands"), _statistics, "player_id"
+    ),
+}
+LAYER_OF = {"raw_events": SOURCE} | {name: model.layer for name, model in MODELS.items()}
+
+
+def model_table(warehouse: Warehouse, name: str) -> Table | KeyedTable:
+    """The stored source table or model of that name."""
+    if name not in MODELS:
+        return warehouse.table(LAYER_OF[name], name)
+    return warehouse.keyed_table(LAYER_OF[name], name, [MODELS[name].key])
+
+
+def with_dependants(name: str) -> list[str]:
+    """The named model and all that read it, directly or not, in an order fit for building."""
+    reached = {name}
+    for other, model in MODELS.items():
+        if reached & set(model.inputs):
+            reached.add(other)
+    return [other for other in MODELS if other in reached]
+
+
+def without_lineage(rows: DataFrame) -> DataFrame:
+    """A model's own columns, without those that only trace a row to its event."""
+    return rows.drop("raw_json", *staging.LINEAGE_COLUMNS)
+
+
 class Build:
     """One numbered build of a warehouse, which may take several runs to finish.
 
@@ -81,37 +150,13 @@ class Build:
             warn_of_unknown_captures(self.tables["raw_events"])
         return with_event_id(self.tables["raw_events"])
 
-    def write_staging(self, events: DataFrame) -> None:
-        """Write the four staging tables from an event log."""
-        gap, start_rule = self.rules.max_gap_seconds, self.rules.start_rule
-        self._write(
-            stg_hand_events=lambda: staging.stage_hand_events(events, gap, start_rule),
-            stg_hand_results=lambda: staging.stage_hand_results(events),
-        )
-        staged = self.tables["stg_hand_events"]
-        self._write(
-            stg_hands=lambda: staging.stage_hands(staged),
-            stg_player_actions=lambda: staging.stage_player_actions(staged),
-        )
-
-    def write_statistics(self) -> None:
-        """Write the four intermediate tables and the mart; the staging tables come first."""
-        events, actions = self.tables["stg_hand_events"], self.tables["stg_player_actions"]
-        hands = staging.one_row_per_hand(self.tables["stg_hands"])
-        results = staging.one_result_per_player(self.tables["stg_hand_results"])
-        self._write(
-            int_hand_streets=lambda: summarise_streets(events, actions),
-            int_player_actions=lambda: flag_player_streets(actions),
-            int_player_hands=lambda: describe_player_hands(hands, actions, results),
-            int_hands=lambda: summarise_hands(hands, actions, results),
-        )
-        counts = mart.count_player_stats(
-            hands,
-            self.tables["int_player_actions"],
-            self.tables["int_player_hands"],
-            self.rules.profit_once_per_hand,
-        )
-        self._write(mart_player_stats=lambda: mart.rate_players(counts))
+    def write_models(self, events: DataFrame, names: Iterable[str] = MODELS) -> None:
+        """Write the named models from an event log. Other models are read as they are stored."""
+        waiting = list(names)
+        while waiting:
+            ready = [name for name in waiting if not set(MODELS[name].inputs) & set(waiting)]
+            self._write(**{name: partial(self._compute, name, events) for name in ready})
+            waiting = [name for name in waiting if name not in ready]
 
     def run_tests(self) -> Report:
         """Run the declared tests of the tables built so far, and store their report."""
@@ -126,13 +171,19 @@ class Build:
         )
         return reduce(DataFrame.union, counts)
 
+    def _compute(self, name: str, events: DataFrame) -> DataFrame:
+        at_hand = {**self.tables, "raw_events": events}
+        missing = set(MODELS[name].inputs) - at_hand.keys()
+        stored = {other: model_table(self.warehouse, other).read() for other in missing}
+        return MODELS[name].compute(at_hand | stored, self.rules)
+
     def _write(self, **models: Callable[[], DataFrame]) -> None:
         """Write tables that don't depend on each other, side by side."""
         writes = [partial(self._write_one, name, rows) for name, rows in models.items()]
         self.tables.update(zip(models, run_together(self.warehouse.spark, writes)))
 
     def _write_one(self, name: str, rows: Callable[[], DataFrame]) -> DataFrame:
-        table = self.warehouse.table(LAYER_OF[name], name)
+        table = model_table(self.warehouse, name)
         if table.holds(self._label):
             logger.info("%s is complete already", name)
             return table.read()
@@ -154,39 +205,37 @@ def full_refresh(
     Failing tests stop nothing; the returned report says which failed.
     """
     build = Build(Warehouse(spark, warehouse_dir), rules, resume)
-    build.write_staging(build.load_source(landing_dir))
-    build.write_statistics()
+    build.write_models(build.load_source(landing_dir))
     return build.run_tests()
 
 
-def stored_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The tables of a build that the warehouse holds, by name."""
-    tables = {name: warehouse.table(layer, name) for name, layer in LAYER_OF.items()}
-    return {name: table.read() for name, table in tables.items() if table.exists()}
+def rebuild_from(warehouse: Warehouse, start: str, events: DataFrame, rules: Rules) -> DataFrame:
+    """Replace one table and its dependants, leave the others, and say how each model changed."""
+    before = {name: without_lineage(model_table(warehouse, name).read()) for name in MODELS}
+    build = Build(warehouse, rules)
+    build.write_models(events, with_dependants(start))
 
+    def report(name: str) -> DataFrame:
+        if rebuilt := name in build.written:
+            counts = count_differences(before[name], without_lineage(build.tables[name]))
+        else:
+            counts = before[name].agg(
+                *named(rows_before="count(*)", rows_after="count(*)"),
+                *named(rows_added="0L", rows_removed="0L"),
+            )
+        return counts.selectExpr(f"'{name}' AS model", f"{rebuilt} AS rebuilt", "*")
 
-def register_tables(warehouse: Warehouse) -> list[str]:
-    """Make each stored table a view named like `mart.mart_player_stats`, and return the names.
+    return reduce(DataFrame.union, map(report, MODELS))
 
-    A view shows its table as it is now, so call this again after a build. It lasts as long as the
-    session's catalog, and dropping it leaves the data alone.
-    """
-    views = []
-    for name, layer in LAYER_OF.items():
-        if (table := warehouse.table(layer, name)).exists():
-            views.append(f"{layer}.{name}")
-            rows = f"SELECT * FROM parquet.`{table.current_files()}`"
-            warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
-            warehouse.spark.sql(f"CREATE OR REPLACE VIEW {views[-1]} AS {rows}")
-    return views
+
+def stored_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The tables of a build that the warehouse holds, by name."""
+    tables = {name: model_table(warehouse, name) for name in LAYER_OF}
+    return {name: table.read() for name, table in tables.items() if table.exists()}
 
 
 def export_staged(warehouse: Warehouse, data_dir: str) -> None:
     """Write the staged hands, actions and results as a new data folder, for the jobs to read."""
-    hands, actions, results = (
-        warehouse.table(STAGING, name).read()
-        for name in ("stg_hands", "stg_player_actions", "stg_hand_results")
-    )
-    staging.one_row_per_hand(hands).write.parquet(f"{data_dir}/hands.parquet")
-    actions.write.parquet(f"{data_dir}/player_actions.parquet")
-    staging.one_result_per_player(results).write.parquet(f"{data_dir}/hand_results.parquet")
+    staged = _once_each(*(model_table(warehouse, name).read() for name in _STAGED))
+    for name, rows in zip(("hands", "player_actions", "hand_results"), staged):
+        rows.write.parquet(f"{data_dir}/{name}.parquet")

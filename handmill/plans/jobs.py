@@ -3,16 +3,24 @@
 Tables go to the warehouse at `warehouse_dir`, or to a new one if none is given.
 """
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from handmill.functions.columns import literal
 from handmill.functions.times import from_epoch_ms
 from handmill.logs.delivery import LATE_AFTER_MS
-from handmill.plans.adhoc import export_json, run_query
-from handmill.plans.build import full_refresh
-from handmill.plans.repair import RepairedHands, compare_hands
+from handmill.plans.adhoc import answer, export_json, run_query
+from handmill.plans.build import Build, Rules, full_refresh, model_table, rebuild_from
+from handmill.plans.changes import compare_by_key
+from handmill.plans.publish import write_catalog
+from handmill.plans.refresh import RefreshedWarehouse
+from handmill.plans.repair import RepairedHands
 from handmill.sources.inputs import read_events, read_input, read_uploads
 from handmill.sources.landing import land_in_scratch
-from handmill.storage.warehouse import EXPORTS, MART, Warehouse
+from handmill.storage.scratch import scratch_location
+from handmill.storage.warehouse import EXPORTS, Warehouse
 
 PAYOUT_PER_HAND = """
     SELECT hand_id, bb, community_cards, paid
@@ -24,6 +32,27 @@ PAYOUT_PER_HAND = """
     ) USING (hand_id)
 """
 
+_REWARDS = """
+    SELECT player_id, reward_chip
+    FROM (SELECT DISTINCT hand_id, player_id, reward_chip FROM hand_results)"""
+_PAID_PER_PLAYER = """
+    SELECT player_id, count(*) AS hand_count, sum(reward_chip) AS paid
+    FROM {table} GROUP BY player_id; -- one row per player"""
+# The life of a table. The last statement comes after its end, and so fails.
+REWARD_TABLE_STATEMENTS = (
+    f"CREATE TABLE {{table}} USING parquet LOCATION {{folder}} AS {_REWARDS} WHERE reward_chip > 0",
+    f"INSERT INTO {{table}} {_REWARDS} WHERE (reward_chip > 0) IS NOT TRUE",
+    "DESCRIBE {table}",
+    _PAID_PER_PLAYER,
+    "DROP TABLE {table}",
+    _PAID_PER_PLAYER,
+)
+
+RELAXED_GAP_SECONDS = 60
+
+_DEADLINE = from_epoch_ms(f"try_add(timestamp_ms, {LATE_AFTER_MS})")
+_IS_LATE = f"coalesce(loaded_at > {_DEADLINE}, false)"
+
 
 def full_refresh_build(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
@@ -31,7 +60,7 @@ def full_refresh_build(
     """Turn the uploaded files into all nine tables, test them, and return the player statistics."""
     warehouse = Warehouse(spark, warehouse_dir)
     full_refresh(spark, land_in_scratch(read_uploads(spark, data_dir)), warehouse.root)
-    return warehouse.table(MART, "mart_player_stats").read()
+    return model_table(warehouse, "mart_player_stats").read()
 
 
 def late_events_upsert(
@@ -39,12 +68,10 @@ def late_events_upsert(
 ) -> DataFrame:
     """Store the hands of the punctual events, repair them with the late, and show what changed."""
     log = read_events(spark, data_dir)
-    deadline = from_epoch_ms(f"try_add(timestamp_ms, {LATE_AFTER_MS})")
-    is_late = f"coalesce(loaded_at > {deadline}, false)"
     hands = RepairedHands(Warehouse(spark, warehouse_dir))
-    before = hands.rebuild(log.where(f"NOT {is_late}"))
-    hands.repair(log, log.where(is_late))
-    return compare_hands(before, hands.table.read()).select(
+    before = hands.rebuild(log.where(f"NOT {_IS_LATE}"))
+    hands.repair(log, log.where(_IS_LATE))
+    return compare_by_key(before, hands.table.read(), "hand_id").select(
         "hand_id", "change", "start_timestamp", "end_timestamp", "game_type", "community_cards"
     )
 
@@ -56,3 +83,49 @@ def adhoc_query_json(
     tables = {name: read_input(spark, data_dir, name) for name in ("hands", "hand_results")}
     export = Warehouse(spark, warehouse_dir).table(EXPORTS, "payout_per_hand")
     return export_json(run_query(spark, PAYOUT_PER_HAND, tables), export, "hand_id")
+
+
+def adhoc_statements(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Create, fill, describe, query and drop a table of rewards, one SQL statement at a time."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    tables = {"hand_results": read_input(spark, data_dir, "hand_results")}
+    names = {"table": f"rewards_{uuid.uuid4().hex}", "folder": literal(scratch_location(spark))}
+    answers = []
+    for number, statement in enumerate(REWARD_TABLE_STATEMENTS, 1):
+        export = warehouse.table(EXPORTS, f"statement_{number}")
+        rows = answer(spark, statement.format(**names), tables, export)
+        answers.append(rows.selectExpr(f"{number} AS statement", "*"))
+    return reduce(DataFrame.union, answers)
+
+
+def downstream_rebuild(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Build all tables, allow longer pauses, rebuild what depends on that, and count changes."""
+    warehouse, log = Warehouse(spark, warehouse_dir), read_events(spark, data_dir)
+    Build(warehouse).write_models(log)
+    return rebuild_from(warehouse, "stg_hand_events", log, Rules(RELAXED_GAP_SECONDS))
+
+
+def incremental_mart_refresh(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Build from the punctual events, refresh with the late, and show how each player changed."""
+    log = read_events(spark, data_dir)
+    built = RefreshedWarehouse(Warehouse(spark, warehouse_dir))
+    built.rebuild(log.where(f"NOT {_IS_LATE}"))
+    statistics = model_table(built.warehouse, "mart_player_stats")
+    before = statistics.read()
+    built.refresh(log, log.where(_IS_LATE))
+    return compare_by_key(before, statistics.read(), "player_id", hands_before="total_hands")
+
+
+def warehouse_catalog(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Build all tables, publish them under SQL names, and describe each of their columns."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    Build(warehouse).write_models(read_events(spark, data_dir))
+    return write_catalog(warehouse)

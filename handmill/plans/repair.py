@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from handmill.functions.columns import named, struct_of
 from handmill.models.segments import hand_events
 from handmill.models.staging import events_for, one_row_per_hand, stage_hands
 from handmill.models.stretches import LogIndex, with_minute
+from handmill.plans.changes import compare_by_key
 from handmill.session import run_together
 from handmill.storage.scratch import materialize
 from handmill.storage.warehouse import LIVE, Warehouse
@@ -16,53 +16,70 @@ def hands_of(events: DataFrame) -> DataFrame:
     return one_row_per_hand(stage_hands(events_for(events, hands=True)))
 
 
-class RepairedHands:
-    """The hands of a log, stored with the indexes that tell which of them an event can affect."""
+class HandIndex:
+    """The stored indexes of a log that tell which hands an event can affect, and where they lie."""
 
-    def __init__(self, warehouse: Warehouse, name: str = "repaired_hands"):
-        self.table = warehouse.keyed_table(LIVE, name, ["hand_id"])
-        self._index = LogIndex(warehouse, name)
+    def __init__(self, warehouse: Warehouse, name: str):
+        self._minutes = LogIndex(warehouse, name)
         self._namings = warehouse.table(LIVE, f"{name}_namings", clustered_by="minute")
 
-    def rebuild(self, log: DataFrame) -> DataFrame:
-        """Store and return `hands_of(log)`."""
-        hands, *_ = run_together(
+    def rebuild(self, log: DataFrame) -> None:
+        """Index just this log."""
+        run_together(
             log.sparkSession,
-            [
-                lambda: self.table.replace(hands_of(log)),
-                lambda: self._index.rebuild(log),
-                lambda: self._namings.replace(_namings(log)),
-            ],
+            [lambda: self._minutes.rebuild(log), lambda: self._namings.replace(_namings(log))],
         )
-        return hands
 
-    def repair(self, log: DataFrame, late_events: DataFrame) -> None:
-        """Insert, update and delete stored hands until they are `hands_of(log)`.
+    def affected_by(self, late_events: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Index the late events; return the `hand_id`s they can affect, and events that hold those.
 
-        `log` includes the late events, and the table holds the hands of the log without them. A
-        late event can complete, split or invalidate the hands around it, so every hand named nearby
-        is staged again, from all captures that logged it. The log is read once, on those days only.
-        Only differences are written, so a repair is safe to repeat or to run again after a stop.
+        A late event can complete, split or invalidate the hands around it, so every hand named
+        nearby is suspect, in all captures that logged it. `log`, which includes the late events, is
+        read once and on those days only. The events also hold pieces of other hands.
         """
         nearby, _ = run_together(
             log.sparkSession,
             [
-                lambda: self._index.extend(late_events),
+                lambda: self._minutes.extend(late_events),
                 lambda: self._namings.append(_namings(late_events)),
             ],
         )
         namings = self._namings.read()
         suspects = materialize(nearby.within(namings).select("hand_id").distinct())
+        minutes = namings.join(suspects, "hand_id", "left_semi").selectExpr(
+            "capture_id", "minute", "0 AS has_deal"
+        )
+        return suspects, materialize(self._minutes.around(materialize(minutes)).events(log))
+
+
+class RepairedHands:
+    """The hands of a log, one row each, stored with their `HandIndex`."""
 
-        def of_suspects(rows: DataFrame) -> DataFrame:
-            return rows.join(suspects, "hand_id", "left_semi")
+    def __init__(self, warehouse: Warehouse, name: str = "repaired_hands"):
+        self.table = warehouse.keyed_table(LIVE, name, ["hand_id"])
+        self._index = HandIndex(warehouse, name)
+
+    def rebuild(self, log: DataFrame) -> DataFrame:
+        """Store and return `hands_of(log)`."""
+        hands, _ = run_together(
+            log.sparkSession,
+            [lambda: self.table.replace(hands_of(log)), lambda: self._index.rebuild(log)],
+        )
+        return hands
+
+    def repair(self, log: DataFrame, late_events: DataFrame) -> None:
+        """Insert, update and delete stored hands until they are `hands_of(log)`.
 
-        their_minutes = of_suspects(namings).selectExpr("capture_id", "minute", "0 AS has_deal")
-        their_events = materialize(self._index.around(materialize(their_minutes)).events(log))
-        changes = compare_hands(of_suspects(self.table.read()), of_suspects(hands_of(their_events)))
-        differences = changes.where("change <> 'unchanged'").selectExpr(
-            "* EXCEPT (change)", "change = 'deleted' AS is_gone"
+        `log` includes the late events, and the table holds the hands of the log without them. Only
+        differences are written, so a repair is safe to repeat or to run again after a stop.
+        """
+        suspects, events = self._index.affected_by(late_events, log)
+        stored, restaged = (
+            hands.join(suspects, "hand_id", "left_semi")
+            for hands in (self.table.read(), hands_of(events))
         )
+        changes = compare_by_key(stored, restaged, "hand_id").where("change <> 'unchanged'")
+        differences = changes.selectExpr("* EXCEPT (change)", "change = 'deleted' AS is_gone")
         self.table.upsert(differences, deleted="is_gone")
 
 
@@ -70,19 +87,3 @@ def _namings(events: DataFrame) -> DataFrame:
     """The captures and minutes in which each hand's id appears."""
     named_events = with_minute(hand_events(events).where("hand_id IS NOT NULL"), "timestamp_ms")
     return named_events.select("hand_id", "capture_id", "minute").distinct()
-
-
-def compare_hands(before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row per hand of either side: its `change` and its columns after, null if deleted."""
-    values = struct_of(column for column in after.columns if column != "hand_id")
-    change = """
-        CASE WHEN old IS NULL THEN 'inserted'
-             WHEN new IS NULL THEN 'deleted'
-             WHEN old = new THEN 'unchanged'
-             ELSE 'updated'
-        END"""
-    return (
-        before.select("hand_id", *named(old=values))
-        .join(after.select("hand_id", *named(new=values)), "hand_id", "full")
-        .select("hand_id", *named(change=change), "new.*")
-    )

@@ -17,6 +17,7 @@ from handmill.models.streets import flag_player_streets, summarise_streets
 from handmill.quality.checks import Tables
 from handmill.quality.keys import find_key_violations
 from handmill.quality.profile import profile_columns
+from handmill.quality.quarantine import quarantine_hands
 from handmill.quality.runner import run_suites, trace_failures
 from handmill.quality.suites import SOURCE_CHECKS, SUITES
 from handmill.sources.event_json import with_event_time
@@ -101,6 +102,13 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_key_violations(*read_staged(spark, data_dir))
 
 
+def hand_quarantine(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store the sound hands for later models, and set faulty ones aside with their reasons."""
+    return quarantine_hands(*read_staged(spark, data_dir), Warehouse(spark, warehouse_dir))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the input tables: its nulls and its range."""
     return profile_columns({name: read_input(spark, data_dir, name) for name in SCHEMAS})

@@ -4,9 +4,11 @@ Tables go to the warehouse at `warehouse_dir`, or to a new one if none is given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from handmill.functions.columns import named
 from handmill.session import run_together
+from handmill.sources.archive import EventArchive
 from handmill.sources.audit import audit_files, count_payload_keys
 from handmill.sources.event_json import parse_files
 from handmill.sources.inputs import read_events, read_uploads
@@ -15,6 +17,9 @@ from handmill.sources.merge import merge_events
 from handmill.sources.schema import EVENT_IDENTITY
 from handmill.storage.scratch import materialize
 from handmill.storage.warehouse import QUALITY, SOURCE, Warehouse
+from handmill.streaming.replay import in_deliveries
+
+LOADS = 10
 
 
 def source_files_read(
@@ -72,3 +77,17 @@ def source_merge_new_files(
             )
         )
     )
+
+
+def source_compaction(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store the events load by load, compact them by date, and count each date's files."""
+    archive = EventArchive(Warehouse(spark, warehouse_dir))
+    loads = in_deliveries(read_events(spark, data_dir), "loaded_at", LOADS)
+    for load in range(LOADS):
+        archive.load(loads.where(f"delivery = {load}").drop("delivery"), is_first=load == 0)
+    scattered = archive.describe_dates().selectExpr("event_date AS day", "files AS files_before")
+    archive.compact()
+    compared = archive.describe_dates().join(scattered, F.expr("event_date <=> day"))
+    return compared.selectExpr("* EXCEPT (day, files)", "files AS files_after")

@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from handmill.functions.columns import literal
 from handmill.storage import files
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 # The rows of all changes since the snapshot or bundle before, in a few large files.
 _BUNDLE = "bundle"
+_UPSERTS = "upserts"
 
 
 class _Write(NamedTuple):
@@ -72,12 +74,33 @@ class _StoredTable(ABC):
     def compact(self) -> None:
         """Rewrite many small writes as one of well-sized files."""
 
+    def publish(self) -> str:
+        """Make the table a view named after its layer and itself, which follows later writes."""
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._view.partition('.')[0]}")
+        head = f"CREATE OR REPLACE VIEW {self._view} COMMENT {literal(self.location)}"
+        self.spark.sql(f"{head} AS {self._as_sql()}")
+        return self._view
+
     def superseded(self) -> list[str]:
         """The subfolders that later writes have replaced, and that no new reader will open."""
         current = self._current()
         earlier = (write for write in self._attempted() if write < current[-1])
         return [self._folder(write) for write in earlier if write not in current]
 
+    @property
+    def _view(self) -> str:
+        return ".".join(self.location.split("/")[-2:])
+
+    def _is_published(self) -> bool:
+        catalog, view = self.spark.catalog, self._view
+        return catalog.tableExists(view) and catalog.getTable(view).description == self.location
+
+    def _as_sql(self) -> str:
+        return f"SELECT * FROM {self._files(self._current())}"
+
+    def _files(self, writes: list[_Write]) -> str:
+        return f"parquet.`{self.location}/{{{','.join(write.folder_name for write in writes)}}}`"
+
     def _folder(self, write: _Write) -> str:
         return f"{self.location}/{write.folder_name}"
 
@@ -120,6 +143,8 @@ class _StoredTable(ABC):
             rows = rows.sortWithinPartitions(self.clustered_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._folder(write))
+        if self._is_published():
+            self.publish()
         return write
 
     def _scan(self, writes: list[_Write], schema: StructType | None) -> DataFrame:
@@ -138,11 +163,10 @@ class Table(_StoredTable):
 
     def read(self) -> DataFrame:
         """The latest snapshot and everything appended since."""
-        return self._scan(self._current(), self._schema)
-
-    def current_files(self) -> str:
-        """A path pattern for just the folders that `read` reads now."""
-        return f"{self.location}/{{{','.join(write.folder_name for write in self._current())}}}"
+        writes = self._current()
+        if any(write.kind == _UPSERTS for write in writes):
+            raise ValueError(f"{self.location} has taken upserts, so open it as a keyed table")
+        return self._scan(writes, self._schema)
 
     def compact(self) -> None:
         """Bundle the appends since the last time. Older rows are not written again."""
@@ -151,7 +175,7 @@ class Table(_StoredTable):
 
 
 class KeyedTable(_StoredTable):
-    """A table with one row per non-null key that takes inserts, updates and deletes.
+    """A table whose rows are inserted, updated and deleted by key. Null is a key like any other.
 
     An upsert writes only the rows it changes, and `read` lays the changes over the latest
     snapshot. Call `compact` now and then to keep reads cheap.
@@ -168,9 +192,9 @@ class KeyedTable(_StoredTable):
         self.key = list(key)
 
     def upsert(self, rows: DataFrame, label: str = "", deleted: str | None = None) -> None:
-        """Store one row per key in place of any earlier one; a repeated label does nothing.
+        """Store each key's rows in place of its earlier ones; a repeated label does nothing.
 
-        `deleted` may name a boolean column of `rows`: where it is true, the key is removed.
+        `deleted` may name a boolean column of `rows`: such a row only removes the earlier ones.
         """
         columns = [name for name in rows.columns if name != deleted]
         changes = rows.selectExpr(
@@ -178,30 +202,49 @@ class KeyedTable(_StoredTable):
         )
         self._schema = changes.schema[: len(columns)]
         if not self.holds(label):
-            self._write(changes, _CHANGES, label)
+            self._write(changes, _UPSERTS, label)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Upsert `rows`, and in the same write remove those of the `keys` that have none."""
+        removals = keys.selectExpr(*self.key, "true AS _gone")
+        both = rows.selectExpr("*", "false AS _gone").unionByName(removals, True)
+        self.upsert(both, deleted="_gone")
 
     def read(self) -> DataFrame:
-        """The latest row of every key that has not been deleted."""
-        writes = self._current()
-        snapshot = [write for write in writes if write.kind == _SNAPSHOT]
-        if snapshot == writes:
+        """The latest rows of every key that has not been deleted."""
+        snapshot, upserts = self._parts()
+        if not upserts:
             return self._scan(snapshot, self._schema)
-        changes = self._scan(writes[len(snapshot) :], self._change_schema())
-        newest_first = f"PARTITION BY {', '.join(self.key)} ORDER BY _version DESC"
-        changed = (
-            changes.selectExpr("*", f"row_number() OVER ({newest_first}) AS _age")
-            .where("_age = 1 AND NOT _deleted")
-            .drop("_age", "_version", "_deleted")
-        )
-        if not snapshot:
-            return changed
-        untouched = self._scan(snapshot, self._schema).join(changes, self.key, "left_anti")
-        return changed.unionByName(untouched)
+        scans = {"upserts": self._scan(upserts, self._change_schema())}
+        if snapshot:
+            scans["snapshot"] = self._scan(snapshot, self._schema)
+        return self.spark.sql(self._merged(*(f"{{{name}}}" for name in scans)), **scans)
 
     def compact(self) -> None:
         """Apply all changes, and store the result as a new snapshot."""
         self.replace(self._in_large_files(self.read()))
 
+    def _as_sql(self) -> str:
+        snapshot, upserts = self._parts()
+        if not upserts:
+            return super()._as_sql()
+        return self._merged(*(self._files(writes) for writes in (upserts, snapshot) if writes))
+
+    def _parts(self) -> tuple[list[_Write], list[_Write]]:
+        writes = self._current()
+        snapshot = [write for write in writes if write.kind == _SNAPSHOT]
+        return snapshot, writes[len(snapshot) :]
+
+    def _merged(self, upserts: str, snapshot: str | None = None) -> str:
+        newest_first = f"PARTITION BY {', '.join(self.key)} ORDER BY _version DESC"
+        changed = f"""
+            SELECT * EXCEPT (_age, _version, _deleted)
+            FROM (SELECT *, rank() OVER ({newest_first}) AS _age FROM {upserts})
+            WHERE _age = 1 AND NOT _deleted"""
+        same_key = " AND ".join(f"old.{column} <=> new.{column}" for column in self.key)
+        untouched = f"SELECT * FROM {snapshot} old LEFT ANTI JOIN {upserts} new ON {same_key}"
+        return f"{changed} UNION ALL {untouched}" if snapshot else changed
+
     def _change_schema(self) -> StructType | None:
         if self._schema is None:
             return None

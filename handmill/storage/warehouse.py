@@ -13,6 +13,8 @@ STAGING = "staging"
 INTERMEDIATE = "intermediate"
 MART = "mart"
 QUALITY = "quality"
+ACCEPTED = "accepted"
+QUARANTINE = "quarantine"
 LIVE = "live"
 LEARNED = "learned"
 EXPORTS = "exports"

@@ -10,7 +10,9 @@ from handmill.models.jobs import mart_player_stats
 from handmill.models.stretches import Surroundings, index_minutes
 from handmill.plans import build
 from handmill.plans.adhoc import NO_ROWS, json_lines, run_query
-from handmill.plans.repair import RepairedHands, compare_hands, hands_of
+from handmill.plans.changes import compare_by_key
+from handmill.plans.publish import register_tables
+from handmill.plans.repair import RepairedHands, hands_of
 from handmill.sources.inputs import read_uploads
 from handmill.sources.landing import land_in_scratch
 from tests.builders import act, deal, log, result, street
@@ -59,10 +61,15 @@ def test_a_rebuild_that_stops_is_resumed_to_the_same_tables(
     status = main(["test", "int_hands", *at])
     assert status == ("FAILED" in capsys.readouterr().out)
 
-    assert len(build.register_tables(warehouse)) == len(build.LAYER_OF)
+    assert len(register_tables(warehouse)) == len(build.LAYER_OF)
     by_name = spark.sql("SELECT * FROM mart.mart_player_stats").collect()
     assert sorted(map(repr, by_name)) == first_build["mart_player_stats"]
 
+    assert main(["build", "--from", "int_player_hands", *at]) == 0
+    changes = list(map(json.loads, capsys.readouterr().out.splitlines()))
+    rebuilt = {change["model"]: change["rows_added"] for change in changes if change["rebuilt"]}
+    assert rebuilt == {"int_player_hands": 0, "mart_player_stats": 0}
+
     assert main(["export", "--data", str(tmp_path / "export"), *at]) == 0
     from_export = mart_player_stats(spark, str(tmp_path / "export")).collect()
     assert sorted(map(repr, from_export)) == first_build["mart_player_stats"]
@@ -92,7 +99,7 @@ def test_late_events_insert_update_and_delete_hands_once(spark, warehouse):
     for _ in range(2):
         hands.repair(events, events.where(f"event_id >= {len(punctual)}"))
         assert rows_of(table.read()) == rows_of(hands_of(events))
-    assert dict(rows_of(compare_hands(before, table.read()), "hand_id", "change")) == {
+    assert dict(rows_of(compare_by_key(before, table.read(), "hand_id"), "hand_id", "change")) == {
         1: "unchanged",
         2: "inserted",
         3: "deleted",

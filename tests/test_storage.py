@@ -8,6 +8,7 @@ from handmill.functions.times import DAY_MS
 from handmill.operators.pruning import on_days_of
 from handmill.session import run_together
 from handmill.storage.scratch import materialize, scratch_block, shared_root
+from handmill.storage.warehouse import Warehouse
 from tests.builders import frame
 from tests.comparing import rows_of
 
@@ -46,7 +47,7 @@ def test_compaction_writes_only_the_appends_since_the_last_one(spark, warehouse)
             table.compact()
     table.append(spark.range(1), "batch0")
 
-    assert rows_of(table.read()) == rows_of(spark.read.parquet(table.current_files()))
+    assert rows_of(table.read()) == rows_of(spark.table(table.publish()))
     assert rows_of(table.read()) == [(number,) for number in range(5)]
     bundles = sorted(Path(table.location).glob("*bundle"))
     assert rows_of(spark.read.parquet(str(bundles[1]))) == [(2,), (3,)]
@@ -74,6 +75,22 @@ def test_upserts_insert_update_delete_and_survive_compaction(spark, warehouse):
     assert rows_of(table.read()) == expected
 
 
+def test_a_published_name_follows_its_own_tables_writes(spark, warehouse, tmp_path):
+    table = warehouse.keyed_table("layer", "groups", ["key"])
+    table.replace(frame(spark, PAIRS, [(None, "a"), (1, "b"), (1, "c"), (2, "d"), (3, "e")]))
+    assert table.publish() == "layer.groups"
+    keys = frame(spark, "key bigint", [(None,), (1,), (2,)])
+    table.replace_keys(keys, frame(spark, PAIRS, [(None, "x"), (None, "x"), (1, "y")]))
+    Warehouse(spark, str(tmp_path / "other")).table("layer", "groups").replace(spark.range(1))
+
+    expected = [(None, "x"), (None, "x"), (1, "y"), (3, "e")]
+    assert rows_of(spark.sql("SELECT * FROM layer.groups")) == rows_of(table.read()) == expected
+    with pytest.raises(ValueError, match="keyed"):
+        warehouse.table("layer", "groups").read()
+    warehouse.table("layer", "groups").replace(frame(spark, PAIRS, []))
+    assert spark.table("layer.groups").count() == 0
+
+
 def test_scratch_files_lie_in_the_sessions_shared_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert shared_root(spark).removeprefix("file:") in file
