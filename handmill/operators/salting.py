@@ -48,7 +48,8 @@ def with_group_totals(
     group = f"OVER (PARTITION BY {', '.join(keys)})"
     merged = {name: f"{function}({name}) {group}" for name, (function, _) in totals.items()}
     groups = parts.select(*keys, _SALT, *named(**merged)).where(having)
-    return _join(salted, groups, [*keys, _SALT], "inner").drop(_SALT)
+    # Both sides grow with the rows, and files that compress well would pass for small.
+    return _join(salted, groups.hint("merge"), [*keys, _SALT], "inner").drop(_SALT)
 
 
 def _with_salt(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:

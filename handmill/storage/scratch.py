@@ -7,7 +7,7 @@ split a skewed join against them when they are not.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -54,7 +54,16 @@ def scratch_block(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, and return them as a scan of scratch files."""
-    spark = rows.sparkSession
+    return _store(rows, scratch_location(rows.sparkSession))
+
+
+def materialize_outcome(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `work` returns, and free the scratch files that it made on the way."""
     location = scratch_location(spark)
+    with scratch_block(spark):
+        return _store(work(), location)
+
+
+def _store(rows: DataFrame, location: str) -> DataFrame:
     rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
