@@ -58,7 +58,7 @@ def plan_slices(
     Returns None if there is no such group. One pass over the group and sort columns draws a
     sample, from which both the groups' row counts and the cuts are taken. The cuts are then fixed
     as literals, so a task that is run again puts every row in the same slice. A poor sample can
-    make slices uneven but never changes a result. What is sorted and what reaches the driver are
+    make slices uneven but never changes a result. What is sorted and what is collected are
     bounded by the number of slices, not by the number of rows.
     """
     spark = rows.sparkSession
