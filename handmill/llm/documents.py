@@ -5,11 +5,18 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from handmill.operators.ranking import first_per_group
+
 # Ids may be null or shared, so a document is known by its id together with a hash of its text.
 DOCUMENT_KEY = ("doc_id", "text_hash")
 TEXT_HASH = "xxhash64(text)"
 
 
+def never_broadcast(findings: DataFrame) -> DataFrame:
+    """Findings grow with the corpus, however small their compressed files may look."""
+    return findings.hint("merge")
+
+
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add each field of the struct `result` as a column, in place of any of the same name."""
     holder = _unused_name(rows)
@@ -26,8 +33,19 @@ def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> Da
         F.struct(*values).alias(holder),
     )
     same_document = F.expr(f"doc_id <=> {holder}_id AND {TEXT_HASH} = {holder}_hash")
-    joined = docs.join(packed, same_document, how).drop(f"{holder}_id", f"{holder}_hash")
-    return _unpack(joined, holder)
+    joined = docs.join(never_broadcast(packed), same_document, how)
+    return _unpack(joined.drop(f"{holder}_id", f"{holder}_hash"), holder)
+
+
+def join_once_each(rows: DataFrame, findings: DataFrame, order_by: str = "text_hash") -> DataFrame:
+    """Join by `DOCUMENT_KEY`, keeping only the first by `order_by` of any rows that share one.
+
+    Each task drops its own repeats first. Keys without nulls let that and the join share a shuffle.
+    """
+    keys, id_hash = ["id_hash", "text_hash"], F.xxhash64("doc_id")
+    single = first_per_group(rows.withColumn("id_hash", id_hash), keys, [order_by])
+    keyed = findings.withColumn("id_hash", id_hash).drop("doc_id")
+    return single.join(never_broadcast(keyed), keys).drop("id_hash")
 
 
 def rewrite_texts(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from handmill.functions.columns import named, only_if
 from handmill.llm.chi_square import chi_square_quantile
+from handmill.llm.documents import TEXT_HASH, never_broadcast
 from handmill.llm.robust_covariance import MinimumCovarianceDeterminant
 from handmill.llm.text_statistics import count_statistics
 from handmill.session import freeing_shuffles
@@ -89,9 +90,13 @@ def judge_quality(
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that `judge_quality` keeps, with their columns unchanged."""
-    packed = docs.select("text", "lang", "source", F.struct("*").alias("document"))
-    return judge_quality(packed, rules, ["document"]).where("kept").select("document.*")
+    """The rows that `judge_quality` keeps, unchanged. They are shuffled once, but never stored."""
+    # Rows that agree in these two hashes have the same verdict.
+    key = F.expr(f"struct(xxhash64(doc_id, {_SCOPES[0]}) AS origin, {TEXT_HASH} AS text_hash)")
+    judged = judge_quality(docs.select("text", "lang", "source", key.alias("key")), rules, ["key"])
+    rejected = materialize(judged.where("NOT kept").select("key").distinct())
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("document"))
+    return keyed.join(never_broadcast(rejected), "key", "left_anti").select("document.*")
 
 
 def _measure(docs: DataFrame, rules: QualityRules, carry: Sequence[str]) -> DataFrame:
