@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from handmill.functions.columns import named
 from handmill.llm.blocks import block_udf
-from handmill.llm.documents import DOCUMENT_KEY, TEXT_HASH
+from handmill.llm.documents import DOCUMENT_KEY, TEXT_HASH, join_once_each
 from handmill.operators.components import label_components
 from handmill.operators.salting import look_up, with_group_totals
 from handmill.session import freeing_shuffles
-from handmill.storage.scratch import materialize
+from handmill.storage.scratch import materialize, materialize_outcome
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -60,19 +60,16 @@ def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row, unchanged, of each group of `group_near_copies`: one with the least id."""
-    with freeing_shuffles(docs.sparkSession):
+
+    def choose() -> DataFrame:
         classes = _classify(materialize(_sign(docs, shingle_words)), max_distance)
-        staying = materialize(classes.groupBy("component").agg(*named(first="min(first)")))
+        firsts = classes.groupBy("component").agg(*named(first="min(first)"))
+        return firsts.select("first.doc_id", "first.text_hash")
+
+    with freeing_shuffles(docs.sparkSession):
+        staying = materialize_outcome(docs.sparkSession, choose)
     keyed = docs.selectExpr("doc_id", f"{TEXT_HASH} AS text_hash", "struct(*) AS document")
-    # Each task drops its own repeats of a row before the shuffle, which the join then reuses.
-    place = "row_number() OVER (PARTITION BY rank ORDER BY xxhash64(to_json(document)))"
-    return (
-        keyed.selectExpr(f"{_RANK} AS rank", "document")
-        .selectExpr("*", f"{place} AS place")
-        .where("place = 1")
-        .join(staying, F.expr("rank = first"), "left_semi")
-        .select("document.*")
-    )
+    return join_once_each(keyed, staying, "xxhash64(to_json(document))").select("document.*")
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -107,11 +104,12 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
         ],
         np.uint64,
     ).view(np.int64)
-    nearest = "min_by(fingerprint, struct(bit_count(variant ^ fingerprint), fingerprint))"
+    # A variant travels with its flipped bits, which compress far better than its fingerprint.
+    nearest = "min_by(flip, struct(bit_count(flip), variant ^ flip)) OVER (PARTITION BY variant)"
     return (
         fingerprints.select("fingerprint", F.explode(F.lit(flips)).alias("flip"))
-        .selectExpr("fingerprint", "fingerprint ^ flip AS variant")
-        .selectExpr(f"{nearest} OVER (PARTITION BY variant) AS a", "fingerprint AS b")
+        .selectExpr("flip", "fingerprint ^ flip AS variant")
+        .selectExpr(f"variant ^ {nearest} AS a", "variant ^ flip AS b")
         .where("a <> b")
         .distinct()
         .where(f"bit_count(a ^ b) <= {max_distance}")

@@ -11,7 +11,7 @@ from handmill.llm.inputs import read_documents
 from handmill.llm.jobs import near_copy_groups
 from handmill.llm.simhash import drop_near_copies, group_near_copies, link_fingerprints
 from tests.comparing import rows_of
-from tests.llm.corpora import ODD_TEXTS, corpus, prose, with_clashes
+from tests.llm.corpora import ODD_TEXTS, corpus, plan_of, prose, with_clashes
 
 
 def simhash_by_hand(text):
@@ -68,7 +68,7 @@ def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
     ids = [None, 4, 4, *range(10, 307), 4, None, None]
     docs = with_clashes(corpus(spark, texts, ids), "rank", "first", "document", "fingerprint")
     kept = drop_near_copies(docs)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and plan_of(kept).count("Exchange") == 2
     assert set(rows_of(kept, "doc_id", "text")) == {(4, heap), (4, other), (None, nameless)}
     assert kept.count() == 3
     sizes = group_near_copies(docs).groupBy("component_id", "component_size").count()
