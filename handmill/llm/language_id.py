@@ -117,7 +117,7 @@ def fit_language_identifier(
 
     The corpus is counted once. A tenth of the texts, chosen by hash so that copies stay together,
     calibrates models of the other counts; the final models then use all counts. Only these models
-    reach the driver and are broadcast, at most 24 bytes for each of `max_grams` n-grams.
+    are collected and broadcast, at most 24 bytes for each of `max_grams` n-grams.
     """
     texts = labelled.where(f"lang IS NOT NULL AND {_HAS_LETTER}").selectExpr(
         "lang", f"pmod({TEXT_HASH}, {_CALIBRATION_FOLDS}) = 0 AS calibrates", "text"

@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from handmill.functions.columns import named
-from handmill.llm.documents import DOCUMENT_KEY, TEXT_HASH, with_findings
+from handmill.llm.documents import DOCUMENT_KEY, TEXT_HASH, join_once_each, with_findings
 from handmill.llm.suffix_sort import GRAM_BYTES
 from handmill.llm.window_runs import RUN_FIELDS, cut_into_runs, find_repeats
 from handmill.operators.salting import with_group_totals
 from handmill.session import freeing_shuffles, shuffle_partitions
 from handmill.shipping import ship_package
-from handmill.storage.scratch import materialize
+from handmill.storage.scratch import materialize, materialize_outcome
 
 MIN_BYTES = 400
 MAX_BUCKET_RUNS = 500
@@ -64,37 +64,40 @@ def find_repeated_spans(
         raise ValueError(f"min_bytes must be at least {2 * GRAM_BYTES}")
     spark = docs.sparkSession
     ship_package(spark)
+    with freeing_shuffles(spark):
+        return materialize_outcome(spark, partial(_search, docs, min_bytes, max_bucket_runs))
+
+
+def _search(docs: DataFrame, min_bytes: int, max_bucket_runs: int) -> DataFrame:
     texts = docs.where(f"octet_length(text) >= {min_bytes}").selectExpr(
         "doc_id", f"{TEXT_HASH} AS text_hash", "binary(text) AS bytes"
     )
     key_schema = texts.select(*DOCUMENT_KEY).schema.toDDL()
-    span_schema = f"{key_schema}, start bigint, stop bigint"
     width = 1 << ((2 * min_bytes // 3).bit_length() - 1)
-
-    with freeing_shuffles(spark):
-        runs = texts.mapInArrow(
-            partial(cut_into_runs, min_bytes, width),
-            ", ".join([key_schema, *(f"{name} bigint" for name in RUN_FIELDS)]),
-        )
-        copied, contested = _merge_copies(materialize(_in_shared_buckets(materialize(runs))))
-        contested = materialize(_with_bytes(contested, texts))
-        spans, sortable = [copied], [contested]
-        while not (oversized := contested.where(f"bucket_runs > {max_bucket_runs}")).isEmpty():
-            width = max(width // _NARROWING, 1)
-            copied, contested = _merge_copies(_narrow(oversized, min_bytes, width))
-            contested = materialize(contested)
-            spans.append(copied)
-            sortable.append(contested)
-
-        found_by_sorting = (
-            reduce(DataFrame.unionByName, sortable)
-            .where(f"bucket_runs <= {max_bucket_runs}")
-            .select(*_PLACE, "bucket", "bytes")
-            .repartition(shuffle_partitions(spark), "bucket")
-            .sortWithinPartitions("bucket")
-            .mapInArrow(partial(find_repeats, min_bytes), span_schema)
-        )
-        return materialize(_merge_spans(reduce(DataFrame.unionByName, spans, found_by_sorting)))
+    runs = texts.mapInArrow(
+        partial(cut_into_runs, min_bytes, width),
+        ", ".join([key_schema, *(f"{name} bigint" for name in RUN_FIELDS)]),
+    )
+    copied, contested = _merge_copies(materialize(_in_shared_buckets(materialize(runs))))
+    contested = materialize(_with_bytes(contested, texts))
+
+    spans, sortable = [copied], [contested]
+    while not (oversized := contested.where(f"bucket_runs > {max_bucket_runs}")).isEmpty():
+        width = max(width // _NARROWING, 1)
+        copied, contested = _merge_copies(_narrow(oversized, min_bytes, width))
+        contested = materialize(contested)
+        spans.append(copied)
+        sortable.append(contested)
+
+    found_by_sorting = (
+        reduce(DataFrame.unionByName, sortable)
+        .where(f"bucket_runs <= {max_bucket_runs}")
+        .select(*_PLACE, "bucket", "bytes")
+        .repartition(shuffle_partitions(docs.sparkSession), "bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(partial(find_repeats, min_bytes), f"{key_schema}, start bigint, stop bigint")
+    )
+    return _merge_spans(reduce(DataFrame.unionByName, spans, found_by_sorting))
 
 
 def _in_shared_buckets(runs: DataFrame) -> DataFrame:
@@ -127,14 +130,10 @@ def _merge_copies(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _with_bytes(runs: DataFrame, texts: DataFrame) -> DataFrame:
     """Add each run's bytes. A text meets all its runs in one row, so it isn't copied for each."""
     details = ", ".join(name for name in runs.columns if name not in DOCUMENT_KEY)
-    key = f"struct({', '.join(DOCUMENT_KEY)})"
-    by_text = runs.groupBy(*named(key=key)).agg(*named(runs=f"collect_list(struct({details}))"))
+    by_text = runs.groupBy(*DOCUMENT_KEY).agg(*named(runs=f"collect_list(struct({details}))"))
     return (
-        texts.select(*named(key=key), "bytes")
-        .selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY key) AS repeat")
-        .where("repeat = 1")
-        .join(by_text, "key")
-        .selectExpr("key.*", "bytes", "inline(runs)")
+        join_once_each(texts, by_text)
+        .selectExpr(*DOCUMENT_KEY, "bytes", "inline(runs)")
         .withColumn("bytes", F.expr("substring(bytes, start + 1, size)"))
     )
 
