@@ -35,33 +35,36 @@ def fingerprint_texts(
     empty frame gives no rows, and columns that aren't carried are ignored.
 
     Terms are counted within their row and reduced to samples in the task that read them, so only
-    the samples are shuffled, however long a text or common a word is.
+    the samples are shuffled, however long a text or common a word is. Nothing is, if the input is
+    already partitioned by a carried column.
     """
     if samples <= 0 or samples % _BAND:
         raise ValueError(f"samples must be a positive multiple of {_BAND}")
-    texts = docs.select(F.struct(*carry).alias("carried"), "text")
+    carried = {f"carried_{i}": name for i, name in enumerate(docs.select(*carry).columns)}
+    row = [*carried, "text_hash"]
+    texts = docs.select(*carry, F.expr(TEXT_HASH), "text").toDF(*row, "text")
     draws = (
-        _weighted_terms(texts)
+        _weighted_terms(texts, row)
         .selectExpr("*", f"explode(sequence(0, {samples - 1}, {_BAND})) AS band")
         .select("*", *(draw for sample in range(_BAND) for draw in _uniform_draws(sample)))
     )
     least = [f"min({_sample_key(sample)})" for sample in range(_BAND)]
-    bands = draws.groupBy("carried", "text_hash", "band").agg(
+    bands = draws.groupBy(*row, "band").agg(
         *named(keys=f"array({', '.join(least)})", copies="count_if(is_first_term)")
     )
-    signatures = bands.groupBy("carried", "text_hash", "copies").agg(
+    signatures = bands.groupBy(*row, "copies").agg(
         *named(keys="flatten(sort_array(collect_list(struct(band, keys))).keys)")
     )
     # A key depends on nothing but its term and level, so it stands for that pair.
     bits = "nvl2(key, shiftrightunsigned(xxhash64(key), 32), 0)"
     digits = f"lpad(hex({bits}), {_DIGITS_PER_SAMPLE}, '0')"
     fingerprints = signatures.selectExpr(
+        *carried,
         f"lower(array_join(transform(keys, key -> {digits}), '')) AS fingerprint",
-        "carried",
         "explode(sequence(1, copies))",
     )
-    result = F.col("carried").withField("fingerprint", F.col("fingerprint"))
-    return fingerprints.select(result.alias("result")).select("result.*")
+    kept = {alias: name for alias, name in carried.items() if name.lower() != "fingerprint"}
+    return fingerprints.select(*kept, "fingerprint").toDF(*kept.values(), "fingerprint")
 
 
 def likeness(first: str, second: str) -> Column:
@@ -74,18 +77,18 @@ def likeness(first: str, second: str) -> Column:
     return F.expr(f"{agreeing} * {_DIGITS_PER_SAMPLE} / length({first})")
 
 
-def _weighted_terms(texts: DataFrame) -> DataFrame:
+def _weighted_terms(texts: DataFrame, row: Sequence[str]) -> DataFrame:
     """One row per text and different term; a text without words gets one row with a null term."""
     hashes = f"sort_array(transform({words_of('lower(text)')}, word -> xxhash64(word)))"
     run_ends = "transform(hashes, (term, i) -> if(term <=> get(hashes, i + 1), -1, i))"
     weighted = """transform(ends, (last, i) ->
         named_struct('term', hashes[last], 'weight', double(last - nvl(get(ends, i - 1), -1))))"""
     return (
-        texts.selectExpr("carried", f"{TEXT_HASH} AS text_hash", f"{hashes} AS hashes")
+        texts.selectExpr(*row, f"{hashes} AS hashes")
         .selectExpr("*", f"array_remove({run_ends}, -1) AS ends")
         .selectExpr("*", f"{_FARTHEST_KEY}D / greatest(size(hashes), 1) AS reach")
-        .selectExpr("carried", "text_hash", "reach", f"posexplode_outer({weighted})")
-        .selectExpr("carried", "text_hash", "reach", "col.*", "nvl(pos, 0) = 0 AS is_first_term")
+        .selectExpr(*row, "reach", f"posexplode_outer({weighted})")
+        .selectExpr(*row, "reach", "col.*", "nvl(pos, 0) = 0 AS is_first_term")
     )
 
 

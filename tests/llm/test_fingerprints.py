@@ -70,5 +70,10 @@ def test_odd_long_and_repeated_rows_each_get_their_fingerprint(spark):
     assert "Python" not in plan_of(signed)
 
 
+def test_a_partitioning_by_a_carried_column_is_reused(spark):
+    docs = corpus(spark, ["a b"]).repartition(4, "doc_id")
+    assert plan_of(fingerprint_texts(docs)).count("Exchange") == 1
+
+
 def test_no_documents_give_no_rows(spark):
     assert fingerprint_texts(corpus(spark, [])).collect() == []
