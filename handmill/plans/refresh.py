@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from handmill.models import mart, staging
+from handmill.models.segments import StartRule
 from handmill.operators.salting import look_up
 from handmill.plans.build import MODELS, Build, Rules, model_table
 from handmill.plans.repair import HandIndex
@@ -21,6 +22,8 @@ class RefreshedWarehouse:
     """The nine tables, and the index that tells which of their hands an event can affect."""
 
     def __init__(self, warehouse: Warehouse, rules: Rules = Rules()):
+        if rules.start_rule is not StartRule.EVERY_DEAL:
+            raise ValueError("the index can bound a hand only if every deal opens one")
         self.warehouse = warehouse
         self.rules = rules
         self._index = HandIndex(warehouse, "built_hands")
