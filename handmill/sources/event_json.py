@@ -1,7 +1,8 @@
 """Parse event files, each one JSON array of events, with the declared schema.
 
 The functions take `files`: a batch or streaming frame of file_id, capture_id, file_path and
-file_text. A file counts whole or not at all, while a bad value spoils only its own field.
+file_text. A file counts whole or not at all, while a bad value spoils only its own field or its
+own entry of a list.
 """
 
 from collections.abc import Iterable
@@ -9,14 +10,24 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from handmill.codes import EVENT_TYPE_NAMES
-from handmill.functions.columns import decode, named, only_if
+from handmill.functions.columns import decode, named, only_if, struct_of
 from handmill.functions.times import from_epoch_ms
-from handmill.sources.schema import PAYLOAD_COLUMNS, PAYLOAD_FIELDS, RESULT_FIELDS, RESULTS, Field
+from handmill.sources.schema import (
+    NUMBER,
+    NUMBERS,
+    PAYLOAD_COLUMNS,
+    PAYLOAD_FIELDS,
+    RESULT_FIELDS,
+    RESULTS,
+    Field,
+)
 
 HAS_JSON_NAME = "endswith(file_path, '.json')"
 
 # Spark accepts these two departures from JSON unless told otherwise.
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# Where the parser notes that some value of an event didn't fit its type.
+_SPOILED = Field("_spoiled", "_spoiled", "string")
 
 
 def _split_array_of_objects(text: str) -> str:
@@ -58,12 +69,35 @@ def _json_type(fields: Iterable[Field]) -> str:
     return f"struct<{', '.join(f'{key}: {kind}' for key, kind in members.items())}>"
 
 
-def parse_event(raw_json: str, *columns: str) -> str:
-    """SQL that parses an event's JSON into a struct under the JSON's own keys.
+def _fitted(variant: str, kind: str) -> str:
+    """A parsed JSON value as the declared type, with null for each part of it that doesn't fit."""
+    if kind == NUMBER:
+        return only_if(f"schema_of_variant({variant}) = 'BIGINT'", f"bigint({variant})")
+    entries = f"try_cast({variant} AS array<variant>)"
+    if kind == NUMBERS:
+        return f"transform({entries}, number -> {_fitted('number', NUMBER)})"
+    members = (_fitted(f"variant_get(entry, '$.{f.path}')", f.type) for f in RESULT_FIELDS)
+    is_object = "startswith(schema_of_variant(entry), 'OBJECT')"
+    return f"transform({entries}, entry -> {only_if(is_object, struct_of(members))})"
+
+
+def _payload_value(field: Field) -> str:
+    """A field of the parsed `event`.
 
-    Only the paths of the given payload columns are read; by default all.
+    The typed parser gives up on a list at its first bad entry, so the lists of the rare events that
+    have any bad value are read again, entry by entry.
     """
-    fields = [field for field in PAYLOAD_FIELDS if not columns or field.column in columns]
+    typed = f"cast(event.{field.path} AS {field.type})"
+    if field.type == NUMBER:
+        return typed
+    loose = f"from_json(raw_json, '{_json_type([field._replace(type='variant')])}').{field.path}"
+    by_entry = f"cast({_fitted(loose, field.type)} AS {field.type})"
+    return f"coalesce({only_if(f'event.{_SPOILED.path} IS NOT NULL', by_entry)}, {typed})"
+
+
+def parse_event(raw_json: str, *columns: str) -> str:
+    """SQL that parses these payload columns of an event into a struct under the JSON's own keys."""
+    fields = [field for field in PAYLOAD_FIELDS if field.column in columns]
     return f"from_json({raw_json}, '{_json_type(fields)}')"
 
 
@@ -87,8 +121,10 @@ def with_event_time(events: DataFrame) -> DataFrame:
 
 def parse_files(files: DataFrame) -> DataFrame:
     """The rows of the source table: each event's origin, time, type name, payload and raw JSON."""
-    parsed = split_events(files).select("*", *named(event=parse_event("raw_json")))
-    payload = {column: f"cast(event.{path} AS {kind})" for column, path, kind in PAYLOAD_FIELDS}
+    event = f"""from_json(raw_json, '{_json_type([*PAYLOAD_FIELDS, _SPOILED])}',
+        map('columnNameOfCorruptRecord', '{_SPOILED.path}'))"""
+    parsed = split_events(files).select("*", *named(event=event))
+    payload = {field.column: _payload_value(field) for field in PAYLOAD_FIELDS}
     return with_event_time(parsed.select("*", *named(**payload))).selectExpr(
         "file_id",
         "bigint(event_index) AS event_index",

@@ -2,17 +2,18 @@
 
 from typing import NamedTuple
 
+NUMBER = "bigint"
+NUMBERS = "array<bigint>"
+
 
 class Field(NamedTuple):
     """A column and the dotted JSON path that it is read from."""
 
     column: str
     path: str
-    type: str = "bigint"
+    type: str = NUMBER
 
 
-NUMBERS = "array<bigint>"
-
 # The keys of one player's entry in a result event, as the client's protocol spells them.
 RESULT_FIELDS = (
     Field("user_id", "UserId"),

@@ -53,10 +53,27 @@ def test_a_value_of_the_wrong_type_spoils_only_its_own_field(spark):
         "capture_id": 7,
         "api_type_id": 999,
         "pot": 40,
-        "results": [(None, None, None, None, None, 1), (2, None, None, None, None, None)],
+        "community_cards": [1, None, None],
+        "results": [(None, [None, 1], None, None, None, 1), (2, None, None, None, None, None)],
     }
 
 
+def test_a_bad_entry_leaves_the_rest_of_its_list_in_place(spark):
+    events = [
+        {"SeatUserIds": [1, "2", 2**40, 1.5, 2**70, [6], None, True], "_spoiled": "theirs"},
+        {"Player": {"HoleCards": ["As", 3]}, "Results": [7, {"UserId": 5, "HoleCards": 1}, "{}"]},
+        {"SeatUserIds": "[1]", "Player": 4, "Results": []},
+    ]
+    repeated_key = '[{"Chip":"x","Results":[{"UserId":8,"a":1,"a":2}]}]'
+    parsed = parse_files(uploads(spark, [json.dumps(events), repeated_key]))
+    assert rows_of(parsed, "file_id", "event_index", "seat_user_ids", "hole_cards", "results") == [
+        (0, 0, [1, None, 2**40, None, None, None, None, None], None, None),
+        (0, 1, None, [None, 3], [None, (5, None, None, None, None, None), None]),
+        (0, 2, None, None, []),
+        (1, 0, None, None, [(8, None, None, None, None, None)]),
+    ]
+
+
 def test_every_file_is_accounted_for_and_unreadable_ones_are_set_aside(spark, warehouse):
     unreadable = ['[{"timestamp":1},{"time', '{"timestamp":1}', "[{}] x", "[{}][{}]", "[{}],[{}]"]
     unreadable += ["[{}]]", "[{},1]", "[null]", '["{}"]', "[{'a':1}]", '[{"a":NaN}]', "null", "\f"]
