@@ -6,14 +6,17 @@ valid. A pseudonym is valid again, and depends on the value but not on how it wa
 
 import re
 import string
+import unicodedata
 from collections.abc import Callable
 from datetime import date
+from functools import cache
 from typing import NamedTuple
 
 from handmill.llm.feistel import Feistel
 
 _HEX_DIGITS = (string.digits, "abcdef", "ABCDEF")
-_MAILBOX_ALPHABETS = (string.digits, string.ascii_lowercase, "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ")
+# Code points that share a block of this size mostly belong to one script.
+_BLOCK_CODE_POINTS = 128
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 _MONTHS = (
     "January February March April May June July August September October November December"
@@ -134,14 +137,37 @@ def _date(written: str, cipher: Feistel) -> str | None:
 
 
 def _email(written: str, cipher: Feistel) -> str:
-    """The domain stays. Addresses that differ only in case get pseudonyms that do so too."""
+    """Letters and digits of any script move, and the domain stays.
+
+    Addresses that differ only in case get pseudonyms that do so too.
+    """
     mailbox, domain = written.split("@")
-    lowered = mailbox.encode().lower().decode()
-    moved = cipher.permute_text(lowered, f"email {domain.lower()}", _MAILBOX_ALPHABETS)
-    cased = (new.upper() if old.isupper() else new for old, new in zip(mailbox, moved))
+    lowered = "".join(map(_small, mailbox))
+    alphabets = tuple(_alphabet_of(character) for character in set(lowered) if character.isalnum())
+    moved = cipher.permute_text(lowered, f"email {domain.lower()}", alphabets)
+    cased = (new if old == _small(old) else new.upper() for old, new in zip(mailbox, moved))
     return f"{''.join(cased)}@{domain}"
 
 
+def _small(character: str) -> str:
+    """The small letter of a capital, if the capital can be had back from it; else the character."""
+    return character.lower() if character.lower().upper() == character else character
+
+
+@cache
+def _alphabet_of(character: str) -> str:
+    """The characters of its block that are of its Unicode category and change case as it does."""
+
+    def sort_of(member: str) -> tuple[str, bool, bool]:
+        has_capital = member != member.upper() and member == _small(member.upper())
+        return unicodedata.category(member), has_capital, member == _small(member)
+
+    first = ord(character) - ord(character) % _BLOCK_CODE_POINTS
+    block = map(chr, range(first, first + _BLOCK_CODE_POINTS))
+    own_sort = sort_of(character)
+    return "".join(member for member in block if member.isalnum() and sort_of(member) == own_sort)
+
+
 def _secret(written: str, cipher: Feistel) -> str | None:
     """A key or token has digits; a hexadecimal one stays hexadecimal, and another stays not so."""
 

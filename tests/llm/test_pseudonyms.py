@@ -1,9 +1,12 @@
 """Feistel pseudonyms. Every key, number, address and token here is made up for the tests."""
 
 import re
+import unicodedata
 from datetime import date, datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from handmill.llm.feistel import Feistel
 from handmill.llm.inputs import read_documents
@@ -75,6 +78,24 @@ def test_a_value_stays_linked_however_it_is_written():
     assert len(days) == 1 and days != {datetime(1987, 3, 14)}
 
 
+@pytest.mark.parametrize("mailbox", ["Иван.Петров", "ΜΑΡΙΑ", "山田太郎", "ÉÇÜÖ", "żółć", "محمد"])
+def test_a_mailbox_in_any_script_is_hidden_within_its_script(mailbox):
+    new = replaced(f"{mailbox}@example.com").removesuffix("@example.com")
+    scripts = [[unicodedata.name(letter).split()[0] for letter in text] for text in (mailbox, new)]
+    assert scripts[0] == scripts[1]
+    assert sum(old == letter for old, letter in zip(mailbox, new)) <= len(mailbox) // 3
+    lowered = replaced(f"{mailbox.lower()}@example.com")
+    assert lowered.upper() == f"{new}@example.com".upper()
+
+
+@settings(deadline=None)
+@given(st.text(st.characters(categories=["L", "N"]) | st.sampled_from("ßİıςǅµÿ._"), min_size=1))
+def test_every_mailbox_can_be_restored(mailbox):
+    address = f"{mailbox}@example.com"
+    assert len(replaced(address)) == len(address)
+    assert replaced(replaced(address), backwards=True) == address
+
+
 def test_odd_long_and_repeated_rows_are_linked_without_a_shuffle(spark):
     long = prose(0, 200_000)
     texts = [*ODD_TEXTS, "at 192.0.2.17", "at 192.0.2.17", f"{long} 192.0.2.17\n2020-02-29"]
