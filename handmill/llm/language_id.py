@@ -47,6 +47,9 @@ class LanguageIdentifier:
         `rejected` says that it fits even that language too badly for this to be believed. A text
         that is null or has no letter gets `und`, score 0, no cross-entropy, and is rejected; so do
         all texts if no language was learned.
+
+        Long texts are scored whole, repeated rows stay repeated, and an empty frame gives no rows.
+        Other columns stay, nulls included, unless they are named like an added one.
         """
         unknown = F.struct(
             F.lit(UNDETERMINED).alias("lang_pred"),

@@ -26,7 +26,9 @@ def pseudonymise(docs: DataFrame, key: bytes, backwards: bool = False) -> DataFr
     key, equal values get equal pseudonyms in all documents and runs, and different values different
     ones, with no table of values and no shuffle. `backwards` restores the originals.
 
-    A null text stays null, and a text without such values is unchanged.
+    A null text stays null, and one without such values, an empty one too, is unchanged. Long texts
+    are searched whole, repeated rows are rewritten alike, and an empty frame gives no rows. Other
+    columns stay, nulls included, unless they are named like one of the two counts.
     """
     rewrite = block_udf(
         docs.sparkSession,

@@ -42,6 +42,9 @@ def remove_repeated_passages(
     `stop`, in bytes from 0) are maximal. `kept_text` also keeps the characters that a span covers
     only in part, so it is valid text. A null text has no spans and no bytes, and stays null.
 
+    Texts of any length are searched whole, and `doc_id` may be null or shared. An empty frame gives
+    no rows, and other columns stay unless they are named like an added one.
+
     `max_bucket_runs` bounds what a task sorts at once and never changes the result.
     """
     spans = find_repeated_spans(docs, min_bytes, max_bucket_runs)

@@ -24,7 +24,9 @@ def encode_pieces(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """Add `piece_ids`, `n_pieces`, `n_byte_pieces` and `round_trip`.
 
     `round_trip` says that the ids decode to the text again. A null or empty text has no pieces. Of
-    segmentations with equal scores, the one whose last piece is longest is taken.
+    segmentations with equal scores, the one whose last piece is longest is taken. Long texts are
+    encoded whole, repeated rows stay repeated, and an empty frame gives no rows. Other columns
+    stay, nulls included, unless they are named like an added one.
     """
     spark = docs.sparkSession
     encode_block = partial(_encode_block, spark.sparkContext.broadcast(model))
@@ -35,6 +37,7 @@ def decode_pieces(rows: DataFrame, model: UnigramModel) -> DataFrame:
     """Add the `text` of `piece_ids`.
 
     Null lists, null ids and control pieces give no text. An id outside the vocabulary is an error.
+    Every row stays, with its other columns; a `text` that it had is replaced.
     """
     ship_package(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(model)

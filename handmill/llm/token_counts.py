@@ -77,6 +77,9 @@ def count_section_tokens(
     and `section_tokens` gets a count for each. Every token is counted once: by `rule` if it crosses
     a border, and as unattributed if that puts it after the last section. A null list is empty, a
     null or negative length is 0, and sections end with the text at the latest.
+
+    A null or empty text has no tokens, and a long one is encoded whole. Repeated rows stay
+    repeated, an empty frame gives no rows, and other columns stay unless named like an added one.
     """
     spark = docs.sparkSession
     count_block = partial(_count_block, spark.sparkContext.broadcast(encoder), rule)
