@@ -34,9 +34,10 @@ def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
     def split(slots: np.ndarray, sorted_keys: np.ndarray) -> np.ndarray:
         """Make a bucket of each run of equal keys, and return the slots that need more sorting."""
         suffixes = order[slots]
-        is_first = np.concatenate([[True], sorted_keys[1:] != sorted_keys[:-1]])
-        pointers[suffixes] = np.maximum.accumulate(np.where(is_first, slots, 0))
-        is_alone = is_first & np.append(is_first[1:], True)
+        is_border = np.ones(len(slots) + 1, bool)
+        is_border[1:-1] = sorted_keys[1:] != sorted_keys[:-1]
+        pointers[suffixes] = np.maximum.accumulate(slots * is_border[:-1])
+        is_alone = is_border[:-1] & is_border[1:]
         return slots[~is_alone & (agreed[suffixes] < depth)]
 
     unsorted = split(np.arange(size), grams[order])
@@ -44,10 +45,12 @@ def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
     for slots in np.split(unsorted, np.searchsorted(unsorted, batch_starts)):
         while len(slots):
             suffixes = order[slots]
-            later = suffixes + agreed[suffixes]
+            reached = agreed[suffixes]
+            later = suffixes + reached
             keys = (pointers[suffixes].astype(np.int64) << 32) + pointers[later]
-            agreed[suffixes] += agreed[later]
-            by_key = np.argsort(keys)
+            agreed[suffixes] = reached + agreed[later]
+            # Most buckets don't split, and the stable sort is nearly linear on such ordered keys.
+            by_key = np.argsort(keys, kind="stable")
             order[slots] = suffixes[by_key]
             slots = split(slots, keys[by_key])
     return order

@@ -23,7 +23,7 @@ RUN_FIELDS = ("start", "stop", "lead", "size", "copies", "bucket", "digest")
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(2**32 - 1)
 _WINDOWS_AT_ONCE = 1 << 18
-_SORTED_BYTES = 1 << 19
+_SORTED_BYTES = 1 << 17
 
 
 def cut_into_runs(
