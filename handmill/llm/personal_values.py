@@ -12,6 +12,8 @@ from datetime import date
 from functools import cache
 from typing import NamedTuple
 
+import regex
+
 from handmill.llm.feistel import Feistel
 
 _HEX_DIGITS = (string.digits, "abcdef", "ABCDEF")
@@ -28,6 +30,14 @@ _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # Only a time of day may follow it directly.
 _BEFORE = r"(?<!\w)(?<![0-9][.-])"
 _AFTER = r"(?:(?!\w)(?![.-][0-9])|(?=T[0-9]{2}:))"
+# The whole blocks of Thai, Lao, Burmese, Khmer, Japanese and Chinese. These set no space before an
+# address, so a mailbox starts where the text changes between them and any other script.
+_UNSPACED = r"[฀-໿က-ၿក-៿　-鿿\U00020000-\U0003FFFF]"
+_SPACED_LETTER = rf"[[\p{{L}}\p{{M}}\p{{N}}]--{_UNSPACED}]"
+_UNSPACED_LETTER = rf"[[\p{{L}}\p{{M}}\p{{N}}]&&{_UNSPACED}]"
+_MAILBOX = "|".join(
+    rf"(?<![{letter}_.+\-])[{letter}_.+\-]++" for letter in (_SPACED_LETTER, _UNSPACED_LETTER)
+)
 _MONTH = "|".join(_MONTHS)
 # How dates are written. With slashes the month comes first, with dots the day.
 _DATE_FORMATS = (
@@ -42,7 +52,7 @@ _DATE_FORMATS = (
 class Kind(NamedTuple):
     """Candidates match `pattern`, or its group `value` if it has one."""
 
-    pattern: re.Pattern
+    pattern: re.Pattern | regex.Pattern
     pseudonym: Callable[[str, Feistel], str | None]
 
 
@@ -207,7 +217,7 @@ KINDS = {
         _secret,
     ),
     "email": Kind(
-        re.compile(r"(?<![\w.+-])[\w.+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}"),
+        regex.compile(rf"(?:{_MAILBOX})@(?:[{_SPACED_LETTER}\-]++\.)+[A-Za-z]{{2,}}", regex.V1),
         _email,
     ),
     "iban": Kind(

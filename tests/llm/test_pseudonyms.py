@@ -88,6 +88,20 @@ def test_a_mailbox_in_any_script_is_hidden_within_its_script(mailbox):
     assert lowered.upper() == f"{new}@example.com".upper()
 
 
+@pytest.mark.parametrize(
+    "address", ["प्रिया@example.com", "สมศักดิ์@example.com", "rene\u0301@example.com", "ann@bü.example"]
+)
+def test_addresses_with_combining_marks_or_accented_domains_are_found(address):
+    assert replaced(address) != address
+    assert replaced(replaced(address), backwards=True) == address
+
+
+@pytest.mark.parametrize("words", ["请发邮件到", "メールは", "ติดต่อที่"])
+def test_words_that_run_into_an_address_stay_and_keep_it_linked(words):
+    address = "ann.lee@example.com"
+    assert replaced(f"{words}{address}{words}") == f"{words}{replaced(address)}{words}"
+
+
 @settings(deadline=None)
 @given(st.text(st.characters(categories=["L", "N"]) | st.sampled_from("ßİıςǅµÿ._"), min_size=1))
 def test_every_mailbox_can_be_restored(mailbox):
