@@ -6,6 +6,7 @@ empty and repeated rows are treated as each stage's operator says, and no rows g
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from handmill.llm.simhash import drop_near_copies
 from handmill.session import freeing_shuffles, start_session
 from handmill.storage.scratch import materialize
 
+MIN_PASSAGE_WORDS = 51
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, short, repetitive or outliers for their language and source."""
@@ -33,8 +36,12 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage that occurs twice. All rows stay, even those left with no text."""
-    return rewrite_texts(docs, remove_repeated_passages, "kept_text")
+    """Cut out every passage of over 50 words, or of at least 400 bytes, that occurs twice.
+
+    Shorter repeats, such as licence lines, stay. So do all rows, even those left with no text.
+    """
+    remove = partial(remove_repeated_passages, min_words=MIN_PASSAGE_WORDS)
+    return rewrite_texts(docs, remove, "kept_text")
 
 
 def replace_personal_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,17 +8,21 @@ Sorting all suffixes in one order would shuffle many times the corpus. Instead:
 3. Buckets that still hold different runs fetch their bytes. One that is too large for a task is
    split by a longer q-gram, again and again, at last by the whole window.
 4. Tasks sort the suffixes of their buckets by bucket-pointer refinement (`suffix_sort`).
+
+Passages of a number of words are found by the same search, over a code per word (`word_codes`).
 """
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from handmill.functions.columns import named
+from handmill.llm.blocks import block_udf
 from handmill.llm.documents import DOCUMENT_KEY, TEXT_HASH, join_once_each, with_findings
 from handmill.llm.suffix_sort import GRAM_BYTES
 from handmill.llm.window_runs import RUN_FIELDS, cut_into_runs, find_repeats
+from handmill.llm.word_codes import CODE_BYTES, encode_words, locate_words
 from handmill.operators.salting import with_group_totals
 from handmill.session import freeing_shuffles, shuffle_partitions
 from handmill.shipping import ship_package
@@ -32,7 +36,10 @@ _NARROWING = 16
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, max_bucket_runs: int = MAX_BUCKET_RUNS
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    max_bucket_runs: int = MAX_BUCKET_RUNS,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Add `removed_spans`, `kept_bytes` and `kept_text` to each row.
 
@@ -42,12 +49,20 @@ def remove_repeated_passages(
     `stop`, in bytes from 0) are maximal. `kept_text` also keeps the characters that a span covers
     only in part, so it is valid text. A null text has no spans and no bytes, and stays null.
 
+    With `min_words`, any that many words in a row that occur twice go as well, however few bytes
+    they take. Words are what white space of any kind parts, and are compared by 64 bits of hash.
+
     Texts of any length are searched whole, and `doc_id` may be null or shared. An empty frame gives
     no rows, and other columns stay unless they are named like an added one.
 
     `max_bucket_runs` bounds what a task sorts at once and never changes the result.
     """
     spans = find_repeated_spans(docs, min_bytes, max_bucket_runs)
+    if min_words is not None:
+        both = spans.unionByName(find_repeated_words(docs, min_words, max_bucket_runs))
+        spans = _merge_spans(both.selectExpr(*DOCUMENT_KEY, "inline(removed_spans)"))
+        with freeing_shuffles(docs.sparkSession):
+            spans = materialize(spans)
     whole_characters = f"""transform(removed_spans, span -> named_struct(
         'start', {_character_border("span.start", "+")},
         'stop', {_character_border("span.stop", "-")}))"""
@@ -65,24 +80,51 @@ def find_repeated_spans(
     """The ascending `removed_spans` of each document that has any, by `DOCUMENT_KEY`."""
     if min_bytes < 2 * GRAM_BYTES:
         raise ValueError(f"min_bytes must be at least {2 * GRAM_BYTES}")
+    return _stored_search(_texts(docs, min_bytes), F.col("bytes"), min_bytes, max_bucket_runs)
+
+
+def find_repeated_words(
+    docs: DataFrame, min_words: int, max_bucket_runs: int = MAX_BUCKET_RUNS
+) -> DataFrame:
+    """Like `find_repeated_spans`, for the bytes in any `min_words` words that occur twice."""
+    if min_words < 2:
+        raise ValueError("min_words must be at least 2")
     spark = docs.sparkSession
-    ship_package(spark)
-    with freeing_shuffles(spark):
-        return materialize_outcome(spark, partial(_search, docs, min_bytes, max_bucket_runs))
+    texts, text = _texts(docs, 2 * min_words - 1), F.expr("string(bytes)")
+    codes = block_udf(spark, encode_words, "binary")(text)
+    code_spans = _stored_search(texts, codes, min_words * CODE_BYTES, max_bucket_runs)
+    locate = block_udf(spark, locate_words, "array<struct<start: bigint, stop: bigint>>")
+    return join_once_each(texts, code_spans).select(
+        *DOCUMENT_KEY, locate(text, "removed_spans").alias("removed_spans")
+    )
 
 
-def _search(docs: DataFrame, min_bytes: int, max_bucket_runs: int) -> DataFrame:
-    texts = docs.where(f"octet_length(text) >= {min_bytes}").selectExpr(
+def _texts(docs: DataFrame, min_bytes: int) -> DataFrame:
+    return docs.where(f"octet_length(text) >= {min_bytes}").selectExpr(
         "doc_id", f"{TEXT_HASH} AS text_hash", "binary(text) AS bytes"
     )
+
+
+def _stored_search(
+    texts: DataFrame, searched: Column, min_bytes: int, max_bucket_runs: int
+) -> DataFrame:
+    spark = texts.sparkSession
+    ship_package(spark)
+    search = partial(_search, texts, searched, min_bytes, max_bucket_runs)
+    with freeing_shuffles(spark):
+        return materialize_outcome(spark, search)
+
+
+def _search(texts: DataFrame, searched: Column, min_bytes: int, max_bucket_runs: int) -> DataFrame:
+    """The repeated spans of `searched`, which is the `bytes` of each text or is made from them."""
     key_schema = texts.select(*DOCUMENT_KEY).schema.toDDL()
     width = 1 << ((2 * min_bytes // 3).bit_length() - 1)
-    runs = texts.mapInArrow(
+    runs = texts.withColumn("bytes", searched).mapInArrow(
         partial(cut_into_runs, min_bytes, width),
         ", ".join([key_schema, *(f"{name} bigint" for name in RUN_FIELDS)]),
     )
     copied, contested = _merge_copies(materialize(_in_shared_buckets(materialize(runs))))
-    contested = materialize(_with_bytes(contested, texts))
+    contested = materialize(_with_bytes(contested, texts, searched))
 
     spans, sortable = [copied], [contested]
     while not (oversized := contested.where(f"bucket_runs > {max_bucket_runs}")).isEmpty():
@@ -96,7 +138,7 @@ def _search(docs: DataFrame, min_bytes: int, max_bucket_runs: int) -> DataFrame:
         reduce(DataFrame.unionByName, sortable)
         .where(f"bucket_runs <= {max_bucket_runs}")
         .select(*_PLACE, "bucket", "bytes")
-        .repartition(shuffle_partitions(docs.sparkSession), "bucket")
+        .repartition(shuffle_partitions(texts.sparkSession), "bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(partial(find_repeats, min_bytes), f"{key_schema}, start bigint, stop bigint")
     )
@@ -130,12 +172,13 @@ def _merge_copies(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return counted.where("found > 1").select(*_PLACE, "stop"), contested.drop("found", "rarest")
 
 
-def _with_bytes(runs: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_bytes(runs: DataFrame, texts: DataFrame, searched: Column) -> DataFrame:
     """Add each run's bytes. A text meets all its runs in one row, so it isn't copied for each."""
     details = ", ".join(name for name in runs.columns if name not in DOCUMENT_KEY)
     by_text = runs.groupBy(*DOCUMENT_KEY).agg(*named(runs=f"collect_list(struct({details}))"))
     return (
         join_once_each(texts, by_text)
+        .withColumn("bytes", searched)
         .selectExpr(*DOCUMENT_KEY, "bytes", "inline(runs)")
         .withColumn("bytes", F.expr("substring(bytes, start + 1, size)"))
     )

@@ -1,5 +1,7 @@
 """The pipeline's stages on a corpus with one case for each. The card number is made up."""
 
+from string import ascii_letters
+
 import pytest
 from tokenizers import Tokenizer
 
@@ -49,6 +51,24 @@ def test_each_stage_takes_effect_and_passes_all_columns_on(spark):
     assert packed == {doc_id: len(tokenizer.encode(text)) + 1 for doc_id, text in texts.items()}
 
 
+def test_repeats_of_over_fifty_words_go_however_short_the_words_are(spark):
+    # All texts, the licence lines included, are made up for this test.
+    fifty_one, fifty = " ".join(ascii_letters[:51]), " ".join(reversed(ascii_letters[:50]))
+    licence, notice = (" ".join(f"{word}{i}" for i in range(30)) for word in ("use", "own"))
+    unspaced = "".join(map(chr, range(0x4E00, 0x4E00 + 134)))
+    one_per_line = fifty_one.replace(" ", "\r\n")
+    cut = {
+        fifty_one: "",
+        f"größer\u3000{fifty_one} {licence}": f"größer\u3000 {licence}",
+        f" second {one_per_line} end": " second  end",
+        f"<{unspaced}>": "<>",
+        f"({unspaced}) {fifty_one}": "() ",
+    }
+    staying = [f"one {fifty} two", f"three {fifty} ten", notice, f"{licence} {notice}"]
+    kept = corpus_pipeline.cut_repeated_passages(spark, corpus(spark, [*cut, *staying]), "")
+    assert rows_of(kept, "doc_id", "text") == list(enumerate([*cut.values(), *staying]))
+
+
 @pytest.mark.parametrize("name", ["suffix_array_dedup", "pii_pseudonyms"])
 def test_rewriting_stages_leave_null_empty_and_repeated_rows_as_they_are(spark, name):
     docs = corpus(spark, [None, "", "twice", "twice"], [None, 1, 2, 2])
