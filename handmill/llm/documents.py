@@ -19,13 +19,13 @@ def never_broadcast(findings: DataFrame) -> DataFrame:
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add each field of the struct `result` as a column, in place of any of the same name."""
-    holder = _unused_name(rows)
+    holder = unused_name(rows)
     return _unpack(rows.withColumn(holder, result), holder)
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Add the columns of `findings`, which has one row per `DOCUMENT_KEY`, to the documents."""
-    holder = _unused_name(docs)
+    holder = unused_name(docs)
     values = [name for name in findings.columns if name not in DOCUMENT_KEY]
     packed = findings.select(
         F.col("doc_id").alias(f"{holder}_id"),
@@ -68,7 +68,7 @@ def _unpack(rows: DataFrame, holder: str) -> DataFrame:
     return rows.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
 
 
-def _unused_name(rows: DataFrame) -> str:
+def unused_name(rows: DataFrame) -> str:
     """A name with which no column of `rows` starts."""
     name = "_result"
     while any(column.lower().startswith(name) for column in rows.columns):

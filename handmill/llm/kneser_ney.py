@@ -29,34 +29,37 @@ def count_grams(texts: DataFrame, order: int) -> DataFrame:
 
 
 def estimate_models(counts: DataFrame, order: int, max_grams: int) -> dict[str, KneserNeyModel]:
-    """The model of each `lang`, in order of name, from the counts of its longest n-grams.
+    """Compact models of each `lang`, which keep the `max_grams` heaviest n-grams of them all."""
+    return collect_models(estimate_shares(counts, order, max_grams))
 
-    All counts enter the estimates, which Spark computes. The models keep at most `max_grams`
-    n-grams together: the most frequent of each language and length. The mass of the others goes to
-    the shorter context, so every distribution still sums to one.
+
+def estimate_shares(counts: DataFrame, order: int, max_grams: int | None = None) -> DataFrame:
+    """Per `lang` and `gram` of any length, its `share` and the `leftover` of its `context`.
+
+    Every n-gram is kept, unless `max_grams` asks for only that many of the heaviest. The mass of
+    the others then goes to the shorter context, so every distribution still sums to one.
     """
     weights = materialize(_weights(counts, order))
-    languages = weights.select("lang").distinct().count()
-    if order * languages > max_grams:
-        raise ValueError(f"{max_grams} n-grams are too few for {languages} languages")
-    levels = _levels(weights, max_grams // max(order * languages, 1))
 
     # A context has at most as many continuations as there are letters.
     of_context = "OVER (PARTITION BY lang, context)"
     given_away = f"sum(weight) {of_context} - discount * count(*) {of_context}"
-    shares = (
-        weights.selectExpr("*", "left(gram, size - 1) AS context")
-        .selectExpr("*", f"sum(weight) {of_context} AS total")
-        .join(F.broadcast(levels), ["lang", "size"])
-        .where("weight >= least_weight")
-        .selectExpr(
-            "lang",
-            "gram",
-            "context",
-            "(weight - discount) / total AS share",
-            f"1 - ({given_away}) / total AS leftover",
-        )
+    kept = weights.selectExpr("*", "left(gram, size - 1) AS context").selectExpr(
+        "*", f"sum(weight) {of_context} AS total"
+    )
+    if max_grams is not None:
+        kept = kept.orderBy(F.desc("weight"), "size", "gram", "lang").limit(max_grams)
+    return kept.join(F.broadcast(_discounts(weights)), ["lang", "size"]).selectExpr(
+        "lang",
+        "gram",
+        "context",
+        "(weight - discount) / total AS share",
+        f"1 - ({given_away}) / total AS leftover",
     )
+
+
+def collect_models(shares: DataFrame) -> dict[str, KneserNeyModel]:
+    """The model of each `lang`, in order of name, from the rows of `estimate_shares`."""
     table = shares.toArrow()
     alphabet_size = len(np.unique(alphabet()))
     models = {}
@@ -82,23 +85,11 @@ def _weights(counts: DataFrame, order: int) -> DataFrame:
     )
 
 
-def _levels(weights: DataFrame, room: int) -> DataFrame:
-    """Per language and length: its `discount`, and the `least_weight` that keeps `room` n-grams."""
-    heavier = "sum(grams) OVER (PARTITION BY lang, size ORDER BY weight DESC)"
+def _discounts(weights: DataFrame) -> DataFrame:
+    """The `discount` of each language and length."""
     # Adding one to both numbers keeps the discount between 0 and 1 when no n-gram is rare.
-    once, twice = (f"(sum(if(weight = {times}, grams, 0)) + 1)" for times in (1, 2))
-    return (
-        weights.groupBy("lang", "size", "weight")
-        .agg(*named(grams="count(*)"))
-        .selectExpr("*", f"{heavier} <= {room} AS fits")
-        .groupBy("lang", "size")
-        .agg(
-            *named(
-                discount=f"{once} / ({once} + 2 * {twice})",
-                least_weight="min(if(fits, weight, NULL))",
-            )
-        )
-    )
+    once, twice = (f"(count_if(weight = {times}) + 1)" for times in (1, 2))
+    return weights.groupBy("lang", "size").agg(*named(discount=f"{once} / ({once} + 2 * {twice})"))
 
 
 def _count_blocks(order: int, texts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

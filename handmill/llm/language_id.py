@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from handmill.functions.columns import named
 from handmill.llm.blocks import block_udf
 from handmill.llm.character_grams import KneserNeyModel, grams_of
-from handmill.llm.documents import TEXT_HASH, with_fields
-from handmill.llm.kneser_ney import count_grams, estimate_models
+from handmill.llm.documents import TEXT_HASH, unused_name, with_fields
+from handmill.llm.kneser_ney import collect_models, count_grams, estimate_shares
+from handmill.llm.stored_models import StoredModels
 from handmill.session import freeing_shuffles
 from handmill.storage.scratch import materialize
 
@@ -32,7 +33,7 @@ _SETTLED_CHARACTERS = 200
 class LanguageIdentifier:
     """Character models by language, and what was calibrated on texts that they had not seen."""
 
-    models: dict[str, KneserNeyModel]
+    models: dict[str, KneserNeyModel] | StoredModels
     order: int
     # A language's weight is exp(-sharpness * sqrt(characters) * cross-entropy).
     sharpness: float = 1.0
@@ -57,9 +58,12 @@ class LanguageIdentifier:
         )
         if not self.models:
             return with_fields(docs, unknown)
+        holder = f"{unused_name(docs)}_fit"
+        scored, fit = self._fit(docs, holder)
         # The one-element transform hands the UDF's result to lambdas, which can't call a UDF.
-        known = F.transform(F.array(self._fit(docs)), self._verdict)[0]
-        return with_fields(docs, F.when(F.expr(_HAS_LETTER), known).otherwise(unknown))
+        known = F.transform(F.array(fit), self._verdict)[0]
+        verdict = F.when(F.expr(_HAS_LETTER), known).otherwise(unknown)
+        return with_fields(scored, verdict).drop(holder)
 
     def calibrated(self, unseen: DataFrame, rejected_share: float) -> "LanguageIdentifier":
         """Fit the scores to texts labelled by `lang`, and reject about that share of such texts.
@@ -69,8 +73,8 @@ class LanguageIdentifier:
         if not self.models:
             return self
         truth = F.array_position(F.lit(list(self.models)), F.col("lang")).cast("int")
-        known = unseen.where(truth > 0)
-        fits = materialize(known.select("lang", self._fit(known).alias("fit")))
+        known, fit = self._fit(unseen.where(truth > 0), unused_name(unseen))
+        fits = materialize(known.select("lang", fit.alias("fit")))
         if fits.count() < _MIN_CALIBRATION_TEXTS:
             return self
         fit = F.col("fit")
@@ -89,12 +93,17 @@ class LanguageIdentifier:
         sharpness = _SHARPNESS_CHOICES[log_losses.index(min(log_losses))]
         return replace(centred, sharpness=sharpness, max_excess=max_excess)
 
-    def _fit(self, docs: DataFrame) -> Column:
-        """The number of `characters` of each text, and its `entropies` under all models."""
+    def _fit(self, docs: DataFrame, holder: str) -> tuple[DataFrame, Column]:
+        """The rows, and over them each text's `characters` and `entropies` under all models.
+
+        Stored models add the column `holder` to the rows for this.
+        """
+        if isinstance(self.models, StoredModels):
+            return self.models.with_fits(docs, holder), F.col(holder)
         spark = docs.sparkSession
         models = spark.sparkContext.broadcast(list(self.models.values()))
         result_type = "struct<characters: bigint, entropies: array<double>>"
-        return block_udf(spark, partial(_fit_block, models, self.order), result_type)("text")
+        return docs, block_udf(spark, partial(_fit_block, models, self.order), result_type)("text")
 
     def _verdict(self, fit: Column) -> Column:
         least = F.array_min(fit["entropies"])
@@ -119,18 +128,29 @@ def fit_language_identifier(
     """Learn from the whole `text` of every row that has a `lang` and a letter, copies included.
 
     The corpus is counted once. A tenth of the texts, chosen by hash so that copies stay together,
-    calibrates models of the other counts; the final models then use all counts. Only these models
-    are collected and broadcast, at most 24 bytes for each of `max_grams` n-grams.
+    calibrates models of the other counts; the final models then use all counts. No n-gram is
+    dropped. Up to `max_grams` in all are collected and broadcast, at most 24 bytes for each; larger
+    models stay in Spark and score by joins, which is slower and equal but for rounding.
     """
     texts = labelled.where(f"lang IS NOT NULL AND {_HAS_LETTER}").selectExpr(
         "lang", f"pmod({TEXT_HASH}, {_CALIBRATION_FOLDS}) = 0 AS calibrates", "text"
     )
     with freeing_shuffles(labelled.sparkSession):
         counts = materialize(count_grams(texts, order))
-        trial_models = estimate_models(counts.where("NOT calibrates"), order, max_grams)
+        trial_models = _whole_models(counts.where("NOT calibrates"), order, max_grams)
         trial = LanguageIdentifier(trial_models, order)
         calibrated = trial.calibrated(texts.where("calibrates"), rejected_share)
-        return replace(calibrated, models=estimate_models(counts, order, max_grams))
+        return replace(calibrated, models=_whole_models(counts, order, max_grams))
+
+
+def _whole_models(
+    counts: DataFrame, order: int, max_grams: int
+) -> dict[str, KneserNeyModel] | StoredModels:
+    shares = materialize(estimate_shares(counts, order))
+    if shares.count() <= max_grams:
+        return collect_models(shares)
+    languages = sorted(row.lang for row in shares.select("lang").distinct().collect())
+    return StoredModels(shares, languages, order)
 
 
 def _relative_weight(fit: Column, sharpness: float) -> Column:

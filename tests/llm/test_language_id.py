@@ -66,6 +66,27 @@ def test_a_pruned_model_keeps_its_bound_and_still_sums_to_one(trigram_counts):
         assert model.probabilities(grams).sum() == pytest.approx(1)
 
 
+def test_nothing_is_pruned_while_all_grams_fit_together(trigram_counts):
+    grams = {gram[first:] for (gram,) in rows_of(trigram_counts, "gram") for first in range(3)}
+    assert len(estimate_models(trigram_counts, 3, len(grams))["aa"].shares.hashes) == len(grams)
+
+
+def test_models_too_large_to_broadcast_give_the_same_results(spark):
+    rows = [(name, prose(i, 20, own)) for name, own in LANGUAGES.items() for i in range(200)]
+    labelled = spark.createDataFrame(rows, "lang string, text string").coalesce(2)
+    texts = [None, "", "tami", "tami", "漢字𠀀", prose(900, 50), prose(1, 30, UNKNOWN_SYLLABLES)]
+    docs = with_clashes(corpus(spark, texts), "fit", "text_key")
+    joined, broadcast = (
+        fit_language_identifier(labelled, max_grams=bound).identify(docs).sort("doc_id").collect()
+        for bound in (80, 1_000_000)
+    )
+    for row, expected in zip(joined, broadcast, strict=True):
+        assert row.asDict() == {
+            name: pytest.approx(value, rel=1e-5) if isinstance(value, float) else value
+            for name, value in expected.asDict().items()
+        }
+
+
 def test_unseen_texts_are_identified_and_an_unknown_language_is_rejected(spark, identifier):
     kinds = [*LANGUAGES.values(), UNKNOWN_SYLLABLES]
     texts = [prose(1000 + i, 10 + i, own) for own in kinds for i in range(100)]
