@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from handmill.functions.columns import literal
-from handmill.session import quick_listing
+from handmill.session import quick_listing, temporary_settings
 from handmill.sources.file_writer import write_files
 from handmill.storage import files
 from handmill.storage.scratch import scratch_location
@@ -22,6 +22,8 @@ _READ_OPTIONS = {"wholetext": "true", "recursiveFileLookup": "true", "pathGlobFi
 # How `land_uploads` puts the ids into a name.
 _IDS_IN_NAME = "/c(-?[0-9]+)_f(-?[0-9]+)_[^/]*$"
 _BYTES_PER_TASK = 128 << 20
+# A row is a whole file, and a Python worker holds each batch several times over while writing it.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 
 def land_uploads(uploads: DataFrame, landing_dir: str) -> int:
@@ -32,7 +34,8 @@ def land_uploads(uploads: DataFrame, landing_dir: str) -> int:
     written = uploads.select("file_id", "capture_id", "file_path", "file_text").mapInArrow(
         partial(write_files, uri), "files bigint"
     )
-    return written.selectExpr("coalesce(sum(files), 0)").first()[0]
+    with temporary_settings(spark, _SMALL_BATCHES):
+        return written.selectExpr("coalesce(sum(files), 0)").first()[0]
 
 
 def land_in_scratch(uploads: DataFrame) -> str:
