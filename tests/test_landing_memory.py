@@ -37,3 +37,9 @@ def large_uploads(monkeypatch) -> list[dict]:
 def test_reading_files_lands_them_in_small_batches(run_job, large_uploads):
     events = run_job("source_files_read", event_files=large_uploads)
     assert [event[:3] for event in events] == [(number, 0, 7) for number in range(FILES)]
+
+
+def test_merging_files_lands_them_in_small_batches(run_job, large_uploads):
+    loaded = [{"event_id": 1, "capture_id": 7, "loaded_at": NOON, "timestamp_ms": 0}]
+    merged = run_job("source_merge_new_files", event_files=large_uploads, api_events=loaded)
+    assert merged == [(7, 1, FILES, FILES - 1, FILES)]
