@@ -4,7 +4,7 @@ Spark gives each window partition to one task, so a client with a third of all e
 a whole cluster waiting. `OrderedScan` cuts such groups into consecutive slices, runs the window
 functions within each slice, and corrects them with one summary row per slice. The results equal
 those of plain windows, the rows are shuffled once however many steps follow, and where no group
-is oversized the plan is just the plain windows.
+is oversized the plan is just the plain windows. A larger input gets more tasks, not larger ones.
 
 The input is read once for planning and once for the result. If groups are cut, it is read a third
 time for their summaries, however many steps there are. Only the read for the result is wide.
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from handmill.functions.columns import named, struct_of
-from handmill.operators.slicing import Slicing, plan_slices
+from handmill.operators.slicing import Slicing, plan_scan
 from handmill.storage.scratch import materialize
 
 _SLICE = "_slice"
@@ -238,6 +238,7 @@ class OrderedScan:
     _group_by: tuple[str, ...]
     _order_by: tuple[str, ...]
     _slicing: Slicing | None
+    _tasks: int | None
     _stages: tuple[_RowStage | _WindowStage, ...] = ()
 
     @classmethod
@@ -250,7 +251,7 @@ class OrderedScan:
         `materialize` others. Without groups, Spark warns of a window with no partition; that window
         holds only the one summary row of each slice.
         """
-        return cls(rows, tuple(group_by), tuple(order_by), plan_slices(rows, group_by, order_by))
+        return cls(rows, tuple(group_by), tuple(order_by), *plan_scan(rows, group_by, order_by))
 
     @property
     def rows(self) -> DataFrame:
@@ -295,16 +296,21 @@ class OrderedScan:
     def _task_key(self) -> tuple[str, ...]:
         return (*self._group_by, _SLICE) if self._slicing else self._group_by
 
+    def _shuffled(self, rows: DataFrame) -> DataFrame:
+        if self._tasks:
+            return rows.repartition(self._tasks, *self._task_key)
+        return rows.repartition(*self._task_key)
+
     @cached_property
     def _result(self) -> DataFrame:
         if not self._slicing:
-            rows = self._source.repartition(*self._group_by) if self._group_by else self._source
+            rows = self._shuffled(self._source) if self._group_by else self._source
             for stage in self._stages:
                 rows = stage.apply(rows)
             return rows
 
         numbered = self._slicing.number_slices(self._source, _SLICE)
-        rows = numbered.repartition(*self._task_key)
+        rows = self._shuffled(numbered)
         cut_rows, is_shuffled = self._cut_rows(numbered), False
         for stage in self._stages:
             if isinstance(stage, _RowStage):
@@ -312,7 +318,7 @@ class OrderedScan:
                 continue
             carries = stage.carries(cut_rows)
             if not is_shuffled:
-                cut_rows, is_shuffled = cut_rows.repartition(*self._task_key), True
+                cut_rows, is_shuffled = self._shuffled(cut_rows), True
             rows, cut_rows = stage.apply(rows, carries), stage.apply(cut_rows, carries)
         return rows
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -12,6 +13,10 @@ from handmill.session import shuffle_partitions
 MIN_SLICE_ROWS_SETTING = "spark.handmill.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 10_000
 
+# A scan takes more tasks as its input grows, so that each sorts about this many rows at most.
+TASK_ROWS_SETTING = "spark.handmill.rowsPerTask"
+_DEFAULT_TASK_ROWS = 200_000
+
 # Several slices per task even out the luck of hashing slices to tasks.
 _SLICES_PER_TASK = 8
 _MAX_SLICES = 30_000
@@ -53,13 +58,19 @@ class Slicing:
 def plan_slices(
     rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str]
 ) -> Slicing | None:
-    """Choose cuts for every group with a task's fair share of `rows` or more.
+    """Choose cuts for every group with a task's fair share of `rows` or more; None without any."""
+    return plan_scan(rows, group_by, order_by)[0]
+
+
+def plan_scan(
+    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str]
+) -> tuple[Slicing | None, int | None]:
+    """The cuts of `plan_slices`, and the number of tasks to sort in; None leaves that to Spark.
 
-    Returns None if there is no such group. One pass over the group and sort columns draws a
-    sample, from which both the groups' row counts and the cuts are taken. The cuts are then fixed
-    as literals, so a task that is run again puts every row in the same slice. A poor sample can
-    make slices uneven but never changes a result. What is sorted and what is collected are
-    bounded by the number of slices, not by the number of rows.
+    One pass over the group and sort columns draws a sample, from which both the row counts and the
+    cuts are taken. The cuts are then fixed as literals, so a task that is run again puts every row
+    in the same slice. A poor sample can make slices uneven but never changes a result. What is
+    sorted and what is collected are bounded by the number of slices, not by the number of rows.
     """
     spark = rows.sparkSession
     group = f"xxhash64({', '.join(group_by)})" if group_by else "0L"
@@ -67,34 +78,49 @@ def plan_slices(
     rate = min(_SAMPLES_PER_SLICE / rows_per_slice(spark, 0), 1.0)
     sample = rows.selectExpr(f"{place} AS place").select("place.*").sample(rate, 0).cache()
     try:
-        cuts = _cut_sample(sample, rate, order_by[0], is_grouped=bool(group_by))
+        cuts, tasks = _cut_sample(sample, rate, order_by[0], is_grouped=bool(group_by))
     finally:
         sample.unpersist()
     if not cuts or not cuts.groups:
-        return None
-    return Slicing(is_in(group, cuts.groups), place, sample.schema.simpleString(), cuts.places)
+        return None, tasks
+    place_type = sample.schema.simpleString()
+    return Slicing(is_in(group, cuts.groups), place, place_type, cuts.places), tasks
 
 
-def rows_per_slice(spark: SparkSession, row_count: int) -> int:
+def rows_per_slice(spark: SparkSession, row_count: int, tasks: int | None = None) -> int:
     """The size to which oversized groups are cut; it makes `_MAX_SLICES` slices at most."""
-    slices = min(_SLICES_PER_TASK * shuffle_partitions(spark), _MAX_SLICES)
+    slices = min(_SLICES_PER_TASK * (tasks or shuffle_partitions(spark)), _MAX_SLICES)
     least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
     return max(row_count // slices + 1, least)
 
 
+def _count_tasks(spark: SparkSession, row_count: int) -> int | None:
+    """A fixed number of tasks, unless one task per core is enough.
+
+    Spark merges partitions by their compressed size, down to about one per core. But rows full of
+    nulls take many times that size in memory, and every sort of a scan holds its own copy.
+    """
+    needed = ceil(row_count / int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS))))
+    if needed <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
+        return None
+    return max(needed, shuffle_partitions(spark))
+
+
 def _cut_sample(
     sample: DataFrame, rate: float, first_sort_column: str, is_grouped: bool
-) -> Row | None:
+) -> tuple[Row | None, int | None]:
     sizes = sample.groupBy("_group").count()
     sampled, largest = sizes.selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
-    per_slice = round(rate * rows_per_slice(sample.sparkSession, int(sampled / rate)))
+    spark, row_count = sample.sparkSession, int(sampled / rate)
+    tasks = _count_tasks(spark, row_count)
+    per_slice = round(rate * rows_per_slice(spark, row_count, tasks))
     if not is_grouped:
         # Without groups only the slices spread the work, so even a small table gets several.
         per_slice = min(per_slice, sampled // (2 * _SLICES_PER_TASK) + 1)
     if largest < per_slice * _SLICES_PER_TASK:
-        return None
+        return None, tasks
     stride = min(_SAMPLES_PER_SLICE, per_slice)
-    return _choose_cuts(sample.sample(stride / per_slice, 1), first_sort_column, stride)
+    return _choose_cuts(sample.sample(stride / per_slice, 1), first_sort_column, stride), tasks
 
 
 def _choose_cuts(sample: DataFrame, first_sort_column: str, stride: int) -> Row:
