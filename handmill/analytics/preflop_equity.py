@@ -38,8 +38,9 @@ def compute_preflop_equity(actions: DataFrame, results: DataFrame) -> DataFrame:
         return pa.array(tallies, pa.list_(pa.list_(pa.int64())))
 
     hands = materialize(_all_in_hands(actions, results))
-    # A fixed number of tasks: Spark would merge these few bytes, each row some milliseconds' work.
-    matchups = hands.select("holes").distinct().repartition(shuffle_partitions(spark), "holes")
+    # A fixed number of tasks: Spark would merge these few bytes, though each row is much work.
+    # They are dealt in turn, as a second shuffle by `holes` would be dropped as redundant.
+    matchups = hands.select("holes").distinct().repartition(shuffle_partitions(spark))
     counted = materialize(matchups.withColumn("tallies", count_boards("holes")))
     run_outs = decode("array_size(players)", _RUN_OUTS)
     return (

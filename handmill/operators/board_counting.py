@@ -3,6 +3,9 @@
 Unless it gives someone a flush, a board's outcome depends on its ranks alone, and there are only
 6,175 combinations of ranks. So all boards are first counted by ranks, and those with three or more
 cards of one suit, which can be only one suit, are then recounted where a flush changes a hand.
+
+Only the best hand matters, so the players are compared once per set of ranks and once per set of
+suited cards. The many ways to combine the two then take one comparison each.
 """
 
 from itertools import combinations, combinations_with_replacement
@@ -22,14 +25,30 @@ SHARES_PER_POT = lcm(*range(1, SEATS + 1))
 _RANKS, _SUITS = range(len(RANKS)), len(SUITS)
 _WAYS = np.array([[comb(left, taken) for taken in range(6)] for left in range(_SUITS + 1)])
 
+# A set of winners has one bit per player.
+_PLAYER_BITS = (1 << np.arange(SEATS, dtype=np.uint8))[:, None]
+_WINNER_SETS = 1 << SEATS
+
 
 def _key(ranks: tuple[int, ...]) -> int:
     """Three bits per rank hold its count, so the key of two sets together is the sum of theirs."""
     return sum(8**rank for rank in ranks)
 
 
-def _counts(rank_sets: list[tuple[int, ...]]) -> np.ndarray:
-    return np.array([[ranks.count(rank) for rank in _RANKS] for ranks in rank_sets])
+def _keys(rank_sets: list[tuple[int, ...]]) -> np.ndarray:
+    return np.array(list(map(_key, rank_sets)))
+
+
+class _Draws:
+    """The ways to draw each of some sets of ranks."""
+
+    def __init__(self, rank_sets: list[tuple[int, ...]]):
+        counts = [[ranks.count(rank) for ranks in rank_sets] for rank in _RANKS]
+        self._per_rank = np.ascontiguousarray(_WAYS[:, counts], np.int16)
+
+    def ways(self, left: np.ndarray) -> np.ndarray:
+        """Per set, given how many cards of each rank are left."""
+        return self._per_rank[left, np.arange(len(left))].prod(axis=0, dtype=np.int16)
 
 
 class BoardCounter:
@@ -43,25 +62,27 @@ class BoardCounter:
         examples += [[_SUITS * rank for rank in ranks] for ranks in flushes]
         cards = spark.createDataFrame(pa.table({"place": range(len(examples)), "cards": examples}))
         rated = with_strength(cards, card_set("cards", 7), "strength").drop("cards").toArrow()
-        strengths = rated.sort_by("place")["strength"].to_numpy()
+        # Only their order counts, which fits 16 bits and leaves 0 for "no flush".
+        _, order = np.unique(rated.sort_by("place")["strength"].to_numpy(), return_inverse=True)
+        strengths = (order + 1).astype(np.int16)
 
-        self._seven_keys = np.array(list(map(_key, sevens)))
-        self._seven_strengths = strengths[: len(sevens)]
         self._flush_strengths = np.zeros(1 << len(_RANKS), strengths.dtype)
         self._flush_strengths[list(map(_bits, flushes))] = strengths[len(sevens) :]
 
         boards = sorted(combinations_with_replacement(_RANKS, 5), key=_key)
-        self._board_keys, self._board_counts = np.array(list(map(_key, boards))), _counts(boards)
-        rests = [rest for size in (0, 1, 2) for rest in combinations_with_replacement(_RANKS, size)]
-        self._rest_counts = _counts(rests)
-        self._suited_ranks, self._suited_rests, keys = np.transpose(
-            [
-                (_bits(suited), number, _key(suited + rest))
-                for number, rest in enumerate(rests)
-                for suited in combinations(_RANKS, 5 - len(rest))
-            ]
-        )
-        self._suited_boards = np.searchsorted(self._board_keys, keys)
+        board_keys, card_keys = _keys(boards), _keys([(rank,) for rank in _RANKS])
+        with_holes = card_keys[:, None, None] + card_keys[:, None] + board_keys
+        self._rank_strengths = strengths[np.searchsorted(_keys(sevens), with_holes)]
+        self._boards = _Draws(boards)
+
+        # For no, one and two cards off the suit: the suited ranks, the rest, and their boards.
+        self._suited_boards = []
+        for off_suit in range(3):
+            suited = list(combinations(_RANKS, 5 - off_suit))
+            rests = list(combinations_with_replacement(_RANKS, off_suit))
+            together = np.searchsorted(board_keys, _keys(suited)[:, None] + _keys(rests))
+            suited_bits = np.array(list(map(_bits, suited)))
+            self._suited_boards.append((suited_bits, _Draws(rests), together))
 
     def count(self, holes: list[list[int]]) -> np.ndarray:
         """Per pair of hole cards: the boards it wins alone, those it ties, and its pot shares."""
@@ -69,28 +90,37 @@ class BoardCounter:
         is_left = np.ones((_SUITS, len(_RANKS)), np.int64)
         is_left[suits, ranks] = 0
         left = is_left.sum(axis=0)
-        keys = (8**ranks).sum(axis=1)[:, None] + self._board_keys
-        by_ranks = self._seven_strengths[np.searchsorted(self._seven_keys, keys)]
-        totals = _tally(by_ranks, _WAYS[left, self._board_counts].prod(axis=1))
+        best, winners = _best(self._rank_strengths[ranks[:, 0], ranks[:, 1]])
+        won = np.bincount(winners, self._boards.ways(left), _WINNER_SETS)
 
         for suit in range(_SUITS):
-            own = np.where(suits == suit, 1 << ranks, 0).sum(axis=1)
-            with_flush = self._flush_strengths[own[:, None] | self._suited_ranks]
-            matters = with_flush.any(axis=0) & (self._suited_ranks & own.sum() == 0)
-            rest_ways = _WAYS[left - is_left[suit], self._rest_counts].prod(axis=1)
-            ways = rest_ways[self._suited_rests[matters]]
-            before = by_ranks[:, self._suited_boards[matters]]
-            after = np.maximum(before, with_flush[:, matters])
-            totals += _tally(after, ways) - _tally(before, ways)
-        return totals
+            in_suit = suits == suit
+            own = (in_suit << ranks).sum(axis=1)
+            dealt, left_off_suit = own.sum(), left - is_left[suit]
+            # A flush takes a hole card of the suit for each board card that is off it.
+            for suited, rests, together in self._suited_boards[: in_suit.sum(axis=1).max() + 1]:
+                is_free = suited & dealt == 0
+                flush, holders = _best(self._flush_strengths.take(own[:, None] | suited[is_free]))
+                boards = together.compress(is_free, axis=0)
+                turned = (flush[:, None] > best.take(boards)) * rests.ways(left_off_suit)
+                won += np.bincount(holders, turned.sum(axis=1), _WINNER_SETS)
+                won -= np.bincount(winners.take(boards).ravel(), turned.ravel(), _WINNER_SETS)
+        return _tally(won.astype(np.int64))[: len(holes)]
 
 
 def _bits(ranks: tuple[int, ...]) -> int:
     return sum(1 << rank for rank in ranks)
 
 
-def _tally(strengths: np.ndarray, ways: np.ndarray) -> np.ndarray:
-    is_best = strengths == strengths.max(axis=0)
+def _best(strengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From a row of strengths per player: each column's greatest, and the set of its holders."""
+    best = strengths.max(axis=0)
+    return best, np.bitwise_or.reduce((strengths == best) * _PLAYER_BITS[: len(strengths)])
+
+
+def _tally(won: np.ndarray) -> np.ndarray:
+    """Each player's wins, ties and shares, from the boards won by each set of winners."""
+    is_best, ways = _PLAYER_BITS & np.arange(1, _WINNER_SETS) > 0, won[1:]
     winners = is_best.sum(axis=0)
     worth = [ways * (winners == 1), ways * (winners > 1), ways * (SHARES_PER_POT // winners)]
     return is_best @ np.column_stack(worth)
