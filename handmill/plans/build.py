@@ -217,7 +217,8 @@ def rebuild_from(warehouse: Warehouse, start: str, events: DataFrame, rules: Rul
 
     def report(name: str) -> DataFrame:
         if rebuilt := name in build.written:
-            counts = count_differences(before[name], without_lineage(build.tables[name]))
+            after = without_lineage(build.tables[name])
+            counts = count_differences(before[name], after, MODELS[name].key)
         else:
             counts = before[name].agg(
                 *named(rows_before="count(*)", rows_after="count(*)"),
@@ -225,7 +226,8 @@ def rebuild_from(warehouse: Warehouse, start: str, events: DataFrame, rules: Rul
             )
         return counts.selectExpr(f"'{name}' AS model", f"{rebuilt} AS rebuilt", "*")
 
-    return reduce(DataFrame.union, map(report, MODELS))
+    reports = run_together(warehouse.spark, [partial(report, name) for name in MODELS])
+    return reduce(DataFrame.union, reports)
 
 
 def stored_tables(warehouse: Warehouse) -> dict[str, DataFrame]:

@@ -1,10 +1,12 @@
 """Compare two versions of a table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from handmill.functions.arithmetic import total
 from handmill.functions.columns import named, struct_of
+from handmill.storage.scratch import materialize
 
 
 def compare_by_key(before: DataFrame, after: DataFrame, key: str, **earlier: str) -> DataFrame:
@@ -26,17 +28,53 @@ def compare_by_key(before: DataFrame, after: DataFrame, key: str, **earlier: str
     return both.select(*named(**{key: "nvl(old_key, new_key)"}, change=change, **shown), "new.*")
 
 
-def count_differences(before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row: the rows of each side, and those that only one has, repeats counting each time."""
-    sides = before.selectExpr("struct(*) AS row", "-1 AS side").union(
-        after.selectExpr("struct(*)", "1")
+def count_differences(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """One row: the rows of each side, and those that only one has, repeats counting each time.
+
+    Only a summary per `key` is shuffled: its rows on each side, and a 128-bit checksum of them.
+    That settles the keys that are unchanged or on one side only. The rows of the other keys are
+    then compared value by value. Keys may be null or repeated.
+    """
+    sides = before.selectExpr(f"struct({key}) AS key", "struct(*) AS row", "-1 AS side").union(
+        after.selectExpr(f"struct({key})", "struct(*)", "1")
     )
-    distinct = sides.groupBy("row").agg(*named(old="count_if(side < 0)", new="count_if(side > 0)"))
-    return distinct.agg(
+    counts = named(old="count_if(side < 0)", new="count_if(side > 0)")
+    changed = materialize(_changed_keys(sides, counts))
+    on_both_sides = "old > 0 AND new > 0"
+    differences = changed.where(f"NOT ({on_both_sides})").select("old", "new")
+    if not (altered := changed.where(on_both_sides).select("key")).isEmpty():
+        rows = sides.join(materialize(altered), "key", "left_semi")
+        by_value = rows.groupBy("key", "row").agg(*counts)
+        differences = differences.union(by_value.select("old", "new"))
+    sizes = sides.agg(*counts).selectExpr("old", "new", "0L AS gained")
+    return sizes.union(differences.selectExpr("0L", "0L", "new - old")).agg(
         *named(
             rows_before=total("old"),
             rows_after=total("new"),
-            rows_added=total("greatest(new - old, 0)"),
-            rows_removed=total("greatest(old - new, 0)"),
+            rows_added=total("greatest(gained, 0)"),
+            rows_removed=total("greatest(-gained, 0)"),
         )
     )
+
+
+def _changed_keys(sides: DataFrame, counts: list[Column]) -> DataFrame:
+    """The keys whose rows differ, with their `counts`. Hashes are added up, so repeats count."""
+    parts = _hashed_parts(F.col("row"), sides.schema["row"].dataType)
+    balances = {
+        name: F.sum(F.xxhash64(F.lit(name), *parts).cast("decimal(19)") * F.col("side"))
+        for name in ("low", "high")
+    }
+    summaries = sides.groupBy("key").agg(*counts, *(s.alias(name) for name, s in balances.items()))
+    return summaries.where("old != new OR low != 0 OR high != 0").drop(*balances)
+
+
+def _hashed_parts(value: Column, kind: DataType) -> list[Column]:
+    """A value with its nulls and list lengths spelled out, since Spark's hashes pass over both."""
+    if isinstance(kind, StructType):
+        parts = [part for f in kind for part in _hashed_parts(value[f.name], f.dataType)]
+    elif isinstance(kind, ArrayType):
+        entries = F.transform(value, lambda item: F.struct(*_hashed_parts(item, kind.elementType)))
+        parts = [F.array_size(value), entries]
+    else:
+        parts = [value]
+    return [value.isNull(), *parts]

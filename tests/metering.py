@@ -1,4 +1,4 @@
-"""Count the rows that Spark's tasks read from files."""
+"""Count the rows that Spark's tasks read from files or shuffle."""
 
 import uuid
 from collections.abc import Callable
@@ -8,6 +8,15 @@ from pyspark.sql import SparkSession
 
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> list[int]:
     """Run the action, and return the input rows of each of its stages that had any."""
+    return [rows for stage in _stages(spark, action) if (rows := stage.inputRecords())]
+
+
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run the action, and return the rows that all its stages wrote to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages(spark, action))
+
+
+def _stages(spark: SparkSession, action: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -18,4 +27,4 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> list[int]:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = filter(tracker.getStageInfo, sorted({stage for job in jobs for stage in job.stageIds}))
-    return [rows for stage in stages if (rows := store.lastStageAttempt(stage).inputRecords())]
+    return [store.lastStageAttempt(stage) for stage in stages]
