@@ -8,7 +8,9 @@ import pytest
 
 from handmill.models.jobs import stg_hand_events
 from handmill.operators.slicing import MIN_SLICE_ROWS_SETTING, TASK_ROWS_SETTING
+from handmill.plans.build import Build
 from handmill.session import temporary_settings
+from handmill.sources.inputs import read_events
 from handmill.storage.warehouse import STAGING, Warehouse
 
 EVENTS, TASK_ROWS = 24_000, 1_000
@@ -40,3 +42,12 @@ def test_staging_takes_as_many_tasks_as_the_log_needs(spark, long_log, warehouse
     staged = stg_hand_events(spark, long_log, warehouse.root)
     assert staged.where("hand_id = event_id DIV 4").count() == EVENTS
     assert_staged_by_small_tasks(warehouse)
+
+
+def test_a_resumed_build_stages_in_small_tasks(spark, long_log, warehouse):
+    log = read_events(spark, long_log)
+    Build(warehouse).write_models(log, ["stg_hand_results"])
+    resumed = Build(warehouse, resume=True)
+    resumed.write_models(log, ["stg_hand_results", "stg_hand_events"])
+    assert resumed.written == ["stg_hand_events"]
+    assert_staged_by_small_tasks(warehouse)
