@@ -9,6 +9,7 @@ import pytest
 from handmill.models.jobs import stg_hand_events
 from handmill.operators.slicing import MIN_SLICE_ROWS_SETTING, TASK_ROWS_SETTING
 from handmill.plans.build import Build
+from handmill.plans.jobs import warehouse_catalog
 from handmill.session import temporary_settings
 from handmill.sources.inputs import read_events
 from handmill.storage.warehouse import STAGING, Warehouse
@@ -51,3 +52,10 @@ def test_a_resumed_build_stages_in_small_tasks(spark, long_log, warehouse):
     resumed.write_models(log, ["stg_hand_results", "stg_hand_events"])
     assert resumed.written == ["stg_hand_events"]
     assert_staged_by_small_tasks(warehouse)
+
+
+def test_a_catalogued_build_stages_in_small_tasks(spark, long_log, warehouse):
+    catalog = warehouse_catalog(spark, long_log, warehouse.root)
+    sizes = dict(catalog.select("table_name", "row_count").collect())
+    assert (sizes["staging.stg_hand_events"], sizes["staging.stg_hands"]) == (EVENTS, EVENTS // 4)
+    assert_staged_by_small_tasks(warehouse)
