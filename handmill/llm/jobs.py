@@ -5,12 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from handmill.functions.columns import named
+from handmill.llm.documents import with_findings
 from handmill.llm.inputs import read_documents, tokenizer_file
 from handmill.llm.language_id import fit_language_identifier
 from handmill.llm.packing import pack_documents
 from handmill.llm.pseudonyms import pseudonymise
 from handmill.llm.quality import judge_quality
-from handmill.llm.repeated_passages import remove_repeated_passages
+from handmill.llm.repeated_passages import count_repeated_words, remove_repeated_passages
 from handmill.llm.sentence_pieces import encode_pieces
 from handmill.llm.simhash import group_near_copies
 from handmill.llm.token_counts import SpanEncoder, count_section_tokens, with_sentence_sections
@@ -50,14 +51,20 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated passages, and a digest of the rest."""
-    return remove_repeated_passages(read_documents(spark, data_dir)).select(
+    """How much of each document lies in repeated passages, and a digest of the rest.
+
+    Repeats of 400 bytes are removed. Many passages of over 50 words are shorter than that, so
+    `n_repeated_words` counts the words in all such passages that occur twice, removed or not.
+    """
+    docs = read_documents(spark, data_dir)
+    return with_findings(remove_repeated_passages(docs), count_repeated_words(docs)).select(
         "doc_id",
         *named(
             n_bytes="bigint(nvl(octet_length(text), 0))",
             n_removed="aggregate(removed_spans, 0L, (sum, span) -> sum + span.stop - span.start)",
             n_spans="bigint(size(removed_spans))",
             kept_sha256="sha2(kept_bytes, 256)",
+            n_repeated_words="nvl(n_repeated_words, 0)",
         ),
     )
 

@@ -29,6 +29,7 @@ from handmill.shipping import ship_package
 from handmill.storage.scratch import materialize, materialize_outcome
 
 MIN_BYTES = 400
+MIN_WORDS = 51
 MAX_BUCKET_RUNS = 500
 
 _PLACE = (*DOCUMENT_KEY, "start")
@@ -87,18 +88,31 @@ def find_repeated_words(
     docs: DataFrame, min_words: int, max_bucket_runs: int = MAX_BUCKET_RUNS
 ) -> DataFrame:
     """Like `find_repeated_spans`, for the bytes in any `min_words` words that occur twice."""
-    if min_words < 2:
-        raise ValueError("min_words must be at least 2")
     spark = docs.sparkSession
     texts, text = _texts(docs, 2 * min_words - 1), F.expr("string(bytes)")
-    codes = block_udf(spark, encode_words, "binary")(text)
-    code_spans = _stored_search(texts, codes, min_words * CODE_BYTES, max_bucket_runs)
+    code_spans = _search_words(texts, min_words, max_bucket_runs)
     locate = block_udf(spark, locate_words, "array<struct<start: bigint, stop: bigint>>")
     return join_once_each(texts, code_spans).select(
         *DOCUMENT_KEY, locate(text, "removed_spans").alias("removed_spans")
     )
 
 
+def count_repeated_words(
+    docs: DataFrame, min_words: int = MIN_WORDS, max_bucket_runs: int = MAX_BUCKET_RUNS
+) -> DataFrame:
+    """Like `find_repeated_words`, but with `n_repeated_words`, the words in the spans."""
+    code_spans = _search_words(_texts(docs, 2 * min_words - 1), min_words, max_bucket_runs)
+    covered = "aggregate(removed_spans, 0L, (sum, span) -> sum + span.stop - span.start)"
+    return code_spans.selectExpr(*DOCUMENT_KEY, f"{covered} DIV {CODE_BYTES} AS n_repeated_words")
+
+
+def _search_words(texts: DataFrame, min_words: int, max_bucket_runs: int) -> DataFrame:
+    if min_words < 2:
+        raise ValueError("min_words must be at least 2")
+    codes = block_udf(texts.sparkSession, encode_words, "binary")(F.expr("string(bytes)"))
+    return _stored_search(texts, codes, min_words * CODE_BYTES, max_bucket_runs, CODE_BYTES)
+
+
 def _texts(docs: DataFrame, min_bytes: int) -> DataFrame:
     return docs.where(f"octet_length(text) >= {min_bytes}").selectExpr(
         "doc_id", f"{TEXT_HASH} AS text_hash", "binary(text) AS bytes"
@@ -106,21 +120,26 @@ def _texts(docs: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _stored_search(
-    texts: DataFrame, searched: Column, min_bytes: int, max_bucket_runs: int
+    texts: DataFrame, searched: Column, min_bytes: int, max_bucket_runs: int, step: int = 1
 ) -> DataFrame:
     spark = texts.sparkSession
     ship_package(spark)
-    search = partial(_search, texts, searched, min_bytes, max_bucket_runs)
+    search = partial(_search, texts, searched, min_bytes, max_bucket_runs, step)
     with freeing_shuffles(spark):
         return materialize_outcome(spark, search)
 
 
-def _search(texts: DataFrame, searched: Column, min_bytes: int, max_bucket_runs: int) -> DataFrame:
-    """The repeated spans of `searched`, which is the `bytes` of each text or is made from them."""
+def _search(
+    texts: DataFrame, searched: Column, min_bytes: int, max_bucket_runs: int, step: int
+) -> DataFrame:
+    """The repeated spans of `searched`, which is the `bytes` of each text or is made from them.
+
+    Only the suffixes at every `step`-th byte take part.
+    """
     key_schema = texts.select(*DOCUMENT_KEY).schema.toDDL()
     width = 1 << ((2 * min_bytes // 3).bit_length() - 1)
     runs = texts.withColumn("bytes", searched).mapInArrow(
-        partial(cut_into_runs, min_bytes, width),
+        partial(cut_into_runs, min_bytes, width, step),
         ", ".join([key_schema, *(f"{name} bigint" for name in RUN_FIELDS)]),
     )
     copied, contested = _merge_copies(materialize(_in_shared_buckets(materialize(runs))))
@@ -128,19 +147,20 @@ def _search(texts: DataFrame, searched: Column, min_bytes: int, max_bucket_runs:
 
     spans, sortable = [copied], [contested]
     while not (oversized := contested.where(f"bucket_runs > {max_bucket_runs}")).isEmpty():
-        width = max(width // _NARROWING, 1)
-        copied, contested = _merge_copies(_narrow(oversized, min_bytes, width))
+        width = max(width // (_NARROWING * step), step)
+        copied, contested = _merge_copies(_narrow(oversized, min_bytes, width, step))
         contested = materialize(contested)
         spans.append(copied)
         sortable.append(contested)
 
+    sort = partial(find_repeats, min_bytes, step)
     found_by_sorting = (
         reduce(DataFrame.unionByName, sortable)
         .where(f"bucket_runs <= {max_bucket_runs}")
         .select(*_PLACE, "bucket", "bytes")
         .repartition(shuffle_partitions(texts.sparkSession), "bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(partial(find_repeats, min_bytes), f"{key_schema}, start bigint, stop bigint")
+        .mapInArrow(sort, f"{key_schema}, start bigint, stop bigint")
     )
     return _merge_spans(reduce(DataFrame.unionByName, spans, found_by_sorting))
 
@@ -184,8 +204,8 @@ def _with_bytes(runs: DataFrame, texts: DataFrame, searched: Column) -> DataFram
     )
 
 
-def _narrow(runs: DataFrame, min_bytes: int, width: int) -> DataFrame:
-    """Cut the runs into bands of `width` windows, and bucket these by all the bytes they share.
+def _narrow(runs: DataFrame, min_bytes: int, width: int, step: int) -> DataFrame:
+    """Cut the runs into bands of `width` places, and bucket these by all the bytes they share.
 
     Equal windows lie equally far before their anchor, so they fall into the same band.
     """
@@ -194,10 +214,10 @@ def _narrow(runs: DataFrame, min_bytes: int, width: int) -> DataFrame:
         "*", f"explode(sequence(({last_lead}) DIV {width}, lead DIV {width})) AS band"
     ).selectExpr(
         "*",
-        f"lead - least(lead, band * {width} + {width - 1}) AS skipped",
+        f"lead - least(lead, band * {width} + {width - step}) AS skipped",
         f"greatest({last_lead}, band * {width}) - ({last_lead}) AS dropped",
     )
-    shared_bytes = f"substring(bytes, lead - band * {width} + 1, {min_bytes - width + 1})"
+    shared_bytes = f"substring(bytes, lead - band * {width} + 1, {min_bytes - width + step})"
     return bands.selectExpr(
         *DOCUMENT_KEY,
         "start + skipped AS start",

@@ -1,7 +1,7 @@
 """Sort one task's suffixes by bucket-pointer refinement, and find the windows that occur twice.
 
 The method is from Schürmann and Stoye, "An Incomplex Algorithm for Fast Suffix Array
-Construction", 2007.
+Construction", 2007. The symbols of `data` are bytes or 64-bit codes; places and lengths count them.
 """
 
 import numpy as np
@@ -14,22 +14,26 @@ _BATCHES = 32
 
 def grams_of(data: np.ndarray) -> np.ndarray:
     """A view of the eight bytes at each place as one number, which sorts as those bytes do."""
-    return np.ndarray(len(data) - GRAM_BYTES + 1, ">u8", data, strides=(1,))
+    return np.ndarray(len(data) - _gram_length(data) + 1, ">u8", data, strides=(data.itemsize,))
+
+
+def _gram_length(data: np.ndarray) -> int:
+    return GRAM_BYTES // data.itemsize
 
 
 def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
-    """The places of `data` in the order of their suffixes, by at least the first `depth` bytes.
+    """The places of `data` in the order of their suffixes, by at least the first `depth` symbols.
 
     Suffixes start in buckets of equal grams, and each has a pointer to its bucket's first slot. A
-    bucket whose suffixes agree in n bytes is split by the pointers n places further on. Pointers
-    are updated at once, and a split gains as many bytes as the bucket pointed to has reached.
+    bucket whose suffixes agree in n symbols is split by the pointers n places further on. Pointers
+    are updated at once, and a split gains as many symbols as the bucket pointed to has reached.
     """
-    size = len(data)
-    grams = grams_of(np.concatenate([data, np.zeros(GRAM_BYTES - 1, np.uint8)])).astype(np.uint64)
+    size, gram = len(data), _gram_length(data)
+    grams = grams_of(np.concatenate([data, np.zeros(gram - 1, data.dtype)])).astype(np.uint64)
     order = np.argsort(grams)
     # Places beyond the end are buckets of their own, before all others.
     pointers = np.concatenate([np.empty(size, np.int32), -1 - np.arange(depth, dtype=np.int32)])
-    agreed = np.full(size + depth, GRAM_BYTES, np.int32)
+    agreed = np.full(size + depth, gram, np.int32)
 
     def split(slots: np.ndarray, sorted_keys: np.ndarray) -> np.ndarray:
         """Make a bucket of each run of equal keys, and return the slots that need more sorting."""
@@ -63,8 +67,8 @@ def repeated_windows(data: np.ndarray, is_start: np.ndarray, length: int) -> np.
     # Equal windows are now neighbours. A reused pointer can split a bucket by bytes beyond the
     # window, so neighbours are compared by their bytes and not by their buckets.
     left, right = order[:-1], order[1:]
-    grams = grams_of(data).astype(np.uint64)
-    for offset in [length - GRAM_BYTES, *range(0, length - GRAM_BYTES, GRAM_BYTES)]:
+    grams, gram = grams_of(data).astype(np.uint64), _gram_length(data)
+    for offset in [length - gram, *range(0, length - gram, gram)]:
         equal = grams[left + offset] == grams[right + offset]
         left, right = left[equal], right[equal]
     is_repeated = np.zeros(len(data), bool)

@@ -4,6 +4,8 @@ A window is the `length` bytes that start at some place of a text. Its anchor is
 least hash among its first `width`, and its bucket is the q-gram at the anchor, q being
 `length - width + 1`. Equal windows therefore share a bucket. Neighbouring windows mostly share
 their anchor too, and travel together as one run.
+
+A text is made of symbols of `step` bytes, 1 or 8, and windows start only where a symbol does.
 """
 
 from collections.abc import Iterable, Iterator
@@ -23,11 +25,11 @@ RUN_FIELDS = ("start", "stop", "lead", "size", "copies", "bucket", "digest")
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(2**32 - 1)
 _WINDOWS_AT_ONCE = 1 << 18
-_SORTED_BYTES = 1 << 17
+_SORTED_SYMBOLS = 1 << 17
 
 
 def cut_into_runs(
-    length: int, width: int, docs: Iterable[pa.RecordBatch]
+    length: int, width: int, step: int, docs: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Replace the column `bytes` of each document by one row per run of its windows."""
     for batch in docs:
@@ -36,7 +38,7 @@ def cut_into_runs(
             runs = [
                 (row, *run)
                 for row, text in enumerate(block["bytes"].to_pylist())
-                for run in _runs_of(text, length, width)
+                for run in _runs_of(text, length, width, step)
             ]
             table = np.array(runs, np.uint64).view(np.int64).reshape(-1, 1 + len(RUN_FIELDS))
             owners = block.drop_columns("bytes").take(table[:, 0])
@@ -44,13 +46,15 @@ def cut_into_runs(
             yield pa.RecordBatch.from_arrays([*owners.columns, *table.T[1:]], names)
 
 
-def find_repeats(length: int, runs: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def find_repeats(
+    length: int, step: int, runs: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Sort the suffixes of runs that arrive ordered by bucket; give the spans of equal windows."""
-    for chunk in _whole_buckets(runs):
+    for chunk in _whole_buckets(runs, _SORTED_SYMBOLS * step):
         data, offsets = bytes_of(chunk["bytes"])
-        owners = np.repeat(np.arange(len(chunk)), np.diff(offsets))
-        is_start = np.arange(len(data)) + length <= offsets[1:][owners]
-        places = repeated_windows(data, is_start, length)
+        owners = np.repeat(np.arange(len(chunk)), np.diff(offsets) // step)
+        is_start = np.arange(0, len(data), step) + length <= offsets[1:][owners]
+        places = repeated_windows(data.view(f"u{step}"), is_start, length // step)
         firsts = places[np.diff(places, prepend=-2) > 1]
         lasts = places[np.diff(places, append=len(data) + 1) > 1]
         spans = chunk.drop_columns("bytes").take(owners[firsts])
@@ -59,51 +63,53 @@ def find_repeats(length: int, runs: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
             {
                 "doc_id": spans["doc_id"],
                 "text_hash": spans["text_hash"],
-                "start": firsts + shift,
-                "stop": lasts + shift + length,
+                "start": firsts * step + shift,
+                "stop": lasts * step + shift + length,
             }
         )
 
 
-def _runs_of(text: bytes, length: int, width: int) -> Iterator[tuple[int, ...]]:
+def _runs_of(text: bytes, length: int, width: int, step: int) -> Iterator[tuple[int, ...]]:
     for first in range(0, len(text) - length + 1, _WINDOWS_AT_ONCE):
-        part = text[first : first + _WINDOWS_AT_ONCE + length - 1]
-        anchors = _anchors(part, width)[: len(part) - length + 1]
-        starts = [0, *(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist()]
+        part = text[first : first + _WINDOWS_AT_ONCE + length - step]
+        anchors = _anchors(part, width // step, step)[: (len(part) - length) // step + 1]
+        firsts = [0, *(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist()]
+        starts = [window * step for window in firsts]
         runs = (
             (
                 anchor - start,
                 following - start,
-                xxh3_64_intdigest(part[anchor : anchor + length - width + 1]),
-                xxh3_64_intdigest(part[start : following + length - 1]),
+                xxh3_64_intdigest(part[anchor : anchor + length - width + step]),
+                xxh3_64_intdigest(part[start : following + length - step]),
             )
             for start, following, anchor in zip(
-                starts, [*starts[1:], len(anchors)], anchors[starts].tolist()
+                starts, [*starts[1:], len(anchors) * step], anchors[firsts].tolist()
             )
         )
         start = first
         # A text with a short period has a run for each period, and these are all the same.
-        for (lead, windows, bucket, digest), equal_runs in groupby(runs):
+        for (lead, advance, bucket, digest), equal_runs in groupby(runs):
             copies = len(list(equal_runs))
-            following = start + copies * windows
-            yield start, following + length - 1, lead, windows + length - 1, copies, bucket, digest
+            following = start + copies * advance
+            stop, size = following + length - step, advance + length - step
+            yield start, stop, lead, size, copies, bucket, digest
             start = following
 
 
-def _anchors(text: bytes, width: int) -> np.ndarray:
-    """For each place, the first with the least hash among the `width` (a power of 2) from it."""
+def _anchors(text: bytes, width: int, step: int) -> np.ndarray:
+    """Per symbol, the first place with the least hash among the `width` (a power of 2) from it."""
     grams = grams_of(np.frombuffer(text, np.uint8))
-    least = (grams * _MIXER & ~_LOW_HALF) | np.arange(len(grams), dtype=np.uint64)
+    least = (grams[::step] * _MIXER & ~_LOW_HALF) | np.arange(0, len(grams), step, dtype=np.uint64)
     for doubling in range(width.bit_length() - 1):
         least = np.minimum(least[: -(1 << doubling)], least[1 << doubling :])
     return least & _LOW_HALF
 
 
-def _whole_buckets(runs: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_buckets(runs: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     """Regroup the runs into chunks small enough to sort quickly, without dividing a bucket."""
     waiting = []
     for batch in runs:
-        for rows in block_slices(batch["bytes"], _SORTED_BYTES):
+        for rows in block_slices(batch["bytes"], chunk_bytes):
             chunk = pa.concat_batches([*waiting, batch[rows]])
             buckets = chunk["bucket"].to_numpy()
             last_bucket_start = int(np.searchsorted(buckets, buckets[-1]))

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from handmill.llm.inputs import read_documents
 from handmill.llm.jobs import repeated_passage_report
-from handmill.llm.repeated_passages import remove_repeated_passages
+from handmill.llm.repeated_passages import count_repeated_words, remove_repeated_passages
 from handmill.llm.suffix_sort import sort_suffixes
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, with_clashes
@@ -33,6 +33,15 @@ def remove_by_hand(texts, length):
         yield spans, bytes(byte for byte, is_covered in zip(raw, covered) if not is_covered)
 
 
+def count_words_by_hand(texts, length):
+    """How many words of each text lie in `length` words that occur twice."""
+    split = [tuple((text or "").split()) for text in texts]
+    windows = [[words[i : i + length] for i in range(len(words) - length + 1)] for words in split]
+    found = Counter(window for own in windows for window in own)
+    starts = ([i for i, window in enumerate(own) if found[window] > 1] for own in windows)
+    return [len({i + offset for i in own for offset in range(length)}) for own in starts]
+
+
 def assert_removes_as_by_hand(docs, length, **options):
     found = remove_repeated_passages(docs, length, **options).collect()
     assert len(found) == docs.count()
@@ -101,9 +110,38 @@ def test_no_documents_give_no_rows(spark):
 def test_the_job_reports_what_brute_force_removes(spark, tiny_dir):
     ids, texts = zip(*rows_of(read_documents(spark, tiny_dir), "doc_id", "text"))
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, (spans, kept) in zip(
-            ids, [len(text.encode()) for text in texts], remove_by_hand(texts, 400)
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), words)
+        for doc_id, size, (spans, kept), words in zip(
+            ids,
+            [len(text.encode()) for text in texts],
+            remove_by_hand(texts, 400),
+            count_words_by_hand(texts, 51),
         )
     ]
     assert rows_of(repeated_passage_report(spark, tiny_dir)) == expected
+
+
+def test_the_job_reports_repeats_of_51_words_that_are_too_short_to_remove(spark, tmp_path):
+    long, short = (" ".join(f"{mark}{i}" for i in range(n)) for mark, n in [("a", 51), ("b", 50)])
+    texts = [f"x {long} y", f"z {long}", f"x {short} y", f"z {short}", None]
+    corpus(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    report = repeated_passage_report(spark, str(tmp_path))
+    assert rows_of(report, "doc_id", "n_removed", "n_repeated_words") == [
+        (doc_id, 0, words) for doc_id, words in enumerate([51, 51, 0, 0, 0])
+    ]
+
+
+@pytest.mark.parametrize(("length", "max_bucket_runs"), [(2, 500), (51, 2)])
+def test_repeated_words_are_counted_as_by_hand(spark, length, max_bucket_runs):
+    rng, stock = random.Random(length), prose(0, 600).split()
+
+    def scrap():
+        start = rng.randrange(len(stock))
+        from_stock = " ".join(stock[start : start + rng.randrange(120)])
+        return rng.choice([from_stock, prose(rng.randrange(10**9), 6), "a b " * 30])
+
+    texts = ["\n".join(scrap() for _ in range(rng.randrange(6))) for _ in range(60)]
+    texts += [*ODD_TEXTS, "q " * length, "z " * (length + 1), f"{prose(9, 32_740)} {texts[1]}"]
+    counts = count_repeated_words(corpus(spark, texts), length, max_bucket_runs)
+    expected = [pair for pair in enumerate(count_words_by_hand(texts, length)) if pair[1]]
+    assert rows_of(counts, "doc_id", "n_repeated_words") == expected
