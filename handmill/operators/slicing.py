@@ -13,7 +13,7 @@ from handmill.session import shuffle_partitions
 MIN_SLICE_ROWS_SETTING = "spark.handmill.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 10_000
 
-# A scan takes more tasks as its input grows, so that each sorts about this many rows at most.
+# Work takes more tasks as its input grows, so that each holds about this many rows at most.
 TASK_ROWS_SETTING = "spark.handmill.rowsPerTask"
 _DEFAULT_TASK_ROWS = 200_000
 
@@ -94,13 +94,18 @@ def rows_per_slice(spark: SparkSession, row_count: int, tasks: int | None = None
     return max(row_count // slices + 1, least)
 
 
-def _count_tasks(spark: SparkSession, row_count: int) -> int | None:
+def rows_per_task(spark: SparkSession) -> int:
+    """About the most rows that one task is to sort or aggregate."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
+
+
+def count_tasks(spark: SparkSession, row_count: int) -> int | None:
     """A fixed number of tasks, unless one task per core is enough.
 
     Spark merges partitions by their compressed size, down to about one per core. But rows full of
     nulls take many times that size in memory, and every sort of a scan holds its own copy.
     """
-    needed = ceil(row_count / int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS))))
+    needed = ceil(row_count / rows_per_task(spark))
     if needed <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
         return None
     return max(needed, shuffle_partitions(spark))
@@ -112,7 +117,7 @@ def _cut_sample(
     sizes = sample.groupBy("_group").count()
     sampled, largest = sizes.selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
     spark, row_count = sample.sparkSession, int(sampled / rate)
-    tasks = _count_tasks(spark, row_count)
+    tasks = count_tasks(spark, row_count)
     per_slice = round(rate * rows_per_slice(spark, row_count, tasks))
     if not is_grouped:
         # Without groups only the slices spread the work, so even a small table gets several.

@@ -35,13 +35,13 @@ def write_files(landing_uri: str, uploads: Iterator[pa.RecordBatch]) -> Iterator
     """
     file_system, root = FileSystem.from_uri(quote(landing_uri, safe=":/@"))
     for batch in uploads:
-        for upload in batch.to_pylist():
-            text = upload.pop("file_text") or ""
+        for upload, text in zip(batch.drop_columns("file_text").to_pylist(), batch["file_text"]):
             target = f"{root}/{landed_path(**upload)}"
             folder = target.rpartition("/")[0]
             draft = f"{folder}/.{uuid.uuid4().hex}.part"
             file_system.create_dir(folder)
             with file_system.open_output_stream(draft, compression=None) as stream:
-                stream.write(text.encode("utf-8"))
+                # Arrow holds UTF-8 already; a Python string would take up to four times as much.
+                stream.write(text.as_buffer() or b"")
             file_system.move(draft, target)
         yield pa.RecordBatch.from_pydict({"files": [batch.num_rows]})

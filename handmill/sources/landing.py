@@ -22,7 +22,7 @@ _READ_OPTIONS = {"wholetext": "true", "recursiveFileLookup": "true", "pathGlobFi
 # How `land_uploads` puts the ids into a name.
 _IDS_IN_NAME = "/c(-?[0-9]+)_f(-?[0-9]+)_[^/]*$"
 _BYTES_PER_TASK = 128 << 20
-# A row is a whole file, and a Python worker holds each batch several times over while writing it.
+# A row is a whole file, and a Python worker holds a whole batch while writing it.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 

@@ -7,6 +7,7 @@ from handmill.functions.arithmetic import floor_div
 from handmill.functions.columns import named, struct_of
 from handmill.functions.times import HOUR_MS
 from handmill.operators.pruning import on_days_of
+from handmill.operators.task_sizes import small_tasks
 from handmill.sources.schema import EVENT_IDENTITY
 from handmill.storage.scratch import materialize
 from handmill.storage.table import Table
@@ -21,17 +22,22 @@ def merge_events(target: Table, offered: DataFrame, label: str = "") -> None:
     Events are compared by capture and whole payload, not by a hash, and null equals null. Only the
     days of the offered events are read, provided that the table is clustered by `timestamp_ms`.
     """
-    new = offered.select(*EVENT_IDENTITY).distinct()
+    new, stored_count = offered.select(*EVENT_IDENTITY).distinct(), 0
     if target.exists():
-        originals = _possible_originals(target.read(), offered)
+        originals, stored_count = _possible_originals(target.read(), offered)
         known = originals.select(*named(known_ms="timestamp_ms", known=_EVENT))
         same_event = F.expr(f"timestamp_ms <=> known_ms AND {_EVENT} = known")
         new = new.join(known, same_event, "left_anti")
-    target.append(new, label)
+    with small_tasks(offered.sparkSession, max(offered.count(), stored_count)):
+        target.append(new, label)
 
 
-def _possible_originals(stored: DataFrame, offered: DataFrame) -> DataFrame:
-    """A copy has its original's capture and time, so most of a large table can be left alone."""
+def _possible_originals(stored: DataFrame, offered: DataFrame) -> tuple[DataFrame, int]:
+    """The stored events to compare with, and the number of rows among which they are looked for.
+
+    A copy has its original's capture and time, so most of a large table can be left alone.
+    """
     hours = materialize(offered.select(*named(capture="capture_id", hour=_HOUR)).distinct())
     days = on_days_of(stored, "timestamp_ms", hours, f"hour * {HOUR_MS}")
-    return days.join(hours, F.expr(f"capture_id = capture AND {_HOUR} <=> hour"), "left_semi")
+    same_hour = F.expr(f"capture_id = capture AND {_HOUR} <=> hour")
+    return days.join(hours, same_hour, "left_semi"), days.count()

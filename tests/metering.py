@@ -16,6 +16,17 @@ def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteRecords() for stage in _stages(spark, action))
 
 
+def most_rows_dealt(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run the action, and return the most rows that any one of its tasks read from shuffles."""
+    store, most = spark.sparkContext._jsc.sc().statusStore(), 0
+    for stage in _stages(spark, action):
+        if stage.shuffleReadRecords() > most:
+            tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+            metrics = (tasks.apply(i).taskMetrics().get() for i in range(tasks.size()))
+            most = max(most, *(task.shuffleReadMetrics().recordsRead() for task in metrics))
+    return most
+
+
 def _stages(spark: SparkSession, action: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)

@@ -1,7 +1,9 @@
 """Uploads reach Python a few at a time. The padded events here are made up for the tests."""
 
 import json
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from handmill.sources import landing
@@ -43,3 +45,22 @@ def test_merging_files_lands_them_in_small_batches(run_job, large_uploads):
     loaded = [{"event_id": 1, "capture_id": 7, "loaded_at": NOON, "timestamp_ms": 0}]
     merged = run_job("source_merge_new_files", event_files=large_uploads, api_events=loaded)
     assert merged == [(7, 1, FILES, FILES - 1, FILES)]
+
+
+def test_a_large_upload_is_written_without_being_decoded(tmp_path):
+    texts = ["\N{PLAYING CARD ACE OF SPADES}" + "x" * 8_000_000, "", None]
+    uploads = pa.RecordBatch.from_pylist(
+        [
+            {"file_id": number, "capture_id": 7, "file_path": "a.json", "file_text": text}
+            for number, text in enumerate(texts)
+        ]
+    )
+    tracemalloc.start()
+    try:
+        list(write_files(tmp_path.as_uri(), [uploads]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1_000_000
+    written = [file.read_text("utf-8") for file in sorted(tmp_path.iterdir())]
+    assert written == [texts[0], "", ""]

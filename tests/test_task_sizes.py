@@ -1,4 +1,4 @@
-"""A longer log is sorted in more tasks, not in larger ones."""
+"""A longer log is sorted, joined and aggregated in more tasks, not in larger ones."""
 
 from collections.abc import Iterator
 from pathlib import Path
@@ -12,7 +12,9 @@ from handmill.plans.build import Build
 from handmill.plans.jobs import warehouse_catalog
 from handmill.session import temporary_settings
 from handmill.sources.inputs import read_events
-from handmill.storage.warehouse import STAGING, Warehouse
+from handmill.sources.merge import merge_events
+from handmill.storage.warehouse import SOURCE, STAGING, Warehouse
+from tests.metering import most_rows_dealt
 
 EVENTS, TASK_ROWS = 24_000, 1_000
 
@@ -32,6 +34,33 @@ def long_log(spark, tmp_path) -> Iterator[str]:
         yield str(tmp_path)
 
 
+@pytest.fixture
+def played_log(spark, tmp_path) -> Iterator[str]:
+    """A data folder with hands of two actions and two results, and far too few partitions."""
+    players = "array(id DIV 4 % 100, 100 + id DIV 4 % 100)"
+    entry = """named_struct('user_id', player, 'hole_cards', array(0L, 1L), 'rank_type', 1L,
+        'hand_ranking', 1L, 'ranking', 1L, 'reward_chip', id)"""
+    spark.range(EVENTS).selectExpr(
+        "id AS event_id",
+        "id DIV 20 AS capture_id",
+        "id AS timestamp_ms",
+        "array(303L, 304L, 304L, 306L)[id % 4] AS api_type_id",
+        "0L AS phase",
+        "id % 2 AS seat_index",
+        f"if(id % 4 = 0, {players}, NULL) AS seat_user_ids",
+        "if(id % 4 = 3, id DIV 4, NULL) AS hand_id",
+        f"if(id % 4 = 3, transform({players}, player -> {entry}), NULL) AS results",
+    ).write.parquet(str(tmp_path / "api_events.parquet"))
+    settings = {
+        TASK_ROWS_SETTING: str(TASK_ROWS),
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with temporary_settings(spark, settings):
+        yield str(tmp_path)
+
+
 def assert_staged_by_small_tasks(warehouse: Warehouse) -> None:
     """Each task of the sort writes one file."""
     files = Path(warehouse.location(STAGING, "stg_hand_events")).rglob("*.parquet")
@@ -59,3 +88,17 @@ def test_a_catalogued_build_stages_in_small_tasks(spark, long_log, warehouse):
     sizes = dict(catalog.select("table_name", "row_count").collect())
     assert (sizes["staging.stg_hand_events"], sizes["staging.stg_hands"]) == (EVENTS, EVENTS // 4)
     assert_staged_by_small_tasks(warehouse)
+
+
+@pytest.mark.parametrize("offered", ["true", "event_id % 100 < 2"], ids=["all", "few"])
+def test_a_merge_compares_events_in_small_tasks(spark, played_log, warehouse, offered):
+    log, settings = read_events(spark, played_log), spark.conf.getAll
+    target = warehouse.table(SOURCE, "distinct_events", "timestamp_ms")
+
+    def merge():
+        merge_events(target, log.where("event_id % 100 > 0"))
+        merge_events(target, log.where(offered))
+
+    assert most_rows_dealt(spark, merge) < 5 * TASK_ROWS
+    assert sorted(row.timestamp_ms for row in target.read().collect()) == list(range(EVENTS))
+    assert spark.conf.getAll == settings
