@@ -13,6 +13,7 @@ from handmill.models.hands import summarise_hands
 from handmill.models.player_hands import describe_player_hands
 from handmill.models.segments import MAX_GAP_SECONDS, StartRule
 from handmill.models.streets import flag_player_streets, summarise_streets
+from handmill.operators.task_sizes import small_tasks
 from handmill.plans.changes import count_differences
 from handmill.quality.runner import Report, run_suites
 from handmill.quality.suites import SUITES
@@ -155,7 +156,7 @@ class Build:
         waiting = list(names)
         while waiting:
             ready = [name for name in waiting if not set(MODELS[name].inputs) & set(waiting)]
-            self._write(**{name: partial(self._compute, name, events) for name in ready})
+            self._write_side_by_side(ready, events)
             waiting = [name for name in waiting if name not in ready]
 
     def run_tests(self) -> Report:
@@ -171,11 +172,21 @@ class Build:
         )
         return reduce(DataFrame.union, counts)
 
-    def _compute(self, name: str, events: DataFrame) -> DataFrame:
+    def _write_side_by_side(self, names: list[str], events: DataFrame) -> None:
+        """Write independent models in as many tasks as the largest of their inputs needs."""
+        spark, inputs = self.warehouse.spark, self._inputs(names, events)
+        sizes = run_together(spark, [rows.count for rows in inputs.values()])
+        models = {name: partial(MODELS[name].compute, inputs, self.rules) for name in names}
+        with small_tasks(spark, max(sizes, default=0)):
+            self._write(**models)
+
+    def _inputs(self, names: list[str], events: DataFrame) -> dict[str, DataFrame]:
+        """The tables read by those of the named models that aren't complete yet."""
+        table = partial(model_table, self.warehouse)
+        unfinished = (name for name in names if not table(name).holds(self._label))
+        needed = {other for name in unfinished for other in MODELS[name].inputs}
         at_hand = {**self.tables, "raw_events": events}
-        missing = set(MODELS[name].inputs) - at_hand.keys()
-        stored = {other: model_table(self.warehouse, other).read() for other in missing}
-        return MODELS[name].compute(at_hand | stored, self.rules)
+        return {name: at_hand[name] if name in at_hand else table(name).read() for name in needed}
 
     def _write(self, **models: Callable[[], DataFrame]) -> None:
         """Write tables that don't depend on each other, side by side."""

@@ -8,7 +8,7 @@ import pytest
 
 from handmill.models.jobs import stg_hand_events
 from handmill.operators.slicing import MIN_SLICE_ROWS_SETTING, TASK_ROWS_SETTING
-from handmill.plans.build import Build
+from handmill.plans.build import MODELS, Build
 from handmill.plans.jobs import warehouse_catalog
 from handmill.session import temporary_settings
 from handmill.sources.inputs import read_events
@@ -102,3 +102,15 @@ def test_a_merge_compares_events_in_small_tasks(spark, played_log, warehouse, of
     assert most_rows_dealt(spark, merge) < 5 * TASK_ROWS
     assert sorted(row.timestamp_ms for row in target.read().collect()) == list(range(EVENTS))
     assert spark.conf.getAll == settings
+
+
+def test_a_resumed_build_joins_and_aggregates_in_small_tasks(spark, played_log, warehouse):
+    log, settings = read_events(spark, played_log), spark.conf.getAll
+    staged = [name for name, model in MODELS.items() if model.layer == STAGING]
+    Build(warehouse).write_models(log, staged)
+    resumed = Build(warehouse, resume=True)
+    assert most_rows_dealt(spark, lambda: resumed.write_models(log)) < 5 * TASK_ROWS
+    assert set(resumed.written) == MODELS.keys() - staged
+    hands = [row.total_hands for row in resumed.tables["mart_player_stats"].collect()]
+    assert hands == [EVENTS // 400] * 200
+    assert spark.conf.getAll == settings
