@@ -114,3 +114,15 @@ def test_a_resumed_build_joins_and_aggregates_in_small_tasks(spark, played_log,
     hands = [row.total_hands for row in resumed.tables["mart_player_stats"].collect()]
     assert hands == [EVENTS // 400] * 200
     assert spark.conf.getAll == settings
+
+
+def test_a_catalogued_build_joins_and_aggregates_in_small_tasks(spark, played_log, warehouse):
+    sizes = {}
+
+    def publish():
+        catalog = warehouse_catalog(spark, played_log, warehouse.root)
+        sizes.update(catalog.select("table_name", "row_count").collect())
+
+    assert most_rows_dealt(spark, publish) < 5 * TASK_ROWS
+    assert sizes["intermediate.int_player_hands"] == EVENTS // 2
+    assert sizes["mart.mart_player_stats"] == 200
