@@ -14,14 +14,14 @@ Passages of a number of words are found by the same search, over a code per word
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from handmill.functions.columns import named
-from handmill.llm.blocks import block_udf
+from handmill.llm.blocks import block_udf, small_arrow_batches
 from handmill.llm.documents import DOCUMENT_KEY, TEXT_HASH, join_once_each, with_findings
 from handmill.llm.suffix_sort import GRAM_BYTES
-from handmill.llm.window_runs import RUN_FIELDS, cut_into_runs, find_repeats
+from handmill.llm.window_runs import RUN_FIELDS, Spelling, cut_into_runs, find_repeats
 from handmill.llm.word_codes import CODE_BYTES, encode_words, locate_words
 from handmill.operators.salting import with_group_totals
 from handmill.session import freeing_shuffles, shuffle_partitions
@@ -81,7 +81,7 @@ def find_repeated_spans(
     """The ascending `removed_spans` of each document that has any, by `DOCUMENT_KEY`."""
     if min_bytes < 2 * GRAM_BYTES:
         raise ValueError(f"min_bytes must be at least {2 * GRAM_BYTES}")
-    return _stored_search(_texts(docs, min_bytes), F.col("bytes"), min_bytes, max_bucket_runs)
+    return _stored_search(_texts(docs, min_bytes), None, min_bytes, max_bucket_runs)
 
 
 def find_repeated_words(
@@ -109,8 +109,7 @@ def count_repeated_words(
 def _search_words(texts: DataFrame, min_words: int, max_bucket_runs: int) -> DataFrame:
     if min_words < 2:
         raise ValueError("min_words must be at least 2")
-    codes = block_udf(texts.sparkSession, encode_words, "binary")(F.expr("string(bytes)"))
-    return _stored_search(texts, codes, min_words * CODE_BYTES, max_bucket_runs, CODE_BYTES)
+    return _stored_search(texts, encode_words, min_words * CODE_BYTES, max_bucket_runs, CODE_BYTES)
 
 
 def _texts(docs: DataFrame, min_bytes: int) -> DataFrame:
@@ -120,35 +119,36 @@ def _texts(docs: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _stored_search(
-    texts: DataFrame, searched: Column, min_bytes: int, max_bucket_runs: int, step: int = 1
+    texts: DataFrame, spell: Spelling | None, min_bytes: int, max_bucket_runs: int, step: int = 1
 ) -> DataFrame:
     spark = texts.sparkSession
     ship_package(spark)
-    search = partial(_search, texts, searched, min_bytes, max_bucket_runs, step)
-    with freeing_shuffles(spark):
+    search = partial(_search, texts, spell, min_bytes, max_bucket_runs, step)
+    with freeing_shuffles(spark), small_arrow_batches(spark):
         return materialize_outcome(spark, search)
 
 
 def _search(
-    texts: DataFrame, searched: Column, min_bytes: int, max_bucket_runs: int, step: int
+    texts: DataFrame, spell: Spelling | None, min_bytes: int, max_bucket_runs: int, step: int
 ) -> DataFrame:
-    """The repeated spans of `searched`, which is the `bytes` of each text or is made from them.
+    """The repeated spans of the `bytes` of each text, or of what `spell` makes of them.
 
     Only the suffixes at every `step`-th byte take part.
     """
     key_schema = texts.select(*DOCUMENT_KEY).schema.toDDL()
     width = 1 << ((2 * min_bytes // 3).bit_length() - 1)
-    runs = texts.withColumn("bytes", searched).mapInArrow(
-        partial(cut_into_runs, min_bytes, width, step),
+    # Spelling in a UDF before the cut would take a second Python worker for every task.
+    runs = texts.mapInArrow(
+        partial(cut_into_runs, min_bytes, width, step, spell=spell),
         ", ".join([key_schema, *(f"{name} bigint" for name in RUN_FIELDS)]),
     )
     copied, contested = _merge_copies(materialize(_in_shared_buckets(materialize(runs))))
-    contested = materialize(_with_bytes(contested, texts, searched))
+    contested = materialize(_with_bytes(contested, texts, spell))
 
     spans, sortable = [copied], [contested]
     while not (oversized := contested.where(f"bucket_runs > {max_bucket_runs}")).isEmpty():
         width = max(width // (_NARROWING * step), step)
-        copied, contested = _merge_copies(_narrow(oversized, min_bytes, width, step))
+        copied, contested = _merge_copies(materialize(_narrow(oversized, min_bytes, width, step)))
         contested = materialize(contested)
         spans.append(copied)
         sortable.append(contested)
@@ -174,6 +174,7 @@ def _merge_copies(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The spans of the runs that have a copy, and one of each run in the buckets left to sort.
 
     Those buckets hold a run without a copy beside some other run; `bucket_runs` is their size.
+    The runs are read twice, so pass stored ones.
     """
     place = f"struct({', '.join(_PLACE)})"
     counted = materialize(
@@ -192,16 +193,15 @@ def _merge_copies(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return counted.where("found > 1").select(*_PLACE, "stop"), contested.drop("found", "rarest")
 
 
-def _with_bytes(runs: DataFrame, texts: DataFrame, searched: Column) -> DataFrame:
+def _with_bytes(runs: DataFrame, texts: DataFrame, spell: Spelling | None) -> DataFrame:
     """Add each run's bytes. A text meets all its runs in one row, so it isn't copied for each."""
     details = ", ".join(name for name in runs.columns if name not in DOCUMENT_KEY)
     by_text = runs.groupBy(*DOCUMENT_KEY).agg(*named(runs=f"collect_list(struct({details}))"))
-    return (
-        join_once_each(texts, by_text)
-        .withColumn("bytes", searched)
-        .selectExpr(*DOCUMENT_KEY, "bytes", "inline(runs)")
-        .withColumn("bytes", F.expr("substring(bytes, start + 1, size)"))
-    )
+    joined = join_once_each(texts, by_text)
+    if spell:
+        joined = joined.withColumn("bytes", block_udf(texts.sparkSession, spell, "binary")("bytes"))
+    each_run = joined.selectExpr(*DOCUMENT_KEY, "bytes", "inline(runs)")
+    return each_run.withColumn("bytes", F.expr("substring(bytes, start + 1, size)"))
 
 
 def _narrow(runs: DataFrame, min_bytes: int, width: int, step: int) -> DataFrame:

@@ -1,49 +1,53 @@
 """The parts of finding repeated passages that run inside tasks.
 
-A window is the `length` bytes that start at some place of a text. Its anchor is the place with the
-least hash among its first `width`, and its bucket is the q-gram at the anchor, q being
-`length - width + 1`. Equal windows therefore share a bucket. Neighbouring windows mostly share
-their anchor too, and travel together as one run.
+A window is the `length` bytes that start at some place of a text. A q-gram, q being
+`length - width + 1`, starts at each of its first `width` places. The one with the least hash is its
+bucket, and starts at its anchor. Equal windows therefore share a bucket. Neighbouring windows
+mostly share their anchor too, and travel together as one run.
 
 A text is made of symbols of `step` bytes, 1 or 8, and windows start only where a symbol does.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
 from handmill.llm.blocks import block_slices, bytes_of
-from handmill.llm.suffix_sort import grams_of, repeated_windows
+from handmill.llm.suffix_sort import GRAM_BYTES, grams_of, repeated_windows
 
 # A run begins at byte `start`, `lead` bytes before its anchor. Its windows cover `size` bytes,
 # which hash to `digest`. It stands for `copies` equal runs in a row, which together end at `stop`.
 RUN_FIELDS = ("start", "stop", "lead", "size", "copies", "bucket", "digest")
 
+# Gives, for the bytes of texts, the symbols to search in their place.
+Spelling = Callable[[pa.Array], pa.BinaryArray]
+
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(2**32 - 1)
 _WINDOWS_AT_ONCE = 1 << 18
+_CUT_SYMBOLS = 1 << 15
 _SORTED_SYMBOLS = 1 << 17
 
 
 def cut_into_runs(
-    length: int, width: int, step: int, docs: Iterable[pa.RecordBatch]
+    length: int,
+    width: int,
+    step: int,
+    docs: Iterable[pa.RecordBatch],
+    spell: Spelling | None = None,
 ) -> Iterator[pa.RecordBatch]:
     """Replace the column `bytes` of each document by one row per run of its windows."""
     for batch in docs:
         for rows in block_slices(batch["bytes"]):
             block = batch[rows]
-            runs = [
-                (row, *run)
-                for row, text in enumerate(block["bytes"].to_pylist())
-                for run in _runs_of(text, length, width, step)
-            ]
-            table = np.array(runs, np.uint64).view(np.int64).reshape(-1, 1 + len(RUN_FIELDS))
-            owners = block.drop_columns("bytes").take(table[:, 0])
-            names = [*owners.schema.names, *RUN_FIELDS]
-            yield pa.RecordBatch.from_arrays([*owners.columns, *table.T[1:]], names)
+            texts = spell(block["bytes"]) if spell else block["bytes"]
+            if parts := list(_runs_of(texts, length, width, step)):
+                owner_rows, *fields = np.concatenate(parts, axis=1)
+                owners = block.drop_columns("bytes").take(owner_rows)
+                names = [*owners.schema.names, *RUN_FIELDS]
+                yield pa.RecordBatch.from_arrays([*owners.columns, *fields], names)
 
 
 def find_repeats(
@@ -69,40 +73,77 @@ def find_repeats(
         )
 
 
-def _runs_of(text: bytes, length: int, width: int, step: int) -> Iterator[tuple[int, ...]]:
-    for first in range(0, len(text) - length + 1, _WINDOWS_AT_ONCE):
-        part = text[first : first + _WINDOWS_AT_ONCE + length - step]
-        anchors = _anchors(part, width // step, step)[: (len(part) - length) // step + 1]
-        firsts = [0, *(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist()]
-        starts = [window * step for window in firsts]
-        runs = (
-            (
-                anchor - start,
-                following - start,
-                xxh3_64_intdigest(part[anchor : anchor + length - width + step]),
-                xxh3_64_intdigest(part[start : following + length - step]),
-            )
-            for start, following, anchor in zip(
-                starts, [*starts[1:], len(anchors) * step], anchors[firsts].tolist()
-            )
-        )
-        start = first
-        # A text with a short period has a run for each period, and these are all the same.
-        for (lead, advance, bucket, digest), equal_runs in groupby(runs):
-            copies = len(list(equal_runs))
-            following = start + copies * advance
-            stop, size = following + length - step, advance + length - step
-            yield start, stop, lead, size, copies, bucket, digest
-            start = following
-
-
-def _anchors(text: bytes, width: int, step: int) -> np.ndarray:
-    """Per symbol, the first place with the least hash among the `width` (a power of 2) from it."""
-    grams = grams_of(np.frombuffer(text, np.uint8))
-    least = (grams[::step] * _MIXER & ~_LOW_HALF) | np.arange(0, len(grams), step, dtype=np.uint64)
-    for doubling in range(width.bit_length() - 1):
+def _runs_of(texts: pa.Array, length: int, width: int, step: int) -> Iterator[np.ndarray]:
+    """For a few texts or a part of a long one at a time: each run's row, then its `RUN_FIELDS`."""
+    data, offsets = bytes_of(texts)
+    for rows in block_slices(texts, _CUT_SYMBOLS * step):
+        end = int(offsets[rows.stop])
+        for first in range(offsets[rows.start], end - length + 1, _WINDOWS_AT_ONCE):
+            part = data[first : min(first + _WINDOWS_AT_ONCE + length - step, end)].tobytes()
+            yield _runs_of_part(part, offsets - first, length, width, step)
+
+
+def _runs_of_part(
+    part: bytes, offsets: np.ndarray, length: int, width: int, step: int
+) -> np.ndarray:
+    """The runs in a part of texts that lie end to end; their `offsets` count from its start."""
+    anchors = _anchors(part, length, width, step)
+    is_border = _borders(anchors)
+    # The windows that reach into the next text get runs of their own, which are left out.
+    is_border[(np.append(offsets, offsets - length + step) // step).clip(0, len(anchors))] = True
+    borders = np.flatnonzero(is_border) * step
+    starts, stops = borders[:-1], borders[1:] + length - step
+    rows = np.searchsorted(offsets, starts, "right") - 1
+    rows, starts, stops = np.stack([rows, starts, stops])[:, stops <= offsets[rows + 1]]
+    sizes, digests = stops - starts, _hashes(part, starts, stops)
+
+    # A text with a short period has a run for each period, and these are all the same.
+    is_border = _borders(rows) | _borders(sizes) | _borders(digests)
+    firsts, lasts = np.flatnonzero(is_border[:-1]), np.flatnonzero(is_border[1:])
+    rows, starts, stops = rows[firsts], starts[firsts], stops[lasts]
+    anchors = anchors[starts // step]
+    fields = {
+        "start": starts - offsets[rows],
+        "stop": stops - offsets[rows],
+        "lead": anchors - starts,
+        "size": sizes[firsts],
+        "copies": lasts - firsts + 1,
+        "bucket": _hashes(part, anchors, anchors + length - width + step),
+        "digest": digests[firsts],
+    }
+    return np.stack([rows, *(fields[name] for name in RUN_FIELDS)])
+
+
+def _anchors(text: bytes, length: int, width: int, step: int) -> np.ndarray:
+    """Per window, the first place with the least hash among its first `width` (a power of 2).
+
+    The hash takes in the whole q-gram. By its start alone, the q-grams that lead out of a periodic
+    stretch would tie with those inside, and each period there would be a different run.
+    """
+    grams = grams_of(np.frombuffer(text, np.uint8)).view("<u8")[::step] * _MIXER
+    sums, later_grams = np.cumsum(grams), (length - width + step - GRAM_BYTES) // step
+    least = sums[later_grams:] - sums[:-later_grams]
+    least += grams[:-later_grams] * _MIXER
+    least ^= least >> 32
+    least *= _MIXER
+    least &= ~_LOW_HALF
+    least |= np.arange(0, len(least) * step, step, dtype=np.uint64)
+    for doubling in range((width // step).bit_length() - 1):
         least = np.minimum(least[: -(1 << doubling)], least[1 << doubling :])
-    return least & _LOW_HALF
+    return (least & _LOW_HALF).view(np.int64)
+
+
+def _borders(values: np.ndarray) -> np.ndarray:
+    """Before each value and after the last, whether a stretch of equal values starts or ends."""
+    is_border = np.ones(len(values) + 1, bool)
+    is_border[1:-1] = values[1:] != values[:-1]
+    return is_border
+
+
+def _hashes(text: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    spans = zip(starts.tolist(), stops.tolist())
+    hashes = [xxh3_64_intdigest(text[start:stop]) for start, stop in spans]
+    return np.array(hashes, np.uint64).view(np.int64)
 
 
 def _whole_buckets(runs: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -4,8 +4,11 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
+from handmill.llm.blocks import binary_array, list_offsets, offsets_of
+
 CODE_BYTES = 8
 
 _WORD = re.compile(r"(\S+)")
@@ -13,8 +16,14 @@ _WORD = re.compile(r"(\S+)")
 
 def encode_words(texts: pa.Array) -> pa.BinaryArray:
     """The 64-bit hashes of each text's words, laid end to end. Any white space parts words."""
-    hashes = (map(xxh3_64_intdigest, map(str.encode, text.split())) for text in texts.to_pylist())
-    return pa.array([np.fromiter(own, "<u8").tobytes() for own in hashes], pa.binary())
+    pieces = pc.utf8_split_whitespace(texts.cast(pa.string()))
+    numbered = pieces.flatten().cast(pa.binary()).dictionary_encode()
+    different, numbers = numbered.dictionary, numbered.indices.to_numpy()
+    hashes = np.fromiter(map(xxh3_64_intdigest, different.to_numpy(zero_copy_only=False)), "<u8")
+    # White space at either end of a text leaves an empty piece.
+    is_word = (pc.binary_length(different).to_numpy() > 0)[numbers]
+    offsets = offsets_of(is_word)[list_offsets(pieces)]
+    return binary_array(hashes[numbers[is_word]], offsets * CODE_BYTES)
 
 
 def locate_words(texts: pa.Array, code_spans: pa.ListArray) -> pa.ListArray:

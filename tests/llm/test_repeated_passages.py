@@ -3,19 +3,26 @@
 import hashlib
 import random
 import re
+import sys
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from xxhash import xxh3_64_intdigest
 
+from handmill.llm import repeated_passages
+from handmill.llm.blocks import BLOCK_BYTES
 from handmill.llm.inputs import read_documents
 from handmill.llm.jobs import repeated_passage_report
 from handmill.llm.repeated_passages import count_repeated_words, remove_repeated_passages
 from handmill.llm.suffix_sort import sort_suffixes
+from handmill.llm.window_runs import cut_into_runs
+from handmill.llm.word_codes import encode_words
 from tests.comparing import rows_of
-from tests.llm.corpora import ODD_TEXTS, corpus, prose, with_clashes
+from tests.llm.corpora import ODD_TEXTS, corpus, plan_of, prose, with_clashes
 
 
 def remove_by_hand(texts, length):
@@ -145,3 +152,67 @@ def test_repeated_words_are_counted_as_by_hand(spark, length, max_bucket_runs):
     counts = count_repeated_words(corpus(spark, texts), length, max_bucket_runs)
     expected = [pair for pair in enumerate(count_words_by_hand(texts, length)) if pair[1]]
     assert rows_of(counts, "doc_id", "n_repeated_words") == expected
+
+
+def runs_of(texts, length, step):
+    """The symbols of each text, which are its bytes or its words' codes, and all their runs."""
+    symbols = pa.array(texts, pa.binary()) if step == 1 else encode_words(pa.array(texts))
+    batch = pa.record_batch({"doc_id": range(len(texts)), "bytes": symbols})
+    runs = pa.Table.from_batches(cut_into_runs(length, 256, step, [batch]))
+    return symbols.to_pylist(), runs.to_pylist()
+
+
+@pytest.mark.parametrize(("length", "step"), [(400, 1), (408, 8)])
+def test_the_end_of_a_stutter_takes_no_run_for_each_repeat(length, step):
+    words = [f"{letter}{digit} " for letter in "abcdefghij" for digit in range(10)]
+    texts = [word * 200 + prose(i, 70) for i, word in enumerate(words)]
+    _, runs = runs_of(texts, length, step)
+    assert len(runs) < 15 * len(texts)
+
+
+@pytest.mark.parametrize(("length", "step"), [(400, 1), (408, 8)])
+def test_every_window_lies_in_one_run_of_its_own_text(length, step):
+    texts = [prose(i, i % 130) for i in range(400)]
+    texts += ["ab " * 300, "ab " * 300, "", prose(1, 60_000), "x" * length, " " * 500]
+    symbols, runs = runs_of(texts, length, step)
+    windows = [[] for _ in texts]
+    for run in runs:
+        windows[run["doc_id"]] += range(run["start"], run["stop"] - length + 1, step)
+    assert windows == [list(range(0, len(own) - length + 1, step)) for own in symbols]
+
+
+def test_words_are_parted_by_all_white_space_and_by_nothing_else():
+    characters = [chr(i) for i in range(sys.maxunicode + 1) if not 0xD800 <= i < 0xE000]
+    texts = ["", " \n", "  a\u00a0b  a ", "x".join(characters)]
+    codes = [np.frombuffer(own, "<u8").tolist() for own in encode_words(pa.array(texts)).tolist()]
+    assert codes == [[xxh3_64_intdigest(word.encode()) for word in text.split()] for text in texts]
+
+
+def test_a_task_of_the_word_search_feeds_small_batches_to_one_worker(spark, monkeypatch):
+    store, steps = repeated_passages.materialize, []
+
+    def note_and_store(rows):
+        batch_bytes = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+        workers = re.findall("ArrowEvalPython|MapInArrow", plan_of(rows))
+        steps.append((len(workers), int(batch_bytes.removesuffix("b"))))
+        return store(rows)
+
+    monkeypatch.setattr(repeated_passages, "materialize", note_and_store)
+    counts = count_repeated_words(corpus(spark, [prose(1, 60), prose(1, 60), " " * 200]))
+    assert rows_of(counts, "doc_id", "n_repeated_words") == [(0, 60), (1, 60)]
+    workers, batch_bytes = map(max, zip(*steps))
+    assert workers == 1 and batch_bytes <= 3 * BLOCK_BYTES
+
+
+def test_an_oversized_bucket_is_cut_into_bands_only_once(spark, monkeypatch):
+    store, plans = repeated_passages.materialize, []
+
+    def note_and_store(rows):
+        plans.append(plan_of(rows))
+        return store(rows)
+
+    monkeypatch.setattr(repeated_passages, "materialize", note_and_store)
+    texts = [f"a{i} {prose(1, 80)} z{i}" for i in range(5)]
+    counts = count_repeated_words(corpus(spark, texts), max_bucket_runs=2)
+    assert rows_of(counts, "doc_id", "n_repeated_words") == [(i, 80) for i in range(5)]
+    assert "".join(plans).count("Generate explode") == 1
