@@ -3,8 +3,10 @@
 Every task collapses the components among its own edges. A node that several tasks saw ties their
 roots together, and those ties are the far smaller graph of the next pass. Edges are spread by
 range, so a hub's edges are shared between tasks while chains of nearby ids collapse at once.
+The first pass uses all shuffle partitions, and each later one only as many as its ties fill.
 """
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,9 +14,12 @@ from pyspark.sql import DataFrame
 from handmill.functions.columns import named
 from handmill.operators.local_components import collapse_chunks
 from handmill.operators.salting import look_up
+from handmill.session import shuffle_partitions
 from handmill.storage.scratch import materialize
 
 _CHUNK_EDGES = 2_000_000
+# A task with only a handful of ties collapses next to nothing, and leaves them to further passes.
+_TASK_TIES = 100_000
 
 
 def label_components(edges: DataFrame, chunk_edges: int = _CHUNK_EDGES) -> DataFrame:
@@ -23,10 +28,10 @@ def label_components(edges: DataFrame, chunk_edges: int = _CHUNK_EDGES) -> DataF
     No task holds more than about `chunk_edges` edges at a time.
     """
     passes = []
-    remaining = _tidy(edges)
-    while not passes or not remaining.isEmpty():
+    remaining = _tidy(edges).repartitionByRange("a", "b")
+    while True:
         # Sorted chunks make a task that is run again find the very same roots.
-        chunks = remaining.repartitionByRange("a", "b").sortWithinPartitions("a", "b")
+        chunks = remaining.sortWithinPartitions("a", "b")
         local_roots = chunks.mapInArrow(
             partial(collapse_chunks, len(passes), chunk_edges),
             "node bigint, root bigint, priority bigint",
@@ -37,7 +42,11 @@ def label_components(edges: DataFrame, chunk_edges: int = _CHUNK_EDGES) -> DataF
             )
         )
         passes.append(roots.select("node", "component"))
-        remaining = _tidy(roots.selectExpr("component AS a", "explode(roots) AS b"))
+        ties = _tidy(roots.selectExpr("component AS a", "explode(roots) AS b"))
+        tasks = math.ceil(ties.count() / min(chunk_edges, _TASK_TIES))
+        if not tasks:
+            break
+        remaining = _spread(ties, tasks)
 
     labels = passes.pop()
     for earlier in reversed(passes):
@@ -48,6 +57,12 @@ def label_components(edges: DataFrame, chunk_edges: int = _CHUNK_EDGES) -> DataF
     return labels
 
 
+def _spread(ties: DataFrame, tasks: int) -> DataFrame:
+    """Deal the ties into at most `tasks` ranges. A single range needs no sample and no shuffle."""
+    ranges = min(tasks, shuffle_partitions(ties.sparkSession))
+    return ties.repartitionByRange(ranges, "a", "b") if ranges > 1 else ties.coalesce(1)
+
+
 def _tidy(edges: DataFrame) -> DataFrame:
     proper = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     return materialize(proper.distinct())

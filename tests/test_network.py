@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import permutations
+from unittest.mock import patch
 
 import pytest
 
@@ -12,6 +13,7 @@ from handmill.network import jobs
 from handmill.network.ratings import rank_by_chip_flow
 from handmill.network.tables import reconstruct_tables
 from handmill.operators.components import label_components
+from handmill.session import temporary_settings
 from tests.builders import NOON, frame, hand
 from tests.comparing import rows_of, run_sql
 
@@ -82,6 +84,37 @@ def test_components_of_a_long_chain_a_hub_and_scraps_in_tiny_chunks(spark):
     assert len(set(found.values())) == len(set(least.values()))
 
 
+@pytest.fixture
+def many_partitions(spark):
+    """Far more shuffle partitions than a small graph fills, which Spark may not merge."""
+    settings = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with temporary_settings(spark, settings):
+        yield
+
+
+@pytest.mark.parametrize(("chunk_edges", "most_passes"), [(1000, 2), (50, 6)])
+def test_many_partitions_do_not_drag_out_a_small_graph(
+    spark, many_partitions, chunk_edges, most_passes
+):
+    chance = random.Random(7)
+    ids = chance.sample(range(-(2**61), 2**61), 220)
+    edges = [(ids[i], chance.choice(ids[:i])) for i in range(1, 200)]
+    edges += zip(ids[200:210], ids[210:])
+
+    graph = frame(spark, "a bigint, b bigint", edges)
+    kind = type(graph)
+    with patch.object(kind, "mapInArrow", autospec=True, side_effect=kind.mapInArrow) as passes:
+        found = dict(label_components(graph, chunk_edges).collect())
+
+    least = least_connected(ids, edges)
+    assert {node: least[component] for node, component in found.items()} == least
+    assert len(set(found.values())) == 11
+    assert 2 <= passes.call_count <= most_passes
+
+
 def test_tables_equal_those_of_comparing_all_hands(spark, sliced):
     chance = random.Random(6)
     hands = []
